@@ -86,8 +86,8 @@ def distances_to(target: int, edges: DataFrame) -> DataFrame:
             break
         frontier = reached.where(F.col("hops") == depth)
         paths = stage(paths.join(reached, "src", "left_anti"), "paths")
-        if depth >= SINGLE_STEP_LEVELS and _can_double(paths, max(n_links, MIN_PATH_BUDGET)):
-            paths, stride = stage(_doubled(paths), "paths"), 2 * stride
+        if depth >= SINGLE_STEP_LEVELS and _can_double(paths, stride, n_links):
+            paths, stride = stage(_doubled(paths, stride), "paths"), 2 * stride
     return reduce(DataFrame.union, settled).withColumnRenamed("src", "doc_id")
 
 
@@ -112,17 +112,21 @@ def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
     return moved.select("doc_id", F.coalesce("next_root", "root").alias("root"))
 
 
-def _can_double(paths: DataFrame, budget: int) -> bool:
-    """Tell whether joining paths end to start stays within the budget and overloads no task."""
-    ends = paths.selectExpr("stack(2, dst, 1D, 0D, src, 0D, 1D) as (via, arriving, leaving)")
+def _can_double(paths: DataFrame, stride: int, n_links: int) -> bool:
+    """Tell whether the longer paths would be no more than the links, and overload no task."""
+    ends = paths.selectExpr(
+        f"stack(2, dst, double(hops = {stride}), 0D, src, 0D, 1D) as (via, arriving, leaving)"
+    )
     per_vertex = ends.groupBy("via").agg((F.sum("arriving") * F.sum("leaving")).alias("pairs"))
     in_all, at_busiest = per_vertex.agg(F.sum("pairs"), F.max("pairs")).first()
+    budget = max(n_links, MIN_PATH_BUDGET)
     return bool(in_all) and in_all <= budget and at_busiest <= MAX_ROWS_PER_TASK
 
 
-def _doubled(paths: DataFrame) -> DataFrame:
-    heads = paths.selectExpr("src", "dst as via", "hops as first_hops")
+def _doubled(paths: DataFrame, stride: int) -> DataFrame:
+    """Add the shortest paths of up to twice the stride; each begins with one full stride."""
+    heads = paths.where(F.col("hops") == stride).selectExpr("src", "dst as via")
     tails = paths.selectExpr("src as via", "dst", "hops")
-    longer = heads.join(tails, "via").selectExpr("src", "dst", "first_hops + hops as hops")
+    longer = heads.join(tails, "via").selectExpr("src", "dst", f"hops + {stride} as hops")
     both = paths.unionByName(longer.where("src != dst"))
     return both.groupBy("src", "dst").agg(F.min("hops").alias("hops"))

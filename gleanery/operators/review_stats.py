@@ -84,12 +84,13 @@ def any_wins_history(flags: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
         delivered.groupBy("app_id", "load_date", "app_name")
         .agg(F.max("seq").alias("seq"))
         .groupBy("app_id", "load_date")
-        .agg(F.max_by("app_name", "seq").alias("app_name"))
+        .agg(F.max_by("app_name", "seq").alias("app_name"), F.max("seq").alias("seq"))
     )
 
     by_day = Window.partitionBy("app_id").orderBy("load_date")
     states = daily_names.join(daily_counts, ["app_id", "load_date"], "left").withColumns(
         {
+            "app_name": F.max_by("app_name", "seq").over(by_day),
             "total_reviews": F.sum("seen").over(by_day),
             "helpful_reviews_count": F.sum("helpful").over(by_day),
             "next_change": F.lead("load_date").over(by_day),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gleanery.scratch import stage
+from gleanery.scratch import stage, stage_measured
 from gleanery.sources.delimited import read_lines
 
 
@@ -20,7 +20,13 @@ def split_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     No task sees more than one block of a file, and only records that span lines are regrouped.
     """
     lines = stage(_count_within_blocks(read_lines(spark, paths)), "csv-lines")
-    numbered = lines.join(_block_offsets(lines), ["path", "block"]).withColumn(
+    blocks, found = stage_measured(
+        _block_offsets(lines), "csv-blocks", unbalanced=F.min(F.when(F.col("ends_quoted"), F.col("path")))
+    )
+    if found["unbalanced"]:
+        raise ValueError(f"unbalanced quotes in {found['unbalanced']}")
+
+    numbered = lines.join(blocks, ["path", "block"]).withColumn(
         "record_no",
         F.col("records_before")
         + F.when(F.col("opens_quoted"), F.col("starts_if_quoted")).otherwise(F.col("starts")),
@@ -60,10 +66,8 @@ def _block_offsets(lines: DataFrame) -> DataFrame:
     """Tell for each block whether it opens inside quotes and how many records start before it."""
     whole_file = Window.partitionBy("path")
     earlier = whole_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    opens_quoted = F.when(
-        F.sum("quotes").over(whole_file) % 2 == 1,
-        F.raise_error(F.concat(F.lit("unbalanced quotes in "), "path")),
-    ).otherwise(F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2 == 1)
+    opens_quoted = F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2 == 1
+    ends_quoted = F.sum("quotes").over(whole_file) % 2 == 1
     starts = F.when(F.col("opens_quoted"), F.col("starts_if_quoted")).otherwise(F.col("starts"))
     return (
         lines.groupBy("path", "block")
@@ -74,5 +78,5 @@ def _block_offsets(lines: DataFrame) -> DataFrame:
         )
         .withColumn("opens_quoted", opens_quoted)
         .withColumn("records_before", F.coalesce(F.sum(starts).over(earlier), F.lit(0)))
-        .select("path", "block", "opens_quoted", "records_before")
+        .select("path", "block", "opens_quoted", "records_before", ends_quoted.alias("ends_quoted"))
     )

@@ -22,6 +22,12 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def evaluate(spark, function, texts):
+    """Apply a column function to each text and return the results by text."""
+    table = frame(spark, "value string", [(text,) for text in texts])
+    return dict(table.select("value", function(table["value"])).collect())
+
+
 def write_tables(folder, **tables):
     """Write a folder of tables, all empty but for the given ones."""
     Path(folder).mkdir(exist_ok=True)
