@@ -1,10 +1,10 @@
-"""Naming an intermediate value inside one column expression."""
+"""Keeping the optimizer from computing a costly expression more than once."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,3 +15,8 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     computed again for every element.
     """
     return F.transform(F.array(value), use)[0]
+
+
+def evaluated_once(frame: DataFrame) -> DataFrame:
+    """Make later filters use the frame's computed columns instead of computing them again."""
+    return frame.select(F.inline(F.array(F.struct(*frame.columns))))

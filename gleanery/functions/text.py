@@ -25,12 +25,17 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def clean_field(text: Column | str) -> Column:
+def is_blank(text: Column | str) -> Column:
+    """Tell whether a text is null or has nothing but white space."""
+    return ~F.rlike(text, F.lit(r"(?U)\S")).eqNullSafe(True)
+
+
+def clean_field(text: Column) -> Column:
     """Make a value fit a tab-separated line: stripped, on one line, and empty if it was null."""
-    cleaned = strip(F.coalesce(text, F.lit("")))
-    for found, replacement in (("\t", " "), ("\n", " "), ("\r", "")):
-        cleaned = F.replace(cleaned, F.lit(found), F.lit(replacement))
-    return cleaned
+    # Nearly all values are clean already, and checking that is cheaper than cleaning them.
+    is_clean = text.rlike(r"(?U)\A(?!\s)[^\t-\r]*+(?<!\s)\z")
+    cleaned = F.translate(strip(F.coalesce(text, F.lit(""))), "\t\n\r", "  ")
+    return F.when(is_clean, text).otherwise(cleaned)
 
 
 def normalize_whitespace(text: Column | str) -> Column:

@@ -17,9 +17,14 @@ _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _NUMBER = r"(?i)\A[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?|inf|infinity)\z"
 
 
+def is_integer(text: Column | str) -> Column:
+    """Tell whether a text is digits with an optional sign, perhaps padded with spaces."""
+    return F.rlike(text, F.lit(_INTEGER))
+
+
 def parse_integer(text: Column | str, data_type: str = "int") -> Column:
-    """Read an optionally signed and space-padded integer; anything else or too large is null."""
-    return F.when(F.rlike(text, F.lit(_INTEGER)), F.trim(text).try_cast(data_type))
+    """Read an integer; any other text, or a number too large for the type, is null."""
+    return F.when(is_integer(text), F.trim(text).try_cast(data_type))
 
 
 def parse_number(text: Column) -> Column:

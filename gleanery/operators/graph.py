@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -10,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.operators.index import tally
 from gleanery.scratch import stage, stage_measured
 from gleanery.session import MIN_ROWS_PER_TASK, overridden, partitions_for
 
@@ -45,13 +45,15 @@ def adjacency_lists(registry: DataFrame, edges: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("link_id", "dst")))["dst"].alias("targets")
     )
     neighbours = F.flatten(F.sort_array(F.collect_list(F.struct("stretch", "targets")))["targets"])
-    linked = tally(
+    leaving = stretches.groupBy("doc_id").agg(neighbours.alias("neighbours"))
+    arriving = edges.groupBy(F.col("dst").alias("doc_id")).agg(F.count("*").alias("in_degree"))
+    everyone = registry.join(leaving, "doc_id", "left").join(arriving, "doc_id", "left")
+    return everyone.select(
         "doc_id",
-        (stretches, {"neighbours": neighbours, "out_degree": F.sum(F.array_size("targets"))}),
-        (edges.withColumnRenamed("dst", "doc_id"), {"in_degree": F.count("*")}),
-    )
-    everyone = registry.select("doc_id").join(linked, "doc_id", "left").fillna(0)
-    return everyone.withColumn("neighbours", F.coalesce("neighbours", F.array()))
+        F.coalesce("neighbours", F.array()).alias("neighbours"),
+        F.array_size("neighbours").cast("bigint").alias("out_degree"),
+        "in_degree",
+    ).fillna(0)
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,6 @@ class ResidentGraph:
     vertices: DataFrame
     edges: DataFrame
     n_vertices: int
-    n_dangling: int
     hubs: list[int]
     n_slices: int
 
@@ -98,7 +99,6 @@ def resident_graph(registry: DataFrame, edges: DataFrame) -> Iterator[ResidentGr
         registry.select("doc_id").join(degrees, "doc_id", "left").fillna(0),
         "vertices",
         n_vertices=F.count("*"),
-        n_dangling=F.count_if(F.col("out_degree") == 0),
         n_edges=F.coalesce(F.sum("n_targets"), F.lit(0)),
         most_targets=F.coalesce(F.max("n_targets"), F.lit(0)),
     )
@@ -117,13 +117,13 @@ def resident_graph(registry: DataFrame, edges: DataFrame) -> Iterator[ResidentGr
         "spark.sql.adaptive.enabled": False,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.shuffle.partitions": n_partitions,
+        "spark.sql.maxSinglePartitionBytes": sys.maxsize,
     }
     with overridden(spark, fixed_layout):
         graph = ResidentGraph(
             vertices.drop("n_targets").repartition("doc_id").persist(),
             merged.repartition(*keys).persist(),
             totals["n_vertices"],
-            totals["n_dangling"],
             hubs,
             n_slices,
         )

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,8 +47,9 @@ def with_words(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def posting_lists(index: SearchIndex) -> DataFrame:
     """Return every word's list by ascending document, one row per entry, however long it is."""
-    entries = with_words(index.postings, index.vocabulary).select("word", "doc_id", "tf")
-    return number_within(entries, ["word"], ["doc_id"], "list_place", "list_length")
+    entries = with_words(index.postings, index.vocabulary)
+    lists = number_within(entries, ["word_id"], ["doc_id"], "list_place", "list_length")
+    return lists.select("word", "doc_id", "tf", "list_place", "list_length")
 
 
 def top_terms(index: SearchIndex, count: int = 10) -> DataFrame:
@@ -66,32 +66,25 @@ def top_terms(index: SearchIndex, count: int = 10) -> DataFrame:
     return registered.select("doc_id", "word", "place", "tf", "weight")
 
 
-def tally(key: str, *parts: tuple[DataFrame, Mapping[str, Column]]) -> DataFrame:
-    """Aggregate several tables by one key into one row per key, with 0 where a table has none."""
-    aggregated = [
-        frame.groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
-        for frame, totals in parts
-    ]
-    return reduce(lambda known, more: known.join(more, key, "full"), aggregated).fillna(0)
-
-
 def document_totals(index: SearchIndex) -> DataFrame:
     """Count the postings, tokens and links of each document id; ``url`` is null if unregistered."""
-    return tally(
-        "doc_id",
-        (index.registry, {"url": F.max("url")}),
-        (index.postings, {"n_postings": F.count("*"), "n_tokens": F.sum("tf")}),
-        (index.doc_links.withColumnRenamed("from_doc_id", "doc_id"), {"n_links": F.count("*")}),
+    uses = index.postings.select("doc_id", "tf", F.lit(False).alias("is_link")).union(
+        index.doc_links.select("from_doc_id", F.lit(None), F.lit(True))
+    )
+    totals = uses.groupBy("doc_id").agg(
+        F.count("tf").alias("n_postings"),
+        F.sum("tf").alias("n_tokens"),
+        F.count_if("is_link").alias("n_links"),
     )
+    return index.registry.join(totals, "doc_id", "full").fillna(0)
 
 
 def word_totals(index: SearchIndex) -> DataFrame:
     """Count the postings and occurrences of each word id; ``word`` is null if it is unknown."""
-    return tally(
-        "word_id",
-        (index.vocabulary, {"word": F.max("word")}),
-        (index.postings, {"n_postings": F.count("*"), "total_tf": F.sum("tf")}),
+    totals = index.postings.groupBy("word_id").agg(
+        F.count("*").alias("n_postings"), F.sum("tf").alias("total_tf")
     )
+    return index.vocabulary.join(totals, "word_id", "full").fillna(0)
 
 
 def audit(index: SearchIndex) -> DataFrame:

@@ -27,6 +27,17 @@ def broadcast_if_small(frame: DataFrame, measured_bytes: int) -> DataFrame:
     return F.broadcast(frame) if measured_bytes <= MAX_BROADCAST_BYTES else frame
 
 
+def narrow_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Spare a coming shuffle the rows of ``table`` whose text key is not in ``batch``.
+
+    The batch's keys are measured and, if few enough, broadcast as a filter on the scan. Otherwise
+    the table is returned whole, so the caller must cope with rows that it did not ask for.
+    """
+    if batch.agg(key_bytes(key)).first()[0] > MAX_BROADCAST_BYTES:
+        return table
+    return table.join(F.broadcast(batch.select(key)), key, "left_semi")
+
+
 def balanced_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Inner-join two tables that both repeat ``key``, sharing the matches evenly among tasks.
 

@@ -8,7 +8,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanery.scratch import stage_measured
+from gleanery.scratch import stage, stage_measured
+from gleanery.session import MIN_ROWS_PER_TASK, partitions_for
 
 Order = Sequence[Column | str]
 
@@ -16,16 +17,25 @@ Order = Sequence[Column | str]
 _ROW_BITS = 33
 
 
+def row_in_partition() -> Column:
+    """Count the rows of each partition from 0."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
+
+
 def number_rows(frame: DataFrame, order_by: Order, name: str, start: int = 1) -> DataFrame:
     """Add consecutive numbers from ``start`` in the given order, which must have no ties.
 
     Each range of the sort numbers its own rows, and only the sizes of the ranges are collected.
+    Range bounds come from a sample, so the rows are staged for all later passes to see the same.
     """
-    ranged, n_ranges = _sort_into_ranges(frame, order_by)
-    sizes = dict(ranged.groupBy("_range").count().collect()) if n_ranges > 1 else {}
-    firsts = accumulate((sizes.get(index, 0) for index in range(n_ranges - 1)), initial=start)
-    first = F.lit(list(firsts))[F.col("_range")]
-    return ranged.select(*frame.columns, (first + F.col("_row")).alias(name))
+    position = {"_range": F.spark_partition_id(), "_row": row_in_partition()}
+    ranged = frame.orderBy(*order_by).withColumns(position)
+    ranged, totals = stage_measured(ranged, "sorted", last_range=F.max("_range"))
+    last_range = totals["last_range"] or 0
+    sizes = dict(ranged.groupBy("_range").count().collect()) if last_range else {}
+    firsts = accumulate((sizes.get(index, 0) for index in range(last_range)), initial=start)
+    number = F.lit(list(firsts))[F.col("_range")] + F.col("_row")
+    return ranged.select(*frame.columns, number.alias(name))
 
 
 def number_within(
@@ -33,25 +43,34 @@ def number_within(
 ) -> DataFrame:
     """Add each row's place in its group, from 1, and the size of that group.
 
-    Unlike a window, this spreads a large group over as many tasks as it needs. Keys must not be
-    null.
+    The groups are measured first. Those that fit a task are numbered by a window, and the others
+    by a range sort over as many tasks as they need. Either way each group comes out in order. Keys
+    must not be null.
     """
-    ranged, _ = _sort_into_ranges(frame, [*keys, *order_by])
-    group = Window.partitionBy(*keys)
-    through_here = F.sum("_size").over(group.orderBy("_range"))
-    spans = (
-        ranged.groupBy(*keys, "_range")
-        .agg(F.count("*").alias("_size"), F.max("_row").alias("_last_row"))
-        .select(
-            *keys,
-            "_range",
-            (through_here - F.col("_last_row")).alias("_shift"),
-            F.sum("_size").over(group).alias(size_name),
-        )
-    )
-    return ranged.join(spans, [*keys, "_range"]).select(
-        *frame.columns, (F.col("_row") + F.col("_shift")).alias(name), size_name
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        group = Window.partitionBy(*keys).orderBy(*order_by)
+        whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        added = {name: F.row_number().over(group).cast("bigint"), size_name: F.count("*").over(whole)}
+        return rows.withColumns(added).sortWithinPartitions(*keys, *order_by)
+
+    size = F.col(size_name)
+    sizes = frame.groupBy(*keys).agg(F.count("*").alias(size_name))
+    sizes, totals = stage_measured(sizes, "sizes", n_rows=F.sum(size), largest=F.max(size))
+    n_rows = totals["n_rows"] or 0
+    limit = max(n_rows // (2 * partitions_for(frame.sparkSession, n_rows)), MIN_ROWS_PER_TASK)
+    if not n_rows or totals["largest"] <= limit:
+        return by_window(frame)
+
+    # A large group has over half a task's rows, which bounds this window and the broadcasts.
+    rows_before = F.sum(size).over(Window.orderBy(*keys)) - size
+    large = F.broadcast(sizes.where(size > limit).withColumn("_before", rows_before))
+    by_range = (
+        number_rows(frame.join(large, list(keys)), [*keys, *order_by], "_number")
+        .orderBy("_number")
+        .select(*frame.columns, (F.col("_number") - F.col("_before")).alias(name), size_name)
     )
+    return by_range.unionByName(by_window(frame.join(large, list(keys), "left_anti")))
 
 
 def top_rows(frame: DataFrame, order_by: Order, count: int) -> DataFrame:
@@ -64,25 +83,12 @@ def top_per_group(frame: DataFrame, keys: Sequence[str], order_by: Order, count:
     """Keep the first ``count`` rows of each group and add their ``place``.
 
     Spark cuts each group before the shuffle only for counts up to a configured threshold. Beyond
-    it a window would receive whole groups, so they are numbered by range instead.
+    it a window would receive whole groups, so the large ones are numbered by range instead.
     """
     threshold = frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
     if count <= int(threshold):
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
         return frame.withColumn("place", place).where(F.col("place") <= count)
-    numbered = number_within(frame, keys, order_by, "place", "_group_size")
+    numbered = number_within(stage(frame, "groups"), keys, order_by, "place", "_group_size")
     best = numbered.where(F.col("place") <= count)
     return best.select(*frame.columns, F.col("place").cast("int"))
-
-
-def _sort_into_ranges(frame: DataFrame, order_by: Order) -> tuple[DataFrame, int]:
-    """Sort and stage the rows with ``_range`` and ``_row``; also count the ranges.
-
-    Range bounds come from a sample, so the rows are staged for all later passes to see the same.
-    """
-    position = F.monotonically_increasing_id()
-    ranged = frame.orderBy(*order_by).withColumns(
-        {"_range": F.spark_partition_id(), "_row": position.bitwiseAND((1 << _ROW_BITS) - 1)}
-    )
-    staged, totals = stage_measured(ranged, "sorted", last_range=F.max("_range"))
-    return staged, (totals["last_range"] or 0) + 1

@@ -4,17 +4,17 @@ Ranks start at 1/N. With damping d, an update sets each rank to
 
     (1 - d)/N + d * (D/N + the sum over in-edges of source rank / source out-degree)
 
-where D is the rank held by vertices without out-edges. D is measured while the previous ranks are
-checkpointed, so an update is one Spark job with one shuffle, of shares already summed by target.
+where D is the rank held by vertices without out-edges, which is whatever did not flow along an
+edge. That is measured while the sums are checkpointed, so an update is one Spark job that shuffles
+only shares already summed by target.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import islice
+import math
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.operators.graph import ResidentGraph, resident_graph
@@ -26,24 +26,38 @@ from gleanery.scratch import checkpoint_measured
 DAMPING = 0.85
 UPDATES = 20
 
-TRACE_SCHEMA = (
-    "update_no int, dangling_mass double, total_change double, max_change double, top_rank double"
-)
+# Rank that circles in a closed group with a period of 1, 2, 3 or 6 repeats after this many updates.
+EXTRAPOLATION_SPAN = 6
+
+_SHARE = "page_rank * n_links / out_degree"
 
 
 def pagerank(
     registry: DataFrame, edges: DataFrame, updates: int = UPDATES, damping: float = DAMPING
 ) -> DataFrame:
     """Return ``doc_id, page_rank`` after exactly ``updates`` updates."""
-    if updates < 0:
-        raise ValueError("the number of updates must not be negative")
+    _check(damping, updates)
     with resident_graph(registry, edges) as graph:
         ranks = _even_ranks(graph)
-        for step in islice(_updates(graph, damping), updates):
-            ranks = step.ranks
+        for _ in range(updates):
+            ranks, _ = update(graph, ranks, damping)
         return ranks.select("doc_id", "page_rank")
 
 
+def update(graph: ResidentGraph, ranks: DataFrame, damping: float) -> tuple[DataFrame, float]:
+    """Make one update; return the new ranks and the even share that each of them includes."""
+    if not graph.n_vertices:
+        return ranks, 0.0
+    shares = graph.along_edges(ranks).selectExpr("dst as doc_id", f"{_SHARE} as share")
+    inflows = shares.groupBy("doc_id").agg(F.expr("sum(share) as inflow"))
+    everyone = graph.vertices.join(inflows.hint("shuffle_hash"), "doc_id", "left")
+    everyone, totals = checkpoint_measured(everyone, passed_on=F.expr("coalesce(sum(inflow), 0)"))
+    even_share = (1 - damping * totals["passed_on"]) / graph.n_vertices
+    # The changing constant stays out of the join and the sum, whose compiled code is thus reused.
+    rank = f"{even_share!r}D + {float(damping)!r}D * coalesce(inflow, 0) as page_rank"
+    return everyone.selectExpr("doc_id", "out_degree", rank), even_share
+
+
 def pagerank_to_accuracy(
     registry: DataFrame,
     edges: DataFrame,
@@ -57,27 +71,56 @@ def pagerank_to_accuracy(
     Ranks divided by an update's even share solve that equation up to e = largest change / even
     share. The inverse of 1 - d*P has no negative entry, so each lies within a factor 1 +- e of x,
     and scaling to a sum of 1 can at most double that error.
+
+    The error of closed groups of pages fades most slowly, by exactly d per update, and is removed
+    early on by power extrapolation (Haveliwala et al., 2003).
     """
+    if not (0 < damping < 1 and tolerance > 0):
+        raise ValueError("ranks converge only with a positive tolerance and 0 < damping < 1")
+    allowed = tolerance / (2 + tolerance)
     with resident_graph(registry, edges) as graph:
-        for step in islice(_updates(graph, damping, measure_change=True), max_updates):
-            if step.max_change <= step.even_share * tolerance / (2 + tolerance):
-                return step.ranks.select("doc_id", "page_rank")
-        if graph.n_vertices:
-            raise RuntimeError(f"PageRank is not within {tolerance} after {max_updates} updates")
-        return _even_ranks(graph).select("doc_id", "page_rank")
+        ranks, next_check = _even_ranks(graph), 1
+        for n_updates in range(1, max_updates + 1):
+            previous = ranks
+            ranks, even_share = update(graph, previous, damping)
+            if n_updates in (next_check, max_updates):
+                change = _largest_change(previous, ranks)
+                if change <= allowed * even_share:
+                    return ranks.select("doc_id", "page_rank")
+                at_worst = math.log(allowed * even_share / change, damping)
+                next_check += math.ceil(min(at_worst, at_worst / 4 + 3))
+            if n_updates == EXTRAPOLATION_SPAN:
+                faded = damping**EXTRAPOLATION_SPAN
+                ahead = (F.col("page_rank") - faded / graph.n_vertices) / (1 - faded)
+                ranks = ranks.withColumn("page_rank", ahead)
+    raise RuntimeError(f"PageRank is not within {tolerance} after {max_updates} updates")
 
 
 def pagerank_trace(
     registry: DataFrame, edges: DataFrame, updates: int = UPDATES, damping: float = DAMPING
 ) -> DataFrame:
     """Return one row per update that shows how the ranks settle."""
+    _check(damping, updates)
     with resident_graph(registry, edges) as graph:
-        steps = islice(_updates(graph, damping, measure_change=True), updates)
-        rows = [
-            (number, step.dangling_mass, step.total_change, step.max_change, step.top_rank)
-            for number, step in enumerate(steps, start=1)
-        ]
-    return registry.sparkSession.createDataFrame(rows, TRACE_SCHEMA)
+        history = [_even_ranks(graph)]
+        for _ in range(updates):
+            history.append(update(graph, history[-1], damping)[0])
+
+    numbered = (ranks.selectExpr("*", f"{n} as update_no") for n, ranks in enumerate(history))
+    previous = F.lag("page_rank").over(Window.partitionBy("doc_id").orderBy("update_no"))
+    change = F.abs(F.col("page_rank") - F.col("previous"))
+    return (
+        reduce(DataFrame.union, numbered)
+        .withColumn("previous", previous)
+        .where(F.col("update_no") > 0)
+        .groupBy("update_no")
+        .agg(
+            _dangling_mass("previous").alias("dangling_mass"),
+            F.sum(change).alias("total_change"),
+            F.max(change).alias("max_change"),
+            F.max("page_rank").alias("top_rank"),
+        )
+    )
 
 
 def pagerank_by_messages(
@@ -88,16 +131,16 @@ def pagerank_by_messages(
     The result is that of ``supersteps - 1`` updates. What a vertex without out-edges would send
     to everyone travels as one shared sum.
     """
-    _check_damping(damping)
+    _check(damping, supersteps)
     with resident_graph(registry, edges) as graph:
         n = max(graph.n_vertices, 1)
         received = F.coalesce("message", F.lit(0.0)) + F.col("dangling_mass") / n
         program = VertexProgram(
             start={"page_rank": F.lit(1 / n)},
-            message=_share(),
+            message=F.expr(_SHARE),
             combine=F.sum,
             update={"page_rank": (1 - damping) / n + damping * received},
-            shared={"dangling_mass": _dangling_mass()},
+            shared={"dangling_mass": _dangling_mass("page_rank")},
         )
         return run_program(graph, program, supersteps - 1)
 
@@ -108,65 +151,21 @@ def ranking(ranks: DataFrame, registry: DataFrame) -> DataFrame:
     return number_rows(named, [F.desc("page_rank"), "doc_id"], "place")
 
 
-@dataclass(frozen=True)
-class _Update:
-    """The ranks after an update, the amounts that it spread evenly, and what it changed."""
-
-    ranks: DataFrame
-    dangling_mass: float
-    even_share: float
-    top_rank: float | None = None
-    total_change: float | None = None
-    max_change: float | None = None
-
-
-def _updates(
-    graph: ResidentGraph, damping: float, measure_change: bool = False
-) -> Iterator[_Update]:
-    _check_damping(damping)
-    if not graph.n_vertices:
-        return
-    measures = {"next_dangling_mass": _dangling_mass()}
-    if measure_change:
-        change = F.abs(F.col("page_rank") - F.col("previous"))
-        measures.update(
-            top_rank=F.max("page_rank"), total_change=F.sum(change), max_change=F.max(change)
-        )
-    shares = [F.col("dst").alias("doc_id"), _share().alias("inflow")]
-    own = ["doc_id", "out_degree", F.lit(0.0).alias("inflow"), F.col("page_rank").alias("previous")]
-    summed = ["out_degree", "inflow", *(["previous"] if measure_change else [])]
-    sums = [F.sum(name).alias(name) for name in summed]
-
-    ranks, dangling_mass = _even_ranks(graph), graph.n_dangling / graph.n_vertices
-    while True:
-        even_share = (1 - damping + damping * dangling_mass) / graph.n_vertices
-        updated = (
-            graph.along_edges(ranks)
-            .select(*shares)
-            .unionByName(ranks.select(*own), allowMissingColumns=True)
-            .groupBy("doc_id")
-            .agg(*sums)
-            .withColumn("page_rank", even_share + damping * F.col("inflow"))
-            .drop("inflow")
-        )
-        ranks, totals = checkpoint_measured(updated, **measures)
-        next_dangling_mass = totals.pop("next_dangling_mass")
-        yield _Update(ranks, dangling_mass, even_share, **totals)
-        dangling_mass = next_dangling_mass
-
-
 def _even_ranks(graph: ResidentGraph) -> DataFrame:
     return graph.vertices.withColumn("page_rank", F.lit(1 / max(graph.n_vertices, 1)))
 
 
-def _share() -> Column:
-    return F.col("page_rank") * F.col("n_links") / F.col("out_degree")
+def _dangling_mass(rank: str) -> Column:
+    return F.sum(F.when(F.col("out_degree") == 0, F.col(rank)).otherwise(0.0))
 
 
-def _dangling_mass() -> Column:
-    return F.sum(F.when(F.col("out_degree") == 0, F.col("page_rank")).otherwise(0.0))
+def _largest_change(before: DataFrame, after: DataFrame) -> float:
+    both = before.selectExpr("doc_id", "page_rank as previous").join(after, "doc_id")
+    return both.agg(F.expr("max(abs(page_rank - previous))")).first()[0] or 0.0
 
 
-def _check_damping(damping: float) -> None:
+def _check(damping: float, updates: int) -> None:
     if not 0 <= damping <= 1:
         raise ValueError(f"damping must lie between 0 and 1, not {damping}")
+    if updates < 0:
+        raise ValueError("the number of updates must not be negative")

@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.text import clean_field, strip
+from gleanery.functions.binding import evaluated_once
+from gleanery.functions.text import clean_field, is_blank, strip
 from gleanery.functions.votes import (
     HELPFUL_VOTES,
     is_helpful,
     is_infinite,
+    is_integer,
     lenient_votes,
     parse_integer,
     parse_number,
@@ -40,15 +42,15 @@ def validate_reviews(reviews: DataFrame, threshold: int = HELPFUL_VOTES) -> Data
 
     Rows from CSV files carry ``n_fields`` and are also checked for their length.
     """
-    votes = parse_number(clean_field("votes_helpful"))
+    votes = parse_number(clean_field(F.col("votes_helpful")))
     is_short = F.col("n_fields") < MIN_FIELDS if "n_fields" in reviews.columns else F.lit(False)
     reason = (
         F.when(is_short, "short_record")
-        .when(_is_blank("app_id"), "blank_app_id")
-        .when(_is_blank("review_id"), "blank_review_id")
+        .when(is_blank("app_id"), "blank_app_id")
+        .when(is_blank("review_id"), "blank_review_id")
         .when(is_infinite(votes), "infinite_votes")
     )
-    cleaned = {name: clean_field(name) for name in ("app_id", "app_name", "review_id")}
+    cleaned = {name: clean_field(F.col(name)) for name in ("app_id", "app_name", "review_id")}
     return reviews.withColumns(
         {**cleaned, "is_helpful": is_helpful(votes, threshold), "reject_reason": reason}
     ).drop("votes_helpful")
@@ -89,8 +91,8 @@ def parse_flag_lines(lines: DataFrame) -> DataFrame:
     fields = F.split(strip(F.make_valid_utf8("line")), "\t", 5)
     flag = F.get("fields", 3)
     return (
-        lines.select("seq", F.explode(F.array(fields)).alias("fields"))
-        .where(flag.rlike(r"\A *+[+-]?[0-9]++ *+\z"))
+        evaluated_once(lines.select("seq", fields.alias("fields")))
+        .where(is_integer(flag))
         .select(
             "seq",
             F.get("fields", 0).alias("app_id"),
@@ -111,7 +113,3 @@ def compare_vote_readings(reviews: DataFrame, threshold: int = HELPFUL_VOTES) ->
         .withColumn("lenient_votes", lenient_votes(parse_number(strip("votes_helpful"))))
         .withColumn("disagree", is_helpful(strict, threshold) != is_helpful(lenient, threshold))
     )
-
-
-def _is_blank(name: str) -> Column:
-    return F.col(name).isNull() | (strip(name) == "")

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.functions.binding import evaluated_once
 from gleanery.functions.draws import uniform
 from gleanery.functions.vectors import constant_vector
 from gleanery.operators.matrices import Shape, stack
@@ -89,7 +90,8 @@ def recover_planted(
 
     def observations(ids: DataFrame) -> DataFrame:
         features = ids.withColumn("x", random_row(F.col("row_id"), width, seed=feature_seed))
-        return with_targets(features, width, target_seed).withColumnRenamed("target", "y")
+        labelled = with_targets(features, width, target_seed)
+        return evaluated_once(labelled.selectExpr("row_id", "x", "target as y"))
 
     model = fit(observations(rows.select("row_id")), width)
     first = score(model, observations(rows.agg(F.min("row_id").alias("row_id")))).first()

@@ -5,6 +5,7 @@ Each superstep is one join of the senders to their edges and one aggregation by
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
@@ -12,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.graph import ResidentGraph
-from gleanery.scratch import checkpoint_measured
+from gleanery.scratch import checkpoint_measured, observe
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -44,27 +47,30 @@ def run_program(graph: ResidentGraph, program: VertexProgram, max_supersteps: in
     """
     active = F.col("_active")
     kept = ["out_degree", "_active", *program.start]
+    sent = [F.col("dst").alias("doc_id"), program.message.alias("message")]
     gathered = [F.first(name, ignorenulls=True).alias(name) for name in kept]
-    updates = {name: F.when(active, new).otherwise(F.col(name)) for name, new in program.update.items()}
-    updates["_active"] = active & ~F.lit(program.halt).eqNullSafe(True)
+    gathered.append(program.combine("message").alias("message"))
+    changes = {**program.update, "_active": ~F.lit(program.halt).eqNullSafe(True)}
+    updated = [
+        F.when(active, changes[name]).otherwise(F.col(name)).alias(name) if name in changes else name
+        for name in kept
+    ]
     measures = {"_n_active": F.count_if(active), **program.shared}
 
     started = graph.vertices.withColumns({**program.start, "_active": F.lit(True)})
     state, totals = checkpoint_measured(started, **measures)
-    for _ in range(max_supersteps):
+    for superstep in range(1, max_supersteps + 1):
         if not totals["_n_active"]:
             break
-        messages = graph.along_edges(state.where(active)).select(
-            F.col("dst").alias("doc_id"), program.message.alias("message")
-        )
-        inboxes = (
-            state.unionByName(messages, allowMissingColumns=True)
-            .groupBy("doc_id")
-            .agg(*gathered, program.combine("message").alias("message"))
-            .withColumns({name: F.lit(totals[name]) for name in program.shared})
-        )
-        updated = inboxes.withColumns(updates).select("doc_id", *kept)
-        state, totals = checkpoint_measured(updated, **measures)
+        messages = graph.along_edges(state.where(active)).select(*sent)
+        inboxes = state.unionByName(messages, allowMissingColumns=True).groupBy("doc_id")
+        # Observing here also keeps the changing shared values out of the aggregation's code, which
+        # is thus compiled only once.
+        inboxes, reached = observe(inboxes.agg(*gathered), n=F.count("message"))
+        shared = [F.lit(totals[name]).alias(name) for name in program.shared]
+        advanced = inboxes.select("*", *shared).select("doc_id", *updated)
+        state, totals = checkpoint_measured(advanced, **measures)
+        log.info("superstep %d: %d reached, %d active", superstep, reached.get["n"], totals["_n_active"])
     return state.select("doc_id", *program.start)
 
 

@@ -32,9 +32,8 @@ from gleanery.sources.tables import read_table, table_path
 
 
 def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every word's posting list, as exported in the order of word and document."""
-    lists = posting_lists(read_index(spark, data_dir)).orderBy("word", "list_place")
-    return publish_table(lists, scratch_path(spark, "lists"))
+    """Every word's posting list, from an export whose files hold each list in order."""
+    return publish_table(posting_lists(read_index(spark, data_dir)), scratch_path(spark, "lists"))
 
 
 def inverse_doc_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gleanery.functions.markup import raw_hrefs
 from gleanery.operators import graph, reachability
 from gleanery.operators import pagerank as ranks
-from gleanery.operators.crawl import absolute_links, current_pages
+from gleanery.operators.crawl import absolute_links, anchors, current_pages
 from gleanery.operators.vertex_program import run_program, smallest_label_program
 from gleanery.scratch import stage
 from gleanery.sources.index_store import read_index
@@ -54,7 +54,7 @@ def crawl_to_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's PageRank by the links on the freshly fetched pages."""
     registry = read_table(spark, data_dir, "registry")
     pages = current_pages(registry, read_table(spark, data_dir, "page_fetches"))
-    links = absolute_links(pages, "doc_id", raw_hrefs("html"))
+    links = absolute_links(anchors(pages, "doc_id", raw_hrefs("html")))
     edges = graph.resolve_edges(registry, links.selectExpr("doc_id as from_doc_id", "to_url"))
     return registry.join(ranks.pagerank(registry, edges), "doc_id")
 

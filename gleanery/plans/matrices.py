@@ -9,7 +9,7 @@ from gleanery.operators import matrices
 from gleanery.operators.matrices import Shape
 from gleanery.operators.matrix_product import multiply_dense, multiply_sparse
 from gleanery.operators.synthetic import RandomMatrix, random_product, random_row
-from gleanery.sources.tables import read_table
+from gleanery.sources.tables import read_spread, read_table
 
 
 def matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def seeded_matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_generate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random feature matrix with a row for each row of ``regression_rows``."""
-    rows = read_table(spark, data_dir, "regression_rows")
+    rows = read_spread(spark, data_dir, "regression_rows", "row_id")
     return matrices.from_rows(rows, "row_id", random_row(F.col("row_id")))
 
 

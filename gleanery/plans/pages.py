@@ -25,7 +25,7 @@ def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link of every successful fetch, in page order and made absolute."""
     pages = crawl.fetched_pages(read_table(spark, data_dir, "page_fetches"))
-    return crawl.absolute_links(pages, "fetch_id", raw_hrefs("html"))
+    return crawl.absolute_links(crawl.anchors(pages, "fetch_id", raw_hrefs("html")))
 
 
 def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.vectors import is_complete
 from gleanery.operators import regression, synthetic
-from gleanery.sources.tables import read_table
+from gleanery.sources.tables import read_spread, read_table
 
 
 def design_matrix_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def regression_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ols_planted_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely a fit on as many rows as the table has recovers a planted model."""
-    return synthetic.recover_planted(_observations(spark, data_dir))
+    return synthetic.recover_planted(read_spread(spark, data_dir, "regression_rows", "row_id"))
 
 
 def _observations(spark: SparkSession, data_dir: str) -> DataFrame:

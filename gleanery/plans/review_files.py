@@ -18,7 +18,7 @@ from gleanery.sources.review_csv import (
     read_review_files,
     restore_files,
 )
-from gleanery.sources.tables import read_table
+from gleanery.sources.tables import read_spread, read_table
 
 # The archive does not record when it was delivered, so its marts carry this date by default.
 ARCHIVE_DATE = dt.date(2025, 12, 14)
@@ -36,13 +36,12 @@ def csv_ingest_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record that validation rejects, with the reason."""
-    records = parse_archive(read_table(spark, data_dir, "review_csv"))
-    return ingest.quarantine_rejects(records, scratch_path(spark, "quarantine"))
+    return ingest.quarantine_rejects(_parsed(spark, data_dir), scratch_path(spark, "quarantine"))
 
 
 def ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, how many records are a header, usable or rejected."""
-    return count_records(validate_reviews(parse_archive(read_table(spark, data_dir, "review_csv"))))
+    return count_records(validate_reviews(_parsed(spark, data_dir)))
 
 
 def review_top_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +100,10 @@ def marts_all(spark: SparkSession, data_dir: str, run_date: dt.date = ARCHIVE_DA
     return both.select("source", *GAME, *COUNTS, "helpful_percentage", "calc_date")
 
 
+def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_archive(read_spread(spark, data_dir, "review_csv", "record_no"))
+
+
 def _restored(spark: SparkSession, data_dir: str) -> str:
     folder = scratch_path(spark, "exports")
     restore_files(read_table(spark, data_dir, "review_csv"), folder)

@@ -26,7 +26,7 @@ def review_stats_any_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any-wins statistics per game, accumulated batch by batch."""
     store = scratch_path(spark, "any-wins")
     table = read_table(spark, data_dir, "reviews").select("seq", *REVIEW_FIELDS)
-    replay(table, lambda stream: reviews.start_any_wins(stream, store))
+    replay(table, lambda stream: reviews.start_any_wins(stream, store), stateful=True)
     return reviews.LEADERBOARD.open(spark, store)
 
 
@@ -34,7 +34,7 @@ def review_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw statistics per game and day of posting, with late reviews counted for their day."""
     store = scratch_path(spark, "daily")
     table = read_table(spark, data_dir, "reviews").select("app_id", "posted_at", "votes_helpful")
-    replay(table, lambda stream: reviews.start_daily_stats(stream, store))
+    replay(table, lambda stream: reviews.start_daily_stats(stream, store), stateful=True)
     return reviews.DAILY_STATS.open(spark, store)
 
 

@@ -57,7 +57,8 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_path(spark, label)
-    frame.write.parquet(path)
+    # Without dictionaries a table is quicker to write, and its size says more about its rows.
+    frame.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gleanery.operators.ordering import row_in_partition
+
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _CSV_DIALECT = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n"}
 
 
@@ -29,7 +32,11 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: str) -> DataFra
 
 def write_lines(frame: DataFrame, line: Column | str, path: str) -> None:
     """Write one line per row; a sorted frame reads back in order by file name."""
-    frame.select(line).write.text(path, lineSep="\n")
+    # Readers skip a byte order mark at the start of a file, so one that is data there needs another.
+    value = F.col("value")
+    opens_with_mark = (row_in_partition() == 0) & value.startswith(_BYTE_ORDER_MARK)
+    protected = F.when(opens_with_mark, F.concat(F.lit(_BYTE_ORDER_MARK), value)).otherwise(value)
+    frame.select(line).toDF("value").select(protected).write.text(path, lineSep="\n")
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:

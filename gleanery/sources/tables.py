@@ -28,7 +28,7 @@ SCHEMAS = {
 }
 
 MIN_BYTES_PER_TASK = 256 << 10
-SCAN_BYTES_PER_CORE = 32 << 20
+ROW_GROUP_BYTES = 128 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -50,7 +50,7 @@ def read_spread(spark: SparkSession, data_dir: str, name: str, key: str) -> Data
     cores = spark.sparkContext.defaultParallelism
     size = files.total_bytes(spark, table_path(data_dir, name))
     tasks = min(cores, size // MIN_BYTES_PER_TASK)
-    if tasks < 2 or size >= cores * SCAN_BYTES_PER_CORE:
+    if tasks < 2 or size >= cores * ROW_GROUP_BYTES:
         return table
     return table.repartition(tasks, key)
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gleanery.operators.index_changes import REGISTER_DOCUMENT, UNREGISTER_DOCUMENT, requests_of
 from gleanery.operators.joins import broadcast_if_small, key_bytes
 from gleanery.operators.ordering import number_rows
-from gleanery.scratch import observe, stage_measured
+from gleanery.scratch import observe
 from gleanery.sources.table_store import Snapshot, TableStore
 from gleanery.streaming.batches import start_committing
 from gleanery.streaming.keyed import KeyedTable
@@ -61,20 +61,17 @@ def _apply_requests(batch: DataFrame, pending: Snapshot) -> None:
     pending.compact("requests")
 
     held = _DOCUMENTS.read(pending, broadcast_if_small(requests.select("url"), n_bytes))
-    changes, totals = stage_measured(
-        _effective(requests, held, math.isqrt(last - first) + 1),
-        "changes",
-        n_added=F.count_if("wanted"),
-    )
+    changes = _effective(requests, held, math.isqrt(last - first) + 1)
     highest = pending.notes.get("highest_id", 0)
-    added = number_rows(changes.where("wanted"), ["request_id"], "doc_id", highest + 1)
-    outcomes = (
-        added.unionByName(changes.where("not wanted"), allowMissingColumns=True)
-        .groupBy("url")
-        .agg(F.max_by("doc_id", "request_id").alias("doc_id"))
+    # Additions sort first and so take the next ids; the numbers of removals are not used.
+    numbered = number_rows(changes, [F.desc("wanted"), "request_id"], "number", highest + 1)
+    issued = F.when(F.col("wanted"), F.col("number"))
+    outcomes = numbered.groupBy("url").agg(
+        F.max_by(issued, "request_id").alias("doc_id"), F.max(issued).alias("issued")
     )
-    _DOCUMENTS.upsert(pending, outcomes)
-    pending.notes["highest_id"] = highest + totals["n_added"]
+    outcomes, totals = observe(outcomes, highest=F.greatest(F.max("issued"), F.lit(highest)))
+    _DOCUMENTS.upsert(pending, outcomes.drop("issued"))
+    pending.notes["highest_id"] = totals.get["highest"]
 
 
 def _effective(requests: DataFrame, held: DataFrame, ids_per_stretch: int) -> DataFrame:

@@ -17,8 +17,11 @@ BATCHES = 3
 Job = Callable[[DataFrame], StreamingQuery]
 
 
-def replay(table: DataFrame, job: Job, n_batches: int = BATCHES) -> None:
-    """Run a job to its end over the table, in about ``n_batches`` batches of arbitrary rows."""
+def replay(table: DataFrame, job: Job, n_batches: int = BATCHES, stateful: bool = False) -> None:
+    """Run a job to its end over the table, in about ``n_batches`` batches of arbitrary rows.
+
+    A ``stateful`` job cannot adapt its shuffles, so they are sized for the table beforehand.
+    """
     spark = table.sparkSession
     inbox = scratch_path(spark, "inbox")
     n_rows = table.count()
@@ -27,7 +30,8 @@ def replay(table: DataFrame, job: Job, n_batches: int = BATCHES) -> None:
 
     n_written = len(spark.read.schema(table.schema).parquet(inbox).inputFiles())
     reader = spark.readStream.option("maxFilesPerTrigger", max(1, math.ceil(n_written / n_batches)))
-    with overridden(spark, {"spark.sql.shuffle.partitions": partitions_for(spark, n_rows)}):
+    sizing = {"spark.sql.shuffle.partitions": partitions_for(spark, n_rows)} if stateful else {}
+    with overridden(spark, sizing):
         query = job(reader.schema(table.schema).parquet(inbox))
     query.awaitTermination()
 

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.functions.votes import Rounding, is_helpful
-from gleanery.operators.joins import broadcast_if_small, key_bytes
+from gleanery.operators.joins import narrow_to
 from gleanery.operators.review_cleaning import has_unreadable_votes, review_flags, typed_reviews
-from gleanery.operators.review_dedup import first_copies
+from gleanery.operators.review_dedup import led_by_hash
 from gleanery.operators.review_stats import COUNTS, GAME, STATS_SCHEMA, raw_stats, with_percentage
-from gleanery.scratch import stage_measured
 from gleanery.session import run_together
 from gleanery.shipping import ship_with_tasks
 from gleanery.sources.review_csv import REVIEW_FIELDS, data_records, read_review_files
@@ -34,9 +33,7 @@ DAILY_STATS = KeyedTable(
 )
 
 _COPY = "struct<seq: bigint, app_id: string, app_name: string, is_helpful: boolean>"
-_COUNTED = KeyedTable(
-    "counted_reviews", f"review_id string, counted {_COPY}, displaced {_COPY}", ("review_id",)
-)
+_WINNERS = {"winners": f"review_id string, winner {_COPY}, displaced {_COPY}"}
 _QUARANTINE = {"quarantine": "seq bigint, " + ", ".join(f"{f} string" for f in REVIEW_FIELDS)}
 _FILE_LISTING = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 
@@ -67,7 +64,7 @@ def start_first_wins(
 
         run_together(batch.sparkSession, quarantine, lambda: _count_first_copies(batch, pending))
 
-    schemas = GAME_STATS.schemas | _COUNTED.schemas | _QUARANTINE
+    schemas = GAME_STATS.schemas | _WINNERS | _QUARANTINE
     return start_committing(reviews.select("seq", *REVIEW_FIELDS), store_path, schemas, apply, interval)
 
 
@@ -145,20 +142,23 @@ def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def _count_first_copies(batch: DataFrame, pending: Snapshot) -> None:
+    held = pending.read("winners").selectExpr("review_id", "winner as displaced")
+    if not pending.is_empty("winners"):
+        held = narrow_to(held, batch, "review_id")
     copy = F.struct("seq", *GAME, is_helpful(F.col("votes_helpful")).alias("is_helpful"))
-    candidates, totals = stage_measured(
-        first_copies(typed_reviews(batch)).select("review_id", copy.alias("counted")),
-        "candidates",
-        n_bytes=key_bytes("review_id"),
-    )
-    ids = broadcast_if_small(candidates.select("review_id"), totals["n_bytes"])
-    held = _COUNTED.read(pending, ids).select("review_id", F.col("counted").alias("displaced"))
-    winners = candidates.join(held, "review_id", "left").where(
-        F.col("displaced").isNull() | (F.col("counted.seq") < F.col("displaced.seq"))
-    )
-    signed = _COUNTED.upsert(pending, winners).selectExpr(
-        "stack(2, counted, 1, displaced, -1) as (copy, sign)"
+    winners = (
+        typed_reviews(batch)
+        .where(F.col("review_id").isNotNull())
+        .select("review_id", copy.alias("winner"))
+        .unionByName(held, allowMissingColumns=True)
+        .groupBy(*led_by_hash("review_id"))
+        .agg(F.min("winner").alias("winner"), F.min("displaced").alias("displaced"))
+        .where("displaced is null or winner.seq < displaced.seq")
+        .drop("key_hash")
     )
+    written = pending.append("winners", winners)
+    pending.compact("winners")
+    signed = written.selectExpr("stack(2, winner, 1, displaced, -1) as (copy, sign)")
     changes = signed.where(F.col("copy").isNotNull()).selectExpr(
         "copy.app_id",
         "copy.app_name",

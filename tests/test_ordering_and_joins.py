@@ -1,7 +1,12 @@
+from itertools import groupby
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from gleanery import session
+from gleanery.operators import ordering
 from gleanery.operators.joins import balanced_join
 from gleanery.operators.ordering import number_rows, number_within, top_per_group
 from gleanery.session import overridden
@@ -9,10 +14,12 @@ from tests.support import rows_of
 
 
 @pytest.fixture
-def skewed(spark):
-    """Rows of which one group holds a third, in shuffles that are not merged into one task."""
+def skewed(spark, monkeypatch):
+    """Rows of which two groups hold a third each, more than a task may take."""
+    monkeypatch.setattr(session, "MAX_ROWS_PER_TASK", 400)
+    monkeypatch.setattr(ordering, "MIN_ROWS_PER_TASK", 1)
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        yield spark.range(3000).selectExpr("if(id % 3 = 0, -1, id % 97) as key", "hash(id) as value")
+        yield spark.range(3000).selectExpr("if(id % 3 > 0, -id % 3, id % 97) as key", "hash(id) as value")
 
 
 def test_number_rows_across_ranges(skewed):
@@ -31,6 +38,15 @@ def test_number_within_equals_a_window(skewed):
     assert rows_of(number_within(skewed, ["key"], ["value"], "n", "size")) == rows_of(expected)
 
 
+def test_numbered_groups_are_written_in_order(skewed, tmp_path):
+    number_within(skewed, ["key"], ["value"], "n", "size").write.parquet(f"{tmp_path}/out")
+    parts = sorted((tmp_path / "out").glob("part-*"))
+    rows = [row for part in parts for row in pq.read_table(part).to_pylist()]
+    for _, run in groupby(rows, lambda row: row["key"]):
+        group = list(run)
+        assert [row["n"] for row in group] == list(range(1, group[0]["size"] + 1))
+
+
 def test_both_ways_of_cutting_groups_agree(spark, skewed):
     by_window = rows_of(top_per_group(skewed, ["key"], ["value"], 25))
     with overridden(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": 10}):

@@ -1,15 +1,24 @@
-"""The ready-made queries against their DuckDB SQL, on the sample tables."""
+"""The ready-made queries against their DuckDB SQL, on sample, awkward and empty tables."""
 
 import pytest
 
 from gleanery.plans import links, links_sql
+from tests.awkward_tables import awkward_tables
 from tests.query_cases import QUERIES_WITH_SQL
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, write_tables
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def tables(request, spark, data_dir, tmp_path_factory):
+    if request.param == "sample":
+        return data_dir
+    rows = awkward_tables() if request.param == "awkward" else {}
+    return write_tables(tmp_path_factory.mktemp(request.param), **rows)
 
 
 @pytest.mark.parametrize(("query", "sql"), QUERIES_WITH_SQL)
-def test_query_matches_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+def test_query_matches_sql(spark, tables, query, sql):
+    assert_matches_sql(query(spark, tables), sql, tables)
 
 
 @pytest.mark.parametrize(
@@ -19,8 +28,8 @@ def test_query_matches_sql(spark, data_dir, query, sql):
         pytest.param(links.pagerank_vertex_program, links_sql.RANKS_AFTER_19_UPDATES, id="messages"),
     ],
 )
-def test_ranking_matches_sql_and_is_placed_by_its_own_ranks(spark, data_dir, query, sql):
-    ranking = query(spark, data_dir)
-    assert_matches_sql(ranking.drop("place"), sql, data_dir)
+def test_ranking_matches_sql_and_is_placed_by_its_own_ranks(spark, tables, query, sql):
+    ranking = query(spark, tables)
+    assert_matches_sql(ranking.drop("place"), sql, tables)
     ordered = sorted(ranking.collect(), key=lambda row: (-row.page_rank, row.doc_id))
     assert [row.place for row in ordered] == list(range(1, len(ordered) + 1))

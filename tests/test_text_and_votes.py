@@ -12,14 +12,14 @@ def test_clean_field(spark):
     cases = {
         None: "",
         " \t a\tb\nc\r\nd \n": "a b c d",
-        "\xa0　x y ": "x y",
-        "​x": "​x",
+        "\xa0\u3000x\u2003y\u2028": "x\u2003y",
+        "\u200bx": "\u200bx",
     }
     assert evaluate(spark, text.clean_field, cases) == cases
 
 
 def test_normalize_whitespace(spark):
-    cases = {"  a \xa0\n b\tc　": "a b c", "a b": "a b", "\n": "", None: None}
+    cases = {"  a \xa0\n b\tc\u3000": "a b c", "a b": "a b", "\n": "", None: None}
     assert evaluate(spark, text.normalize_whitespace, cases) == cases
 
 
