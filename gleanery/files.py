@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -69,6 +71,18 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Yield a new, uniquely named folder and remove it after the block."""
+    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def make_run_folder(spark: SparkSession, parent: str) -> str:
     """Create a uniquely named folder that is removed again when this process ends."""
     folder = f"{parent.rstrip('/')}/gleanery-{uuid.uuid4().hex}"

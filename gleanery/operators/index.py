@@ -48,7 +48,9 @@ def with_words(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
 def posting_lists(index: SearchIndex) -> DataFrame:
     """Return every word's list by ascending document, one row per entry, however long it is."""
     entries = with_words(index.postings, index.vocabulary)
-    lists = number_within(entries, ["word_id"], ["doc_id"], "list_place", "list_length")
+    lengths = index.postings.groupBy("word_id").agg(F.count("*").alias("list_length"))
+    lengths = with_words(lengths, index.vocabulary).drop("word")
+    lists = number_within(entries, lengths, ["doc_id"], "list_place")
     return lists.select("word", "doc_id", "tf", "list_place", "list_length")
 
 

@@ -14,6 +14,7 @@ from gleanery.scratch import stage_measured
 from gleanery.session import partitions_for
 
 MAX_BROADCAST_BYTES = 64 << 20
+CELLS_PER_TASK = 8
 _ROW_OVERHEAD_BYTES = 96
 
 
@@ -41,30 +42,30 @@ def narrow_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 def balanced_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Inner-join two tables that both repeat ``key``, sharing the matches evenly among tasks.
 
-    Both sides are counted per key first. A key with more matches than a task should produce is
+    Both sides are counted per key first. A key with more rows and matches than a task's share is
     laid out on a grid: its left rows are dealt to grid rows and copied across the columns, and
     its right rows the other way, so every match is made in exactly one cell.
     """
-    matches = F.col("n_left").cast("double") * F.col("n_right")
+    work = (F.col("n_left") + 1.0) * (F.col("n_right") + 1.0)
     counts, totals = stage_measured(
-        left.groupBy(key)
-        .agg(F.count("*").alias("n_left"))
-        .join(right.groupBy(key).agg(F.count("*").alias("n_right")), key),
+        left.select(key, F.lit(True).alias("is_left"))
+        .union(right.select(key, F.lit(False)))
+        .groupBy(key)
+        .agg(F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right")),
         "key-counts",
-        matches=F.sum(matches),
-        most=F.max(matches),
+        in_all=F.coalesce(F.sum(work), F.lit(0)),
+        most=F.max(work),
     )
-    n_matches = int(totals["matches"] or 0)
-    n_tasks = partitions_for(left.sparkSession, n_matches)
-    per_cell = n_matches / (4 * n_tasks)
+    n_tasks = partitions_for(left.sparkSession, int(totals["in_all"]))
+    per_cell = totals["in_all"] / (CELLS_PER_TASK * n_tasks)
     if n_tasks == 1 or totals["most"] <= per_cell:
         return left.repartition(n_tasks, key).join(right.repartition(n_tasks, key), key)
 
-    # Each of these keys has over 1 / (4 * n_tasks) of the matches, which bounds their number.
-    heavy = counts.where(matches > per_cell)
-    cells = F.ceil(matches / per_cell)
-    rows = F.least(cells, F.ceil(F.sqrt(cells * F.col("n_left") / F.col("n_right"))))
-    grids = F.broadcast(heavy.select(key, rows.alias("_row"), F.ceil(cells / rows).alias("_column")))
+    # Each of these keys has more work than a cell, which bounds their number by that of the cells.
+    heavy = counts.where(work > per_cell)
+    cells = F.ceil(work / per_cell)
+    rows = F.least(cells, F.ceil(F.sqrt(cells * (F.col("n_left") + 1) / (F.col("n_right") + 1))))
+    grids = F.broadcast(heavy.select(key, rows, F.ceil(cells / rows)).toDF(key, "_row", "_column"))
     cell = [key, "_row", "_column"]
     dealt_left = _deal(left, grids, key, "_row", "_column").repartition(n_tasks, *cell)
     dealt_right = _deal(right, grids, key, "_column", "_row").repartition(n_tasks, *cell)

@@ -17,6 +17,7 @@ ship_with_tasks(__name__)
 MIN_TILE = 256
 MAX_TILE = 1024
 TILES_PER_PANEL = 16
+MAX_TASKS = 100_000
 
 
 class ShapeMismatchError(ValueError):
@@ -46,18 +47,21 @@ def multiply_dense(
     cores = spark.sparkContext.defaultParallelism
     side_per_core = math.isqrt(left_shape.rows * right_shape.cols // cores)
     tile = tile or min(max(side_per_core, MIN_TILE), MAX_TILE)
-    n_tile_rows, n_tile_cols = math.ceil(left_shape.rows / tile), math.ceil(right_shape.cols / tile)
+    n_down, n_across = math.ceil(left_shape.rows / tile), math.ceil(right_shape.cols / tile)
     n_panels = math.ceil(left_shape.cols / (tile * TILES_PER_PANEL))
+    n_tasks = min(max(n_down * n_across * n_panels, 1), MAX_TASKS)
 
-    def copies(matrix: DataFrame, own: str, other: str, n_copies: int) -> DataFrame:
+    def copies(matrix: DataFrame, is_left: bool) -> DataFrame:
+        own, other = ("tile_row", "tile_col") if is_left else ("tile_col", "tile_row")
+        cells = matrix.select("i", "j", "v")
         if n_panels > 1:
             # With a zero in the first panel, a row meets even columns it shares no panel with.
-            matrix = matrix.unionByName(matrix.selectExpr("i", "0L as j", "0D as v").distinct())
-        return _pack(matrix, tile).select(
-            F.col("band").alias(own),
-            F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_copies - 1))).alias(other),
-            F.expr(f"step div {TILES_PER_PANEL}").alias("panel"),
-            F.lit(own == "tile_row").alias("is_left"),
+            cells = cells.union(cells.selectExpr("i", "0L", "0D").distinct())
+        return _pack(cells, tile).selectExpr(
+            f"band as {own}",
+            f"explode(sequence(0L, {(n_across if is_left else n_down) - 1}L)) as {other}",
+            f"step div {TILES_PER_PANEL} as panel",
+            f"{is_left} as is_left",
             "step",
             "offsets",
             "values",
@@ -66,12 +70,14 @@ def multiply_dense(
     def multiply_panel(tiles: pa.Table) -> pa.Table:
         return _multiply_tiles(tiles, tile)
 
-    keys = ["tile_row", "tile_col", "panel"]
+    # Panels are few and equally costly, so they are dealt out in turn rather than hashed.
+    turn = f"((tile_row * {n_across} + tile_col) * {n_panels} + panel) % {n_tasks}"
     products = (
-        copies(left.select("i", "j", "v"), "tile_row", "tile_col", n_tile_cols)
-        .unionByName(copies(transpose(right.select("i", "j", "v")), "tile_col", "tile_row", n_tile_rows))
-        .repartition(min(max(n_tile_rows * n_tile_cols * n_panels, 1), 8 * cores), *keys)
-        .groupBy(*keys)
+        copies(left, True)
+        .unionByName(copies(transpose(right), False))
+        .withColumn("task", F.expr(turn).cast("int"))
+        .repartitionById(n_tasks, "task")
+        .groupBy("task", "tile_row", "tile_col", "panel")
         .applyInArrow(multiply_panel, "i bigint, j bigint, v double")
     )
     return products if n_panels <= 1 else products.groupBy("i", "j").agg(F.sum("v").alias("v"))

@@ -38,15 +38,14 @@ def number_rows(frame: DataFrame, order_by: Order, name: str, start: int = 1) ->
     return ranged.select(*frame.columns, number.alias(name))
 
 
-def number_within(
-    frame: DataFrame, keys: Sequence[str], order_by: Order, name: str, size_name: str
-) -> DataFrame:
+def number_within(frame: DataFrame, sizes: DataFrame, order_by: Order, name: str) -> DataFrame:
     """Add each row's place in its group, from 1, and the size of that group.
 
-    The groups are measured first. Those that fit a task are numbered by a window, and the others
-    by a range sort over as many tasks as they need. Either way each group comes out in order. Keys
-    must not be null.
+    ``sizes`` has a row for each group of ``frame``: its non-null keys and, last, its size. Groups
+    that fit a task are numbered by a window, and the others by a range sort over as many tasks as
+    they need. Either way each group comes out in order.
     """
+    *keys, size_name = sizes.columns
 
     def by_window(rows: DataFrame) -> DataFrame:
         group = Window.partitionBy(*keys).orderBy(*order_by)
@@ -55,7 +54,6 @@ def number_within(
         return rows.withColumns(added).sortWithinPartitions(*keys, *order_by)
 
     size = F.col(size_name)
-    sizes = frame.groupBy(*keys).agg(F.count("*").alias(size_name))
     sizes, totals = stage_measured(sizes, "sizes", n_rows=F.sum(size), largest=F.max(size))
     n_rows = totals["n_rows"] or 0
     limit = max(n_rows // (2 * partitions_for(frame.sparkSession, n_rows)), MIN_ROWS_PER_TASK)
@@ -66,11 +64,12 @@ def number_within(
     rows_before = F.sum(size).over(Window.orderBy(*keys)) - size
     large = F.broadcast(sizes.where(size > limit).withColumn("_before", rows_before))
     by_range = (
-        number_rows(frame.join(large, list(keys)), [*keys, *order_by], "_number")
+        number_rows(frame.join(large, keys, "left_semi"), [*keys, *order_by], "_number")
+        .join(large, keys)
         .orderBy("_number")
         .select(*frame.columns, (F.col("_number") - F.col("_before")).alias(name), size_name)
     )
-    return by_range.unionByName(by_window(frame.join(large, list(keys), "left_anti")))
+    return by_range.unionByName(by_window(frame.join(large, keys, "left_anti")))
 
 
 def top_rows(frame: DataFrame, order_by: Order, count: int) -> DataFrame:
@@ -89,6 +88,7 @@ def top_per_group(frame: DataFrame, keys: Sequence[str], order_by: Order, count:
     if count <= int(threshold):
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
         return frame.withColumn("place", place).where(F.col("place") <= count)
-    numbered = number_within(stage(frame, "groups"), keys, order_by, "place", "_group_size")
+    staged = stage(frame, "groups")
+    numbered = number_within(staged, staged.groupBy(*keys).count(), order_by, "place")
     best = numbered.where(F.col("place") <= count)
     return best.select(*frame.columns, F.col("place").cast("int"))

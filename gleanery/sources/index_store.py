@@ -97,6 +97,6 @@ def _forget_history(pending: Snapshot) -> None:
 
 
 def _refuse_repeats(index: SearchIndex, table: str, key: list[str]) -> None:
-    repeated = getattr(index, table).groupBy(*key).count().where("count > 1").drop("count").first()
-    if repeated:
+    repeats = getattr(index, table).groupBy(*key).count().where("count > 1")
+    if repeated := repeats.select(*key).orderBy(*key).first():
         raise DuplicateKeyError(f"{table} repeats {repeated.asDict()}")

@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from gleanery.scratch import scratch_scope
 from gleanery.session import overridden
 from gleanery.sources.table_store import Snapshot, TableStore
 
@@ -43,7 +44,8 @@ def start_committing(
                 # Stateful operators save their state only if the batch is run to its end.
                 batch.write.format("noop").mode("append").save()
             else:
-                apply(batch, pending)
+                with scratch_scope(batch.sparkSession):
+                    apply(batch, pending)
                 pending.notes["last_batch"] = batch_id
 
     spark = stream.sparkSession

@@ -22,6 +22,10 @@ def skewed(spark, monkeypatch):
         yield spark.range(3000).selectExpr("if(id % 3 > 0, -id % 3, id % 97) as key", "hash(id) as value")
 
 
+def numbered_by_key(rows):
+    return number_within(rows, rows.groupBy("key").count(), ["value"], "n")
+
+
 def test_number_rows_across_ranges(skewed):
     numbered = number_rows(skewed, [F.desc("value")], "n", start=5_000_000_000)
     values = sorted((row.value for row in skewed.collect()), reverse=True)
@@ -35,16 +39,16 @@ def test_number_rows_of_nothing(skewed):
 def test_number_within_equals_a_window(skewed):
     group = Window.partitionBy("key")
     expected = skewed.select("*", F.row_number().over(group.orderBy("value")), F.count("*").over(group))
-    assert rows_of(number_within(skewed, ["key"], ["value"], "n", "size")) == rows_of(expected)
+    assert rows_of(numbered_by_key(skewed)) == rows_of(expected)
 
 
 def test_numbered_groups_are_written_in_order(skewed, tmp_path):
-    number_within(skewed, ["key"], ["value"], "n", "size").write.parquet(f"{tmp_path}/out")
+    numbered_by_key(skewed).write.parquet(f"{tmp_path}/out")
     parts = sorted((tmp_path / "out").glob("part-*"))
     rows = [row for part in parts for row in pq.read_table(part).to_pylist()]
     for _, run in groupby(rows, lambda row: row["key"]):
         group = list(run)
-        assert [row["n"] for row in group] == list(range(1, group[0]["size"] + 1))
+        assert [row["n"] for row in group] == list(range(1, group[0]["count"] + 1))
 
 
 def test_both_ways_of_cutting_groups_agree(spark, skewed):

@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from gleanery.scratch import scratch_path, shared_parent
+from gleanery import files
+from gleanery.scratch import scratch_path, scratch_scope, shared_parent, stage
 from gleanery.session import overridden, run_together
 from gleanery.sources import delimited, table_store
 from gleanery.sources.outputs import OutputFolder, publish_table
@@ -97,6 +98,14 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
         shared_parent(None, "yarn")
 
 
+def test_a_scope_frees_only_its_own_scratch_data(spark):
+    lasting = stage(spark.range(3), "lasting")
+    with scratch_scope(spark):
+        [passing] = run_together(spark, lambda: stage(spark.range(1), "passing").inputFiles()[0])
+        assert files.exists(spark, passing)
+    assert not files.exists(spark, passing) and lasting.count() == 3
+
+
 def test_overridden_settings_are_restored(spark):
     keys = ["spark.sql.shuffle.partitions", "spark.sql.autoBroadcastJoinThreshold"]
     before = [spark.conf.get(key) for key in keys]
