@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gleanery.operators import graph, pagerank, reachability
 from gleanery.operators.vertex_program import VertexProgram, run_program, smallest_label_program
+from gleanery.scratch import checkpoint_measured
 from tests.support import assert_rows, frame, rows_of
 
 
@@ -57,6 +58,21 @@ def test_a_hub_is_sliced_without_changing_the_ranks(spark, monkeypatch):
     assert_rows(pagerank.pagerank(*tables(spark, range(200), edges), 3), dense_ranks(200, edges, 3))
 
 
+def test_ranks_survive_losing_all_caches_and_shuffle_files_after_each_update(spark, monkeypatch):
+    def checkpoint_then_lose_executor(state, **totals):
+        result = checkpoint_measured(state, **totals)
+        environment = spark.sparkContext._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in spark.sparkContext._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached, True)
+        return result
+
+    monkeypatch.setattr(pagerank, "checkpoint_measured", checkpoint_then_lose_executor)
+    monkeypatch.setattr(graph, "partitions_for", lambda spark, n_rows: 3)
+    edges = [(n, n * n % 20) for n in range(15)]
+    assert_rows(pagerank.pagerank(*tables(spark, range(20), edges), 3), dense_ranks(20, edges, 3))
+
+
 def test_ranks_to_an_accuracy_lie_that_close_to_their_limit(spark):
     chance = random.Random(4)
     edges = [(chance.randrange(50), int(60 * chance.random() ** 3)) for _ in range(150)]
