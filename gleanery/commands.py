@@ -25,6 +25,7 @@ from gleanery.streaming import registry as registry_stream
 from gleanery.streaming import regression as regression_stream
 from gleanery.streaming import reviews as review_streams
 from gleanery.streaming import search as search_streams
+from gleanery.streaming.first_wins import start_first_wins
 
 COMMANDS: list[Callable[..., None]] = []
 
@@ -274,7 +275,7 @@ def watch_reviews(
 ) -> None:
     """Keep the "first-wins", "any-wins" or "daily" statistics of arriving reviews."""
     jobs = {
-        "first-wins": review_streams.start_first_wins,
+        "first-wins": start_first_wins,
         "any-wins": review_streams.start_any_wins,
         "daily": review_streams.start_daily_stats,
     }

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.scratch import stage
+
 
 def led_by_hash(*keys: str) -> list[Column | str]:
     """Put a ``key_hash`` in front of text grouping keys, which does not change the groups.
@@ -52,7 +54,8 @@ def unseen_reviews(batch: DataFrame, history: DataFrame) -> DataFrame:
         history.select("review_id", F.lit(True).alias("seen"))
     )
     unseen = sightings.groupBy("review_id").agg(F.bool_or("seen").alias("seen")).where("not seen")
-    return batch.join(unseen.select("review_id"), "review_id").select(*batch.columns)
+    # Staged, the ids are broadcast if few, and otherwise the join of a frequent id can be split.
+    return batch.join(stage(unseen.drop("seen"), "ids"), "review_id").select(*batch.columns)
 
 
 def latest_names(flags: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.text import tokenize
 from gleanery.operators.index import SearchIndex, by_weight, word_weights
-from gleanery.operators.joins import MAX_BROADCAST_BYTES, balanced_join, key_bytes
+from gleanery.operators.joins import MAX_BROADCAST_BYTES, balanced_join, key_bytes, narrow_to
 from gleanery.operators.ordering import top_per_group
 from gleanery.scratch import stage, stage_measured
 
@@ -62,7 +62,7 @@ def search_counts(
 ) -> DataFrame:
     """Search word counts (``doc_id, word, tf``) that were never indexed, evaluating them once."""
     terms, totals = _stage_terms(query_terms(requests).where(F.col("max_hits") > 0))
-    asked = stage(counts.join(terms.select("word").distinct(), "word", "left_semi"), "counts")
+    asked = stage(narrow_to(counts, terms, "word"), "counts")
     return _best_hits(_Lookup(terms, asked, "word", **totals), registry, variant)
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.jobs.search_engine import refresh
@@ -58,12 +56,9 @@ def search_after_unregister(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits of each search once all requested deletions are applied."""
     index, requests = read_index(spark, data_dir), read_table(spark, data_dir, "index_requests")
     doc_ids = stage(index_changes.documents_to_remove(index.registry, requests), "ids")
-    word_ids = index_changes.words_to_remove(index.vocabulary, requests)
-    # Terms reach postings only through the vocabulary, so those of deleted words need not go.
-    remaining = replace(
-        index_changes.without_documents(index, doc_ids),
-        vocabulary=index_changes.without(index.vocabulary, word_ids),
-    )
+    word_ids = stage(index_changes.words_to_remove(index.vocabulary, requests), "ids")
+    remaining = index_changes.without_documents(index, doc_ids)
+    remaining = index_changes.without_words(remaining, word_ids)
     hits = search.search(remaining, _searches(spark, data_dir))
     return search.with_urls(hits, remaining.registry)
 

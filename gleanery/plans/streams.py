@@ -10,7 +10,7 @@ from gleanery.scratch import scratch_path
 from gleanery.sources.index_store import read_index
 from gleanery.sources.review_csv import REVIEW_FIELDS, restore_files
 from gleanery.sources.tables import read_table
-from gleanery.streaming import registry, regression, reviews, search
+from gleanery.streaming import first_wins, registry, regression, reviews, search
 from gleanery.streaming.replay import BATCHES, replay, replay_in_order
 
 
@@ -18,8 +18,8 @@ def review_stats_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-wins statistics per game, accumulated batch by batch."""
     store = scratch_path(spark, "first-wins")
     table = read_table(spark, data_dir, "reviews").select("seq", *REVIEW_FIELDS)
-    replay(table, lambda stream: reviews.start_first_wins(stream, store))
-    return reviews.read_game_stats(spark, store)
+    replay(table, lambda stream: first_wins.start_first_wins(stream, store), stateful=True)
+    return first_wins.read_first_wins(spark, store)
 
 
 def review_stats_any_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def review_csv_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     n_files = len(spark.read.text(folder, recursiveFileLookup=True).inputFiles())
     per_batch = max(1, math.ceil(n_files / BATCHES))
     reviews.start_csv_watch(spark, folder, store, per_batch).awaitTermination()
-    return reviews.read_game_stats(spark, store)
+    return reviews.read_raw_stats(spark, store)
 
 
 def postings_stream(spark: SparkSession, data_dir: str) -> DataFrame:

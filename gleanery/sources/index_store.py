@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from gleanery import files
 from gleanery.operators.index import SearchIndex
 from gleanery.session import run_together
-from gleanery.sources.table_store import Snapshot, TableStore
+from gleanery.sources.table_store import Part, Snapshot, TableStore
 from gleanery.sources.tables import SCHEMAS, read_table
 
 INDEX_TABLES = ("registry", "vocabulary", "postings", "doc_links")
@@ -19,7 +19,7 @@ INDEX_TABLES = ("registry", "vocabulary", "postings", "doc_links")
 # For postings and for links, the table of the fetches that have been applied to them.
 APPLIED_FETCHES = {"postings": "counted_fetches", "doc_links": "linked_fetches"}
 
-_ID_COLUMNS = {"registry": "doc_id", "vocabulary": "word_id", "doc_links": "link_id"}
+ID_COLUMNS = {"registry": "doc_id", "vocabulary": "word_id", "doc_links": "link_id"}
 _UNIQUE_KEYS = (
     ("registry", ["doc_id"]),
     ("registry", ["url"]),
@@ -53,14 +53,15 @@ class IndexStore(TableStore):
         with self.transaction() as pending:
             _forget_history(pending)
             checks = [partial(_refuse_repeats, index, table, key) for table, key in _UNIQUE_KEYS]
-            run_together(self.spark, partial(write_tables, pending, index, INDEX_TABLES), *checks)
+            writes = [partial(pending.replace, *table) for table in vars(index).items()]
+            run_together(self.spark, *checks, *writes)
 
     def adopt(self, paths: Mapping[str, str]) -> None:
         """Start from existing Parquet tables, which are neither checked, copied nor changed."""
         with self.transaction() as pending:
             _forget_history(pending)
             for table, path in paths.items():
-                pending.folders[table] = {files.qualified(self.spark, path): None}
+                pending.parts[table] = [Part(files.qualified(self.spark, path))]
 
 
 def read_index(spark: SparkSession, data_dir: str) -> SearchIndex:
@@ -72,15 +73,9 @@ def index_at(snapshot: Snapshot) -> SearchIndex:
     return SearchIndex(*map(snapshot.read, INDEX_TABLES))
 
 
-def write_tables(pending: Snapshot, index: SearchIndex, tables: Sequence[str]) -> None:
-    """Replace the named tables by those of ``index``."""
-    writes = [partial(pending.replace, table, getattr(index, table)) for table in tables]
-    run_together(pending.store.spark, *writes)
-
-
 def highest_id(pending: Snapshot, table: str) -> int:
     """Return the highest id that a table has ever held."""
-    held = pending.read(table).agg(F.max(_ID_COLUMNS[table])).first()[0]
+    held = pending.read(table).agg(F.max(ID_COLUMNS[table])).first()[0]
     retired = pending.notes.get(f"highest_{table}_id")
     return max((value for value in (held, retired) if value is not None), default=0)
 
@@ -93,7 +88,7 @@ def retire_ids(pending: Snapshot, table: str) -> int:
 
 def _forget_history(pending: Snapshot) -> None:
     for table in APPLIED_FETCHES.values():
-        pending.folders[table] = {}
+        pending.parts[table] = []
 
 
 def _refuse_repeats(index: SearchIndex, table: str, key: list[str]) -> None:

@@ -1,82 +1,39 @@
 """Several Parquet tables that change together or not at all.
 
 A change writes new folders and then a small JSON file that lists the folders of every table.
-Readers follow the newest of these files, so they never see the remains of a stopped run, and
-tables that a change does not touch are not rewritten. A store expects one writer at a time.
+Readers follow the newest of these files, so they never see the remains of a stopped run, and rows
+that a change does not touch are not rewritten. A store expects one writer at a time.
 """
 
 from __future__ import annotations
 
-import copy
 import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery import files
+from gleanery.operators.joins import without
 from gleanery.scratch import observe
 from gleanery.sources.tables import empty_table
 
-MAX_FOLDERS = 16
+MAX_PARTS = 16
+MAX_DEFERRED_KEYS = 500_000
 
+Merge = Callable[[DataFrame], DataFrame]
 
-class Snapshot:
-    """The tables of a store at one version, with the ``notes`` that jobs keep beside them.
-
-    ``folders`` gives each table's folders, oldest first, with their row counts where known.
-    Within a transaction, writes take effect on the snapshot at once and on the store at the end.
-    """
-
-    def __init__(self, store: TableStore, version: int, folders: dict, notes: dict):
-        self.store = store
-        self.version = version
-        self.folders: dict[str, dict[str, int | None]] = {t: {} for t in store.schemas} | folders
-        self.notes = notes
 
-    def read(self, table: str) -> DataFrame:
-        return self.store.read_folders(table, list(self.folders[table]))
+class Part(NamedTuple):
+    """A folder of rows or, with ``deletes_by``, of keys to remove from the parts before it."""
 
-    def is_empty(self, table: str) -> bool:
-        return not self.folders[table]
-
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table and return them as written."""
-        folder = f"{self.store.path}/{table}/{self.version:08d}-{uuid.uuid4().hex[:12]}"
-        if table in self.store.sorted_by:
-            rows = rows.sortWithinPartitions(self.store.sorted_by[table])
-        counted, written = observe(rows, n=F.count("*"))
-        counted.write.parquet(folder)
-        if not written.get["n"]:
-            return self.store.read_folders(table, [])
-        self.folders[table][folder] = written.get["n"]
-        return self.store.read_folders(table, [folder])
-
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows``, which may be derived from the table itself, its whole content."""
-        self.folders[table] = {}
-        return self.append(table, rows)
-
-    def compact(self, table: str, merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Rewrite the newest folders as one if the table has collected too many.
-
-        An older folder is included only if it is at most twice as large as the newer ones
-        together, so a row is rewritten only a few times however long the table grows.
-        """
-        sizes = self.folders[table]
-        if len(sizes) <= MAX_FOLDERS:
-            return
-        chosen, n_rows = [], 0
-        for folder, size in reversed(sizes.items()):
-            if size is None or (len(chosen) >= 2 and size > 2 * n_rows):
-                break
-            chosen.append(folder)
-            n_rows += size
-        rows = self.store.read_folders(table, chosen)
-        self.folders[table] = {path: size for path, size in sizes.items() if path not in chosen}
-        self.append(table, merge(rows) if merge else rows.hint("rebalance"))
+    folder: str
+    n_rows: int | None = None
+    deletes_by: list[str] | None = None
 
 
 class TableStore:
@@ -101,41 +58,134 @@ class TableStore:
         """Return the newest committed state."""
         names = files.list_names(self.spark, f"{self.path}/_commits")
         version = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
-        if not version:
-            return Snapshot(self, 0, {}, {})
-        commit = json.loads(files.read_text(self.spark, self._commit_file(version)))
-        return Snapshot(self, version, commit["folders"], commit["notes"])
+        snapshot = Snapshot(self, version)
+        if version:
+            commit = json.loads(files.read_text(self.spark, self._commit_file(version)))
+            snapshot.notes = commit["notes"]
+            for table, parts in commit["parts"].items():
+                snapshot.parts[table] = [Part(*part) for part in parts]
+        return snapshot
 
     @contextmanager
     def transaction(self) -> Iterator[Snapshot]:
         """Yield the next version and publish it if the block changes it without failing."""
         pending = self.snapshot()
         pending.version += 1
-        before = copy.deepcopy((pending.folders, pending.notes))
+        before = pending.to_json()
         yield pending
-        if (pending.folders, pending.notes) != before:
-            commit = json.dumps({"folders": pending.folders, "notes": pending.notes}, indent=1)
-            files.create_text(self.spark, self._commit_file(pending.version), commit)
-
-    def read_folders(self, table: str, folders: list[str]) -> DataFrame:
-        if not folders:
-            return empty_table(self.spark, self.schemas[table])
-        return self.spark.read.schema(self.schemas[table]).parquet(*folders)
+        if pending.to_json() != before:
+            files.create_text(self.spark, self._commit_file(pending.version), pending.to_json())
 
     def superseded(self) -> list[str]:
         """List the folders that the newest version left behind, for a retention policy."""
         newest = self.snapshot()
-        written = (
-            (table, name)
-            for table in self.schemas
-            for name in files.list_names(self.spark, f"{self.path}/{table}")
-        )
+        in_use = {part.folder for parts in newest.parts.values() for part in parts}
         return [
             f"{self.path}/{table}/{name}"
-            for table, name in written
-            if int(name.partition("-")[0]) <= newest.version
-            and f"{self.path}/{table}/{name}" not in newest.folders[table]
+            for table in self.schemas
+            for name in files.list_names(self.spark, f"{self.path}/{table}")
+            if int(name.partition("-")[0]) <= newest.version and f"{table}/{name}" not in in_use
         ]
 
     def _commit_file(self, version: int) -> str:
         return f"{self.path}/_commits/{version:08d}.json"
+
+
+class Snapshot:
+    """The tables of a store at one version, with the ``notes`` that jobs keep beside them.
+
+    Within a transaction, writes take effect on the snapshot at once and on the store at the end.
+    """
+
+    def __init__(self, store: TableStore, version: int):
+        self.store = store
+        self.version = version
+        self.parts: dict[str, list[Part]] = {table: [] for table in store.schemas}
+        self.notes: dict = {}
+
+    def to_json(self) -> str:
+        return json.dumps({"parts": self.parts, "notes": self.notes})
+
+    def read(self, table: str) -> DataFrame:
+        return self._combine(table, self.parts[table])
+
+    def append(self, table: str, rows: DataFrame, merge: Merge | None = None) -> DataFrame:
+        """Add rows and return them as written. ``merge`` shrinks parts when they are compacted."""
+        written = self._write(table, rows)
+        self.parts[table] += written
+        self._compact(table, merge)
+        return self._scan(table, written)
+
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows``, which may be derived from the table itself, its whole content."""
+        self.parts[table] = self._write(table, rows)
+        return self.read(table)
+
+    def delete(self, table: str, keys: DataFrame) -> None:
+        """Remove the rows that match a row of ``keys``, whose columns must be numbers."""
+        if self.parts[table]:
+            self._remove(table, self._write(table, keys), keys.columns)
+            self._compact(table)
+
+    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add rows in place of the stored ones that have the same numeric key."""
+        written = self._write(table, rows)
+        self._remove(table, written, list(key))
+        self.parts[table] += written
+        self._compact(table)
+
+    def _remove(self, table: str, written: list[Part], key: list[str]) -> None:
+        """Leave a removal to readers while its keys can be broadcast; beyond that, rewrite."""
+        if not self.parts[table]:
+            return
+        deferred = [*self.parts[table], *(part._replace(deletes_by=key) for part in written)]
+        if sum(part.n_rows for part in deferred if part.deletes_by) <= MAX_DEFERRED_KEYS:
+            self.parts[table] = deferred
+        else:
+            self.replace(table, without(self.read(table), self._scan(table, written).select(key)))
+
+    def _compact(self, table: str, merge: Merge | None = None) -> None:
+        """Rewrite the newest parts as one if the table has collected too many.
+
+        An older part is included only if it is at most twice as large as the newer ones together,
+        or if they remove rows from it. A table that only grows thus rewrites a row just a few times.
+        """
+        if len(self.parts[table]) <= MAX_PARTS:
+            return
+        older, newer = self.parts[table][:-2], self.parts[table][-2:]
+        while older and (
+            any(part.deletes_by for part in newer)
+            or 0 < (older[-1].n_rows or 0) <= 2 * sum(part.n_rows for part in newer)
+        ):
+            newer.insert(0, older.pop())
+        rows = self._combine(table, newer)
+        merged = merge(rows) if merge else rows
+        self.parts[table] = older + self._write(table, merged)
+
+    def _combine(self, table: str, parts: list[Part]) -> DataFrame:
+        rows = None
+        for key, run in groupby(parts, lambda part: part.deletes_by):
+            found = self._scan(table, list(run))
+            if key:
+                rows = without(rows, F.broadcast(found.select(key)))
+            else:
+                rows = found if rows is None else rows.union(found)
+        return self._scan(table, []) if rows is None else rows
+
+    def _scan(self, table: str, parts: list[Part]) -> DataFrame:
+        spark, schema = self.store.spark, self.store.schemas[table]
+        if not parts:
+            return empty_table(spark, schema)
+        # A store's own folders are relative, so that it can be moved; adopted ones have a scheme.
+        paths = [name if ":" in name else f"{self.store.path}/{name}" for name, *_ in parts]
+        return spark.read.schema(schema).parquet(*paths)
+
+    def _write(self, table: str, rows: DataFrame) -> list[Part]:
+        """Write rows to a new folder and return its part, or no part if there were none."""
+        folder = f"{table}/{self.version:08d}-{uuid.uuid4().hex[:12]}"
+        if self.store.sorted_by.get(table) in rows.columns:
+            rows = rows.sortWithinPartitions(self.store.sorted_by[table])
+        counted, totals = observe(rows, n=F.count("*"))
+        counted.write.parquet(f"{self.store.path}/{folder}")
+        n_rows = totals.get["n"]
+        return [Part(folder, n_rows)] if n_rows else []

@@ -1,4 +1,8 @@
-"""Stored tables with one current row per key, which a batch changes at the cost of its own rows."""
+"""Stored tables with one current row per key, which a batch changes without reading them.
+
+A batch appends just its own rows, and the rows of a key are merged when the table is read. The
+store compacts its parts as they accumulate, which bounds the rows per key.
+"""
 
 from __future__ import annotations
 
@@ -7,16 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gleanery.operators.joins import narrow_to
 from gleanery.sources.table_store import Snapshot, TableStore
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """An upsert appends just the changed rows, and a read keeps the newest row of each key.
-
-    The newest is the one written last, unless ``newest_by`` names columns that decide. Folders
-    are compacted as they accumulate, which bounds the rows per key.
-    """
+    """The newest row of a key wins: that written last, unless ``newest_by`` names other columns."""
 
     name: str
     schema: str
@@ -31,22 +32,30 @@ class KeyedTable:
         """Return the current rows as of the newest commit."""
         return self.read(TableStore(spark, store_path, self.schemas).snapshot())
 
-    def read(self, snapshot: Snapshot, keys: DataFrame | None = None) -> DataFrame:
-        """Return the current rows, or only those with the given non-null keys."""
+    def read(self, snapshot: Snapshot, needed_for: DataFrame | None = None) -> DataFrame:
+        """Return the current rows, or at least those with the text keys of ``needed_for``."""
         rows = snapshot.read(self.name)
-        if keys is not None:
-            rows = rows.join(keys, list(self.key), "left_semi")
-        if len(snapshot.folders[self.name]) > 1:
-            rows = self._newest(rows)
+        if needed_for is not None:
+            rows = narrow_to(rows, needed_for, self.key[0])
+        if len(snapshot.parts[self.name]) > 1:
+            rows = self.merge(rows)
         return rows.drop("version")
 
-    def upsert(self, pending: Snapshot, rows: DataFrame) -> DataFrame:
-        """Store rows whose keys are distinct, and return them as written."""
-        written = pending.append(self.name, rows.selectExpr("*", f"{pending.version}L as version"))
-        pending.compact(self.name, self._newest)
-        return written.drop("version")
+    def upsert(self, pending: Snapshot, rows: DataFrame) -> None:
+        """Store rows whose keys are distinct."""
+        versioned = rows.withColumn("version", F.lit(pending.version).cast("bigint"))
+        pending.append(self.name, versioned, self.merge)
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
+    def merge(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc, self.newest_by))
         aged = rows.withColumn("_age", F.row_number().over(newest_first))
         return aged.where(F.col("_age") == 1).drop("_age")
+
+
+class SummedTable(KeyedTable):
+    """The rows of a key add up, so a batch stores only by how much its counts have changed."""
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        counts = [name for name in rows.columns if name not in (*self.key, "version")]
+        sums = [F.sum(name).alias(name) for name in counts]
+        return rows.groupBy(*self.key).agg(*sums, F.max("version").alias("version"))

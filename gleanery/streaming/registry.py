@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.operators.index_changes import REGISTER_DOCUMENT, UNREGISTER_DOCUMENT, requests_of
-from gleanery.operators.joins import broadcast_if_small, key_bytes
 from gleanery.operators.ordering import number_rows
 from gleanery.scratch import observe
 from gleanery.sources.table_store import Snapshot, TableStore
@@ -51,16 +50,13 @@ def start_registry(
 
 
 def _apply_requests(batch: DataFrame, pending: Snapshot) -> None:
-    first, last, n_bytes = batch.agg(
-        F.min("request_id"), F.max("request_id"), key_bytes("url")
-    ).first()
+    first, last = batch.agg(F.min("request_id"), F.max("request_id")).first()
     if first is None:
         return
     applied = pending.read("requests").where(F.col("request_id").between(first, last))
     requests = pending.append("requests", batch.distinct().join(applied, "request_id", "left_anti"))
-    pending.compact("requests")
 
-    held = _DOCUMENTS.read(pending, broadcast_if_small(requests.select("url"), n_bytes))
+    held = _DOCUMENTS.read(pending, needed_for=requests)
     changes = _effective(requests, held, math.isqrt(last - first) + 1)
     highest = pending.notes.get("highest_id", 0)
     # Additions sort first and so take the next ids; the numbers of removals are not used.

@@ -10,63 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gleanery.functions.votes import Rounding, is_helpful
-from gleanery.operators.joins import narrow_to
-from gleanery.operators.review_cleaning import has_unreadable_votes, review_flags, typed_reviews
-from gleanery.operators.review_dedup import led_by_hash
-from gleanery.operators.review_stats import COUNTS, GAME, STATS_SCHEMA, raw_stats, with_percentage
-from gleanery.session import run_together
+from gleanery.operators.review_cleaning import review_flags
+from gleanery.operators.review_stats import GAME, STATS_SCHEMA, raw_stats, with_percentage
 from gleanery.shipping import ship_with_tasks
-from gleanery.sources.review_csv import REVIEW_FIELDS, data_records, read_review_files
-from gleanery.sources.table_store import Snapshot, TableStore
+from gleanery.sources.review_csv import data_records, read_review_files
+from gleanery.sources.table_store import Snapshot
 from gleanery.streaming.batches import start_committing
-from gleanery.streaming.keyed import KeyedTable
+from gleanery.streaming.keyed import KeyedTable, SummedTable
 
 ship_with_tasks(__name__)
 
 SECONDS_PER_DAY = 86_400
 
-GAME_STATS = KeyedTable("game_stats", STATS_SCHEMA, GAME)
+_COUNTS = "total_reviews bigint, helpful_reviews_count bigint"
+_FILE_LISTING = "path string, modificationTime timestamp_ltz, length bigint, content binary"
+
+GAME_COUNTS = SummedTable("game_counts", f"app_id string, app_name string, {_COUNTS}", GAME)
 LEADERBOARD = KeyedTable("leaderboard", STATS_SCHEMA, ("app_id",))
 DAILY_STATS = KeyedTable(
-    "daily_stats", STATS_SCHEMA.replace("app_name string", "posted_day date"), ("app_id", "posted_day")
+    "daily_stats",
+    f"app_id string, posted_day date, {_COUNTS}, helpful_percentage double",
+    ("app_id", "posted_day"),
 )
 
-_COPY = "struct<seq: bigint, app_id: string, app_name: string, is_helpful: boolean>"
-_WINNERS = {"winners": f"review_id string, winner {_COPY}, displaced {_COPY}"}
-_QUARANTINE = {"quarantine": "seq bigint, " + ", ".join(f"{f} string" for f in REVIEW_FIELDS)}
-_FILE_LISTING = "path string, modificationTime timestamp_ltz, length bigint, content binary"
-
-
-def read_game_stats(spark: SparkSession, store_path: str) -> DataFrame:
-    """Return the table kept by ``start_first_wins`` or ``start_csv_watch``."""
-    return GAME_STATS.open(spark, store_path).where(F.col("total_reviews") > 0)
-
-
-def read_quarantine(spark: SparkSession, store_path: str) -> DataFrame:
-    """Return the rows that ``start_first_wins`` set aside for their unreadable votes."""
-    return TableStore(spark, store_path, _QUARANTINE).snapshot().read("quarantine")
-
-
-def start_first_wins(
-    reviews: DataFrame, store_path: str, interval: str | None = None
-) -> StreamingQuery:
-    """Count each review id by its copy with the lowest ``seq``, in whichever batch that comes.
-
-    The counted copy of every id is stored. When an earlier one arrives late, the stored copy is
-    taken out of its game's counts again.
-    """
-
-    def apply(batch: DataFrame, pending: Snapshot) -> None:
-        def quarantine() -> None:
-            pending.append("quarantine", batch.where(has_unreadable_votes()))
-            pending.compact("quarantine")
-
-        run_together(batch.sparkSession, quarantine, lambda: _count_first_copies(batch, pending))
-
-    schemas = GAME_STATS.schemas | _WINNERS | _QUARANTINE
-    return start_committing(reviews.select("seq", *REVIEW_FIELDS), store_path, schemas, apply, interval)
-
 
 def start_any_wins(
     reviews: DataFrame, store_path: str, interval: str | None = None
@@ -117,12 +83,19 @@ def start_csv_watch(
     def apply(batch: DataFrame, pending: Snapshot) -> None:
         if paths := [row.path for row in batch.collect()]:
             records = data_records(read_review_files(batch.sparkSession, folder, only=paths))
-            _add_counts(pending, raw_stats(records), "half_up")
+            GAME_COUNTS.upsert(pending, raw_stats(records).drop("helpful_percentage"))
 
-    arrivals = spark.readStream.load(
-        folder, "binaryFile", _FILE_LISTING, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
+    arrivals = (
+        spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+        .load(folder, "binaryFile", _FILE_LISTING)
+        .select("path")
     )
-    return start_committing(arrivals.select("path"), store_path, GAME_STATS.schemas, apply, interval)
+    return start_committing(arrivals, store_path, GAME_COUNTS.schemas, apply, interval)
+
+
+def read_raw_stats(spark: SparkSession, store_path: str) -> DataFrame:
+    """Return the statistics that ``start_csv_watch`` keeps."""
+    return with_percentage(GAME_COUNTS.open(spark, store_path), "half_up")
 
 
 def _start_upserting(
@@ -139,41 +112,3 @@ def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     for batch in batches:
         rows = pa.Table.from_batches([batch])
         yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
-
-
-def _count_first_copies(batch: DataFrame, pending: Snapshot) -> None:
-    held = pending.read("winners").selectExpr("review_id", "winner as displaced")
-    if not pending.is_empty("winners"):
-        held = narrow_to(held, batch, "review_id")
-    copy = F.struct("seq", *GAME, is_helpful(F.col("votes_helpful")).alias("is_helpful"))
-    winners = (
-        typed_reviews(batch)
-        .where(F.col("review_id").isNotNull())
-        .select("review_id", copy.alias("winner"))
-        .unionByName(held, allowMissingColumns=True)
-        .groupBy(*led_by_hash("review_id"))
-        .agg(F.min("winner").alias("winner"), F.min("displaced").alias("displaced"))
-        .where("displaced is null or winner.seq < displaced.seq")
-        .drop("key_hash")
-    )
-    written = pending.append("winners", winners)
-    pending.compact("winners")
-    signed = written.selectExpr("stack(2, winner, 1, displaced, -1) as (copy, sign)")
-    changes = signed.where(F.col("copy").isNotNull()).selectExpr(
-        "copy.app_id",
-        "copy.app_name",
-        "sign as total_reviews",
-        "if(copy.is_helpful, sign, 0) as helpful_reviews_count",
-    )
-    _add_counts(pending, changes, "half_even")
-
-
-def _add_counts(pending: Snapshot, changes: DataFrame, rounding: Rounding) -> None:
-    """Add changes of the counts to the stored ones and write the games that they touch."""
-    stored = GAME_STATS.read(pending).select(*GAME, *COUNTS, F.lit(False).alias("touched"))
-    summed = (
-        stored.unionByName(changes.select(*GAME, *COUNTS, F.lit(True).alias("touched")))
-        .groupBy(*GAME)
-        .agg(*(F.sum(name).alias(name) for name in COUNTS), F.bool_or("touched").alias("touched"))
-    )
-    GAME_STATS.upsert(pending, with_percentage(summed.where("touched").drop("touched"), rounding))

@@ -53,7 +53,6 @@ def start_search(
 
     def apply(batch: DataFrame, pending: Snapshot) -> None:
         pending.append("hits", with_urls(search(index, batch), index.registry))
-        pending.compact("hits")
 
     return start_committing(requests, store_path, _HITS, apply, interval)
 

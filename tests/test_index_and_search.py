@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import shutil
 from dataclasses import replace
 
 import pytest
@@ -46,10 +47,8 @@ def built(spark, tmp_path_factory):
 @pytest.fixture
 def store(spark, built, tmp_path):
     """A store that starts as the built one and can be changed without affecting it."""
-    copy = IndexStore(spark, str(tmp_path))
-    with copy.transaction() as pending:
-        pending.folders = built.snapshot().folders
-    return copy
+    shutil.copytree(built.path.removeprefix("file:"), tmp_path, dirs_exist_ok=True)
+    return IndexStore(spark, str(tmp_path))
 
 
 def test_a_new_store_has_four_empty_typed_tables(spark, tmp_path):

@@ -1,4 +1,5 @@
 import itertools
+import random
 from pathlib import Path
 
 import pytest
@@ -80,14 +81,38 @@ def test_the_second_of_two_writers_fails(spark, tmp_path):
     assert len(store.superseded()) == 1
 
 
-def test_compaction_bounds_the_folders_and_keeps_the_newest_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_store, "MAX_FOLDERS", 2)
+@pytest.mark.parametrize(("max_parts", "max_deferred_keys"), [(99, 99), (99, 7), (3, 99)])
+def test_changes_equal_those_of_a_dict(spark, tmp_path, monkeypatch, max_parts, max_deferred_keys):
+    monkeypatch.setattr(table_store, "MAX_PARTS", max_parts)
+    monkeypatch.setattr(table_store, "MAX_DEFERRED_KEYS", max_deferred_keys)
+    chance, schemas, expected = random.Random(10), {"t": "id bigint, step int"}, {}
+    for step in range(8):
+        rows = dict.fromkeys(chance.sample(range(8), 3), step)
+        changed = frame(spark, schemas["t"], rows.items())
+        with TableStore(spark, f"{tmp_path}/store", schemas).transaction() as pending:
+            if step % 3:
+                pending.upsert("t", changed, ["id"])
+                expected |= rows
+            else:
+                pending.delete("t", changed.select("id"))
+                expected = {key: value for key, value in expected.items() if key not in rows}
+
+    moved = TableStore(spark, str((tmp_path / "store").rename(tmp_path / "moved")), schemas)
+    assert rows_of(moved.snapshot().read("t")) == sorted(expected.items())
+    parts = moved.snapshot().parts["t"]
+    assert len(parts) <= max_parts
+    assert sum(part.n_rows for part in parts if part.deletes_by) <= max_deferred_keys
+
+
+def test_compaction_bounds_the_parts_and_keeps_the_newest_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_store, "MAX_PARTS", 2)
     table = KeyedTable("t", "key string, value int", ("key",))
     store = TableStore(spark, str(tmp_path), table.schemas)
     for value in range(5):
         with store.transaction() as pending:
-            table.upsert(pending, frame(spark, table.schema, [(None, value), (f"{value % 3}", value)]))
-    assert len(store.snapshot().folders["t"]) <= 2
+            rows = [(None, value), (f"{value % 3}", value)]
+            table.upsert(pending, frame(spark, table.schema, rows))
+    assert len(store.snapshot().parts["t"]) <= 2
     assert rows_of(table.open(spark, str(tmp_path))) == [(None, 4), ("0", 3), ("1", 4), ("2", 2)]
 
 

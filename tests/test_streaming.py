@@ -12,7 +12,7 @@ from gleanery import files
 from gleanery.operators.index import SearchIndex
 from gleanery.session import overridden
 from gleanery.sources.tables import SCHEMAS
-from gleanery.streaming import registry, regression, reviews, search
+from gleanery.streaming import first_wins, registry, regression, reviews, search
 from tests.support import arrow_table, assert_rows, frame, rows_of
 
 NOON = dt.datetime(2024, 3, 1, 12, tzinfo=dt.UTC)
@@ -53,17 +53,18 @@ def review(seq, app_id, name, review_id, votes, posted_at=None):
 
 def test_an_earlier_copy_that_arrives_late_displaces_the_counted_one(spark, deliver, store):
     def job(stream):
-        return reviews.start_first_wins(stream, store)
+        return first_wins.start_first_wins(stream, store)
 
     deliver(job, "reviews", [review(5, "1", "A", "r", "9"), review(6, None, None, "s", None)])
     late = [review(1, "3", "C", "r", "junk"), review(2, "2", "B", "r", "0")]
-    deliver(job, "reviews", late, stop="after")
+    deliver(job, "reviews", late, stop="before")
     more = [review(3, "1", "A", "r", "9"), review(7, None, None, "t", "3")]
-    deliver(job, "reviews", more, stop="before")
+    deliver(job, "reviews", more, stop="after")
+    deliver(job, "reviews", [review(8, "9", "Z", "t", "3")])
 
     expected = [(None, None, 2, 1, 50.0), ("2", "B", 1, 0, 0.0)]
-    assert rows_of(reviews.read_game_stats(spark, store)) == expected
-    assert rows_of(reviews.read_quarantine(spark, store)) == [(1, "3", "C", "r", "junk")]
+    assert rows_of(first_wins.read_first_wins(spark, store)) == expected
+    assert rows_of(first_wins.read_quarantine(spark, store)) == [(1, "3", "C", "r", "junk")]
 
 
 def test_later_copies_make_a_review_helpful_and_rename_its_game(spark, deliver, store):
@@ -97,7 +98,7 @@ def test_each_csv_file_counts_once(spark, tmp_path, store):
     for name, text in (("a [1].csv", "n,APP_ID\n0,1,A,r,,,,,,5\n"), ("b.csv", '0,1,A,"r\n"\n')):
         (tmp_path / "in" / name).write_text(text)
         reviews.start_csv_watch(spark, f"{tmp_path}/in", store).awaitTermination()
-    assert rows_of(reviews.read_game_stats(spark, store)) == [("1", "A", 2, 1, 50.0)]
+    assert rows_of(reviews.read_raw_stats(spark, store)) == [("1", "A", 2, 1, 50.0)]
 
 
 def test_the_latest_page_wins_whenever_it_arrives(spark, deliver, store):
