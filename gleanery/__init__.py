@@ -1,3 +1 @@
 """Spark jobs for review analytics, web search, link analysis and linear models."""
-
-__version__ = "0.1.0"

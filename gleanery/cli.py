@@ -44,4 +44,5 @@ def _add_parameters(parser: argparse.ArgumentParser, command: Callable) -> None:
         elif kind is bool:
             parser.add_argument(option, action="store_true")
         else:
-            parser.add_argument(option, type=convert, default=parameter.default, help="[%(default)s]")
+            default = parameter.default
+            parser.add_argument(option, type=convert, default=default, help=f"default: {default}")

@@ -271,7 +271,11 @@ def watch_csv(spark: SparkSession, folder: str, store: str, interval: str | None
 
 @command
 def watch_reviews(
-    spark: SparkSession, folder: str, store: str, keep: str = "first-wins", interval: str | None = None
+    spark: SparkSession,
+    folder: str,
+    store: str,
+    keep: str = "first-wins",
+    interval: str | None = None,
 ) -> None:
     """Keep the "first-wins", "any-wins" or "daily" statistics of arriving reviews."""
     jobs = {
@@ -297,7 +301,8 @@ def watch_fetches(
     spark: SparkSession, folder: str, index: str, store: str, interval: str | None = None
 ) -> None:
     """Keep the word counts of an index's documents current from arriving fetches."""
-    fetches, registry = _stream(spark, folder, "page_fetches"), IndexStore(spark, index).open().registry
+    fetches = _stream(spark, folder, "page_fetches")
+    registry = IndexStore(spark, index).open().registry
     search_streams.start_postings(fetches, registry, store, interval).awaitTermination()
 
 
@@ -312,7 +317,11 @@ def watch_searches(
 
 @command
 def watch_observations(
-    spark: SparkSession, folder: str, store: str, width: int = N_FEATURES, interval: str | None = None
+    spark: SparkSession,
+    folder: str,
+    store: str,
+    width: int = N_FEATURES,
+    interval: str | None = None,
 ) -> None:
     """Keep a least-squares model of arriving observations."""
     observations = _stream(spark, folder, "regression_rows")

@@ -64,8 +64,9 @@ def word_counts(words: Column | str) -> Column:
                 ),
             )
 
-        places = F.sequence(F.lit(0), F.array_size(ordered))
-        changes = F.filter(places, lambda at: ~F.get(ordered, at).eqNullSafe(F.get(ordered, at - 1)))
-        return bind(changes, between)
+        def is_bound(place: Column) -> Column:
+            return ~F.get(ordered, place).eqNullSafe(F.get(ordered, place - 1))
+
+        return bind(F.filter(F.sequence(F.lit(0), F.array_size(ordered)), is_bound), between)
 
     return bind(F.sort_array(words), run_lengths)

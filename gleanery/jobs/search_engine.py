@@ -15,7 +15,11 @@ RANKS_SCHEMA = "doc_id bigint, url string, page_rank double, place bigint"
 
 
 def refresh(
-    store: IndexStore, requests: DataFrame, fetches: DataFrame, searches: DataFrame, output_path: str
+    store: IndexStore,
+    requests: DataFrame,
+    fetches: DataFrame,
+    searches: DataFrame,
+    output_path: str,
 ) -> DataFrame:
     """Register URLs, index the crawl, rank all documents, and publish the answers to the searches.
 

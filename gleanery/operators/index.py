@@ -24,20 +24,28 @@ class SearchIndex:
     doc_links: DataFrame
 
 
-def by_weight(weight: Column | str) -> Column:
+def by_weight(name: str) -> Column:
     """Sort descending on nine decimals, so that the order of a sum does not decide a tie."""
-    value = F.col(weight) if isinstance(weight, str) else weight
-    return F.rint(value * 1e9).desc()
+    return F.rint(F.col(name) * 1e9).desc()
 
 
-def word_weights(postings: DataFrame, registry: DataFrame, key: str = "word_id") -> DataFrame:
-    """Give each word its ``df`` and its unsmoothed ``idf = ln(N / df)``.
+def document_frequencies(postings: DataFrame, key: str = "word_id") -> DataFrame:
+    return postings.groupBy(key).agg(F.count("*").alias("df"))
+
+
+def with_idf(rows: DataFrame, registry: DataFrame) -> DataFrame:
+    """Add the unsmoothed ``idf = ln(N / df)``.
 
     N counts all registered documents, indexed or not; without any there are no rows.
     """
     n_documents = registry.agg(F.count("*")).scalar()
-    frequencies = postings.groupBy(key).agg(F.count("*").alias("df"))
-    return frequencies.where(n_documents > 0).withColumn("idf", F.log(n_documents / F.col("df")))
+    return rows.where(n_documents > 0).withColumn("idf", F.log(n_documents / F.col("df")))
+
+
+def word_weights(index: SearchIndex) -> DataFrame:
+    """Return ``word_id, word, df, idf`` for each known word that has a posting."""
+    frequencies = index.vocabulary.join(document_frequencies(index.postings), "word_id")
+    return with_idf(frequencies, index.registry)
 
 
 def with_words(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -48,18 +56,15 @@ def with_words(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
 def posting_lists(index: SearchIndex) -> DataFrame:
     """Return every word's list by ascending document, one row per entry, however long it is."""
     entries = with_words(index.postings, index.vocabulary)
-    lengths = index.postings.groupBy("word_id").agg(F.count("*").alias("list_length"))
-    lengths = with_words(lengths, index.vocabulary).drop("word")
+    lengths = with_words(document_frequencies(index.postings), index.vocabulary).drop("word")
     lists = number_within(entries, lengths, ["doc_id"], "list_place")
-    return lists.select("word", "doc_id", "tf", "list_place", "list_length")
+    return lists.selectExpr("word", "doc_id", "tf", "list_place", "df as list_length")
 
 
 def top_terms(index: SearchIndex, count: int = 10) -> DataFrame:
     """Return the words of highest TF-IDF ``weight`` in each registered document."""
     # Staged, the weights are broadcast if small, and otherwise a common word's join can be split.
-    weights = stage(
-        with_words(word_weights(index.postings, index.registry), index.vocabulary), "idf"
-    )
+    weights = stage(word_weights(index), "idf")
     weighted = index.postings.join(weights, "word_id").select(
         "doc_id", "word_id", "word", "tf", (F.col("tf") * F.col("idf")).alias("weight")
     )

@@ -134,4 +134,5 @@ def _unique_solution(block: np.ndarray) -> np.ndarray | None:
 def _sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = sum(z.T @ z for z in map(_as_matrix, filter(len, batches)))
     if isinstance(total, np.ndarray):
-        yield pa.record_batch([np.arange(len(total), dtype=np.int32), _as_lists(total)], ["i", "sums"])
+        row_numbers = np.arange(len(total), dtype=np.int32)
+        yield pa.record_batch({"i": row_numbers, "sums": _as_lists(total)})

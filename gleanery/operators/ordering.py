@@ -50,8 +50,9 @@ def number_within(frame: DataFrame, sizes: DataFrame, order_by: Order, name: str
     def by_window(rows: DataFrame) -> DataFrame:
         group = Window.partitionBy(*keys).orderBy(*order_by)
         whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        added = {name: F.row_number().over(group).cast("bigint"), size_name: F.count("*").over(whole)}
-        return rows.withColumns(added).sortWithinPartitions(*keys, *order_by)
+        place = F.row_number().over(group).cast("bigint")
+        numbered = rows.withColumns({name: place, size_name: F.count("*").over(whole)})
+        return numbered.sortWithinPartitions(*keys, *order_by)
 
     size = F.col(size_name)
     sizes, totals = stage_measured(sizes, "sizes", n_rows=F.sum(size), largest=F.max(size))

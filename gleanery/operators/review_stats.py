@@ -107,10 +107,11 @@ def any_wins_history(flags: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
 
 
 def compare_variants(reviews: DataFrame, threshold: int = HELPFUL_VOTES) -> DataFrame:
-    """Put the raw, first-wins and any-wins counts of each game id side by side."""
+    """Put the raw, first-wins and any-wins counts of each game id side by side, ignoring names."""
+    reviews = reviews.withColumn("app_name", F.lit(""))
     variants = {
         "raw": raw_stats(reviews, ["app_id"], threshold),
-        "first": first_wins_stats(typed_reviews(reviews.withColumn("app_name", F.lit(""))), threshold),
+        "first": first_wins_stats(typed_reviews(reviews), threshold),
         "any": any_wins_stats(review_flags(reviews, threshold)),
     }
     raw, first, merged = (

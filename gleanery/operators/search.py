@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.text import tokenize
-from gleanery.operators.index import SearchIndex, by_weight, word_weights
+from gleanery.operators.index import SearchIndex, by_weight, document_frequencies, with_idf
 from gleanery.operators.joins import MAX_BROADCAST_BYTES, balanced_join, key_bytes, narrow_to
 from gleanery.operators.ordering import top_per_group
 from gleanery.scratch import stage, stage_measured
+from gleanery.session import partitions_for
 
 Variant = Literal["taat", "daat"]
 VARIANTS: tuple[Variant, ...] = get_args(Variant)
@@ -27,6 +28,7 @@ DEFAULT_HITS = 10
 UNKNOWN_URL = "???"
 
 MAX_PUSHED_TERMS = 5_000
+_CANDIDATE = ("query_id", "max_hits", "doc_id")
 
 
 def single_request(spark: SparkSession, text: str, max_hits: int = DEFAULT_HITS) -> DataFrame:
@@ -53,41 +55,38 @@ def query_terms(requests: DataFrame) -> DataFrame:
 
 def search(index: SearchIndex, requests: DataFrame, variant: Variant = "daat") -> DataFrame:
     """Return the best documents of each request as ``query_id, doc_id, place, score``."""
-    lookup = _look_up(index, query_terms(requests).where(F.col("max_hits") > 0))
-    return _best_hits(lookup, index.registry, variant)
+    return _best_hits(_match_in_index(index, _terms_to_rank(requests)), index.registry, variant)
 
 
 def search_counts(
     counts: DataFrame, registry: DataFrame, requests: DataFrame, variant: Variant = "daat"
 ) -> DataFrame:
     """Search word counts (``doc_id, word, tf``) that were never indexed, evaluating them once."""
-    terms, totals = _stage_terms(query_terms(requests).where(F.col("max_hits") > 0))
-    asked = stage(narrow_to(counts, terms, "word"), "counts")
-    return _best_hits(_Lookup(terms, asked, "word", **totals), registry, variant)
+    terms = _terms_to_rank(requests)
+    asked_for = stage(narrow_to(counts, terms, "word"), "counts")
+    return _best_hits(_match(terms, asked_for, "word"), registry, variant)
 
 
 def compare_variants(index: SearchIndex, requests: DataFrame) -> DataFrame:
     """Show the place of each hit in both variants, null where one of them did not keep it."""
-    lookup = _look_up(index, query_terms(requests).where(F.col("max_hits") > 0))
-    scores = _scores(lookup, index.registry)
-    both = scores.select("query_id", "doc_id", "max_hits", F.inline(F.array(*VARIANTS)))
+    matches = _match_in_index(index, _terms_to_rank(requests))
+    both = _scores(matches, index.registry).select(*_CANDIDATE, F.inline(F.array(*VARIANTS)))
     places = (
         F.min(F.when(F.col("variant") == variant, F.col("place"))).alias(f"{variant}_place")
         for variant in VARIANTS
     )
-    return _cut(both, ["query_id", "variant"], lookup).groupBy("query_id", "doc_id").agg(*places)
+    hits = _cut(both, ["query_id", "variant"], matches.most_hits)
+    return hits.groupBy("query_id", "doc_id").agg(*places)
 
 
 def match_counts(index: SearchIndex, requests: DataFrame) -> DataFrame:
     """Count each request's terms, its unknown terms and the documents with any or all of them."""
-    n_terms = F.coalesce(F.array_size(F.array_distinct(tokenize("query_text"))), F.lit(0))
+    n_terms = F.array_size(F.array_distinct(tokenize("query_text")))
     sizes = requests.select("query_id", n_terms.alias("n_terms"))
-    lookup = _look_up(index, query_terms(requests))
-    in_use = lookup.terms.join(lookup.postings.select("word_id").distinct(), "word_id")
-    known = in_use.groupBy("query_id").agg(F.count("*").cast("int").alias("n_known"))
+    matches = _match_in_index(index, query_terms(requests))
+    known = matches.terms.groupBy("query_id").agg(F.count("*").cast("int").alias("n_known"))
     documents = (
-        lookup.matches(lookup.terms)
-        .groupBy("query_id", "doc_id")
+        matches.pairs.groupBy("query_id", "doc_id")
         .agg(F.count("*").alias("n_matched"))
         .groupBy("query_id", "n_matched")
         .count()
@@ -111,12 +110,11 @@ def match_counts(index: SearchIndex, requests: DataFrame) -> DataFrame:
 
 def explain_hits(index: SearchIndex, requests: DataFrame) -> DataFrame:
     """Break the ``taat`` score of each hit down into the ``contribution`` of each of its terms."""
-    lookup = _look_up(index, query_terms(requests).where(F.col("max_hits") > 0))
-    hits = _best_hits(lookup, index.registry, "taat").select("query_id", "doc_id", "place")
-    weights = word_weights(lookup.postings, index.registry)
-    wanted = hits.join(lookup.terms.join(weights, "word_id"), "query_id")
+    matches = _match_in_index(index, _terms_to_rank(requests))
+    hits = _best_hits(matches, index.registry, "taat").drop("score")
+    wanted = hits.join(with_idf(matches.terms, index.registry), "query_id")
     contribution = F.col("repeats") * F.col("tf") * F.col("idf")
-    return wanted.join(lookup.postings, ["doc_id", "word_id"]).select(
+    return wanted.join(matches.postings, ["doc_id", "word_id"]).select(
         *hits.columns, "word", "repeats", "tf", "idf", contribution.alias("contribution")
     )
 
@@ -134,76 +132,75 @@ def with_ranks(hits: DataFrame, ranks: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class _Lookup:
-    """The measured terms of a batch of requests, and the postings of just those terms."""
+class _Matches:
+    """The known terms of some requests with their ``df``, their postings, and both paired up."""
 
     terms: DataFrame
     postings: DataFrame
-    key: str
-    n_terms: int
-    n_bytes: int
+    pairs: DataFrame
     most_hits: int
 
-    def matches(self, terms: DataFrame) -> DataFrame:
-        """Pair each row of ``terms``, an extension of ``self.terms``, with its postings."""
-        if self.n_bytes > MAX_BROADCAST_BYTES:
-            return balanced_join(self.postings, stage(terms, "terms"), self.key)
-        # Shuffled before the join, a posting moves once and not once for each request that has
-        # its word, and all matches of a document end up in the task that sums them.
-        return self.postings.repartition("doc_id").join(F.broadcast(terms), self.key)
+
+def _terms_to_rank(requests: DataFrame) -> DataFrame:
+    return query_terms(requests).where(F.col("max_hits") > 0)
+
+
+def _match_in_index(index: SearchIndex, terms: DataFrame) -> _Matches:
+    known = terms.join(index.vocabulary, "word")
+    word_ids = known.select("word_id").distinct()
+    few = word_ids.take(MAX_PUSHED_TERMS + 1)
+    if len(few) > MAX_PUSHED_TERMS:
+        postings = index.postings.join(stage(word_ids, "words"), "word_id", "left_semi")
+        return _match(known, postings, "word_id")
+    # As literals the ids reach the scans, which then skip the pages of all other words.
+    is_asked_for = f"word_id in ({', '.join(f'{row.word_id}L' for row in few) or 'null'})"
+    return _match(known.where(is_asked_for), index.postings.where(is_asked_for), "word_id")
 
 
-def _stage_terms(terms: DataFrame) -> tuple[DataFrame, dict]:
-    return stage_measured(
-        terms,
+def _match(terms: DataFrame, postings: DataFrame, key: str) -> _Matches:
+    terms, totals = stage_measured(
+        terms.join(document_frequencies(postings, key), key),
         "terms",
-        n_terms=F.count("*"),
         n_bytes=key_bytes("word"),
+        n_pairs=F.coalesce(F.sum("df"), F.lit(0)),
         most_hits=F.greatest(F.max("max_hits"), F.lit(1)),
     )
-
-
-def _look_up(index: SearchIndex, terms: DataFrame) -> _Lookup:
-    known, totals = _stage_terms(terms.join(index.vocabulary, "word"))
-    word_ids = known.select("word_id")
-    if totals["n_terms"] <= MAX_PUSHED_TERMS:
-        # As literals the ids reach the scan, which then skips the pages of all other words.
-        listed = ", ".join(sorted({f"{row.word_id}L" for row in word_ids.collect()}))
-        postings = index.postings.where(f"word_id in ({listed or 'null'})")
+    if totals["n_bytes"] > MAX_BROADCAST_BYTES:
+        pairs = balanced_join(postings, terms, key)
     else:
-        postings = index.postings.join(stage(word_ids.distinct(), "words"), "word_id", "left_semi")
-    return _Lookup(known, postings, "word_id", **totals)
+        # Shuffled before the join, a posting moves once and not once for each request that has
+        # its word, and all pairs of a document end up in the task that sums them.
+        n_tasks = partitions_for(postings.sparkSession, totals["n_pairs"])
+        pairs = postings.repartition(n_tasks, "doc_id").join(F.broadcast(terms), key)
+    return _Matches(terms, postings, pairs, totals["most_hits"])
 
 
-def _scores(lookup: _Lookup, registry: DataFrame) -> DataFrame:
+def _scores(matches: _Matches, registry: DataFrame) -> DataFrame:
     """Give each request and matching document a struct per variant; unused ones are pruned."""
-    weights = word_weights(lookup.postings, registry, lookup.key)
-    weight = F.col("tf") * F.col("idf")
     sums = (
-        lookup.matches(lookup.terms.join(weights, lookup.key))
-        .groupBy("query_id", "max_hits", "doc_id")
+        with_idf(matches.pairs, registry)
+        .groupBy(*_CANDIDATE)
         .agg(
-            F.sum(weight * F.col("repeats")).alias("repeated"),
-            F.sum(weight).alias("once"),
-            F.min("term_no").alias("term_no"),
+            F.expr("sum(repeats * tf * idf) as repeated"),
+            F.expr("sum(tf * idf) as once"),
+            F.expr("min(term_no) as term_no"),
         )
     )
     return sums.selectExpr(
-        "query_id",
-        "doc_id",
-        "max_hits",
+        *_CANDIDATE,
         "struct('taat' as variant, repeated as score, term_no as tie) as taat",
         "struct('daat' as variant, once as score, 0 as tie) as daat",
     )
 
 
-def _best_hits(lookup: _Lookup, registry: DataFrame, variant: Variant) -> DataFrame:
+def _best_hits(matches: _Matches, registry: DataFrame, variant: Variant) -> DataFrame:
     if variant not in VARIANTS:
         raise ValueError(f"unknown search variant: {variant}")
-    scores = _scores(lookup, registry).select("query_id", "doc_id", "max_hits", f"{variant}.*")
-    return _cut(scores, ["query_id"], lookup).select("query_id", "doc_id", "place", "score")
+    scores = _scores(matches, registry).select(*_CANDIDATE, f"{variant}.*")
+    hits = _cut(scores, ["query_id"], matches.most_hits)
+    return hits.select("query_id", "doc_id", "place", "score")
 
 
-def _cut(scores: DataFrame, keys: list[str], lookup: _Lookup) -> DataFrame:
-    best = top_per_group(scores, keys, [by_weight("score"), "tie", "doc_id"], lookup.most_hits)
+def _cut(scores: DataFrame, keys: list[str], most_hits: int) -> DataFrame:
+    best = top_per_group(scores, keys, [by_weight("score"), "tie", "doc_id"], most_hits)
     return best.where(F.col("place") <= F.col("max_hits"))

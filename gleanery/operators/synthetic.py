@@ -70,7 +70,9 @@ def planted_model(width: int = N_FEATURES, seed: int = TARGET_SEED) -> LinearMod
     return LinearModel((PLANTED_INTERCEPT, *slopes.tolist()), has_intercept=True)
 
 
-def with_targets(features: DataFrame, width: int = N_FEATURES, seed: int = TARGET_SEED) -> DataFrame:
+def with_targets(
+    features: DataFrame, width: int = N_FEATURES, seed: int = TARGET_SEED
+) -> DataFrame:
     """Add to ``row_id, x`` the planted model's ``signal`` and, with noise, a ``target``."""
     noise = uniform(seed, F.col("row_id"), low=-NOISE_BOUND, high=NOISE_BOUND)
     signal = planted_model(width, seed).predict(F.col("x"))

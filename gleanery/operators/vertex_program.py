@@ -51,10 +51,7 @@ def run_program(graph: ResidentGraph, program: VertexProgram, max_supersteps: in
     gathered = [F.first(name, ignorenulls=True).alias(name) for name in kept]
     gathered.append(program.combine("message").alias("message"))
     changes = {**program.update, "_active": ~F.lit(program.halt).eqNullSafe(True)}
-    updated = [
-        F.when(active, changes[name]).otherwise(F.col(name)).alias(name) if name in changes else name
-        for name in kept
-    ]
+    updated = {name: F.when(active, new).otherwise(F.col(name)) for name, new in changes.items()}
     measures = {"_n_active": F.count_if(active), **program.shared}
 
     started = graph.vertices.withColumns({**program.start, "_active": F.lit(True)})
@@ -68,9 +65,9 @@ def run_program(graph: ResidentGraph, program: VertexProgram, max_supersteps: in
         # is thus compiled only once.
         inboxes, reached = observe(inboxes.agg(*gathered), n=F.count("message"))
         shared = [F.lit(totals[name]).alias(name) for name in program.shared]
-        advanced = inboxes.select("*", *shared).select("doc_id", *updated)
+        advanced = inboxes.select("*", *shared).withColumns(updated).select("doc_id", *kept)
         state, totals = checkpoint_measured(advanced, **measures)
-        log.info("superstep %d: %d reached, %d active", superstep, reached.get["n"], totals["_n_active"])
+        log.info("superstep %d reached %d vertices", superstep, reached.get["n"])
     return state.select("doc_id", *program.start)
 
 

@@ -38,9 +38,7 @@ def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inverse_doc_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document frequency and idf of every word that has a posting."""
-    index = read_index(spark, data_dir)
-    weights = with_words(word_weights(index.postings, index.registry), index.vocabulary)
-    return weights.select("word_id", "word", "df", "idf")
+    return word_weights(read_index(spark, data_dir))
 
 
 def document_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,9 +73,8 @@ def update_index(spark: SparkSession, data_dir: str) -> DataFrame:
     store = working_store(spark, data_dir, *INDEX_TABLES)
     pages = indexing.index_crawl(store, _fetches(spark, data_dir)).select("doc_id", "fetch_id")
     totals = _registered(document_totals(store.open())).join(pages, "doc_id", "left")
-    return totals.selectExpr(
-        "doc_id", "fetch_id is not null as refreshed", "n_postings as n_words", "n_tokens", "n_links"
-    )
+    refreshed = "fetch_id is not null as refreshed"
+    return totals.selectExpr("doc_id", refreshed, "n_postings as n_words", "n_tokens", "n_links")
 
 
 def reindex_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ WHERE EXISTS (FROM registry) GROUP BY word_id, word
 """
 
 DOCUMENT_TOP_TERMS = f"""
-SELECT doc_id, word,
-    row_number() OVER (PARTITION BY doc_id ORDER BY round(tf * idf, 9) DESC, word_id)::INTEGER AS place,
+SELECT doc_id, word, row_number() OVER (
+        PARTITION BY doc_id ORDER BY round(tf * idf, 9) DESC, word_id)::INTEGER AS place,
     tf, tf * idf AS weight
 FROM postings JOIN registry USING (doc_id) JOIN ({INVERSE_DOC_FREQUENCY}) USING (word_id)
 QUALIFY place <= 10
@@ -64,7 +64,8 @@ WITH {CURRENT_PAGES}, counts AS (
 )
 SELECT doc_id, doc_id IN (SELECT doc_id FROM chosen) AS refreshed,
     (SELECT count(*) FROM counts WHERE counts.doc_id = registry.doc_id) AS n_words,
-    (SELECT coalesce(sum(tf), 0)::BIGINT FROM counts WHERE counts.doc_id = registry.doc_id) AS n_tokens,
+    (SELECT coalesce(sum(tf), 0)::BIGINT FROM counts
+        WHERE counts.doc_id = registry.doc_id) AS n_tokens,
     (SELECT count(*) FROM all_links WHERE from_doc_id = doc_id) AS n_links
 FROM registry
 """
@@ -82,7 +83,8 @@ SELECT * FROM compared SEMI JOIN chosen USING (doc_id) WHERE old_tf IS DISTINCT
 
 UPSERT_POSTINGS = f"""{_OLD_AND_NEW}
 SELECT doc_id, word, coalesce(new_tf, old_tf) AS tf,
-    CASE WHEN new_tf ISNULL THEN 'kept' WHEN old_tf ISNULL THEN 'inserted' ELSE 'replaced' END AS outcome
+    CASE WHEN new_tf ISNULL THEN 'kept' WHEN old_tf ISNULL THEN 'inserted'
+        ELSE 'replaced' END AS outcome
 FROM compared
 """
 

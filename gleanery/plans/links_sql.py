@@ -21,7 +21,8 @@ def rank_tables(updates: int, links: str = "doc_links") -> str:
     SELECT doc_id, degree, n, 0.15 / n + 0.85 * (mass / n + coalesce(inflow, 0)) AS page_rank,
         mass, previous
     FROM (
-        SELECT doc_id, degree, n, page_rank AS previous, sum(if(degree = 0, page_rank, 0)) OVER () AS mass
+        SELECT doc_id, degree, n, page_rank AS previous,
+            sum(if(degree = 0, page_rank, 0)) OVER () AS mass
         FROM ranks_{step})
     LEFT JOIN (
         SELECT dst, sum(page_rank / degree) AS inflow
@@ -68,7 +69,8 @@ WITH RECURSIVE {_edges("doc_links")}, active(superstep, doc_id, label) AS (
     SELECT 0, doc_id, doc_id FROM registry
     UNION ALL
     SELECT receiver.superstep + 1, receiver.doc_id, min(sender.label)
-    FROM active sender JOIN edges ON sender.doc_id = src JOIN active receiver ON receiver.doc_id = dst
+    FROM active sender JOIN edges ON sender.doc_id = src
+    JOIN active receiver ON receiver.doc_id = dst
     WHERE receiver.superstep < 20 AND sender.label < receiver.label
     GROUP BY receiver.superstep, receiver.doc_id
 )

@@ -11,6 +11,10 @@ from gleanery.operators.matrix_product import multiply_dense, multiply_sparse
 from gleanery.operators.synthetic import RandomMatrix, random_product, random_row
 from gleanery.sources.tables import read_spread, read_table
 
+# The bounds and seeds of the two random operands.
+LEFT_DRAWS = {"low": 0.0, "high": 10.0, "seed": 92133}
+RIGHT_DRAWS = {"low": -2.0, "high": 2.0, "seed": 23921}
+
 
 def matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shapes of each ordered pair of matrices, and whether they can be multiplied."""
@@ -38,15 +42,14 @@ def sparse_matrix_multiply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seeded_matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeatable random stand-ins for ``A`` and ``B``, of the same size, and their product ``C``."""
+    """Repeatable random matrices of the sizes of ``A`` and ``B``, and their product ``C``."""
 
     def n_distinct(name: str, position: str) -> Column:
         return F.count_distinct(F.when(F.col("matrix_name") == name, F.col(position)))
 
     dense = _cells(spark, data_dir).where(F.col("matrix_name").isin("A", "B"))
     m, n, p = dense.agg(n_distinct("A", "i"), n_distinct("A", "j"), n_distinct("B", "j")).first()
-    left = RandomMatrix(Shape(m, n), low=0.0, high=10.0, seed=92133)
-    right = RandomMatrix(Shape(n, p), low=-2.0, high=2.0, seed=23921)
+    left, right = RandomMatrix(Shape(m, n), **LEFT_DRAWS), RandomMatrix(Shape(n, p), **RIGHT_DRAWS)
     return random_product(spark, left, right)
 
 

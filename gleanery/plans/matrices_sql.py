@@ -24,10 +24,12 @@ GROUP BY matrix_name, i
 """
 
 MATRIX_MULTIPLY = """
-WITH a AS (FROM matrix_cells WHERE matrix_name = 'A'), b AS (FROM matrix_cells WHERE matrix_name = 'B')
+WITH a AS (FROM matrix_cells WHERE matrix_name = 'A'),
+    b AS (FROM matrix_cells WHERE matrix_name = 'B')
 SELECT i, j, coalesce(v, 0) AS v
 FROM (FROM (SELECT DISTINCT i FROM a), (SELECT DISTINCT j FROM b))
-LEFT JOIN (SELECT a.i, b.j, sum(a.v * b.v) AS v FROM a JOIN b ON a.j = b.i GROUP BY ALL) USING (i, j)
+LEFT JOIN (SELECT a.i, b.j, sum(a.v * b.v) AS v FROM a JOIN b ON a.j = b.i GROUP BY ALL)
+    USING (i, j)
 """
 
 SPARSE_MATRIX_MULTIPLY = """

@@ -1,6 +1,6 @@
 """DuckDB SQL for the queries in ``pages``.
 
-It covers terminated markup without nested noscript, numeric references and the names of HTML 4.
+It covers terminated markup without nested noscript, and the entities of HTML 4.
 """
 
 from html.entities import name2codepoint
@@ -12,7 +12,7 @@ _HIDDEN = "|".join(
 _MARKUP = f"(?is){_HIDDEN}|</?[a-z]{_TAG_REST}|<[!?][^>]*>"
 _VALUE = r"""(?:"([^"]*)"|''([^'']*)''|([^\s>]*))"""
 _HREF = rf"""(?is)^<a(?:\s(?:"[^"]*"|''[^'']*''|[^>"''])*?)??\shref\s*=\s*{_VALUE}.*"""
-_ENTITIES = "MAP {" + ", ".join(f"'&{name};': {code}" for name, code in name2codepoint.items()) + "}"
+_ENTITIES = ", ".join(f"'&{name};': {code}" for name, code in name2codepoint.items())
 
 
 def words_of(text: str) -> str:
@@ -25,7 +25,7 @@ def _decoded(text: str) -> str:
         lambda piece: coalesce(chr(CASE
             WHEN regexp_full_match(piece, '&#[0-9]+;') THEN piece[3:-2]::INTEGER
             WHEN regexp_full_match(piece, '(?i)&#x[0-9a-f]+;') THEN ('0x' || piece[4:-2])::INTEGER
-            ELSE ({_ENTITIES})[piece] END), piece)), ''), '')"""
+            ELSE (MAP {{{_ENTITIES}}})[piece] END), piece)), ''), '')"""
 
 
 # From a table ``chosen`` of fetch_id, url and html: the ``texts`` and ``links`` of those pages.
@@ -37,7 +37,8 @@ texts AS (
     SELECT fetch_id, url, unnest(tags) AS tag, generate_subscripts(tags, 1) AS link_no
     FROM (
         SELECT fetch_id, url, list_filter(
-            regexp_extract_all(html, '{_MARKUP}'), lambda tag: regexp_matches(tag, '{_HREF}')) AS tags
+            regexp_extract_all(html, '{_MARKUP}'),
+            lambda tag: regexp_matches(tag, '{_HREF}')) AS tags
         FROM chosen)
 ), hrefs AS (
     SELECT fetch_id, link_no, url, href,

@@ -19,7 +19,8 @@ terms AS (
 ), taat AS (
     SELECT query_id, doc_id, row_number() OVER (
             PARTITION BY query_id
-            ORDER BY round(sum(repeats * tf * idf), 9) DESC, min(term_no), doc_id)::INTEGER AS place,
+            ORDER BY round(sum(repeats * tf * idf), 9) DESC, min(term_no), doc_id
+        )::INTEGER AS place,
         sum(repeats * tf * idf) AS score
     FROM terms JOIN weighted USING (word) GROUP BY query_id, max_hits, doc_id
     QUALIFY place <= max_hits
@@ -32,11 +33,13 @@ terms AS (
 )"""
 
 _STORED = f"""
-WITH known AS (FROM registry), entries AS (FROM postings JOIN vocabulary USING (word_id)), {_HITS}"""
+WITH known AS (FROM registry), entries AS (FROM postings JOIN vocabulary USING (word_id)),
+{_HITS}"""
 
 
 def _with_urls(hits: str) -> str:
-    return f"SELECT {hits}.*, coalesce(url, '???') AS url FROM {hits} LEFT JOIN known USING (doc_id)"
+    return f"""SELECT {hits}.*, coalesce(url, '???') AS url
+        FROM {hits} LEFT JOIN known USING (doc_id)"""
 
 
 SEARCH_TAAT = f"{_STORED} {_with_urls('taat')}"

@@ -20,9 +20,8 @@ def split_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     No task sees more than one block of a file, and only records that span lines are regrouped.
     """
     lines = stage(_count_within_blocks(read_lines(spark, paths)), "csv-lines")
-    blocks, found = stage_measured(
-        _block_offsets(lines), "csv-blocks", unbalanced=F.min(F.when(F.col("ends_quoted"), F.col("path")))
-    )
+    unbalanced = F.min(F.when(F.col("ends_quoted"), F.col("path")))
+    blocks, found = stage_measured(_block_offsets(lines), "csv-blocks", unbalanced=unbalanced)
     if found["unbalanced"]:
         raise ValueError(f"unbalanced quotes in {found['unbalanced']}")
 

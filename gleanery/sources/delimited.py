@@ -32,7 +32,7 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: str) -> DataFra
 
 def write_lines(frame: DataFrame, line: Column | str, path: str) -> None:
     """Write one line per row; a sorted frame reads back in order by file name."""
-    # Readers skip a byte order mark at the start of a file, so one that is data there needs another.
+    # Readers skip a byte order mark that opens a file, so one that is data there needs another.
     value = F.col("value")
     opens_with_mark = (row_in_partition() == 0) & value.startswith(_BYTE_ORDER_MARK)
     protected = F.when(opens_with_mark, F.concat(F.lit(_BYTE_ORDER_MARK), value)).otherwise(value)
@@ -46,7 +46,8 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
     )
-    return spark.read.text(path, lineSep="\n").select(F.col("value").alias("line"), seq.alias("seq"))
+    lines = spark.read.text(path, lineSep="\n")
+    return lines.select(F.col("value").alias("line"), seq.alias("seq"))
 
 
 def write_tsv(frame: DataFrame, path: str) -> None:

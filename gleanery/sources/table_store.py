@@ -148,7 +148,7 @@ class Snapshot:
         """Rewrite the newest parts as one if the table has collected too many.
 
         An older part is included only if it is at most twice as large as the newer ones together,
-        or if they remove rows from it. A table that only grows thus rewrites a row just a few times.
+        or if they remove rows from it. A growing table thus rewrites a row only a few times.
         """
         if len(self.parts[table]) <= MAX_PARTS:
             return

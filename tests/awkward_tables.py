@@ -9,7 +9,11 @@ IDS = [None, "", " ", "7", "7", " 7", "07", "7\xa0", "a\tb", "a b", "A\r", "app_
 NAMES = [None, "", " x ", 'a,"b"', "two\nlines\r\n", "back\\", "NULL", "100%s?", "я", "ｚ", "🎲"]
 VOTES = [None, "", " ", "2", "3", " +03 ", "\t3", "3\u3000", "3.0", "2.99", ".3e1", "-0.5", "3d"]
 VOTES += ["nan", "-INF", "1e999", "2147483648", "9223372036854775808", "1\r0"]
+FLAGS = ["0", "1", " +01 ", "1.0", "9" * 30, ""]
+FILES = ["b.csv", "B c=%.csv"]
 URLS = [f"https://s.example/{path}" for path in ("", "a", "A", "d/b", "d/я?q=1", "d/e/c", "z")]
+TARGETS = [*URLS[:-1], "http://o", "HTTP://o", ""]
+HIT_COUNTS = [None, -1, 0, 1, 3, 2**31 - 1]
 WORDS = ["one", "two", "три", "4", "five", "six"]
 HREFS = ["", "#top", "?q=1", "/a", "b", "../A", "./e/c", "//s.example/z", "mailto:a@s.example"]
 KINDS = ["register_document", "unregister_document", "unregister_word", "other"]
@@ -35,8 +39,8 @@ def awkward_tables(seed=9):
         return line.encode().replace(b"back", b"ba\xffck")
 
     def flag_line():
-        fields = [pick(IDS), pick(NAMES), pick(IDS), pick(["0", "1", " +01 ", "1.0", "9" * 30, ""]), "x"]
-        return "\t".join(field or "" for field in fields[: pick([3, 4, 4, 5])]).translate({10: 32, 13: 32})
+        fields = [pick(IDS), pick(NAMES), pick(IDS), pick(FLAGS), "extra"][: pick([3, 4, 4, 5])]
+        return "\t".join(field or "" for field in fields).replace("\n", " ").replace("\r", " ")
 
     def cells(name, rows, cols):
         corner = (rows - 1, cols - 1)
@@ -58,20 +62,19 @@ def awkward_tables(seed=9):
             + (pick([None, moment()]), pick(VOTES), dt.date(2024, 3, pick([1, 2, 9])))
             for n in range(120)
         ],
-        "review_csv": [(name, n, record()) for name in ("b.csv", "B c=%.csv") for n in range(1, 150)],
+        "review_csv": [(name, n, record()) for name in FILES for n in range(1, 150)],
         "flag_lines": [(3 * n - 9, flag_line()) for n in range(200)],
         "documents": [(n, pick([None, text(20), text(20)])) for n in range(-2, 12)],
         "registry": list(zip([-3, 0, 1, 2, 5, 7, 2**40], URLS)),
         "vocabulary": list(zip([-1, 0, 2, 3, 4, 2**40], WORDS)),
         "postings": [(*pair, pick([1, 1, 2])) for pair in pairs],
         "doc_links": [
-            (n * 700_000 - 2**21, pick(range(-3, 6)), pick([*URLS[:-1], "http://o", "HTTP://o", ""]))
-            for n in range(40)
+            (n * 700_000 - 2**21, pick(range(-3, 6)), pick(TARGETS)) for n in range(40)
         ],
         "page_fetches": fetches + fetches[::3],
         "index_requests": requests + requests[::3],
         "search_requests": [
-            (n, pick([None, *[text(6)] * 5]), pick([None, -1, 0, 1, 3, 2**31 - 1])) for n in range(40)
+            (n, pick([None, *[text(6)] * 5]), pick(HIT_COUNTS)) for n in range(40)
         ],
         "matrix_cells": cells("A", 7, 5) + cells("B", 5, 8) + cells("S", 5, 6) + cells("a", 4, 4),
         "regression_rows": [

@@ -12,7 +12,8 @@ def test_review_commands_feed_each_other(spark, tmp_path):
     main(["export-flag-stats", f"{tmp_path}/flags", f"{tmp_path}/stats"])
     assert text_of(tmp_path / "stats/v000001") == "1\tA\t1\t50.0\n"
 
-    main(["build-marts", f"{tmp_path}/in.csv", str(tmp_path), "--run-date=2024-03-01", "--only=raw"])
+    options = ["--run-date=2024-03-01", "--only=raw"]
+    main(["build-marts", f"{tmp_path}/in.csv", str(tmp_path), *options])
     assert "1,A,2,1,50.0,Spark,2024-03-01" in text_of(tmp_path / "marts/raw/2024-03-01/v000001")
 
 

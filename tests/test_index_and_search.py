@@ -54,7 +54,7 @@ def store(spark, built, tmp_path):
 def test_a_new_store_has_four_empty_typed_tables(spark, tmp_path):
     empty = IndexStore(spark, str(tmp_path))
     assert contents(empty) == dict.fromkeys(INDEX_TABLES, [])
-    assert empty.open().postings.dtypes == [(name, "bigint") for name in ("doc_id", "word_id", "tf")]
+    assert empty.open().postings.dtypes == [(c, "bigint") for c in ("doc_id", "word_id", "tf")]
 
 
 def test_the_built_index(built):
@@ -119,7 +119,8 @@ def test_links_applied_alone_are_not_appended_again_with_the_words(spark, store)
 
 
 def test_deleted_ids_are_never_issued_again(spark, store):
-    indexing.unregister_documents(store, requests(spark, "unregister_document", SITE + "c", SITE + "d"))
+    removals = requests(spark, "unregister_document", SITE + "c", SITE + "d")
+    indexing.unregister_documents(store, removals)
     indexing.unregister_words(store, requests(spark, "unregister_word", "graph", "SPARK"))
     tables = contents(store)
     assert tables["postings"] == [(1, 1, 2), (1, 2, 1), (2, 1, 1)]
@@ -159,9 +160,8 @@ def test_refresh_runs_everything_and_a_second_run_only_answers(spark, store, tmp
 def test_the_variants_differ_in_repeats_and_ties(spark, built, variant, repeated, tied):
     asked = [(1, "spark spark", None), (2, "graph spark", 5), (3, "hidden", 5), (4, None, 5)]
     hits = search.search(built.open(), frame(spark, "search_requests", asked), variant)
-    found = [(doc, round(score / math.log(2))) for *_, doc, score in
-             rows_of(hits, "query_id", "place", "doc_id", "score")]
-    assert found == repeated + tied
+    ordered = rows_of(hits, "query_id", "place", "doc_id", "score")
+    assert [(doc, round(score / math.log(2), 9)) for *_, doc, score in ordered] == repeated + tied
 
 
 @pytest.mark.parametrize(

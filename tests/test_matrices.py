@@ -67,10 +67,8 @@ def test_only_a_single_column_is_a_vector(spark):
 def test_draws_depend_on_the_seed_and_not_on_the_layout(spark):
     matrix = rows_of(synthetic.RandomMatrix(Shape(20, 3), -1.0, 5.0, seed=7).cells(spark))
     ids = spark.range(20).repartition(5)
-    same, other = (
-        rows_of(matrices.from_rows(ids, "id", synthetic.random_row(F.col("id"), 3, -1.0, 5.0, seed)))
-        for seed in (7, 8)
-    )
+    draws = (synthetic.random_row(F.col("id"), 3, -1.0, 5.0, seed) for seed in (7, 8))
+    same, other = (rows_of(matrices.from_rows(ids, "id", row)) for row in draws)
     assert same == matrix
     assert not {cell[2] for cell in other} & {cell[2] for cell in matrix}
 

@@ -19,7 +19,8 @@ def skewed(spark, monkeypatch):
     monkeypatch.setattr(session, "MAX_ROWS_PER_TASK", 400)
     monkeypatch.setattr(ordering, "MIN_ROWS_PER_TASK", 1)
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        yield spark.range(3000).selectExpr("if(id % 3 > 0, -id % 3, id % 97) as key", "hash(id) as value")
+        key = "if(id % 3 > 0, -id % 3, id % 97) as key"
+        yield spark.range(3000).selectExpr(key, "hash(id) as value")
 
 
 def numbered_by_key(rows):
@@ -38,7 +39,8 @@ def test_number_rows_of_nothing(skewed):
 
 def test_number_within_equals_a_window(skewed):
     group = Window.partitionBy("key")
-    expected = skewed.select("*", F.row_number().over(group.orderBy("value")), F.count("*").over(group))
+    place = F.row_number().over(group.orderBy("value"))
+    expected = skewed.select("*", place, F.count("*").over(group))
     assert rows_of(numbered_by_key(skewed)) == rows_of(expected)
 
 

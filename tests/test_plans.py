@@ -49,7 +49,8 @@ def test_a_page_is_chosen_before_the_shuffle_and_parsed_once(spark, data_dir):
     assert plan.count("ArrowEvalPython") == 1
 
 
-def test_a_search_filters_the_scan_and_cuts_before_the_shuffle(spark, data_dir):
+def test_a_search_filters_the_scan_and_cuts_before_the_shuffle(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(search, "partitions_for", lambda spark, n_rows: 3)
     index = read_index(spark, data_dir)
     request = search.single_request(spark, " ".join(row.word for row in index.vocabulary.take(3)))
     plan = plan_of(search.search(index, request))
@@ -76,9 +77,7 @@ def test_a_pagerank_update_shuffles_only_the_summed_shares(spark, data_dir, monk
     assert len(shuffles) == 1
 
 
-@pytest.mark.parametrize(
-    ("operator", "n_joins"), [(graph.resolve_edges, 2), (crawl.frontier, 1)], ids=["edges", "frontier"]
-)
+@pytest.mark.parametrize(("operator", "n_joins"), [(graph.resolve_edges, 2), (crawl.frontier, 1)])
 def test_joins_on_a_much_linked_or_much_linking_page_are_split(spark, operator, n_joins):
     registry = spark.range(60_000).selectExpr("id as doc_id", "'http://' || id as url")
     links = spark.range(60_000, numPartitions=8).selectExpr(

@@ -24,9 +24,10 @@ def test_query_matches_sql(spark, tables, query, sql):
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
-        pytest.param(links.pagerank, links_sql.RANKS_AFTER_20_UPDATES, id="updates"),
-        pytest.param(links.pagerank_vertex_program, links_sql.RANKS_AFTER_19_UPDATES, id="messages"),
+        (links.pagerank, links_sql.RANKS_AFTER_20_UPDATES),
+        (links.pagerank_vertex_program, links_sql.RANKS_AFTER_19_UPDATES),
     ],
+    ids=["updates", "messages"],
 )
 def test_ranking_matches_sql_and_is_placed_by_its_own_ranks(spark, tables, query, sql):
     ranking = query(spark, tables)

@@ -76,7 +76,8 @@ def test_the_archive_parses_like_its_files(spark, exports):
 def test_a_file_restored_in_parts_reads_as_one(spark, tmp_path, exports):
     restore_files(archive_of(spark, exports), f"{tmp_path}/out")
     assert len(list((tmp_path / "out/file_name=c.csv").iterdir())) > 1
-    assert rows_of(read_review_files(spark, f"{tmp_path}/out", ALL_FIELDS)) == expected_rows(exports)
+    records = read_review_files(spark, f"{tmp_path}/out", ALL_FIELDS)
+    assert rows_of(records) == expected_rows(exports)
 
 
 @pytest.mark.parametrize("max_unsplit_bytes", [1, 1 << 30])
@@ -85,7 +86,8 @@ def test_a_ten_megabyte_field_survives(spark, tmp_path, max_unsplit_bytes):
     folder = write_exports(tmp_path, {"a.csv": [f'0,7,n,r,en,"{text}",,,,5'.encode(), b"1,8"]})
     fields = ["app_id", "review_text"]
     records = read_review_files(spark, folder, fields, max_unsplit_bytes=max_unsplit_bytes)
-    assert rows_of(records, "record_no", "n_fields", *fields) == [(1, 10, "7", text), (2, 2, "8", None)]
+    expected = [(1, 10, "7", text), (2, 2, "8", None)]
+    assert rows_of(records, "record_no", "n_fields", *fields) == expected
 
 
 @pytest.mark.parametrize("max_unsplit_bytes", [1, 1 << 30])

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from gleanery import files
 from gleanery.operators.index import SearchIndex
 from gleanery.session import overridden
+from gleanery.sources.index_store import INDEX_TABLES
 from gleanery.sources.tables import SCHEMAS
 from gleanery.streaming import first_wins, registry, regression, reviews, search
 from tests.support import arrow_table, assert_rows, frame, rows_of
@@ -83,7 +84,8 @@ def test_a_late_review_counts_for_its_utc_day(spark, deliver, store):
 
     later = NOON + dt.timedelta(days=400)
     with overridden(spark, {"spark.sql.session.timeZone": "Pacific/Kiritimati"}):
-        deliver(job, "reviews", [review(1, "1", "", "r", "3", NOON), review(2, "1", "", "r", "3", later)])
+        timely = [review(1, "1", "", "r", "3", NOON), review(2, "1", "", "r", "3", later)]
+        deliver(job, "reviews", timely)
         late = [review(3, "1", "", None, "3.0", NOON), review(4, None, "", "r", "4")]
         deliver(job, "reviews", late, stop="before")
     assert rows_of(reviews.DAILY_STATS.open(spark, store)) == [
@@ -134,11 +136,13 @@ def test_the_registry_equals_applying_requests_one_by_one(spark, deliver, store)
 
 
 def test_each_search_is_answered_once(spark, deliver, store):
-    tables = {"registry": [(1, "a")], "vocabulary": [(1, "w")], "postings": [(2, 1, 1)], "doc_links": []}
-    index = SearchIndex(*(frame(spark, name, rows) for name, rows in tables.items()))
-    for query_id, stop in ((1, "after"), (2, None)):
-        rows = [(query_id, "W", None)]
-        deliver(lambda stream: search.start_search(stream, index, store), "search_requests", rows, stop)
+    def job(stream):
+        tables = zip(INDEX_TABLES, ([(1, "a")], [(1, "w")], [(2, 1, 1)], []))
+        index = SearchIndex(*(frame(spark, name, rows) for name, rows in tables))
+        return search.start_search(stream, index, store)
+
+    deliver(job, "search_requests", [(1, "W", None)], stop="after")
+    deliver(job, "search_requests", [(2, "W", None)])
     assert rows_of(search.read_hits(spark, store)) == [(1, 2, 1, 0.0, "???"), (2, 2, 1, 0.0, "???")]
 
 
