@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gleanery import files
 from gleanery.jobs.ingest import read_typed
 from gleanery.operators.review_cleaning import (
     accepted,
@@ -49,10 +51,10 @@ def report_first_wins(
 
 
 def report_any_wins(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Write the any-wins leaderboard to ``report/`` and log how many records were skipped."""
+    """Write the any-wins leaderboard to ``report/`` and the record counts to ``counters/``."""
     validated = validate_reviews(read_review_files(spark, input_path))
     staged, counters = stage_measured(validated, "records", **record_counters())
-    log.info("records of %s: %s", input_path, counters)
+    _publish_counters(spark, counters, output_path)
     report = leaderboard(any_wins_stats(accepted(data_records(staged))))
     return _publish_report(report, output_path)
 
@@ -65,14 +67,14 @@ def export_raw_stats(spark: SparkSession, input_path: str, output_path: str) ->
 
 
 def export_flags(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Write a tab-separated flag line per usable record and log how many were skipped."""
+    """Write a tab-separated flag line per usable record, and the record counts to ``counters/``."""
     validated = validate_reviews(read_review_files(spark, input_path))
     observed, counters = observe(validated, **record_counters())
     flags = accepted(data_records(observed)).selectExpr(
         "app_id", "app_name", "review_id", "cast(is_helpful as int) as is_helpful"
     )
     folder = OutputFolder(spark, output_path).overwrite(partial(delimited.write_tsv, flags))
-    log.info("records of %s: %s", input_path, counters.get)
+    _publish_counters(spark, counters.get, output_path)
     return delimited.read_tsv(spark, folder, FLAGS_SCHEMA)
 
 
@@ -88,3 +90,10 @@ def _publish_report(report: DataFrame, output_path: str) -> DataFrame:
     write = partial(delimited.write_lines, report.orderBy("place"), "report_line")
     OutputFolder(report.sparkSession, f"{output_path}/report").overwrite(write)
     return report
+
+
+def _publish_counters(spark: SparkSession, counters: dict[str, int], output_path: str) -> None:
+    log.info("records: %s", counters)
+    OutputFolder(spark, f"{output_path}/counters").overwrite(
+        lambda folder: files.create_text(spark, f"{folder}/part-0.json", json.dumps(counters))
+    )

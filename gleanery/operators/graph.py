@@ -86,9 +86,9 @@ class ResidentGraph:
 def resident_graph(registry: DataFrame, edges: DataFrame) -> Iterator[ResidentGraph]:
     """Partition and cache a graph for the length of the block.
 
-    The cache is filled from scratch tables, from which a lost partition is rebuilt. Within the
-    block every shuffle has the graph's partition count, which keeps each pass's result aligned
-    with the edges for the next one.
+    Both ends of each edge must be registered, as after ``resolve_edges``. The cache is filled from
+    scratch tables, from which a lost partition is rebuilt. Within the block every shuffle of the
+    session has the graph's partition count, which keeps each pass's result aligned with the edges.
     """
     spark = registry.sparkSession
     merged = stage(edges.groupBy("src", "dst").agg(F.count("*").alias("n_links")), "edges")

@@ -1,8 +1,8 @@
-"""Joins that stay balanced when a few keys hold much of the data.
+"""Joins that measure their input before they broadcast or salt it.
 
 Lookups of many rows in a table with one row per key need nothing from here: adaptive execution
 splits their oversized partitions. It looks only at input bytes, though, and so misses a key whose
-matches multiply.
+matches multiply, which is what ``balanced_join`` is for.
 """
 
 from __future__ import annotations

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery import files
@@ -19,7 +19,12 @@ INDEX_TABLES = ("registry", "vocabulary", "postings", "doc_links")
 # For postings and for links, the table of the fetches that have been applied to them.
 APPLIED_FETCHES = {"postings": "counted_fetches", "doc_links": "linked_fetches"}
 
-ID_COLUMNS = {"registry": "doc_id", "vocabulary": "word_id", "doc_links": "link_id"}
+# For each table that issues ids, its own id column and then the columns that point at it.
+ID_COLUMNS = {
+    "registry": [("registry", "doc_id"), ("postings", "doc_id"), ("doc_links", "from_doc_id")],
+    "vocabulary": [("vocabulary", "word_id"), ("postings", "word_id")],
+    "doc_links": [("doc_links", "link_id")],
+}
 _UNIQUE_KEYS = (
     ("registry", ["doc_id"]),
     ("registry", ["url"]),
@@ -74,10 +79,18 @@ def index_at(snapshot: Snapshot) -> SearchIndex:
 
 
 def highest_id(pending: Snapshot, table: str) -> int:
-    """Return the highest id that a table has ever held."""
-    held = pending.read(table).agg(F.max(ID_COLUMNS[table])).first()[0]
-    retired = pending.notes.get(f"highest_{table}_id")
-    return max((value for value in (held, retired) if value is not None), default=0)
+    """Return the highest id that a table has ever held.
+
+    Tables from elsewhere bring no record of that, so the first call also looks at the rows that
+    may still point at a deleted id, lest a new entry inherit them.
+    """
+    note = f"highest_{table}_id"
+    places = ID_COLUMNS[table][:1] if note in pending.notes else ID_COLUMNS[table]
+    ids = reduce(DataFrame.union, (pending.read(name).select(column) for name, column in places))
+    held = ids.agg(F.max(ids.columns[0])).first()[0]
+    highest = max((n for n in (held, pending.notes.get(note)) if n is not None), default=0)
+    pending.notes.setdefault(note, highest)
+    return highest
 
 
 def retire_ids(pending: Snapshot, table: str) -> int:
@@ -87,6 +100,7 @@ def retire_ids(pending: Snapshot, table: str) -> int:
 
 
 def _forget_history(pending: Snapshot) -> None:
+    pending.notes.clear()
     for table in APPLIED_FETCHES.values():
         pending.parts[table] = []
 

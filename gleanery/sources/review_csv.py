@@ -21,7 +21,7 @@ from gleanery.sources.csv_records import split_records
 
 ship_with_tasks(__name__)
 
-# The columns of an export, in file order.
+# The columns of the usual export, in file order.
 ALL_FIELDS = (
     "row_no",
     "app_id",
@@ -42,8 +42,6 @@ MAX_UNSPLIT_BYTES = 512 << 20
 MIN_RECORDS_PER_PART = 5_000
 MAX_RECORDS_PER_PART = 500_000
 
-# The last column receives the text of any record that has fewer or more fields than these.
-_SCHEMA = ", ".join(f"{name} string" for name in (*ALL_FIELDS, "uneven_record"))
 _DIALECT = {
     "quote": '"',
     "escape": '"',
@@ -59,6 +57,7 @@ def read_review_files(
     path: str,
     fields: Sequence[str] = REVIEW_FIELDS,
     *,
+    layout: Sequence[str] = ALL_FIELDS,
     only: Sequence[str] | None = None,
     line_end: str = "\n",
     max_unsplit_bytes: int = MAX_UNSPLIT_BYTES,
@@ -66,17 +65,18 @@ def read_review_files(
     """Read the CSV files at or below ``path``, or just those of them listed in ``only``.
 
     Files up to ``max_unsplit_bytes`` are read by one task each, without a shuffle. Larger ones
-    are cut into records by many tasks first. ``file_name`` is relative to ``path``.
+    are cut into records by many tasks first. ``file_name`` is relative to ``path``. ``layout``
+    names the columns in file order; ``header_of`` finds it for an unusual export.
     """
     root = files.qualified(spark, path)
     patterns = [path] if only is None else [_escape_glob(file) for file in only]
     records = (
-        spark.read.schema(_SCHEMA)
+        spark.read.schema(_schema(layout))
         .options(**_DIALECT)
         .csv(patterns, multiLine=True, lineSep=line_end, recursiveFileLookup=True)
         .where(F.col("_metadata.file_size") <= max_unsplit_bytes)
         .withColumn("origin", _count_off(root, F.col("_metadata.file_path")))
-        .select("origin.*", *_record_columns(fields))
+        .select("origin.*", *_record_columns(fields, layout))
     )
     oversize = _oversize_files(spark, patterns, max_unsplit_bytes)
     if not oversize:
@@ -87,15 +87,22 @@ def read_review_files(
         .withColumn("origin", _locate(root, F.col("path"), F.col("record_no")))
         .select("origin.*", text.alias("record_bytes"))
     )
-    return records.unionByName(parse_archive(split, fields))
+    return records.unionByName(parse_archive(split, fields, layout))
 
 
-def parse_archive(archive: DataFrame, fields: Sequence[str] = REVIEW_FIELDS) -> DataFrame:
+def header_of(spark: SparkSession, file: str) -> list[str]:
+    """Return the lower-cased column names in a file's first line."""
+    return [name.lower() for name in spark.read.options(**_DIALECT).csv(file, header=True).columns]
+
+
+def parse_archive(
+    archive: DataFrame, fields: Sequence[str] = REVIEW_FIELDS, layout: Sequence[str] = ALL_FIELDS
+) -> DataFrame:
     """Parse a table of raw records (``file_name, record_no, record_bytes``) in place."""
-    parsed = F.from_csv(F.col("record_bytes").cast("string"), _SCHEMA, _DIALECT)
+    parsed = F.from_csv(F.col("record_bytes").cast("string"), _schema(layout), _DIALECT)
     # A generator keeps later filters from each parsing the record again.
     return archive.select("file_name", "record_no", F.inline(F.array(parsed))).select(
-        "file_name", "record_no", *_record_columns(fields)
+        "file_name", "record_no", *_record_columns(fields, layout)
     )
 
 
@@ -128,12 +135,17 @@ def data_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _record_columns(fields: Sequence[str]) -> list[Column | str]:
+def _schema(layout: Sequence[str]) -> str:
+    """Declare all fields as text, and a column for any record that has fewer or more of them."""
+    return ", ".join(f"`{name}` string" for name in (*layout, "uneven_record"))
+
+
+def _record_columns(fields: Sequence[str], layout: Sequence[str]) -> list[Column | str]:
     names_column = F.coalesce(F.col("app_id").rlike("(?i)app_id"), F.lit(False))
     separators = F.regexp_replace("uneven_record", '(?<![^,])(?:"[^"]*+")++|[^,]++', "")
     return [
         ((F.col("record_no") == 1) & names_column).alias("is_header"),
-        F.coalesce(F.length(separators) + 1, F.lit(len(ALL_FIELDS))).alias("n_fields"),
+        F.coalesce(F.length(separators) + 1, F.lit(len(layout))).alias("n_fields"),
         *fields,
     ]
 

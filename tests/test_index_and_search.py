@@ -90,7 +90,7 @@ def test_saving_refuses_repeated_keys(spark, built, tmp_path, table, row):
     ("drop_stale", "postings", "link_ids"),
     [(False, [(1, 2), (2, 2), (4, 1)], [1, 2, 3, 4, 8]), (True, [(2, 2), (4, 1)], [8])],
 )
-def test_a_grown_log_is_applied_once(spark, store, drop_stale, postings, link_ids):
+def test_only_newer_pages_are_applied(spark, store, drop_stale, postings, link_ids):
     log = frame(spark, "page_fetches", [*FETCHES, REFETCH, REFETCH])
     assert indexing.index_crawl(store, log, drop_stale).count() == 1
     tables, version = contents(store), store.snapshot().version
@@ -98,6 +98,7 @@ def test_a_grown_log_is_applied_once(spark, store, drop_stale, postings, link_id
     assert [row[0] for row in tables["doc_links"] if row[1] == 1] == link_ids
 
     indexing.index_crawl(store, log, drop_stale)
+    indexing.index_crawl(store, frame(spark, "page_fetches", [(20, *FETCHES[0][1:])]), drop_stale)
     assert store.snapshot().version == version
 
 
@@ -134,6 +135,16 @@ def test_deleted_ids_are_never_issued_again(spark, store):
     assert tables["doc_links"][-1] == (8, 5, SITE + "a")
 
 
+def test_new_entries_do_not_inherit_the_rows_of_ids_deleted_elsewhere(spark, built, tmp_path):
+    store = IndexStore(spark, str(tmp_path))
+    store.save(replace(built.open(), postings=frame(spark, "postings", [(1, 4, 9), (5, 1, 9)])))
+    indexing.register_documents(store, requests(spark, "register_document", SITE + "e"))
+    indexing.index_crawl(store, frame(spark, "page_fetches", [REFETCH]))
+    tables = contents(store)
+    assert (tables["registry"][-1], tables["vocabulary"][-1]) == ((6, SITE + "e"), (5, "fresh"))
+    assert tables["postings"] == [(1, 2, 2), (1, 4, 9), (1, 5, 1), (5, 1, 9)]
+
+
 def test_refresh_runs_everything_and_a_second_run_only_answers(spark, store, tmp_path):
     inputs = (
         requests(spark, "register_document", SITE + "e"),

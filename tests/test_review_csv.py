@@ -7,7 +7,13 @@ import random
 import pytest
 
 from gleanery.session import overridden
-from gleanery.sources.review_csv import ALL_FIELDS, parse_archive, read_review_files, restore_files
+from gleanery.sources.review_csv import (
+    ALL_FIELDS,
+    header_of,
+    parse_archive,
+    read_review_files,
+    restore_files,
+)
 from tests.support import frame, rows_of
 
 HEADER = ",".join(ALL_FIELDS).encode()
@@ -99,6 +105,14 @@ def test_windows_line_ends(spark, tmp_path, max_unsplit_bytes):
     assert rows_of(records, "file_name", "app_name") == [("a.csv", "x\ny"), ("a.csv", "z")]
 
 
+def test_columns_in_another_order_are_found_by_their_header(spark, tmp_path):
+    lines = [b",Votes_Helpful,author.id,review_id,app_name,app_id", b"0,5,x,r,Alpha,7"]
+    folder = write_exports(tmp_path, {"a.csv": lines})
+    records = read_review_files(spark, folder, layout=header_of(spark, f"{folder}/a.csv"))
+    [record] = rows_of(records.where("not is_header"))
+    assert record == ("a.csv", 2, False, 6, "7", "Alpha", "r", "5")
+
+
 def test_splitting_refuses_unbalanced_quotes(spark, tmp_path):
     folder = write_exports(tmp_path, {"a.csv": [b'0,7,5" disk', b"1,8"]})
     with pytest.raises(ValueError, match="unbalanced quotes"):

@@ -1,7 +1,7 @@
 """The reviews here are made up so that the three ways of counting give different answers."""
 
 import datetime as dt
-import logging
+import json
 from dataclasses import replace
 from pathlib import Path
 
@@ -26,6 +26,7 @@ REVIEWS = [
     ("", "Ghost", "r6", "3"),
     ("30", "", "r7", "3.5"),
 ]
+COUNTERS = {"processed": 11, "headers": 1, "emitted": 8, "rejected": 2}
 
 
 @pytest.fixture
@@ -58,21 +59,19 @@ def test_a_strict_job_fails_on_unreadable_votes_and_publishes_nothing(spark, exp
     assert not (tmp_path / "out").exists()
 
 
-def test_any_wins_report_counts_what_it_skips(spark, export, tmp_path, caplog):
-    with caplog.at_level(logging.INFO, "gleanery"):
-        review_exports.report_any_wins(spark, export, f"{tmp_path}/out")
+def test_any_wins_report_counts_what_it_skips(spark, export, tmp_path):
+    review_exports.report_any_wins(spark, export, f"{tmp_path}/out")
     assert text_of(tmp_path / "out/report/v000001").splitlines() == [
         "Alpha (ID10) - 2 (66.67%)",
         "Beta II (ID20) - 2 (66.67%)",
         " (ID30) - 1 (100%)",
     ]
-    assert "{'processed': 11, 'headers': 1, 'emitted': 8, 'rejected': 2}" in caplog.text
+    assert json.loads(text_of(tmp_path / "out/counters/v000001")) == COUNTERS
 
 
-def test_exported_flags_aggregate_to_the_any_wins_statistics(spark, export, tmp_path, caplog):
-    with caplog.at_level(logging.INFO, "gleanery"):
-        review_exports.export_flags(spark, export, f"{tmp_path}/flags")
-    assert "{'processed': 11, 'headers': 1, 'emitted': 8, 'rejected': 2}" in caplog.text
+def test_exported_flags_aggregate_to_the_any_wins_statistics(spark, export, tmp_path):
+    review_exports.export_flags(spark, export, f"{tmp_path}/flags")
+    assert json.loads(text_of(tmp_path / "flags/counters/v000001")) == COUNTERS
     review_exports.export_flag_stats(spark, f"{tmp_path}/flags/v000001", f"{tmp_path}/stats")
     assert sorted(text_of(tmp_path / "stats/v000001").splitlines()) == [
         "10\tAlpha\t2\t66.67",
