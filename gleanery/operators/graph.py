@@ -60,9 +60,9 @@ def adjacency_lists(registry: DataFrame, edges: DataFrame) -> DataFrame:
 class ResidentGraph:
     """A graph laid out once for many passes, so that a pass shuffles messages but never edges.
 
-    ``vertices`` has ``doc_id`` and ``out_degree``. ``edges`` has one row per ``src`` and ``dst``,
-    with their ``n_links``. A source with too many targets for one task is one of the ``hubs``,
-    and its edges are dealt into ``n_slices`` slices.
+    ``vertices`` has ``doc_id`` and ``out_degree``. ``edges`` has one row per ``doc_id`` and its
+    target ``dst``, with their ``n_links``. A source with too many targets for one task is one of
+    the ``hubs``, and its edges are dealt into ``n_slices`` slices.
     """
 
     vertices: DataFrame
@@ -78,8 +78,7 @@ class ResidentGraph:
             last = F.when(F.col("doc_id").isin(self.hubs), self.n_slices - 1).otherwise(0)
             senders = senders.withColumn("slice", F.explode(F.sequence(F.lit(0), last)))
             keys.append("slice")
-        edges = self.edges.withColumnRenamed("src", "doc_id")
-        return edges.join(senders.hint("shuffle_hash"), keys)
+        return self.edges.join(senders.hint("shuffle_hash"), keys)
 
 
 @contextmanager
@@ -91,8 +90,8 @@ def resident_graph(registry: DataFrame, edges: DataFrame) -> Iterator[ResidentGr
     session has the graph's partition count, which keeps each pass's result aligned with the edges.
     """
     spark = registry.sparkSession
-    merged = stage(edges.groupBy("src", "dst").agg(F.count("*").alias("n_links")), "edges")
-    degrees = merged.groupBy(F.col("src").alias("doc_id")).agg(
+    merged = stage(edges.groupBy("src", "dst").count().toDF("doc_id", "dst", "n_links"), "edges")
+    degrees = merged.groupBy("doc_id").agg(
         F.sum("n_links").alias("out_degree"), F.count("*").alias("n_targets")
     )
     vertices, totals = stage_measured(
@@ -107,17 +106,20 @@ def resident_graph(registry: DataFrame, edges: DataFrame) -> Iterator[ResidentGr
     # A hub has more than a quarter of a partition's edges, so there are few enough to list.
     slice_size = max(totals["n_edges"] // n_partitions, MIN_ROWS_PER_TASK) // 4
     n_slices = math.ceil(totals["most_targets"] / slice_size)
-    hubs, keys = [], ["src"]
+    hubs, keys = [], ["doc_id"]
     if n_slices > 1:
         hubs = [row.doc_id for row in vertices.where(F.col("n_targets") > slice_size).collect()]
-        dealt = F.when(F.col("src").isin(hubs), F.pmod(F.hash("dst"), F.lit(n_slices)))
-        merged, keys = merged.withColumn("slice", dealt.otherwise(0)), ["src", "slice"]
+        dealt = F.when(F.col("doc_id").isin(hubs), F.pmod(F.hash("dst"), F.lit(n_slices)))
+        merged, keys = merged.withColumn("slice", dealt.otherwise(0)), ["doc_id", "slice"]
 
     fixed_layout = {
         "spark.sql.adaptive.enabled": False,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.shuffle.partitions": n_partitions,
+        # Size estimates grow with every pass and must not trigger a reshuffle of the edges.
         "spark.sql.maxSinglePartitionBytes": sys.maxsize,
+        # Describing each pass's plan in full would take a noticeable share of a short pass.
+        "spark.sql.ui.explainMode": "simple",
     }
     with overridden(spark, fixed_layout):
         graph = ResidentGraph(
