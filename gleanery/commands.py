@@ -17,6 +17,7 @@ from gleanery.operators.regression import N_FEATURES
 from gleanery.operators.review_reports import top_games
 from gleanery.operators.review_stats import raw_stats
 from gleanery.operators.synthetic import FEATURE_SEED, TARGET_SEED, RandomMatrix
+from gleanery.plans.catalog import all_queries
 from gleanery.sources.index_store import IndexStore, read_index
 from gleanery.sources.outputs import OutputFolder, publish_table
 from gleanery.sources.review_csv import data_records, read_review_files
@@ -35,6 +36,23 @@ def command(function: Callable[..., None]) -> Callable[..., None]:
     return function
 
 
+@command
+def list_queries(spark: SparkSession) -> None:
+    """Print the ready-made queries and what each returns."""
+    for name, function in all_queries().items():
+        print(f"{name:26}{function.__doc__}")
+
+
+@command
+def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
+    """Run a ready-made query on a folder of tables; write its result or print its first rows."""
+    result = _choose(all_queries(), name)(spark, data_dir)
+    if output:
+        publish_table(result, output)
+    else:
+        result.show()
+
+
 @command
 def ingest_text(spark: SparkSession, csv_path: str, output: str) -> None:
     """Convert review CSV files into an all-text table."""

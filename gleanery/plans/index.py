@@ -26,9 +26,9 @@ from gleanery.operators.index_changes import (
     requests_of,
 )
 from gleanery.scratch import scratch_path
-from gleanery.sources.index_store import INDEX_TABLES, IndexStore, read_index
+from gleanery.sources.index_store import INDEX_TABLES, IndexStore, read_index, working_store
 from gleanery.sources.outputs import publish_table
-from gleanery.sources.tables import read_table, table_path
+from gleanery.sources.tables import read_table
 
 
 def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,13 +146,6 @@ def unregister_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_totals(store.open())
 
 
-def working_store(spark: SparkSession, data_dir: str, *tables: str) -> IndexStore:
-    """Return a scratch store that starts from the named tables without copying them."""
-    store = IndexStore(spark, scratch_path(spark, "index"))
-    store.adopt({table: table_path(data_dir, table) for table in tables})
-    return store
-
-
 def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "page_fetches")
 

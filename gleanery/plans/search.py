@@ -10,9 +10,8 @@ from gleanery.operators.corpus import term_frequencies
 from gleanery.operators.crawl import current_pages, page_words
 from gleanery.operators.graph import resolve_edges
 from gleanery.operators.pagerank import pagerank
-from gleanery.plans.index import working_store
 from gleanery.scratch import scratch_path, stage
-from gleanery.sources.index_store import INDEX_TABLES, read_index
+from gleanery.sources.index_store import INDEX_TABLES, read_index, working_store
 from gleanery.sources.tables import read_table
 
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from gleanery import files
 from gleanery.operators.index import SearchIndex
+from gleanery.scratch import scratch_path
 from gleanery.session import run_together
 from gleanery.sources.table_store import Part, Snapshot, TableStore
-from gleanery.sources.tables import SCHEMAS, read_table
+from gleanery.sources.tables import SCHEMAS, read_table, table_path
 
 INDEX_TABLES = ("registry", "vocabulary", "postings", "doc_links")
 
@@ -74,6 +75,13 @@ def read_index(spark: SparkSession, data_dir: str) -> SearchIndex:
     return SearchIndex(*(read_table(spark, data_dir, table) for table in INDEX_TABLES))
 
 
+def working_store(spark: SparkSession, data_dir: str, *tables: str) -> IndexStore:
+    """Return a scratch store for trying out changes on some of a folder's tables."""
+    store = IndexStore(spark, scratch_path(spark, "index"))
+    store.adopt({table: table_path(data_dir, table) for table in tables})
+    return store
+
+
 def index_at(snapshot: Snapshot) -> SearchIndex:
     return SearchIndex(*map(snapshot.read, INDEX_TABLES))
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import groupby
@@ -56,8 +57,7 @@ class TableStore:
 
     def snapshot(self) -> Snapshot:
         """Return the newest committed state."""
-        names = files.list_names(self.spark, f"{self.path}/_commits")
-        version = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+        version = self._newest_version()
         snapshot = Snapshot(self, version)
         if version:
             commit = json.loads(files.read_text(self.spark, self._commit_file(version)))
@@ -87,6 +87,17 @@ class TableStore:
             if int(name.partition("-")[0]) <= newest.version and f"{table}/{name}" not in in_use
         ]
 
+    def _newest_version(self) -> int:
+        """Bisect the consecutive commits, of which a stream makes too many to list."""
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, self._commit_file(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
+
     def _commit_file(self, version: int) -> str:
         return f"{self.path}/_commits/{version:08d}.json"
 

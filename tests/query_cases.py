@@ -3,51 +3,41 @@
 import pytest
 
 from gleanery.plans import (
-    index,
     index_sql,
-    links,
     links_sql,
-    matrices,
     matrices_sql,
-    pages,
     pages_sql,
-    regression,
     regression_sql,
-    review_files,
     review_files_sql,
-    reviews,
     reviews_sql,
-    search,
     search_sql,
-    streams,
     streams_sql,
 )
+from gleanery.plans.catalog import all_queries
 
-_MODULES = {
-    review_files: review_files_sql,
-    reviews: reviews_sql,
-    pages: pages_sql,
-    index: index_sql,
-    search: search_sql,
-    links: links_sql,
-    matrices: matrices_sql,
-    regression: regression_sql,
+_BATCH_SQL = (
+    review_files_sql,
+    reviews_sql,
+    pages_sql,
+    index_sql,
+    search_sql,
+    links_sql,
+    matrices_sql,
+    regression_sql,
+)
+
+_SQL = {name.lower(): sql for module in _BATCH_SQL for name, sql in vars(module).items()} | {
+    "review_stats_incremental": reviews_sql.REVIEW_STATS_FIRST,
+    "review_stats_any_stream": reviews_sql.REVIEW_STATS_ANY,
+    "review_csv_stream": review_files_sql.REVIEW_STATS_CSV_EXPORT,
+    "review_daily_stream": streams_sql.DAILY_REVIEW_STATS,
+    "postings_stream": streams_sql.LATEST_PAGE_POSTINGS,
+    "registry_stream": streams_sql.REGISTRY_AFTER_REQUESTS,
+    "search_stream": search_sql.SEARCH_DAAT,
 }
 
-_PAIRS = [
-    (getattr(queries, name.lower()), sql)
-    for queries, statements in _MODULES.items()
-    for name, sql in vars(statements).items()
-    if name.isupper()
-    and getattr(getattr(queries, name.lower(), None), "__module__", None) == queries.__name__
-] + [
-    (streams.review_stats_incremental, reviews_sql.REVIEW_STATS_FIRST),
-    (streams.review_stats_any_stream, reviews_sql.REVIEW_STATS_ANY),
-    (streams.review_csv_stream, review_files_sql.REVIEW_STATS_CSV_EXPORT),
-    (streams.review_daily_stream, streams_sql.DAILY_REVIEW_STATS),
-    (streams.postings_stream, streams_sql.LATEST_PAGE_POSTINGS),
-    (streams.registry_stream, streams_sql.REGISTRY_AFTER_REQUESTS),
-    (streams.search_stream, search_sql.SEARCH_DAAT),
+QUERIES_WITH_SQL = [
+    pytest.param(query, _SQL[name], id=name)
+    for name, query in all_queries().items()
+    if name in _SQL
 ]
-
-QUERIES_WITH_SQL = [pytest.param(query, sql, id=query.__name__) for query, sql in _PAIRS]

@@ -37,6 +37,14 @@ def test_a_saved_model_predicts(spark, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/scores/v000001"), [(1, 2.0, 2.0), (2, 8.0, None)])
 
 
+def test_ready_made_queries_are_listed_and_run_by_name(spark, tmp_path, capsys):
+    main(["list-queries"])
+    assert "Every matrix, transposed." in capsys.readouterr().out
+    data = write_tables(tmp_path / "data", matrix_cells=[("A", 0, 1, 2.0)])
+    main(["query", "matrix_transpose", data, f"--output={tmp_path}/out"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/v000001"), [("A", 1, 0, 2.0)])
+
+
 def test_a_command_is_required():
     with pytest.raises(SystemExit):
         main([])
