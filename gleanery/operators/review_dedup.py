@@ -7,27 +7,18 @@ task as one row per input partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.scratch import stage
 
 
-def led_by_hash(*keys: str) -> list[Column | str]:
-    """Put a ``key_hash`` in front of text grouping keys, which does not change the groups.
-
-    Spark sorts for an aggregate that keeps text, and sorts quickly only while the first eight
-    bytes tell rows apart. Ids tend to share theirs.
-    """
-    return [F.xxhash64(*keys).alias("key_hash"), *keys]
-
-
 def first_copies(reviews: DataFrame) -> DataFrame:
     """Keep the earliest row of each review id across all games, and count its copies."""
     row = F.struct("app_id", "app_name", "votes_helpful")
     return (
         reviews.where(F.col("review_id").isNotNull())
-        .groupBy(*led_by_hash("review_id"))
+        .groupBy("review_id")
         .agg(
             F.min("seq").alias("seq"),
             F.min_by(row, "seq").alias("first"),
@@ -38,14 +29,10 @@ def first_copies(reviews: DataFrame) -> DataFrame:
 
 
 def merge_copies(flags: DataFrame) -> DataFrame:
-    """Keep one row per game and review: helpful if any copy is, and named as its last copy."""
-    merged = flags.groupBy(*led_by_hash("app_id", "review_id")).agg(
-        F.bool_or("is_helpful").alias("is_helpful"),
-        F.count("*").alias("n_copies"),
-        F.max_by("app_name", "seq").alias("app_name"),
-        F.max("seq").alias("seq"),
+    """Keep one row per game and review, helpful if any copy is, and count its copies."""
+    return flags.groupBy("app_id", "review_id").agg(
+        F.bool_or("is_helpful").alias("is_helpful"), F.count("*").alias("n_copies")
     )
-    return merged.drop("key_hash")
 
 
 def unseen_reviews(batch: DataFrame, history: DataFrame) -> DataFrame:

@@ -14,10 +14,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gleanery.functions.votes import HELPFUL_VOTES, Rounding, is_helpful, parse_integer, percentage
 from gleanery.operators.review_cleaning import review_flags, typed_reviews
-from gleanery.operators.review_dedup import first_copies, merge_copies
+from gleanery.operators.review_dedup import first_copies
 
 GAME = ("app_id", "app_name")
 COUNTS = ("total_reviews", "helpful_reviews_count")
@@ -53,11 +54,29 @@ def first_wins_stats(typed: DataFrame, threshold: int = HELPFUL_VOTES) -> DataFr
 
 
 def any_wins_stats(flags: DataFrame) -> DataFrame:
-    """Count the distinct reviews of each game id, under the game's most recent name."""
+    """Count the distinct reviews of each game id, under the game's most recent name.
+
+    One pass groups the rows both by review and by name. All text is then in the grouping keys, so
+    Spark can aggregate without sorting, and a name is not shuffled along with every review.
+    """
+    file, place = _split_seq(flags)
+    is_review = F.col("review_id").isNotNull()
     games = (
-        merge_copies(flags)
+        flags.withColumn("file", file)
+        .groupingSets([["app_id", "review_id"], [*GAME, "file"]], *GAME, "file", "review_id")
+        .agg(F.bool_or("is_helpful").alias("is_helpful"), F.max(place).alias("place"))
+        .groupBy(*GAME, "file")
+        .agg(
+            F.count_if(is_review).alias("total_reviews"),
+            F.count_if(is_review & F.col("is_helpful")).alias("helpful_reviews_count"),
+            F.max("place").alias("place"),
+        )
         .groupBy("app_id")
-        .agg(F.max_by("app_name", "seq").alias("app_name"), *review_counts(F.col("is_helpful")))
+        .agg(
+            # The row that holds the counts has no file, and so sorts before every name.
+            F.max_by("app_name", F.struct("file", "place")).alias("app_name"),
+            *(F.sum(name).alias(name) for name in COUNTS),
+        )
     )
     return with_percentage(games, "half_even")
 
@@ -69,28 +88,11 @@ def any_wins_history(flags: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
     it first becomes helpful. Running sums of those changes give all dates from one pass over the
     reviews, and a game's window holds at most one row per day.
     """
-    delivered = flags.where(F.col("load_date") <= max(dates))
-    reviews = delivered.groupBy("app_id", "review_id").agg(
-        F.min("load_date").alias("seen_on"),
-        F.min(F.when(F.col("is_helpful"), F.col("load_date"))).alias("helpful_on"),
-    )
-    changes = reviews.selectExpr(
-        "app_id", "stack(2, seen_on, 1, 0, helpful_on, 0, 1) as (load_date, seen, helpful)"
-    ).where(F.col("load_date").isNotNull())
-    daily_counts = changes.groupBy("app_id", "load_date").agg(
-        F.sum("seen").alias("seen"), F.sum("helpful").alias("helpful")
-    )
-    daily_names = (
-        delivered.groupBy("app_id", "load_date", "app_name")
-        .agg(F.max("seq").alias("seq"))
-        .groupBy("app_id", "load_date")
-        .agg(F.max_by("app_name", "seq").alias("app_name"), F.max("seq").alias("seq"))
-    )
-
+    daily = _daily_changes(flags.where(F.col("load_date") <= max(dates)))
     by_day = Window.partitionBy("app_id").orderBy("load_date")
-    states = daily_names.join(daily_counts, ["app_id", "load_date"], "left").withColumns(
+    states = daily.withColumns(
         {
-            "app_name": F.max_by("app_name", "seq").over(by_day),
+            "app_name": F.max("latest").over(by_day)["app_name"],
             "total_reviews": F.sum("seen").over(by_day),
             "helpful_reviews_count": F.sum("helpful").over(by_day),
             "next_change": F.lead("load_date").over(by_day),
@@ -164,3 +166,41 @@ def vote_quantiles(
             *(F.col("found")[at].alias(f"p{value}") for at, value in enumerate(percentiles)),
         )
     )
+
+
+def _split_seq(rows: DataFrame) -> tuple[Column, Column]:
+    """Split ``seq`` into the file that it names, if any, and the number at its end."""
+    seq, kind = F.col("seq"), rows.schema["seq"].dataType
+    if isinstance(kind, StructType):
+        return seq.dropFields(kind.names[-1]), seq[kind.names[-1]]
+    return F.lit(0), seq
+
+
+def _daily_changes(flags: DataFrame) -> DataFrame:
+    """Give each game and day its reviews first ``seen`` or ``helpful``, and its ``latest`` name."""
+    day = F.col("load_date")
+    reviews_and_names = (
+        flags.withColumn("day", day)
+        .groupingSets([["app_id", "review_id"], [*GAME, "day"]], *GAME, "day", "review_id")
+        .agg(
+            F.min(day).alias("seen_on"),
+            F.min(F.when(F.col("is_helpful"), day)).alias("helpful_on"),
+            F.max("seq").alias("seq"),
+        )
+    )
+    changes = reviews_and_names.selectExpr(
+        *GAME,
+        "if(review_id is null, seq, null) as seq",
+        "stack(2, seen_on, review_id is not null, false, helpful_on, false, review_id is not null)"
+        " as (load_date, seen, helpful)",
+    )
+    return (
+        changes.where(day.isNotNull())
+        .groupBy(*GAME, "load_date")
+        .agg(F.max("seq").alias("seq"), *(F.count_if(n).alias(n) for n in ("seen", "helpful")))
+        .groupBy("app_id", "load_date")
+        .agg(
+            F.max(F.struct("seq", "app_name")).alias("latest"),
+            *(F.sum(name).alias(name) for name in ("seen", "helpful")),
+        )
+    )

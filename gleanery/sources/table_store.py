@@ -152,8 +152,11 @@ class Snapshot:
         deferred = [*self.parts[table], *(part._replace(deletes_by=key) for part in written)]
         if sum(part.n_rows for part in deferred if part.deletes_by) <= MAX_DEFERRED_KEYS:
             self.parts[table] = deferred
-        else:
-            self.replace(table, without(self.read(table), self._scan(table, written).select(key)))
+            return
+        # Keys compress so well that Spark, which goes by file size, would broadcast too many.
+        strategy = "broadcast" if written[0].n_rows <= MAX_DEFERRED_KEYS else "merge"
+        keys = self._scan(table, written).select(key).hint(strategy)
+        self.replace(table, without(self.read(table), keys))
 
     def _compact(self, table: str, merge: Merge | None = None) -> None:
         """Rewrite the newest parts as one if the table has collected too many.
