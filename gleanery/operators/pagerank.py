@@ -87,8 +87,7 @@ def pagerank_to_accuracy(
                 change = _largest_change(previous, ranks)
                 if change <= allowed * even_share:
                     return ranks.select("doc_id", "page_rank")
-                at_worst = math.log(allowed * even_share / change, damping)
-                next_check += math.ceil(min(at_worst, at_worst / 4 + 3))
+                next_check += _updates_until_check(change, allowed * even_share, damping)
             if n_updates == EXTRAPOLATION_SPAN:
                 faded = damping**EXTRAPOLATION_SPAN
                 ahead = (F.col("page_rank") - faded / graph.n_vertices) / (1 - faded)
@@ -164,6 +163,14 @@ def _largest_change(before: DataFrame, after: DataFrame) -> float:
     return both.agg(F.expr("max(abs(page_rank - previous))")).first()[0] or 0.0
 
 
+def _updates_until_check(change: float, goal: float, damping: float) -> int:
+    """Space the checks, which each cost a job, by a part of the updates that may be left."""
+    if goal <= 0:
+        return 1
+    at_worst = math.log(goal / change, damping)
+    return max(1, math.ceil(min(at_worst, at_worst / 4 + 3)))
+
+
 def _check(damping: float, updates: int) -> None:
     if not 0 <= damping <= 1:
         raise ValueError(f"damping must lie between 0 and 1, not {damping}")

@@ -1,8 +1,8 @@
 """Merging the copies of a review.
 
-``seq`` is any sortable column that gives the order of arrival. All merging is done by aggregates,
-which combine copies before the shuffle, so a placeholder id shared by millions of rows reaches its
-task as one row per input partition.
+``seq`` gives the order of arrival: a number, or for rows from files a struct that ends in one. All
+merging is done by aggregates, which combine copies before the shuffle, so a placeholder id shared
+by millions of rows reaches its task as one row per input partition.
 """
 
 from __future__ import annotations

@@ -188,10 +188,12 @@ def _daily_changes(flags: DataFrame) -> DataFrame:
             F.max("seq").alias("seq"),
         )
     )
-    changes = reviews_and_names.selectExpr(
+    # A review yields a row for each of its two days. A name's rows count nothing, and only they
+    # keep their seq, so only they can become the latest.
+    changes = reviews_and_names.withColumn("is_review", F.isnotnull("review_id")).selectExpr(
         *GAME,
-        "if(review_id is null, seq, null) as seq",
-        "stack(2, seen_on, review_id is not null, false, helpful_on, false, review_id is not null)"
+        "if(is_review, null, seq) as seq",
+        "stack(2, seen_on, is_review, false, helpful_on, false, is_review)"
         " as (load_date, seen, helpful)",
     )
     return (

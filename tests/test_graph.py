@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from gleanery.operators import graph, pagerank, reachability
 from gleanery.operators.vertex_program import VertexProgram, run_program, smallest_label_program
+from gleanery.plans import links, links_sql
 from gleanery.scratch import checkpoint_measured
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, rows_of, run_sql
 
 
 def tables(spark, vertices, edges):
@@ -81,11 +82,25 @@ def test_ranks_to_an_accuracy_lie_that_close_to_their_limit(spark):
     assert dict(found.collect()) == pytest.approx(dict(dense_ranks(66, edges, 500)), rel=1e-3)
 
 
+def test_sample_ranks_to_an_accuracy(spark, data_dir):
+    ids = [row[0] for row in run_sql("SELECT doc_id FROM registry ORDER BY 1", data_dir)[1]]
+    edges = [map(ids.index, row[1:]) for row in run_sql(links_sql.RESOLVE_EDGES, data_dir)[1]]
+    exact = {ids[place]: rank for place, rank in dense_ranks(len(ids), edges, 500)}
+    found = links.pagerank_converged(spark, data_dir).select("doc_id", "page_rank")
+    assert dict(found.collect()) == pytest.approx(exact, rel=1e-3)
+
+
 def test_too_few_updates_for_the_accuracy_are_an_error(spark):
     with pytest.raises(RuntimeError, match="after 2 updates"):
         pagerank.pagerank_to_accuracy(*tables(spark, range(3), [(0, 1), (1, 2)]), max_updates=2)
 
 
+def test_ranks_that_extrapolation_overshoots_are_not_taken_for_converged(spark):
+    mostly_unlinked = tables(spark, range(10), [(0, 0), (1, 1), (2, 2)])
+    with pytest.raises(RuntimeError, match="after 7 updates"):
+        pagerank.pagerank_to_accuracy(*mostly_unlinked, damping=0.99, max_updates=7)
+
+
 def test_a_halted_vertex_ignores_later_messages(spark):
     with graph.resident_graph(*tables(spark, [1, 2, 8, 9], [(1, 8), (8, 9), (8, 2)])) as resident:
         labels = run_program(resident, smallest_label_program(), 20)
