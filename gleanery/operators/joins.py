@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.scratch import stage_measured
+from gleanery.scratch import stage_counted, stage_measured
 from gleanery.session import partitions_for
 
 MAX_BROADCAST_BYTES = 64 << 20
@@ -23,6 +23,17 @@ def key_bytes(text: str) -> Column:
     return F.coalesce(F.sum(F.octet_length(text) + _ROW_OVERHEAD_BYTES), F.lit(0))
 
 
+def broadcast_if_few(narrow_rows: DataFrame, n_rows: int) -> DataFrame:
+    """Mark rows of a few numbers each for broadcast, if their measured count allows it."""
+    fits = n_rows * _ROW_OVERHEAD_BYTES <= MAX_BROADCAST_BYTES
+    return F.broadcast(narrow_rows) if fits else narrow_rows
+
+
+def stage_lookup(narrow_rows: DataFrame, label: str) -> DataFrame:
+    """Stage the small side of coming joins, which broadcast it only if it turns out small."""
+    return broadcast_if_few(*stage_counted(narrow_rows, label))
+
+
 def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Remove the rows that match a row of ``keys`` in all of its columns."""
     return rows.join(keys, keys.columns, "left_anti").select(*rows.columns)

@@ -8,7 +8,6 @@ side is small, and until then the partition of a much-linked document can be spl
 from __future__ import annotations
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,23 +27,13 @@ def components(registry: DataFrame, edges: DataFrame) -> DataFrame:
     the member of its neighbourhood with the lowest hash. Whatever the graph's shape, a pass is
     expected to remove a fixed share of the vertices, so the number of passes is logarithmic.
     """
-    merges = []
-    pairs, n_pairs = stage_counted(_undirected(edges), "pairs")
-    for seed in count():
-        if not n_pairs:
-            break
-        merges.append(stage(_lowest_hash_neighbours(pairs, seed), "merges"))
-        for end in ("src", "dst"):
-            pairs = pairs.join(merges[-1].withColumnRenamed("doc_id", end), end)
-            pairs = pairs.drop(end).withColumnRenamed("root", end)
-        pairs, n_pairs = stage_counted(_undirected(pairs), "pairs")
-
-    roots = registry.select("doc_id", F.col("doc_id").alias("root"))
-    if merges:
-        later = merges.pop()
-        while merges:
-            later = _follow(merges.pop(), later)
-        roots = stage(_follow(roots, later), "roots")
+    merges = [registry.selectExpr("doc_id as vertex", "doc_id as root")]
+    pairs, n_pairs = stage_counted(undirected(edges), "pairs")
+    while n_pairs:
+        merged, pairs, n_pairs = contract(pairs, seed=len(merges))
+        merges.append(merged)
+
+    roots = stage(follow_merges(merges).withColumnRenamed("vertex", "doc_id"), "roots")
     summaries = roots.groupBy("root").agg(
         F.min("doc_id").alias("component_id"), F.count("*").alias("component_size")
     )
@@ -91,25 +80,40 @@ def distances_to(target: int, edges: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, settled).withColumnRenamed("src", "doc_id")
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
+def undirected(edges: DataFrame) -> DataFrame:
+    """Return each pair of different, linked vertices once."""
     ends = edges.where("src != dst").selectExpr("least(src, dst) src", "greatest(src, dst) dst")
     return ends.distinct()
 
 
-def _lowest_hash_neighbours(pairs: DataFrame, seed: int) -> DataFrame:
+def contract(pairs: DataFrame, seed: int) -> tuple[DataFrame, DataFrame, int]:
+    """Merge each vertex into its neighbourhood's lowest hash.
+
+    Returns ``vertex, root``, the pairs that remain between the roots, and their number.
+    """
+
     def draw(vertex: str) -> Column:
         return F.xxhash64(vertex, F.lit(seed))
 
     lower = F.when(draw("src") < draw("dst"), F.col("src")).otherwise(F.col("dst"))
-    offers = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id"), lower.alias("root"))
-    return offers.groupBy("doc_id").agg(F.min_by("root", draw("root")).alias("root"))
+    offers = pairs.select(F.explode(F.array("src", "dst")).alias("vertex"), lower.alias("root"))
+    chosen = offers.groupBy("vertex").agg(F.min_by("root", draw("root")).alias("root"))
+    merged = stage(chosen, "merges")
+    for end in ("src", "dst"):
+        pairs = pairs.join(merged.withColumnRenamed("vertex", end), end)
+        pairs = pairs.drop(end).withColumnRenamed("root", end)
+    return merged, *stage_counted(undirected(pairs), "pairs")
+
+
+def follow_merges(merges: list[DataFrame]) -> DataFrame:
+    """Give each vertex of the first table the root that it has after all the later merges."""
 
+    def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        onward = later.selectExpr("vertex as root", "root as next_root")
+        moved = earlier.join(onward, "root", "left")
+        return moved.select("vertex", F.coalesce("next_root", "root").alias("root"))
 
-def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """Move each ``root`` of ``earlier`` on to what it was merged into ``later``, if anything."""
-    onward = later.selectExpr("doc_id as root", "root as next_root")
-    moved = earlier.join(onward, "root", "left")
-    return moved.select("doc_id", F.coalesce("next_root", "root").alias("root"))
+    return reduce(follow, reversed(merges))
 
 
 def _can_double(paths: DataFrame, stride: int, n_links: int) -> bool:

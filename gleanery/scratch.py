@@ -8,9 +8,10 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 from pathlib import Path
 from typing import Any
 
@@ -54,12 +55,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch data of a block when it ends, for processes that run indefinitely."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Free the scratch data of a block when it ends.
+
+    Yields a ``stage`` function for the results that must outlive the block.
+    """
+    stage_outside = partial(copy_context().run, stage)
     with files.temporary_folder(spark, _run_folder(spark)) as folder:
         token = _scope_folder.set(folder)
         try:
-            yield
+            yield stage_outside
         finally:
             _scope_folder.reset(token)
 
