@@ -17,10 +17,10 @@ import pyarrow.compute as pc
 from gleanery.llm.batches import offsets_of, raw_bytes
 
 ORDER = 3
-MAX_GAPS = 2
+MAX_GAPS = 4
 DECAY = 0.9
 _CHARACTER_BITS = 20
-_GAP_BITS = 2
+_GAP_BITS = 3
 _WORDS_PER_STEP = 1024
 _WORDS_IN_CACHE = 16
 

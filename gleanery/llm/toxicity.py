@@ -39,7 +39,7 @@ MINING_PASSES = 3
 WORST_SENTENCES = 3
 # A word with this much evidence, in nats, marks a sentence as toxic before the first fit.
 SURE_STRENGTH = 7.0
-# Each toxic sentence is also shown with a character inserted into its worst word, at this cost.
+# Each insult is also shown with a character inserted, at this cost.
 DISGUISE_COST = 100.0
 _SLICE_BYTES = 12 << 20
 _POOLING_BYTES = 128 << 10
@@ -51,7 +51,7 @@ class ToxicityModel:
     """A sentence's margin is ``bias`` plus a term per word, linear in its landmark kernels.
 
     A text's log odds are ``offset`` plus ``scales`` times three summaries of its margins, each
-    squashed to ±2: the highest, the mean of the highest two, and the mean of the highest fifth.
+    squashed to ±1: the highest, the mean of the highest two, and the mean of the highest fifth.
     """
 
     landmarks: list[str]
@@ -71,7 +71,7 @@ class ToxicityModel:
         sentences = split_sentences(texts)
         (vocabulary, codes, word_offsets), offsets = sentences
         margins = self.bias + np.add.reduceat(self.word_terms(vocabulary)[codes], word_offsets[:-1])
-        verdicts, summaries, worst = 2 * np.tanh(margins / 2), [], [np.empty(0, int)]
+        verdicts, summaries, worst = np.tanh(margins), [], [np.empty(0, int)]
         for start, stop in pairwise(offsets):
             order = start + np.argsort(-margins[start:stop], kind="stable")
             summaries.append([verdicts[order[:n]].mean() for n in (1, 2, 1 + len(order) // 5)])
@@ -179,7 +179,8 @@ def _distinct_words(texts: pa.Array) -> pa.Array:
 
 
 def _fit_sentences(model: ToxicityModel, toxic: list[str], clean: list[str]) -> ToxicityModel:
-    groups = ((toxic, 1, COST), (_disguised(model, toxic), 1, DISGUISE_COST), (clean, -1, COST))
+    disguised = _disguised(model, toxic, clean)
+    groups = ((toxic, 1, COST), (disguised, 1, DISGUISE_COST), (clean, -1, COST))
     examples = [(text, sign, cost) for texts, sign, cost in groups for text in texts]
     texts, signs, costs = zip(*examples)
     kernel = SubsequenceKernel(model.landmarks)
@@ -190,15 +191,16 @@ def _fit_sentences(model: ToxicityModel, toxic: list[str], clean: list[str]) ->
     return replace(model, coefficients=(whitening @ weights).astype(np.float32), bias=bias)
 
 
-def _disguised(model: ToxicityModel, sentences: list[str]) -> list[str]:
-    vocabulary = sorted({word for sentence in sentences for word in sentence.split()})
+def _disguised(model: ToxicityModel, toxic: list[str], clean: list[str]) -> list[str]:
+    """Put the worst word of each toxic sentence, with a character inserted, into a clean one."""
+    vocabulary = sorted({word for sentence in toxic for word in sentence.split()})
     term = dict(zip(vocabulary, model.word_terms(pa.array(vocabulary, pa.string()))))
     draw, changed = random.Random(0), []
-    for words in filter(None, map(str.split, sentences)):
+    for words in filter(None, map(str.split, toxic)):
         worst = max(words, key=term.get)
         place = draw.randint(1, len(worst))
         disguise = worst[:place] + draw.choice(string.ascii_lowercase) + worst[place:]
-        changed.append(" ".join(disguise if word == worst else word for word in words))
+        changed.append(f"{disguise} {draw.choice(clean)}")
     return changed
 
 
