@@ -8,11 +8,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.scratch import stage, stage_measured
-from gleanery.session import MIN_ROWS_PER_TASK, overridden, partitions_for
+from gleanery.session import MIN_ROWS_PER_TASK, moved_to, partitions_for, side_session
 
 LINK_IDS_PER_STRETCH = 1 << 20
 
@@ -70,6 +70,11 @@ class ResidentGraph:
     n_vertices: int
     hubs: list[int]
     n_slices: int
+    caller: SparkSession
+
+    def hand_back(self, result: DataFrame) -> DataFrame:
+        """Move a result from the graph's session into the caller's."""
+        return moved_to(self.caller, result)
 
     def along_edges(self, senders: DataFrame) -> DataFrame:
         """Copy each sender's row onto its out-edges, adding ``dst`` and ``n_links``."""
@@ -86,8 +91,8 @@ def resident_graph(registry: DataFrame, edges: DataFrame) -> Iterator[ResidentGr
     """Partition and cache a graph for the length of the block.
 
     Both ends of each edge must be registered, as after ``resolve_edges``. The cache is filled from
-    scratch tables, from which a lost partition is rebuilt. Within the block every shuffle of the
-    session has the graph's partition count, which keeps each pass's result aligned with the edges.
+    scratch tables, from which a lost partition is rebuilt. The graph lives in a session of its own,
+    where every shuffle has its partition count, so each pass's result is aligned with the edges.
     """
     spark = registry.sparkSession
     merged = stage(edges.groupBy("src", "dst").count().toDF("doc_id", "dst", "n_links"), "edges")
@@ -121,16 +126,17 @@ def resident_graph(registry: DataFrame, edges: DataFrame) -> Iterator[ResidentGr
         # Describing each pass's plan in full would take a noticeable share of a short pass.
         "spark.sql.ui.explainMode": "simple",
     }
-    with overridden(spark, fixed_layout):
-        graph = ResidentGraph(
-            vertices.drop("n_targets").repartition("doc_id").persist(),
-            merged.repartition(*keys).persist(),
-            totals["n_vertices"],
-            hubs,
-            n_slices,
-        )
-        try:
-            yield graph
-        finally:
-            graph.edges.unpersist()
-            graph.vertices.unpersist()
+    loop = side_session(spark, fixed_layout)
+    graph = ResidentGraph(
+        moved_to(loop, vertices.drop("n_targets")).repartition("doc_id").persist(),
+        moved_to(loop, merged).repartition(*keys).persist(),
+        totals["n_vertices"],
+        hubs,
+        n_slices,
+        spark,
+    )
+    try:
+        yield graph
+    finally:
+        graph.edges.unpersist()
+        graph.vertices.unpersist()

@@ -41,7 +41,7 @@ def pagerank(
         ranks = _even_ranks(graph)
         for _ in range(updates):
             ranks, _ = update(graph, ranks, damping)
-        return ranks.select("doc_id", "page_rank")
+        return graph.hand_back(ranks.select("doc_id", "page_rank"))
 
 
 def update(graph: ResidentGraph, ranks: DataFrame, damping: float) -> tuple[DataFrame, float]:
@@ -86,7 +86,7 @@ def pagerank_to_accuracy(
             if n_updates in (next_check, max_updates):
                 change = _largest_change(previous, ranks)
                 if change <= allowed * even_share:
-                    return ranks.select("doc_id", "page_rank")
+                    return graph.hand_back(ranks.select("doc_id", "page_rank"))
                 next_check += _updates_until_check(change, allowed * even_share, damping)
             if n_updates == EXTRAPOLATION_SPAN:
                 faded = damping**EXTRAPOLATION_SPAN
@@ -109,7 +109,7 @@ def pagerank_trace(
     previous = F.lag("page_rank").over(Window.partitionBy("doc_id").orderBy("update_no"))
     change = F.abs(F.col("page_rank") - F.col("previous"))
     return (
-        reduce(DataFrame.union, numbered)
+        graph.hand_back(reduce(DataFrame.union, numbered))
         .withColumn("previous", previous)
         .where(F.col("update_no") > 0)
         .groupBy("update_no")

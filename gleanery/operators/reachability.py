@@ -1,21 +1,22 @@
 """Which documents the links connect, and by how many clicks.
 
-Both searches shrink their edge table as they go and need far fewer passes than the longest path
-has edges. Every table is staged, so each join is planned from true sizes: it is broadcast once a
-side is small, and until then the partition of a much-linked document can be split.
+Both searches need far fewer passes than the longest path has edges. Every table is staged, so each
+join is planned from true sizes: it is broadcast once a side is small, and until then the partition
+of a much-linked document can be split. The working tables are freed when a search ends.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.scratch import stage, stage_counted, stage_measured
+from gleanery.scratch import observe, scratch_scope, stage, stage_counted
 from gleanery.session import MAX_ROWS_PER_TASK
 
-# Most documents of a web graph lie within this many clicks; strides grow only beyond it.
+# Most documents of a web graph lie within this many clicks; shortcuts are made only beyond it.
 SINGLE_STEP_LEVELS = 3
 MIN_PATH_BUDGET = 100_000
 
@@ -28,12 +29,13 @@ def components(registry: DataFrame, edges: DataFrame) -> DataFrame:
     expected to remove a fixed share of the vertices, so the number of passes is logarithmic.
     """
     merges = [registry.selectExpr("doc_id as vertex", "doc_id as root")]
-    pairs, n_pairs = stage_counted(undirected(edges), "pairs")
-    while n_pairs:
-        merged, pairs, n_pairs = contract(pairs, seed=len(merges))
-        merges.append(merged)
+    with scratch_scope(registry.sparkSession) as keep:
+        pairs, n_pairs = stage_counted(undirected(edges), "pairs")
+        while n_pairs:
+            merged, pairs, n_pairs = contract(pairs, seed=len(merges))
+            merges.append(merged)
+        roots = keep(follow_merges(merges).withColumnRenamed("vertex", "doc_id"), "roots")
 
-    roots = stage(follow_merges(merges).withColumnRenamed("vertex", "doc_id"), "roots")
     summaries = roots.groupBy("root").agg(
         F.min("doc_id").alias("component_id"), F.count("*").alias("component_size")
     )
@@ -50,34 +52,30 @@ def most_linked(registry: DataFrame, edges: DataFrame) -> int | None:
 def distances_to(target: int, edges: DataFrame) -> DataFrame:
     """Return ``doc_id, hops`` for every document from which links lead to ``target``.
 
-    The search runs backwards over a table of shortest paths of up to ``stride`` edges, and so
-    settles that many levels in a pass. After the crowded first levels, the stride doubles whenever
-    the longer paths fit a budget, which crosses a long chain of pages in a few passes.
+    The search runs backwards, and each pass records the documents that it brings nearer. After the
+    crowded first levels, each pass also adds shortcuts of twice the last length, through every
+    document where that is cheap. So a long chain is crossed in a few passes whatever else the
+    graph holds. A shortcut is a real path, so none can make a distance wrong.
     """
     frontier = edges.sparkSession.range(1, numPartitions=1).select(
         F.lit(target).cast("bigint").alias("src"), F.lit(0).alias("hops")
     )
     links = edges.where((F.col("src") != target) & (F.col("src") != F.col("dst")))
-    paths, n_links = stage_counted(
-        links.select("src", "dst").distinct().withColumn("hops", F.lit(1)), "paths"
-    )
-    settled, depth, stride = [frontier], 0, 1
-    while True:
-        arriving = paths.join(frontier.select(F.col("src").alias("dst")), "dst")
-        reached, totals = stage_measured(
-            arriving.groupBy("src").agg((F.min("hops") + depth).alias("hops")),
-            "reached",
-            deepest=F.max("hops"),
-        )
-        settled.append(reached)
-        depth += stride
-        if totals["deepest"] != depth:
-            break
-        frontier = reached.where(F.col("hops") == depth)
-        paths = stage(paths.join(reached, "src", "left_anti"), "paths")
-        if depth >= SINGLE_STEP_LEVELS and _can_double(paths, stride, n_links):
-            paths, stride = stage(_doubled(paths, stride), "paths"), 2 * stride
-    return reduce(DataFrame.union, settled).withColumnRenamed("src", "doc_id")
+    with scratch_scope(edges.sparkSession) as keep:
+        distinct = links.select("src", "dst").distinct().withColumn("length", F.lit(1))
+        paths, n_links = stage_counted(distinct, "paths")
+        reached, longest = frontier, None
+        for n_passes in count(1):
+            nearer, found = observe(_brought_nearer(paths, frontier, reached), n=F.count("*"))
+            frontier = keep(nearer, "reached")
+            if not found.get["n"]:
+                break
+            reached = reached.union(frontier)
+            if n_passes == SINGLE_STEP_LEVELS:
+                paths = longest = stage(paths.join(reached, "src", "left_anti"), "paths")
+            if longest and (longest := _shortcuts(longest, paths, max(n_links, MIN_PATH_BUDGET))):
+                paths, frontier = paths.union(longest), reached
+    return reached.groupBy(F.col("src").alias("doc_id")).agg(F.min("hops").alias("hops"))
 
 
 def undirected(edges: DataFrame) -> DataFrame:
@@ -116,21 +114,28 @@ def follow_merges(merges: list[DataFrame]) -> DataFrame:
     return reduce(follow, reversed(merges))
 
 
-def _can_double(paths: DataFrame, stride: int, n_links: int) -> bool:
-    """Tell whether the longer paths would be no more than the links, and overload no task."""
-    ends = paths.selectExpr(
-        f"stack(2, dst, double(hops = {stride}), 0D, src, 0D, 1D) as (via, arriving, leaving)"
-    )
-    per_vertex = ends.groupBy("via").agg((F.sum("arriving") * F.sum("leaving")).alias("pairs"))
-    in_all, at_busiest = per_vertex.agg(F.sum("pairs"), F.max("pairs")).first()
-    budget = max(n_links, MIN_PATH_BUDGET)
-    return bool(in_all) and in_all <= budget and at_busiest <= MAX_ROWS_PER_TASK
-
-
-def _doubled(paths: DataFrame, stride: int) -> DataFrame:
-    """Add the shortest paths of up to twice the stride; each begins with one full stride."""
-    heads = paths.where(F.col("hops") == stride).selectExpr("src", "dst as via")
-    tails = paths.selectExpr("src as via", "dst", "hops")
-    longer = heads.join(tails, "via").selectExpr("src", "dst", f"hops + {stride} as hops")
-    both = paths.unionByName(longer.where("src != dst"))
-    return both.groupBy("src", "dst").agg(F.min("hops").alias("hops"))
+def _brought_nearer(paths: DataFrame, frontier: DataFrame, reached: DataFrame) -> DataFrame:
+    arriving = paths.join(frontier.withColumnRenamed("src", "dst"), "dst")
+    offers = arriving.groupBy("src").agg(F.min(F.col("hops") + F.col("length")).alias("hops"))
+    is_no_better = (F.col("src") == F.col("known")) & (F.col("hops") >= F.col("known_hops"))
+    return offers.join(reached.toDF("known", "known_hops"), is_no_better, "left_anti")
+
+
+def _shortcuts(longest: DataFrame, paths: DataFrame, budget: int) -> DataFrame | None:
+    """Join the longest paths two by two at the cheapest vertices, up to ``budget`` pairs in all."""
+    ends = longest.selectExpr("stack(2, dst, 1D, 0D, src, 0D, 1D) as (via, arriving, leaving)")
+    costs = ends.groupBy("via").agg((F.sum("arriving") * F.sum("leaving")).alias("pairs"))
+    costs = stage(costs.where(F.col("pairs").between(1, MAX_ROWS_PER_TASK)), "costs")
+    by_magnitude = costs.groupBy(F.ceil(F.log2("pairs"))).sum("pairs").collect()
+    limit = 0
+    for magnitude, n_pairs in sorted(by_magnitude):
+        if (budget := budget - n_pairs) >= 0:
+            limit = 2**magnitude
+    if not limit:
+        return None
+    cheap = costs.where(F.col("pairs") <= limit)
+    heads = longest.withColumnRenamed("dst", "via").join(cheap, "via", "left_semi")
+    joined = heads.join(longest.selectExpr("src as via", "dst"), "via").where("src != dst")
+    doubled = joined.selectExpr("src", "dst", "2 * length as length").distinct()
+    new, n_new = stage_counted(doubled.join(paths, ["src", "dst"], "left_anti"), "shortcuts")
+    return new if n_new else None

@@ -1,6 +1,7 @@
 """Message passing over the link graph, written as column expressions.
 
-Each superstep is one join of the senders to their edges and one aggregation by receiver.
+Each superstep is one join of the senders to their edges and one aggregation by receiver. Only the
+combined messages are shuffled; the state of the vertices stays in its partitions.
 """
 
 from __future__ import annotations
@@ -48,8 +49,7 @@ def run_program(graph: ResidentGraph, program: VertexProgram, max_supersteps: in
     active = F.col("_active")
     kept = ["out_degree", "_active", *program.start]
     sent = [F.col("dst").alias("doc_id"), program.message.alias("message")]
-    gathered = [F.first(name, ignorenulls=True).alias(name) for name in kept]
-    gathered.append(program.combine("message").alias("message"))
+    combined = program.combine("message").alias("message")
     changes = {**program.update, "_active": ~F.lit(program.halt).eqNullSafe(True)}
     updated = {name: F.when(active, new).otherwise(F.col(name)) for name, new in changes.items()}
     measures = {"_n_active": F.count_if(active), **program.shared}
@@ -60,15 +60,15 @@ def run_program(graph: ResidentGraph, program: VertexProgram, max_supersteps: in
         if not totals["_n_active"]:
             break
         messages = graph.along_edges(state.where(active)).select(*sent)
-        inboxes = state.unionByName(messages, allowMissingColumns=True).groupBy("doc_id")
+        received = messages.groupBy("doc_id").agg(combined).hint("shuffle_hash")
         # Observing here also keeps the changing shared values out of the aggregation's code, which
         # is thus compiled only once.
-        inboxes, reached = observe(inboxes.agg(*gathered), n=F.count("message"))
+        inboxes, reached = observe(state.join(received, "doc_id", "left"), n=F.count("message"))
         shared = [F.lit(totals[name]).alias(name) for name in program.shared]
         advanced = inboxes.select("*", *shared).withColumns(updated).select("doc_id", *kept)
         state, totals = checkpoint_measured(advanced, **measures)
         log.info("superstep %d reached %d vertices", superstep, reached.get["n"])
-    return state.select("doc_id", *program.start)
+    return graph.hand_back(state.select("doc_id", *program.start))
 
 
 def smallest_label_program() -> VertexProgram:

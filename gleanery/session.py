@@ -10,7 +10,7 @@ from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -55,6 +55,21 @@ def overridden(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSession:
+    """Return a session like ``spark`` but for some settings, which other queries do not see."""
+    side = spark.newSession()
+    inherited = {key: x for key, x in spark.conf.getAll.items() if side.conf.isModifiable(key)}
+    for key, value in {**inherited, **settings}.items():
+        side.conf.set(key, value)
+    return side
+
+
+def moved_to(spark: SparkSession, frame: DataFrame) -> DataFrame:
+    """Return the same plan in another session of the same application."""
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, frame._jdf.logicalPlan()), spark)
+
+
 def partitions_for(spark: SparkSession, n_rows: int) -> int:
     """Size a shuffle of narrow rows that adaptive execution cannot resize.
 

@@ -142,3 +142,19 @@ def test_distances_cross_long_chains_in_few_passes(spark, tangle):
     found = reachability.distances_to(ids[0], tables(spark, ids, edges)[1])
     assert dict(found.collect()) == breadth_first(ids[0], [edge[::-1] for edge in edges])
     assert len({path.rpartition("/")[0] for path in found.inputFiles()}) < 15
+
+
+def test_a_dense_group_does_not_slow_the_search_along_a_chain(spark):
+    dense = [(a, b) for a in range(1000, 1060) for b in range(1000, 1060)]
+    edges = tables(spark, [], [(n + 1, n) for n in range(150)] + dense)[1]
+    found = reachability.distances_to(0, edges)
+    assert dict(found.collect()) == {n: n for n in range(151)}
+    assert len({path.rpartition("/")[0] for path in found.inputFiles()}) < 14
+
+
+def test_a_graph_loop_leaves_the_callers_session_alone(spark):
+    before = spark.conf.getAll
+    with graph.resident_graph(*tables(spark, [1, 2], [(1, 2)])) as resident:
+        labels = run_program(resident, smallest_label_program(), 2)
+        assert spark.conf.getAll == before
+    assert labels.sparkSession is spark
