@@ -38,6 +38,18 @@ def number_rows(frame: DataFrame, order_by: Order, name: str, start: int = 1) ->
     return ranged.select(*frame.columns, number.alias(name))
 
 
+def totals_before(frame: DataFrame, order_by: Order, amount: str, name: str) -> DataFrame:
+    """Add the sum of ``amount`` over all earlier rows; only a sum per sorted range is collected."""
+    ranged = frame.orderBy(*order_by).withColumn("_range", F.spark_partition_id())
+    ranged, totals = stage_measured(ranged, "sorted", last_range=F.max("_range"))
+    last_range = totals["last_range"] or 0
+    sums = dict(ranged.groupBy("_range").sum(amount).collect()) if last_range else {}
+    firsts = accumulate((sums.get(index, 0) for index in range(last_range)), initial=0)
+    within = F.sum(amount).over(Window.partitionBy("_range").orderBy(*order_by)) - F.col(amount)
+    before = F.lit(list(firsts))[F.col("_range")] + within
+    return ranged.select(*frame.columns, before.alias(name))
+
+
 def number_within(frame: DataFrame, sizes: DataFrame, order_by: Order, name: str) -> DataFrame:
     """Add each row's place in its group, from 1, and the size of that group.
 

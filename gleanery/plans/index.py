@@ -26,7 +26,13 @@ from gleanery.operators.index_changes import (
     requests_of,
 )
 from gleanery.scratch import scratch_path
-from gleanery.sources.index_store import INDEX_TABLES, IndexStore, read_index, working_store
+from gleanery.sources.index_store import (
+    INDEX_TABLES,
+    QUARANTINES,
+    IndexStore,
+    read_index,
+    working_store,
+)
 from gleanery.sources.outputs import publish_table
 from gleanery.sources.tables import read_table
 
@@ -51,6 +57,26 @@ def index_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit(read_index(spark, data_dir))
 
 
+def index_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document and word holds, and has lost, after broken references are removed."""
+    store = working_store(spark, data_dir, *INDEX_TABLES)
+    indexing.repair(store)
+    index, removed = store.open(), store.snapshot().read(QUARANTINES["postings"])
+
+    def entries(totals: DataFrame, kind: str, key: str, total_tf: str, n_links: str) -> DataFrame:
+        return totals.join(removed.groupBy(key).count(), key, "left").selectExpr(
+            f"'{kind}' as entry_kind",
+            f"{key} as entry_id",
+            "n_postings",
+            f"{total_tf} as total_tf",
+            "coalesce(count, 0) as n_removed",
+            f"{n_links} as n_links",
+        )
+
+    documents = entries(document_totals(index), "document", "doc_id", "n_tokens", "n_links")
+    return documents.union(entries(word_totals(index), "word", "word_id", "total_tf", "null"))
+
+
 def index_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of the index, with their sizes, after it is saved and opened again."""
     path = scratch_path(spark, "index")
@@ -81,9 +107,8 @@ def reindex_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word counts that change when the crawl replaces what its documents had."""
     store = working_store(spark, data_dir, *INDEX_TABLES)
     before = store.open()
-    pages = indexing.index_crawl(store, _fetches(spark, data_dir), drop_stale=True)
-    recrawled = replace(before, postings=before.postings.join(pages, "doc_id", "left_semi"))
-    compared = compare_postings(recrawled, term_frequencies(pages, "words"))
+    indexing.index_crawl(store, _fetches(spark, data_dir), drop_stale=True)
+    compared = compare_postings(before, store.open())
     return compared.where(~F.col("old_tf").eqNullSafe(F.col("new_tf")))
 
 
@@ -92,14 +117,14 @@ def upsert_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     store = working_store(spark, data_dir, "registry", "vocabulary", "postings")
     before = store.open()
     pages = indexing.index_crawl(store, _fetches(spark, data_dir), tables=["postings"])
+    crawled = term_frequencies(pages, "words").selectExpr("doc_id", "word", "true as on_page")
     outcome = (
-        F.when(F.col("new_tf").isNull(), "kept")
+        F.when(F.col("on_page").isNull(), "kept")
         .when(F.col("old_tf").isNull(), "inserted")
         .otherwise("replaced")
     )
-    return compare_postings(before, term_frequencies(pages, "words")).select(
-        "doc_id", "word", F.coalesce("new_tf", "old_tf").alias("tf"), outcome.alias("outcome")
-    )
+    compared = compare_postings(before, store.open()).join(crawled, ["doc_id", "word"], "left")
+    return compared.select("doc_id", "word", F.col("new_tf").alias("tf"), outcome.alias("outcome"))
 
 
 def append_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,22 @@ UNION ALL
 SELECT 'unused_word', word_id, 1 FROM vocabulary ANTI JOIN postings USING (word_id)
 """
 
+INDEX_REPAIR = """
+WITH judged AS (
+    SELECT doc_id, word_id, tf, url IS NOT NULL AND word IS NOT NULL AS stays
+    FROM postings LEFT JOIN registry USING (doc_id) LEFT JOIN vocabulary USING (word_id)
+)
+SELECT 'document' AS entry_kind, doc_id AS entry_id, count(*) FILTER (stays) AS n_postings,
+    coalesce(sum(tf) FILTER (stays), 0)::BIGINT AS total_tf,
+    count(*) FILTER (NOT stays) AS n_removed,
+    (SELECT count(*) FROM doc_links WHERE from_doc_id = doc_id) AS n_links
+FROM registry LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+UNION ALL
+SELECT 'word', word_id, count(*) FILTER (stays), (sum(tf) FILTER (stays))::BIGINT,
+    count(*) FILTER (NOT stays), NULL
+FROM judged GROUP BY word_id HAVING bool_or(stays)
+"""
+
 INDEX_STORE = """
 SELECT doc_id, url,
     (SELECT count(*) FROM postings JOIN vocabulary USING (word_id)

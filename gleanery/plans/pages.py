@@ -34,6 +34,12 @@ def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.frontier(registry, read_table(spark, data_dir, "doc_links"))
 
 
+def dead_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links of registered documents to pages whose latest fetch failed."""
+    tables = ("registry", "doc_links", "page_fetches")
+    return crawl.dead_links(*(read_table(spark, data_dir, name) for name in tables))
+
+
 def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word occurs in each text of ``documents``."""
     documents = read_spread(spark, data_dir, "documents", "doc_id")

@@ -112,6 +112,26 @@ WHERE from_doc_id IN (SELECT doc_id FROM registry) AND regexp_matches(to_url, '^
 GROUP BY to_url
 """
 
+DEAD_LINKS = """
+WITH attempts AS (
+    SELECT *, count(*) FILTER (is_good) OVER backwards AS successes_since,
+        row_number() OVER backwards AS age
+    FROM (
+        SELECT DISTINCT url, fetch_id, fetched_at, http_status,
+            coalesce(http_status < 400 AND html IS NOT NULL, false) AS is_good
+        FROM page_fetches)
+    WINDOW backwards AS (PARTITION BY url ORDER BY fetched_at DESC NULLS LAST, fetch_id DESC)
+), dead AS (
+    SELECT url AS to_url, max(http_status) FILTER (age = 1) AS http_status,
+        arg_min(fetch_id, age) FILTER (is_good) AS last_good_fetch_id,
+        count(*) FILTER (successes_since = 0) AS n_failures
+    FROM attempts GROUP BY url HAVING n_failures > 0
+)
+SELECT from_doc_id, to_url, url AS from_url, count(*) AS n_links, http_status, last_good_fetch_id,
+    n_failures
+FROM doc_links JOIN dead USING (to_url) JOIN registry ON doc_id = from_doc_id GROUP BY ALL
+"""
+
 TERM_FREQUENCY = f"""
 SELECT doc_id, word, count(*) AS tf
 FROM (SELECT doc_id, unnest({words_of("text")}) AS word FROM documents) GROUP BY ALL

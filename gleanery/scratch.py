@@ -8,6 +8,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+import warnings
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -29,9 +30,12 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 def shared_parent(configured: str | None, master: str) -> str:
     """Choose where scratch data goes; only a one-machine session may fall back to local disk."""
+    is_local = master.startswith("local")
     if configured:
+        if configured.startswith("file:") and not is_local:
+            warnings.warn(f"{configured} must be one shared mount on all machines", stacklevel=2)
         return configured
-    if not master.startswith("local"):
+    if not is_local:
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     return Path(tempfile.gettempdir()).as_uri()
 

@@ -20,6 +20,9 @@ INDEX_TABLES = ("registry", "vocabulary", "postings", "doc_links")
 # For postings and for links, the table of the fetches that have been applied to them.
 APPLIED_FETCHES = {"postings": "counted_fetches", "doc_links": "linked_fetches"}
 
+# For postings and for links, the table of the rows that a repair has taken out.
+QUARANTINES = {"postings": "quarantined_postings", "doc_links": "quarantined_links"}
+
 # For each table that issues ids, its own id column and then the columns that point at it.
 ID_COLUMNS = {
     "registry": [("registry", "doc_id"), ("postings", "doc_id"), ("doc_links", "from_doc_id")],
@@ -44,11 +47,12 @@ class IndexStore(TableStore):
     """The four tables of a search index under one path."""
 
     def __init__(self, spark: SparkSession, path: str):
-        fetches = "doc_id bigint, fetch_id bigint, fetched_at timestamp_ltz"
+        fetches = "doc_id bigint, fetch_id bigint, fetched_at timestamp_ltz, replaced boolean"
         schemas = {table: SCHEMAS[table] for table in INDEX_TABLES}
         schemas |= dict.fromkeys(APPLIED_FETCHES.values(), fetches)
-        # Sorted by word, postings let a search skip the pages of all other words.
-        super().__init__(spark, path, schemas, sorted_by={"postings": "word_id"})
+        schemas |= {held: f"{SCHEMAS[table]}, reason string" for table, held in QUARANTINES.items()}
+        # Sorted by word, postings let a search skip the files and pages of all other words.
+        super().__init__(spark, path, schemas, sorted_by={"postings": ("word_id", "doc_id")})
 
     def open(self) -> SearchIndex:
         """Return the four tables as of the newest commit."""

@@ -24,7 +24,10 @@ from gleanery.scratch import observe
 from gleanery.sources.tables import empty_table
 
 MAX_PARTS = 16
+# Removals are left to readers up to this many keys, which can be broadcast, and beyond that for as
+# long as they are fewer than this share of the table's rows.
 MAX_DEFERRED_KEYS = 500_000
+MAX_DEFERRED_SHARE = 0.25
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -40,7 +43,8 @@ class Part(NamedTuple):
 class TableStore:
     """A folder of tables with the given schemas, all empty until something is committed.
 
-    ``sorted_by`` names for some tables the column by which each of their files is sorted.
+    ``sorted_by`` names for some tables the columns by which their files are sorted. When such a
+    table is rewritten, each file also gets a range of its own, so that a lookup skips the others.
     """
 
     def __init__(
@@ -48,7 +52,7 @@ class TableStore:
         spark: SparkSession,
         path: str,
         schemas: Mapping[str, str],
-        sorted_by: Mapping[str, str] | None = None,
+        sorted_by: Mapping[str, Sequence[str]] | None = None,
     ):
         self.spark = spark
         self.path = files.qualified(spark, path)
@@ -82,7 +86,7 @@ class TableStore:
         in_use = {part.folder for parts in newest.parts.values() for part in parts}
         return [
             f"{self.path}/{table}/{name}"
-            for table in self.schemas
+            for table in newest.parts
             for name in files.list_names(self.spark, f"{self.path}/{table}")
             if int(name.partition("-")[0]) <= newest.version and f"{table}/{name}" not in in_use
         ]
@@ -129,7 +133,7 @@ class Snapshot:
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may be derived from the table itself, its whole content."""
-        self.parts[table] = self._write(table, rows)
+        self.parts[table] = self._write(table, rows, ranged=True)
         return self.read(table)
 
     def delete(self, table: str, keys: DataFrame) -> None:
@@ -146,44 +150,53 @@ class Snapshot:
         self._compact(table)
 
     def _remove(self, table: str, written: list[Part], key: list[str]) -> None:
-        """Leave a removal to readers while its keys can be broadcast; beyond that, rewrite."""
-        if not self.parts[table]:
-            return
-        deferred = [*self.parts[table], *(part._replace(deletes_by=key) for part in written)]
-        if sum(part.n_rows for part in deferred if part.deletes_by) <= MAX_DEFERRED_KEYS:
-            self.parts[table] = deferred
-            return
-        # Keys compress so well that Spark, which goes by file size, would broadcast too many.
-        strategy = "broadcast" if written[0].n_rows <= MAX_DEFERRED_KEYS else "merge"
-        keys = self._scan(table, written).select(key).hint(strategy)
-        self.replace(table, without(self.read(table), keys))
+        if self.parts[table]:
+            self.parts[table] += [part._replace(deletes_by=key) for part in written]
 
     def _compact(self, table: str, merge: Merge | None = None) -> None:
-        """Rewrite the newest parts as one if the table has collected too many.
+        """Rewrite the newest parts as their rows and the keys that they remove from the others."""
+        older, newer = self._due_for_compaction(table)
+        if not newer:
+            return
+        for key in _removal_keys(newer) if older else []:
+            removals = self._scan(table, [part for part in newer if part.deletes_by == key])
+            written = self._write(table, removals.select(key).distinct())
+            older += [part._replace(deletes_by=key) for part in written]
+        rows = self._combine(table, newer)
+        self.parts[table] = older + self._write(table, merge(rows) if merge else rows, ranged=True)
 
-        An older part is included only if it is at most twice as large as the newer ones together,
-        or if they remove rows from it. A growing table thus rewrites a row only a few times.
+    def _due_for_compaction(self, table: str) -> tuple[list[Part], list[Part]]:
+        """Choose all parts if much is removed, the newest if there are too many, or else none.
+
+        An older part joins the newer ones only if it is at most twice as large as they are
+        together. A growing table thus rewrites a row only a few times.
         """
-        if len(self.parts[table]) <= MAX_PARTS:
-            return
-        older, newer = self.parts[table][:-2], self.parts[table][-2:]
+        older, newer = list(self.parts[table]), []
+        deferred = sum(part.n_rows for part in older if part.deletes_by)
+        if deferred > MAX_DEFERRED_KEYS:
+            n_rows = older[0].n_rows or self._scan(table, older[:1]).count()
+            if deferred > MAX_DEFERRED_SHARE * n_rows:
+                return [], older
+        if len(older) <= MAX_PARTS:
+            return older, []
         while older and (
-            any(part.deletes_by for part in newer)
-            or 0 < (older[-1].n_rows or 0) <= 2 * sum(part.n_rows for part in newer)
+            len(older) + len(_removal_keys(newer)) >= MAX_PARTS
+            or 0 < (older[-1].n_rows or 0) <= 2 * sum(part.n_rows or 0 for part in newer)
         ):
             newer.insert(0, older.pop())
-        rows = self._combine(table, newer)
-        merged = merge(rows) if merge else rows
-        self.parts[table] = older + self._write(table, merged)
+        return older, newer
 
     def _combine(self, table: str, parts: list[Part]) -> DataFrame:
-        rows = None
-        for key, run in groupby(parts, lambda part: part.deletes_by):
-            found = self._scan(table, list(run))
-            if key:
-                rows = without(rows, F.broadcast(found.select(key)))
-            else:
+        rows, room = None, MAX_DEFERRED_KEYS
+        for key, grouped in groupby(parts, lambda part: part.deletes_by):
+            found = self._scan(table, run := list(grouped))
+            if not key:
                 rows = found if rows is None else rows.union(found)
+            elif rows is not None:
+                # Keys compress so well that Spark, going by file size, would broadcast too many.
+                n_keys = sum(part.n_rows for part in run)
+                strategy, room = ("broadcast", room - n_keys) if n_keys <= room else ("merge", room)
+                rows = without(rows, found.select(key).hint(strategy))
         return self._scan(table, []) if rows is None else rows
 
     def _scan(self, table: str, parts: list[Part]) -> DataFrame:
@@ -194,12 +207,16 @@ class Snapshot:
         paths = [name if ":" in name else f"{self.store.path}/{name}" for name, *_ in parts]
         return spark.read.schema(schema).parquet(*paths)
 
-    def _write(self, table: str, rows: DataFrame) -> list[Part]:
+    def _write(self, table: str, rows: DataFrame, ranged: bool = False) -> list[Part]:
         """Write rows to a new folder and return its part, or no part if there were none."""
         folder = f"{table}/{self.version:08d}-{uuid.uuid4().hex[:12]}"
-        if self.store.sorted_by.get(table) in rows.columns:
-            rows = rows.sortWithinPartitions(self.store.sorted_by[table])
+        if order := [name for name in self.store.sorted_by.get(table, ()) if name in rows.columns]:
+            rows = rows.orderBy(order) if ranged else rows.sortWithinPartitions(order)
         counted, totals = observe(rows, n=F.count("*"))
         counted.write.parquet(f"{self.store.path}/{folder}")
         n_rows = totals.get["n"]
         return [Part(folder, n_rows)] if n_rows else []
+
+
+def _removal_keys(parts: list[Part]) -> list[list[str]]:
+    return [key for key, _ in groupby(sorted(part.deletes_by for part in parts if part.deletes_by))]

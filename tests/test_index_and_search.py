@@ -9,9 +9,12 @@ import pytest
 
 from gleanery.jobs import indexing, search_engine
 from gleanery.operators import search
-from gleanery.plans import pages, pages_sql, search_sql
+from gleanery.operators.index import SearchIndex
+from gleanery.plans import index as index_plans
+from gleanery.plans import index_sql, pages, pages_sql, search_sql
 from gleanery.plans import search as search_plans
 from gleanery.sources.index_store import INDEX_TABLES, DuplicateKeyError, IndexStore
+from gleanery.sources.table_store import Snapshot
 from tests.support import assert_matches_sql, frame, rows_of, run_sql
 
 NOON = dt.datetime(2024, 3, 1, 12, tzinfo=dt.UTC)
@@ -102,6 +105,43 @@ def test_only_newer_pages_are_applied(spark, store, drop_stale, postings, link_i
     assert store.snapshot().version == version
 
 
+def test_a_page_that_was_merged_can_still_replace_what_its_document_has(spark, store):
+    log = frame(spark, "page_fetches", [REFETCH])
+    indexing.index_crawl(store, log)
+    indexing.index_crawl(store, log, drop_stale=True)
+    tables, version = contents(store), store.snapshot().version
+    assert [row[1:] for row in tables["postings"] if row[0] == 1] == [(2, 2), (4, 1)]
+    assert [row[2] for row in tables["doc_links"] if row[1] == 1] == [SITE + "d"]
+    for drop_stale in (True, False):
+        indexing.index_crawl(store, log, drop_stale)
+    assert store.snapshot().version == version
+
+
+@pytest.mark.parametrize("name", ["upsert_postings", "reindex_pages"])
+def test_the_report_of_a_change_shows_what_was_stored(spark, data_dir, monkeypatch, name):
+    for write in ("upsert", "delete"):
+        monkeypatch.setattr(Snapshot, write, lambda *arguments: None)
+    result = getattr(index_plans, name)(spark, data_dir)
+    with pytest.raises(AssertionError):
+        assert_matches_sql(result, getattr(index_sql, name.upper()), data_dir)
+
+
+def test_a_repair_quarantines_broken_rows_and_retires_their_ids(spark, tmp_path):
+    postings = [(1, 1, 2), (1, 8, 1), (7, 2, 3)]
+    rows = ([(1, "a")], [(1, "kept"), (2, "unused")], postings, [(1, 1, "x"), (9, 7, "a")])
+    store = IndexStore(spark, str(tmp_path))
+    store.save(SearchIndex(*(frame(spark, *table) for table in zip(INDEX_TABLES, rows))))
+    indexing.repair(store)
+    repaired = store.snapshot()
+    assert contents(store) == {name: table[:1] for name, table in zip(INDEX_TABLES, rows)}
+    held = rows_of(repaired.read("quarantined_postings"))
+    assert held == [(1, 8, 1, "missing_word"), (7, 2, 3, "missing_document")]
+    assert rows_of(repaired.read("quarantined_links")) == [(9, 7, "a", "missing_document")]
+    assert sorted(repaired.notes.values()) == [7, 8, 9]
+    indexing.repair(store)
+    assert store.snapshot().version == repaired.version
+
+
 def test_a_stopped_crawl_leaves_the_index_whole_and_can_be_repeated(spark, store, monkeypatch):
     before, log = contents(store), frame(spark, "page_fetches", [REFETCH])
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):

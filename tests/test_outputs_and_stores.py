@@ -4,11 +4,13 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from gleanery import files
 from gleanery.scratch import scratch_path, scratch_scope, shared_parent, stage
 from gleanery.session import overridden, run_together
 from gleanery.sources import delimited, table_store
+from gleanery.sources.index_store import IndexStore
 from gleanery.sources.outputs import OutputFolder, publish_table
 from gleanery.sources.table_store import TableStore
 from gleanery.streaming.keyed import KeyedTable
@@ -104,6 +106,28 @@ def test_changes_equal_those_of_a_dict(spark, tmp_path, monkeypatch, max_parts,
     assert sum(part.n_rows for part in parts if part.deletes_by) <= max_deferred_keys
 
 
+def test_small_changes_leave_the_ranged_base_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_store, "MAX_DEFERRED_KEYS", 12)
+    store = IndexStore(spark, str(tmp_path))
+    postings = spark.range(30_000).selectExpr("id doc_id", "if(id % 2 = 0, 1, id) word_id", "1L tf")
+    many_files = {"spark.sql.adaptive.coalescePartitions.enabled": False}
+    with overridden(spark, many_files), store.transaction() as pending:
+        base = pending.replace("postings", postings)
+    spans = base.groupBy(F.input_file_name()).agg(F.min("word_id"), F.max("word_id"))
+    spans = rows_of(spans, *spans.columns[1:])
+    assert spans.count((1, 1)) > 1 and all(a[1] <= b[0] for a, b in itertools.pairwise(spans))
+
+    with store.transaction() as pending:
+        pending.delete("postings", frame(spark, "doc_id bigint", [(1,)]))
+        for step in range(20):
+            changed = frame(spark, "postings", [(step % 15 * 2, 1, step + 2)])
+            pending.upsert("postings", changed, ["doc_id", "word_id"])
+    after = store.open().postings
+    assert set(base.inputFiles()) <= set(after.inputFiles()) and after.count() == 29_999
+    assert rows_of(after.where("tf > 1"), "tf") == [(tf,) for tf in range(7, 22)]
+    assert len(store.snapshot().parts["postings"]) <= table_store.MAX_PARTS
+
+
 def test_compaction_bounds_the_parts_and_keeps_the_newest_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(table_store, "MAX_PARTS", 2)
     table = KeyedTable("t", "key string, value int", ("key",))
@@ -121,6 +145,8 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
     assert shared_parent("hdfs:///shared", "yarn") == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_parent(None, "yarn")
+    with pytest.warns(UserWarning, match="shared mount"):
+        shared_parent("file:///scratch", "yarn")
 
 
 def test_a_scope_frees_only_its_own_scratch_data(spark):

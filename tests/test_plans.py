@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from gleanery.functions.text import tokenize
-from gleanery.operators import corpus, crawl, graph, index_changes, pagerank, search
+from gleanery.operators import corpus, crawl, graph, index_changes, pagerank, search, vertex_program
 from gleanery.plans import matrices, reviews
 from gleanery.scratch import checkpoint_measured
 from gleanery.session import overridden
 from gleanery.sources.index_store import read_index
 from gleanery.sources.review_csv import read_review_files
 from gleanery.sources.tables import read_table
+from tests.support import rows_of
 
 # Makes thousands of rows look to Spark like too many to broadcast or to leave in one task.
 AS_IF_LARGE = {
@@ -62,7 +63,8 @@ def test_pairs_of_shapes_come_from_an_equi_join(spark, data_dir):
     assert not re.search("Cartesian|NestedLoop", plan_of(matrices.matrix_shape(spark, data_dir)))
 
 
-def test_a_pagerank_update_shuffles_only_the_summed_shares(spark, data_dir, monkeypatch):
+@pytest.mark.parametrize("rank", [pagerank.pagerank, pagerank.pagerank_by_messages])
+def test_a_pagerank_update_shuffles_only_the_summed_shares(spark, data_dir, monkeypatch, rank):
     plans = []
 
     def record(state, **totals):
@@ -70,11 +72,24 @@ def test_a_pagerank_update_shuffles_only_the_summed_shares(spark, data_dir, monk
         return checkpoint_measured(state, **totals)
 
     monkeypatch.setattr(pagerank, "checkpoint_measured", record)
+    monkeypatch.setattr(vertex_program, "checkpoint_measured", record)
     monkeypatch.setattr(graph, "partitions_for", lambda spark, n_rows: 3)
     index = read_index(spark, data_dir)
-    pagerank.pagerank(index.registry, graph.resolve_edges(index.registry, index.doc_links), 3)
+    rank(index.registry, graph.resolve_edges(index.registry, index.doc_links), 3)
     shuffles = [node for node in json.loads(plans[-1]) if "ShuffleExchange" in node["class"]]
-    assert len(shuffles) == 1
+    assert len(shuffles) == 1 and "UnionExec" not in plans[-1]
+
+
+def test_links_are_numbered_without_being_sorted(spark):
+    pages = spark.range(300).selectExpr(
+        "299 - id as doc_id", "'http://s/' as url", "array_repeat('x', int(id % 4)) as hrefs"
+    )
+    with overridden(spark, AS_IF_LARGE):
+        links = index_changes.new_links(pages, 10)
+        owners = [row.from_doc_id for row in sorted(links.collect())]
+    assert rows_of(links, "link_id") == [(n,) for n in range(11, 461)] and owners == sorted(owners)
+    after_exploding, found, _ = plan_of(links).partition("posexplode")
+    assert found and not re.search("Exchange|Sort", after_exploding)
 
 
 @pytest.mark.parametrize(("operator", "n_joins"), [(graph.resolve_edges, 2), (crawl.frontier, 1)])
