@@ -14,7 +14,9 @@ from gleanery.scratch import stage_counted, stage_measured
 from gleanery.session import partitions_for
 
 MAX_BROADCAST_BYTES = 64 << 20
+MAX_LITERAL_KEYS = 256
 CELLS_PER_TASK = 8
+_SHORT_LIST = 10
 _ROW_OVERHEAD_BYTES = 96
 
 
@@ -40,14 +42,27 @@ def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def narrow_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Spare a coming shuffle the rows of ``table`` whose text key is not in ``batch``.
+    """Spare a coming shuffle the rows of ``table`` whose ``key`` is not in ``batch``.
 
-    The batch's keys are measured and, if few enough, broadcast as a filter on the scan. Otherwise
-    the table is returned whole, so the caller must cope with rows that it did not ask for.
+    The batch's keys are measured. A few reach the scan as literals, so that a table sorted by the
+    key is read only where they lie. More are broadcast as a filter. If even that is too many, the
+    table is returned whole, so the caller must cope with rows that it did not ask for.
     """
-    if batch.agg(key_bytes(key)).first()[0] > MAX_BROADCAST_BYTES:
+    n_bytes, n_keys = batch.agg(key_bytes(key), F.count(key)).first()
+    if n_bytes > MAX_BROADCAST_BYTES:
         return table
-    return table.join(F.broadcast(batch.select(key)), key, "left_semi")
+    if n_keys > MAX_LITERAL_KEYS:
+        return table.join(F.broadcast(batch.select(key)), key, "left_semi")
+    keys = sorted({row[0] for row in batch.select(key).dropna().collect()})
+    return table.where(_is_any(F.col(key), keys) if keys else F.lit(False))
+
+
+def _is_any(column: Column, values: list) -> Column:
+    """Parquet skips pages by each value of a short list, but only by the range of a long one."""
+    if len(values) <= _SHORT_LIST:
+        return column.isin(values)
+    middle = len(values) // 2
+    return _is_any(column, values[:middle]) | _is_any(column, values[middle:])
 
 
 def balanced_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -7,14 +7,21 @@ with the earliest term. In ``daat`` each distinct term counts once. Remaining ti
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.text import tokenize
-from gleanery.operators.index import SearchIndex, by_weight, document_frequencies, with_idf
+from gleanery.operators.index import (
+    SearchIndex,
+    by_weight,
+    document_frequencies,
+    with_idf,
+    word_weights,
+)
 from gleanery.operators.joins import MAX_BROADCAST_BYTES, balanced_join, key_bytes, narrow_to
 from gleanery.operators.ordering import top_per_group
 from gleanery.scratch import stage, stage_measured
@@ -55,7 +62,26 @@ def query_terms(requests: DataFrame) -> DataFrame:
 
 def search(index: SearchIndex, requests: DataFrame, variant: Variant = "daat") -> DataFrame:
     """Return the best documents of each request as ``query_id, doc_id, place, score``."""
-    return _best_hits(_match_in_index(index, _terms_to_rank(requests)), index.registry, variant)
+    matches = _match_in_index(index, _terms_to_rank(requests))
+    return _best_hits(matches.weighted_by(index.registry), variant)
+
+
+def prepare_search(index: SearchIndex) -> Callable[[DataFrame], DataFrame]:
+    """Weigh all words once, for an index that will answer many batches without changing.
+
+    The function returned gives the ``daat`` hits of a batch of requests with their ``url``. It
+    reads the postings of the batch's words once, and counts nothing.
+    """
+    weights = stage(word_weights(index).sortWithinPartitions("word"), "weights")
+
+    def answer(requests: DataFrame) -> DataFrame:
+        terms = stage(_terms_to_rank(requests), "asked")
+        known = stage(terms.join(narrow_to(weights, terms, "word"), "word"), "known")
+        matches = _pair_up(*_postings_of(known, index.postings), "word_id")
+        hits = stage(_best_hits(matches, "daat"), "hits")
+        return with_urls(hits, narrow_to(index.registry, hits, "doc_id"))
+
+    return answer
 
 
 def search_counts(
@@ -64,13 +90,13 @@ def search_counts(
     """Search word counts (``doc_id, word, tf``) that were never indexed, evaluating them once."""
     terms = _terms_to_rank(requests)
     asked_for = stage(narrow_to(counts, terms, "word"), "counts")
-    return _best_hits(_match(terms, asked_for, "word"), registry, variant)
+    return _best_hits(_match(terms, asked_for, "word").weighted_by(registry), variant)
 
 
 def compare_variants(index: SearchIndex, requests: DataFrame) -> DataFrame:
     """Show the place of each hit in both variants, null where one of them did not keep it."""
-    matches = _match_in_index(index, _terms_to_rank(requests))
-    both = _scores(matches, index.registry).select(*_CANDIDATE, F.inline(F.array(*VARIANTS)))
+    matches = _match_in_index(index, _terms_to_rank(requests)).weighted_by(index.registry)
+    both = _scores(matches).select(*_CANDIDATE, F.inline(F.array(*VARIANTS)))
     places = (
         F.min(F.when(F.col("variant") == variant, F.col("place"))).alias(f"{variant}_place")
         for variant in VARIANTS
@@ -111,7 +137,7 @@ def match_counts(index: SearchIndex, requests: DataFrame) -> DataFrame:
 def explain_hits(index: SearchIndex, requests: DataFrame) -> DataFrame:
     """Break the ``taat`` score of each hit down into the ``contribution`` of each of its terms."""
     matches = _match_in_index(index, _terms_to_rank(requests))
-    hits = _best_hits(matches, index.registry, "taat").drop("score")
+    hits = _best_hits(matches.weighted_by(index.registry), "taat").drop("score")
     wanted = hits.join(with_idf(matches.terms, index.registry), "query_id")
     contribution = F.col("repeats") * F.col("tf") * F.col("idf")
     return wanted.join(matches.postings, ["doc_id", "word_id"]).select(
@@ -140,26 +166,36 @@ class _Matches:
     pairs: DataFrame
     most_hits: int
 
+    def weighted_by(self, registry: DataFrame) -> _Matches:
+        return replace(self, pairs=with_idf(self.pairs, registry))
+
 
 def _terms_to_rank(requests: DataFrame) -> DataFrame:
     return query_terms(requests).where(F.col("max_hits") > 0)
 
 
 def _match_in_index(index: SearchIndex, terms: DataFrame) -> _Matches:
-    known = terms.join(index.vocabulary, "word")
+    return _match(*_postings_of(terms.join(index.vocabulary, "word"), index.postings), "word_id")
+
+
+def _postings_of(known: DataFrame, postings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Narrow the scans of both the terms and the postings to the terms' word ids."""
     word_ids = known.select("word_id").distinct()
     few = word_ids.take(MAX_PUSHED_TERMS + 1)
     if len(few) > MAX_PUSHED_TERMS:
-        postings = index.postings.join(stage(word_ids, "words"), "word_id", "left_semi")
-        return _match(known, postings, "word_id")
+        return known, postings.join(stage(word_ids, "words"), "word_id", "left_semi")
     # As literals the ids reach the scans, which then skip the pages of all other words.
     is_asked_for = f"word_id in ({', '.join(f'{row.word_id}L' for row in few) or 'null'})"
-    return _match(known.where(is_asked_for), index.postings.where(is_asked_for), "word_id")
+    return known.where(is_asked_for), postings.where(is_asked_for)
 
 
 def _match(terms: DataFrame, postings: DataFrame, key: str) -> _Matches:
+    return _pair_up(terms.join(document_frequencies(postings, key), key), postings, key)
+
+
+def _pair_up(terms: DataFrame, postings: DataFrame, key: str) -> _Matches:
     terms, totals = stage_measured(
-        terms.join(document_frequencies(postings, key), key),
+        terms,
         "terms",
         n_bytes=key_bytes("word"),
         n_pairs=F.coalesce(F.sum("df"), F.lit(0)),
@@ -175,16 +211,12 @@ def _match(terms: DataFrame, postings: DataFrame, key: str) -> _Matches:
     return _Matches(terms, postings, pairs, totals["most_hits"])
 
 
-def _scores(matches: _Matches, registry: DataFrame) -> DataFrame:
+def _scores(matches: _Matches) -> DataFrame:
     """Give each request and matching document a struct per variant; unused ones are pruned."""
-    sums = (
-        with_idf(matches.pairs, registry)
-        .groupBy(*_CANDIDATE)
-        .agg(
-            F.expr("sum(repeats * tf * idf) as repeated"),
-            F.expr("sum(tf * idf) as once"),
-            F.expr("min(term_no) as term_no"),
-        )
+    sums = matches.pairs.groupBy(*_CANDIDATE).agg(
+        F.expr("sum(repeats * tf * idf) as repeated"),
+        F.expr("sum(tf * idf) as once"),
+        F.expr("min(term_no) as term_no"),
     )
     return sums.selectExpr(
         *_CANDIDATE,
@@ -193,10 +225,10 @@ def _scores(matches: _Matches, registry: DataFrame) -> DataFrame:
     )
 
 
-def _best_hits(matches: _Matches, registry: DataFrame, variant: Variant) -> DataFrame:
+def _best_hits(matches: _Matches, variant: Variant) -> DataFrame:
     if variant not in VARIANTS:
         raise ValueError(f"unknown search variant: {variant}")
-    scores = _scores(matches, registry).select(*_CANDIDATE, f"{variant}.*")
+    scores = _scores(matches).select(*_CANDIDATE, f"{variant}.*")
     hits = _cut(scores, ["query_id"], matches.most_hits)
     return hits.select("query_id", "doc_id", "place", "score")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +27,7 @@ def start_committing(
     schemas: Mapping[str, str],
     apply: Callable[[DataFrame, Snapshot], None],
     interval: str | None = None,
+    sorted_by: Mapping[str, Sequence[str]] | None = None,
 ) -> StreamingQuery:
     """Start a query that lets ``apply`` change the store once for each batch.
 
@@ -36,7 +37,8 @@ def start_committing(
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        with TableStore(batch.sparkSession, store_path, schemas).transaction() as pending:
+        store = TableStore(batch.sparkSession, store_path, schemas, sorted_by)
+        with store.transaction() as pending:
             last = pending.notes.get("last_batch", -1)
             if batch_id < last:
                 raise RuntimeError(f"the checkpoint in {store_path} is older than its tables")

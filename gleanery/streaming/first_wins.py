@@ -8,7 +8,8 @@ because a copy may come any time later. What a batch decides is appended to a lo
 * ``unreadable``: the row's votes are no integer, and it is set aside.
 
 The log is read only to find the copies that ``earlier`` rows displace. While reviews arrive in
-order there are none, and a batch costs the same however long the history is.
+order there are none, and a batch costs the same however long the history is. The log is sorted by
+review id, so a few late copies read only the pages that hold their ids.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ _SCHEMAS = GAME_COUNTS.schemas | {
     "decisions": "seq bigint, app_id string, app_name string, review_id string,"
     " votes_helpful string, decision string"
 }
+_SORTED_BY = {"decisions": ["review_id"]}
 
 
 def start_first_wins(
@@ -41,7 +43,7 @@ def start_first_wins(
     unreadable = rows.where(has_unreadable_votes()).withColumn("decision", F.lit("unreadable"))
     countable = rows.where(~has_unreadable_votes() & F.col("review_id").isNotNull())
     decisions = unreadable.unionByName(_new_winners(countable))
-    return start_committing(decisions, store_path, _SCHEMAS, _apply_decisions, interval)
+    return start_committing(decisions, store_path, _SCHEMAS, _apply_decisions, interval, _SORTED_BY)
 
 
 def read_first_wins(spark: SparkSession, store_path: str) -> DataFrame:

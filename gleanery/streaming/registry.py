@@ -10,19 +10,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.operators.index_changes import REGISTER_DOCUMENT, UNREGISTER_DOCUMENT, requests_of
 from gleanery.operators.ordering import number_rows
-from gleanery.scratch import observe
+from gleanery.scratch import observe, stage, stage_measured
 from gleanery.sources.table_store import Snapshot, TableStore
 from gleanery.streaming.batches import start_committing
 from gleanery.streaming.keyed import KeyedTable
 
-# A URL whose newest row has no id has been removed.
-_DOCUMENTS = KeyedTable("registry", "doc_id bigint, url string", ("url",))
-_SCHEMAS = _DOCUMENTS.schemas | {"requests": "request_id bigint, url string, wanted boolean"}
+# A URL whose newest row has no id has been removed. ``last_request`` is the highest seen for it.
+_DOCUMENTS = KeyedTable("registry", "doc_id bigint, url string, last_request bigint", ("url",))
+_SORTED_BY = {_DOCUMENTS.name: _DOCUMENTS.key}
 
 
 def seed_registry(registry: DataFrame, store_path: str) -> None:
     """Give a new store its first documents. A store that exists already is left alone."""
-    with TableStore(registry.sparkSession, store_path, _SCHEMAS).transaction() as pending:
+    store = TableStore(registry.sparkSession, store_path, _DOCUMENTS.schemas, _SORTED_BY)
+    with store.transaction() as pending:
         if not pending.notes:
             observed, totals = observe(registry.select("doc_id", "url"), highest=F.max("doc_id"))
             _DOCUMENTS.upsert(pending, observed)
@@ -30,7 +31,7 @@ def seed_registry(registry: DataFrame, store_path: str) -> None:
 
 
 def read_registry(spark: SparkSession, store_path: str) -> DataFrame:
-    return _DOCUMENTS.open(spark, store_path).where(F.col("doc_id").isNotNull())
+    return _DOCUMENTS.open(spark, store_path).select("doc_id", "url").dropna(subset="doc_id")
 
 
 def start_registry(
@@ -38,36 +39,41 @@ def start_registry(
 ) -> StreamingQuery:
     """Apply each request once, in ``request_id`` order, never issuing an id twice.
 
-    Issued ids are final, so a request that arrives after the batch of a later one takes effect
-    when it arrives.
+    A request that arrives after a later one for the same URL is ignored, so which URLs are present
+    never depends on the batches. Issued ids are final, so their values follow the order of arrival.
     """
     relevant = requests_of(requests, REGISTER_DOCUMENT, UNREGISTER_DOCUMENT).select(
         "request_id",
         F.col("argument").alias("url"),
         (F.col("request_kind") == REGISTER_DOCUMENT).alias("wanted"),
     )
-    return start_committing(relevant, store_path, _SCHEMAS, _apply_requests, interval)
+    schemas = _DOCUMENTS.schemas
+    return start_committing(relevant, store_path, schemas, _apply_requests, interval, _SORTED_BY)
 
 
 def _apply_requests(batch: DataFrame, pending: Snapshot) -> None:
-    first, last = batch.agg(F.min("request_id"), F.max("request_id")).first()
-    if first is None:
+    span = F.max("request_id") - F.min("request_id")
+    batch, totals = stage_measured(batch.distinct(), "requests", span=span)
+    if totals["span"] is None:
         return
-    applied = pending.read("requests").where(F.col("request_id").between(first, last))
-    requests = pending.append("requests", batch.distinct().join(applied, "request_id", "left_anti"))
+    held = stage(_DOCUMENTS.read(pending, needed_for=batch).join(batch, "url", "left_semi"), "held")
+    is_news = F.coalesce(F.col("request_id") > F.col("last_request"), F.lit(True))
+    requests = batch.join(held, "url", "left").where(is_news).select(*batch.columns)
 
-    held = _DOCUMENTS.read(pending, needed_for=requests)
-    changes = _effective(requests, held, math.isqrt(last - first) + 1)
+    changes = _effective(requests, held, math.isqrt(totals["span"]) + 1)
     highest = pending.notes.get("highest_id", 0)
     # Additions sort first and so take the next ids; the numbers of removals are not used.
     numbered = number_rows(changes, [F.desc("wanted"), "request_id"], "number", highest + 1)
     issued = F.when(F.col("wanted"), F.col("number"))
-    outcomes = numbered.groupBy("url").agg(
-        F.max_by(issued, "request_id").alias("doc_id"), F.max(issued).alias("issued")
+    outcomes = numbered.groupBy("url").agg(F.max(issued).alias("issued"))
+    latest = requests.groupBy("url").agg(
+        F.max("request_id").alias("last_request"), F.max_by("wanted", "request_id").alias("wanted")
     )
-    outcomes, totals = observe(outcomes, highest=F.greatest(F.max("issued"), F.lit(highest)))
-    _DOCUMENTS.upsert(pending, outcomes.drop("issued"))
-    pending.notes["highest_id"] = totals.get["highest"]
+    touched = latest.join(outcomes, "url", "left").join(held.drop("last_request"), "url", "left")
+    touched, seen = observe(touched, highest=F.greatest(F.max("issued"), F.lit(highest)))
+    doc_id = F.when(F.col("wanted"), F.coalesce("issued", "doc_id")).alias("doc_id")
+    _DOCUMENTS.upsert(pending, touched.select(doc_id, "url", "last_request"))
+    pending.notes["highest_id"] = seen.get["highest"]
 
 
 def _effective(requests: DataFrame, held: DataFrame, ids_per_stretch: int) -> DataFrame:

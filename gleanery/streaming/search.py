@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gleanery.functions.text import word_counts
 from gleanery.operators.crawl import current_pages, page_words
 from gleanery.operators.index import SearchIndex
-from gleanery.operators.search import search, with_urls
+from gleanery.operators.search import prepare_search
 from gleanery.sources.table_store import Snapshot, TableStore
 from gleanery.streaming.batches import start_committing
 from gleanery.streaming.keyed import KeyedTable
@@ -50,9 +50,10 @@ def start_search(
     requests: DataFrame, index: SearchIndex, store_path: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append the hits of each arriving request to a stored table, exactly once."""
+    answer = prepare_search(index)
 
     def apply(batch: DataFrame, pending: Snapshot) -> None:
-        pending.append("hits", with_urls(search(index, batch), index.registry))
+        pending.append("hits", answer(batch))
 
     return start_committing(requests, store_path, _HITS, apply, interval)
 

@@ -1,6 +1,7 @@
 """Each delivery here is made up, and is taken by a fresh start of the job."""
 
 import datetime as dt
+import math
 import random
 import uuid
 
@@ -10,11 +11,12 @@ from pyspark.errors import StreamingQueryException
 
 from gleanery import files
 from gleanery.operators.index import SearchIndex
+from gleanery.operators.search import prepare_search
 from gleanery.session import overridden
-from gleanery.sources.index_store import INDEX_TABLES
+from gleanery.sources.index_store import INDEX_TABLES, read_index
 from gleanery.sources.tables import SCHEMAS
 from gleanery.streaming import first_wins, registry, regression, reviews, search
-from tests.support import arrow_table, assert_rows, frame, rows_of
+from tests.support import arrow_table, assert_rows, frame, rows_of, write_tables
 
 NOON = dt.datetime(2024, 3, 1, 12, tzinfo=dt.UTC)
 
@@ -68,6 +70,28 @@ def test_an_earlier_copy_that_arrives_late_displaces_the_counted_one(spark, deli
     assert rows_of(first_wins.read_quarantine(spark, store)) == [(1, "3", "C", "r", "junk")]
 
 
+def rows_read_by_all_tasks(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, []).take(60)
+    return {(x := stages.apply(n)).stageId(): x.inputRecords() for n in range(stages.size())}
+
+
+def test_a_late_copy_reads_only_a_part_of_the_history(spark, deliver, store):
+    def job(stream):
+        with overridden(spark, {"spark.sql.shuffle.partitions": 1}):
+            return first_wins.start_first_wins(stream, store)
+
+    ids = [str(n * 7919 % 200_000) for n in range(200_000)]
+    deliver(job, "reviews", [review(seq, "1", "A", name, "0") for seq, name in enumerate(ids, 1)])
+    last_stage = max(rows_read_by_all_tasks(spark))
+    deliver(job, "reviews", [review(0, "2", "B", "123456", "9")])
+    assert sum(n for x, n in rows_read_by_all_tasks(spark).items() if x > last_stage) < 50_000
+    totals = rows_of(first_wins.read_first_wins(spark, store), "app_id", "total_reviews")
+    assert totals == [("1", 199_999), ("2", 1)]
+
+
 def test_later_copies_make_a_review_helpful_and_rename_its_game(spark, deliver, store):
     def job(stream):
         return reviews.start_any_wins(stream, store)
@@ -135,6 +159,24 @@ def test_the_registry_equals_applying_requests_one_by_one(spark, deliver, store)
     assert_rows(registry.read_registry(spark, store), [(n, url) for url, n in held.items()])
 
 
+def test_a_stale_request_cannot_change_whether_a_url_is_registered(spark, deliver, store):
+    add, remove = "register_document", "unregister_document"
+    registry.seed_registry(frame(spark, "registry", [(4, "held")]), store)
+    newer = [(10, add, "held"), (11, remove, "never"), (12, add, "new")]
+    stale = [(1, remove, "held"), (2, add, "never"), (3, remove, "new"), (4, add, "late")]
+    for rows in (newer, stale, stale):
+        deliver(lambda stream: registry.start_registry(stream, store), "index_requests", rows)
+    assert rows_of(registry.read_registry(spark, store)) == [(4, "held"), (5, "new"), (6, "late")]
+
+
+def test_a_prepared_search_weighs_the_words_only_once(spark, tmp_path):
+    tables = {"registry": [(1, "a"), (2, "b")], "vocabulary": [(1, "w")], "postings": [(2, 1, 3)]}
+    answer = prepare_search(read_index(spark, write_tables(tmp_path, **tables)))
+    (tmp_path / "vocabulary.parquet").write_text("deliberately unreadable from here on")
+    hits = answer(frame(spark, "search_requests", [(1, "w x", None)]))
+    assert_rows(hits, [(1, 2, 1, 3 * math.log(2), "b")])
+
+
 def test_each_search_is_answered_once(spark, deliver, store):
     def job(stream):
         tables = zip(INDEX_TABLES, ([(1, "a")], [(1, "w")], [(2, 1, 1)], []))
