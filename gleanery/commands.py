@@ -7,9 +7,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gleanery import files
 from gleanery.jobs import indexing, ingest, marts, review_exports, search_engine
 from gleanery.operators import pagerank, regression, synthetic
 from gleanery.operators import search as searching
+from gleanery.operators.crawl import dead_links
 from gleanery.operators.graph import resolve_edges
 from gleanery.operators.matrices import Shape
 from gleanery.operators.matrix_product import multiply_dense, multiply_sparse
@@ -21,6 +23,7 @@ from gleanery.plans.catalog import all_queries
 from gleanery.sources.index_store import IndexStore, read_index
 from gleanery.sources.outputs import OutputFolder, publish_table
 from gleanery.sources.review_csv import data_records, read_review_files
+from gleanery.sources.table_store import TableStore
 from gleanery.sources.tables import SCHEMAS
 from gleanery.streaming import registry as registry_stream
 from gleanery.streaming import regression as regression_stream
@@ -54,54 +57,81 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
 
 
 @command
-def ingest_text(spark: SparkSession, csv_path: str, output: str) -> None:
+def list_superseded(spark: SparkSession, path: str) -> None:
+    """Print the folders of an output or a store that are no longer in use and may be expired."""
+    is_store = files.exists(spark, f"{path}/_commits")
+    owner = TableStore(spark, path, {}) if is_store else OutputFolder(spark, path)
+    for folder in owner.superseded():
+        print(folder)
+
+
+@command
+def ingest_text(spark: SparkSession, csv_path: str, output: str, by_header: bool = False) -> None:
     """Convert review CSV files into an all-text table."""
-    ingest.ingest_text(spark, csv_path, output)
+    ingest.ingest_text(spark, csv_path, output, by_header)
 
 
 @command
-def ingest_typed(spark: SparkSession, csv_path: str, output: str, strict: bool = False) -> None:
+def ingest_typed(
+    spark: SparkSession, csv_path: str, output: str, strict: bool = False, by_header: bool = False
+) -> None:
     """Load the review columns into a typed table and quarantine unreadable votes."""
-    ingest.ingest_typed(spark, csv_path, output, strict)
+    ingest.ingest_typed(spark, csv_path, output, strict, by_header)
+
+
+@command
+def merge_exports(spark: SparkSession, csv_path: str, output: str) -> None:
+    """Merge CSV files that differ in column order and line ends into one table."""
+    ingest.merge_exports(spark, csv_path, output)
 
 
 @command
-def list_rejects(spark: SparkSession, csv_path: str, output: str) -> None:
+def list_rejects(spark: SparkSession, csv_path: str, output: str, by_header: bool = False) -> None:
     """Write where each rejected review record lies and why it was rejected."""
-    ingest.quarantine_rejects(read_review_files(spark, csv_path), output)
+    ingest.quarantine_rejects(read_review_files(spark, csv_path, by_header=by_header), output)
 
 
 @command
-def show_top_games(spark: SparkSession, csv_path: str, count: int = 20) -> None:
+def show_top_games(
+    spark: SparkSession, csv_path: str, count: int = 20, by_header: bool = False
+) -> None:
     """Print the games with the most helpful reviews."""
-    stats = raw_stats(data_records(read_review_files(spark, csv_path)))
+    stats = raw_stats(data_records(read_review_files(spark, csv_path, by_header=by_header)))
     top_games(stats, count).show(count, truncate=False)
 
 
 @command
 def report_first_wins(
-    spark: SparkSession, csv_path: str, output: str, strict: bool = False
+    spark: SparkSession, csv_path: str, output: str, strict: bool = False, by_header: bool = False
 ) -> None:
     """Write the text report in which the first copy of each review counts."""
-    review_exports.report_first_wins(spark, csv_path, output, strict)
+    review_exports.report_first_wins(spark, csv_path, output, strict, by_header)
 
 
 @command
-def report_any_wins(spark: SparkSession, csv_path: str, output: str) -> None:
+def report_any_wins(
+    spark: SparkSession, csv_path: str, output: str, by_header: bool = False
+) -> None:
     """Write the leaderboard in which a review is helpful if any copy is."""
-    review_exports.report_any_wins(spark, csv_path, output)
+    review_exports.report_any_wins(spark, csv_path, output, by_header)
 
 
 @command
-def export_stats(spark: SparkSession, csv_path: str, output: str) -> None:
+def export_stats(spark: SparkSession, csv_path: str, output: str, by_header: bool = False) -> None:
     """Write the raw per-game statistics as CSV."""
-    review_exports.export_raw_stats(spark, csv_path, output)
+    review_exports.export_raw_stats(spark, csv_path, output, by_header)
+
+
+@command
+def stats_by_header(spark: SparkSession, csv_path: str, output: str, strict: bool = False) -> None:
+    """Write the raw statistics of the files with a usable header, and list the other files."""
+    review_exports.publish_stats_by_header(spark, csv_path, output, strict)
 
 
 @command
-def export_flags(spark: SparkSession, csv_path: str, output: str) -> None:
+def export_flags(spark: SparkSession, csv_path: str, output: str, by_header: bool = False) -> None:
     """Write a tab-separated helpful flag for each usable review record."""
-    review_exports.export_flags(spark, csv_path, output)
+    review_exports.export_flags(spark, csv_path, output, by_header)
 
 
 @command
@@ -117,10 +147,11 @@ def build_marts(
     root: str,
     run_date: dt.date | None = None,
     only: str | None = None,
+    by_header: bool = False,
 ) -> None:
     """Publish both marts, or only "raw" or "dedup", for a date that is today by default."""
     chosen = [_choose({mart.name: mart for mart in marts.MARTS}, only)] if only else marts.MARTS
-    marts.build_marts(spark, csv_path, root, run_date, chosen)
+    marts.build_marts(spark, csv_path, root, run_date, chosen, by_header)
 
 
 @command
@@ -161,6 +192,19 @@ def index_crawl(spark: SparkSession, store: str, fetches: str, drop_stale: bool
     indexing.index_crawl(IndexStore(spark, store), _table(spark, fetches), drop_stale)
 
 
+@command
+def repair_index(spark: SparkSession, store: str) -> None:
+    """Quarantine postings and links of missing documents or words, and drop unused words."""
+    indexing.repair(IndexStore(spark, store))
+
+
+@command
+def list_dead_links(spark: SparkSession, store: str, fetches: str, output: str) -> None:
+    """Write the links of an index that lead to pages whose latest fetch failed."""
+    index = IndexStore(spark, store).open()
+    publish_table(dead_links(index.registry, index.doc_links, _table(spark, fetches)), output)
+
+
 @command
 def search(
     spark: SparkSession,
@@ -282,9 +326,16 @@ def recover_planted(
 
 
 @command
-def watch_csv(spark: SparkSession, folder: str, store: str, interval: str | None = None) -> None:
+def watch_csv(
+    spark: SparkSession,
+    folder: str,
+    store: str,
+    interval: str | None = None,
+    by_header: bool = False,
+) -> None:
     """Add new review CSV files to the stored raw statistics."""
-    review_streams.start_csv_watch(spark, folder, store, interval=interval).awaitTermination()
+    options = {"interval": interval, "by_header": by_header}
+    review_streams.start_csv_watch(spark, folder, store, **options).awaitTermination()
 
 
 @command

@@ -12,23 +12,41 @@ from gleanery.sources.outputs import publish_table
 from gleanery.sources.review_csv import ALL_FIELDS, REVIEW_FIELDS, data_records, read_review_files
 
 ORIGIN = ("file_name", "record_no")
+MERGED_FIELDS = ("seq", "app_id", "app_name", "review_id", "review_text", "votes_helpful")
 
 
 class UnreadableVotesError(ValueError):
     """A strict load met votes that are not an integer."""
 
 
-def ingest_text(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def ingest_text(
+    spark: SparkSession, input_path: str, output_path: str, by_header: bool = False
+) -> DataFrame:
     """Convert the files once into a splittable all-text table that keeps every record."""
-    records = data_records(read_review_files(spark, input_path, ALL_FIELDS))
+    records = data_records(read_review_files(spark, input_path, ALL_FIELDS, by_header=by_header))
     return publish_table(records.select(*ORIGIN, *ALL_FIELDS), output_path)
 
 
+def merge_exports(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Merge exports that name the ``MERGED_FIELDS`` in their headers, in any order, into one table.
+
+    Every value stays as it was written, but for ``seq``, which becomes a number. A header that
+    lacks a column fails the job before anything is written.
+    """
+    records = read_review_files(spark, input_path, MERGED_FIELDS, by_header=True)
+    merged = records.where(~F.col("is_header")).select(*MERGED_FIELDS)
+    return publish_table(merged.withColumn("seq", F.col("seq").cast("bigint")), output_path)
+
+
 def ingest_typed(
-    spark: SparkSession, input_path: str, output_path: str, strict: bool = False
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    strict: bool = False,
+    by_header: bool = False,
 ) -> DataFrame:
     """Load the review columns into ``reviews/`` and unreadable records into ``quarantine/``."""
-    typed, unreadable = read_typed(spark, input_path, strict)
+    typed, unreadable = read_typed(spark, input_path, strict, by_header)
     published, _ = run_together(
         spark,
         lambda: publish_table(typed.drop("seq"), f"{output_path}/reviews"),
@@ -37,12 +55,15 @@ def ingest_typed(
     return published
 
 
-def read_typed(spark: SparkSession, input_path: str, strict: bool) -> tuple[DataFrame, DataFrame]:
+def read_typed(
+    spark: SparkSession, input_path: str, strict: bool, by_header: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Parse the files once and return the typed reviews and the records with unreadable votes.
 
     With ``strict``, any record of the second kind is an error.
     """
-    records = data_records(read_review_files(spark, input_path)).select(*ORIGIN, *REVIEW_FIELDS)
+    parsed = read_review_files(spark, input_path, by_header=by_header)
+    records = data_records(parsed).select(*ORIGIN, *REVIEW_FIELDS)
     staged, totals = stage_measured(records, "records", bad=F.count_if(has_unreadable_votes()))
     unreadable = staged.where(has_unreadable_votes())
     if strict and totals["bad"]:

@@ -79,6 +79,7 @@ def build_marts(
     root: str,
     run_date: dt.date | None = None,
     marts: Sequence[Mart] = MARTS,
+    by_header: bool = False,
 ) -> DataFrame:
     """Publish the marts for a date, today by default, log their first rows and return all rows.
 
@@ -92,7 +93,7 @@ def build_marts(
         if not mart.output(spark, root, day).is_complete()
         and not mart.staging(spark, root, day).is_complete()
     ]
-    records = read_review_files(spark, input_path) if unstaged else None
+    records = read_review_files(spark, input_path, by_header=by_header) if unstaged else None
     if len(unstaged) > 1:
         records = stage(records, "records")
 

@@ -1,4 +1,7 @@
-"""Reports and exports made from review files. Each job returns the rows that it published."""
+"""Reports and exports made from review files. Each job returns the rows that it published.
+
+With ``by_header``, columns are found by each file's header instead of by their usual places.
+"""
 
 from __future__ import annotations
 
@@ -26,8 +29,14 @@ from gleanery.operators.review_stats import (
 from gleanery.scratch import observe, stage_measured
 from gleanery.session import run_together
 from gleanery.sources import delimited
+from gleanery.sources.csv_records import read_records
 from gleanery.sources.outputs import OutputFolder, publish_table
-from gleanery.sources.review_csv import data_records, read_review_files
+from gleanery.sources.review_csv import (
+    REVIEW_FIELDS,
+    data_records,
+    parse_by_header,
+    read_review_files,
+)
 
 log = logging.getLogger(__name__)
 
@@ -38,10 +47,14 @@ SHORT_STATS_SCHEMA = (
 
 
 def report_first_wins(
-    spark: SparkSession, input_path: str, output_path: str, strict: bool = False
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    strict: bool = False,
+    by_header: bool = False,
 ) -> DataFrame:
     """Write the first-wins report to ``report/`` and unreadable records to ``quarantine/``."""
-    typed, unreadable = read_typed(spark, input_path, strict)
+    typed, unreadable = read_typed(spark, input_path, strict, by_header)
     report, _ = run_together(
         spark,
         lambda: first_wins_report(first_wins_stats(typed)),
@@ -50,25 +63,48 @@ def report_first_wins(
     return _publish_report(report, output_path)
 
 
-def report_any_wins(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def report_any_wins(
+    spark: SparkSession, input_path: str, output_path: str, by_header: bool = False
+) -> DataFrame:
     """Write the any-wins leaderboard to ``report/`` and the record counts to ``counters/``."""
-    validated = validate_reviews(read_review_files(spark, input_path))
+    validated = validate_reviews(read_review_files(spark, input_path, by_header=by_header))
     staged, counters = stage_measured(validated, "records", **record_counters())
     _publish_counters(spark, counters, output_path)
     report = leaderboard(any_wins_stats(accepted(data_records(staged))))
     return _publish_report(report, output_path)
 
 
-def export_raw_stats(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def export_raw_stats(
+    spark: SparkSession, input_path: str, output_path: str, by_header: bool = False
+) -> DataFrame:
     """Overwrite the output with the raw per-game statistics as CSV."""
-    stats = raw_stats(data_records(read_review_files(spark, input_path)))
+    stats = raw_stats(data_records(read_review_files(spark, input_path, by_header=by_header)))
     folder = OutputFolder(spark, output_path).overwrite(partial(delimited.write_csv, stats))
     return delimited.read_csv(spark, folder, STATS_SCHEMA)
 
 
-def export_flags(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def publish_stats_by_header(
+    spark: SparkSession, input_path: str, output_path: str, strict: bool = False
+) -> DataFrame:
+    """Write the raw statistics of the files with a usable header to ``stats/``.
+
+    The other files count nowhere, and are listed in ``refused/`` with the names that they lack or
+    repeat. With ``strict``, such a file fails the job instead.
+    """
+    records, refused = parse_by_header(read_records(spark, input_path), REVIEW_FIELDS, strict)
+    stats, _ = run_together(
+        spark,
+        lambda: publish_table(raw_stats(data_records(records)), f"{output_path}/stats"),
+        lambda: publish_table(refused, f"{output_path}/refused"),
+    )
+    return stats
+
+
+def export_flags(
+    spark: SparkSession, input_path: str, output_path: str, by_header: bool = False
+) -> DataFrame:
     """Write a tab-separated flag line per usable record, and the record counts to ``counters/``."""
-    validated = validate_reviews(read_review_files(spark, input_path))
+    validated = validate_reviews(read_review_files(spark, input_path, by_header=by_header))
     observed, counters = observe(validated, **record_counters())
     flags = accepted(data_records(observed)).selectExpr(
         "app_id", "app_name", "review_id", "cast(is_helpful as int) as is_helpful"

@@ -22,7 +22,7 @@ from gleanery.functions.votes import (
     parse_number,
 )
 
-# Votes are the tenth field of an export, so a shorter record was cut off.
+# Votes are the tenth field of the usual export, so a shorter record was cut off.
 MIN_FIELDS = 10
 
 
@@ -43,7 +43,8 @@ def validate_reviews(reviews: DataFrame, threshold: int = HELPFUL_VOTES) -> Data
     Rows from CSV files carry ``n_fields`` and are also checked for their length.
     """
     votes = parse_number(clean_field(F.col("votes_helpful")))
-    is_short = F.col("n_fields") < MIN_FIELDS if "n_fields" in reviews.columns else F.lit(False)
+    needed = F.col("min_fields") if "min_fields" in reviews.columns else MIN_FIELDS
+    is_short = F.col("n_fields") < needed if "n_fields" in reviews.columns else F.lit(False)
     reason = (
         F.when(is_short, "short_record")
         .when(is_blank("app_id"), "blank_app_id")

@@ -35,6 +35,25 @@ def merge_copies(flags: DataFrame) -> DataFrame:
     )
 
 
+def conflicting_copies(flags: DataFrame) -> DataFrame:
+    """Describe each review id whose copies disagree on the game or on being helpful."""
+    per_game = flags.groupBy("review_id", "app_id").agg(
+        F.count("*").alias("n_copies"),
+        F.count_if("is_helpful").alias("n_helpful"),
+        F.min("seq").alias("seq"),
+        F.min_by("is_helpful", "seq").alias("is_helpful"),
+    )
+    merged = per_game.groupBy("review_id").agg(
+        F.sum("n_copies").alias("n_copies"),
+        F.count("*").alias("n_games"),
+        F.sum("n_helpful").alias("n_helpful"),
+        F.min("seq").alias("first_seq"),
+        F.min_by("app_id", "seq").alias("first_app_id"),
+        F.min_by("is_helpful", "seq").alias("first_is_helpful"),
+    )
+    return merged.where("n_games > 1 or n_helpful between 1 and n_copies - 1")
+
+
 def unseen_reviews(batch: DataFrame, history: DataFrame) -> DataFrame:
     """Keep the rows of ``batch`` that have a review id which occurs nowhere in ``history``."""
     sightings = batch.select("review_id", F.lit(False).alias("seen")).unionByName(

@@ -68,6 +68,12 @@ def review_stats_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_exports.export_raw_stats(spark, _restored(spark, data_dir), output)
 
 
+def review_stats_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw per-game statistics of the files whose header names the review columns."""
+    output = scratch_path(spark, "stats")
+    return review_exports.publish_stats_by_header(spark, _restored(spark, data_dir), output)
+
+
 def review_flags_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cleaned helpful flag per usable record, as read back from the tab-separated export."""
     output = scratch_path(spark, "flags")

@@ -1,7 +1,7 @@
 """DuckDB SQL for the queries in ``review_files``."""
 
 from gleanery.plans.reviews_sql import HALF_EVEN, VARIANTS, stripped
-from gleanery.sources.review_csv import ALL_FIELDS
+from gleanery.sources.review_csv import ALL_FIELDS, REVIEW_FIELDS
 
 _FIELDS = ", ".join(f"nullif(fields[{n}], '') AS {name}" for n, name in enumerate(ALL_FIELDS, 1))
 
@@ -13,7 +13,7 @@ _TEXT = r"""translate(
 _WITH = f"""
 WITH records AS (
     SELECT file_name, record_no, row_number() OVER (ORDER BY file_name, record_no) AS seq,
-        len(fields)::INTEGER AS n_fields, {_FIELDS},
+        fields, len(fields)::INTEGER AS n_fields, {_FIELDS},
         record_no = 1 AND coalesce(contains(lower(fields[2]), 'app_id'), false) AS is_header
     FROM (
         SELECT *, list_transform(
@@ -65,6 +65,21 @@ FROM any_stats
 
 REVIEW_STATS_CSV_EXPORT = f"{_WITH} SELECT * FROM raw_stats"
 
+_NAMED_FIELDS = ", ".join(
+    f"nullif(fields[list_position(names, '{name}')], '') AS {name}" for name in REVIEW_FIELDS
+)
+
+REVIEW_STATS_BY_HEADER = f"""
+WITH records AS ({_WITH} SELECT * FROM records), headers AS (
+    SELECT file_name, list_transform(fields, lambda field: lower(field)) AS names
+    FROM records WHERE record_no = 1
+), source AS (
+    SELECT seq, n_fields, {_NAMED_FIELDS} FROM records JOIN headers USING (file_name)
+    WHERE record_no > 1 AND {sorted(REVIEW_FIELDS)}
+        = list_sort(list_filter(names, lambda name: name IN {REVIEW_FIELDS}))
+), {VARIANTS} SELECT * FROM raw_stats
+"""
+
 REVIEW_FLAGS_EXPORT = f"""{_WITH}
 SELECT app_id, app_name, review_id, is_helpful::INTEGER AS is_helpful FROM flags
 """

@@ -60,6 +60,11 @@ def dedup_any(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select("app_id", "review_id", "is_helpful", "n_copies")
 
 
+def review_copy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews whose copies disagree on the game or on being helpful."""
+    return review_dedup.conflicting_copies(review_flags(_reviews(spark, data_dir)))
+
+
 def new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the newest delivery whose review id was never delivered before."""
     reviews = _reviews(spark, data_dir)

@@ -97,6 +97,13 @@ SELECT app_id,
 FROM counted GROUP BY app_id
 """
 
+REVIEW_COPY_CONFLICTS = f"""{_WITH}
+SELECT review_id, count(*) AS n_copies, count(DISTINCT app_id) AS n_games,
+    count(*) FILTER (is_helpful) AS n_helpful, min(seq) AS first_seq,
+    arg_min(app_id, seq) AS first_app_id, arg_min(is_helpful, seq) AS first_is_helpful
+FROM flags GROUP BY review_id HAVING n_games > 1 OR count(DISTINCT is_helpful) > 1
+"""
+
 VOTE_READINGS = f"""
 SELECT votes_helpful, n_rows, strict_votes,
     CASE WHEN isfinite(value) THEN trunc(value) + 0.0 END AS lenient_votes,

@@ -1,81 +1,175 @@
-"""Cutting a multi-line CSV file into records in parallel.
+"""Cutting CSV files into records, and records into fields, by one grammar at every file size.
 
-Spark's CSV reader gives a file with quoted line breaks to a single task, because a task that
-starts in the middle cannot tell whether it is inside quotes. Counting quotes settles that: a line
-starts a record exactly if an even number of them precedes it in the file.
+A quote opens a quoted field only at the start of a field; anywhere else it is text. A record ends
+at LF or CRLF outside quotes, and blank lines there are skipped. A quote that is never closed runs
+to the end of its file. These are the rules of Python's ``csv`` module.
+
+A small file is cut by one task. A task that starts in the middle of a large file cannot know
+whether it is inside quotes, so it works out both cases, and the blocks' outcomes are then chained.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gleanery.scratch import stage, stage_measured
+from gleanery import files
+from gleanery.scratch import stage
 from gleanery.sources.delimited import read_lines
 
+MAX_UNSPLIT_BYTES = 32 << 20
+
+_INSIDE = r'(?:[^"]++|"")*+'
+_OPENING = r'(?<![^,\n])"'
+_RECORD = rf'(?:[^"\n]++|{_OPENING}{_INSIDE}"?+|")++'
+_ENDS_QUOTED = rf'\A(?:[^"]++|{_OPENING}{_INSIDE}"|(?<=[^,])")*+"'
+_FIELD = rf',((?:"{_INSIDE}"?+)?+(?:[^,\r]++|\r(?!\z))*+)'
+_BLANK_LINES = ("", "\r")
+_PART_PATH = r"/file_name=([^/]+)/first_record=(\d+)/[^/]+$"
+
 
-def split_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Return ``path, record_no, record`` for files whose quotes are balanced; fail for others.
+def read_records(
+    spark: SparkSession,
+    path: str,
+    only: Sequence[str] | None = None,
+    max_unsplit_bytes: int = MAX_UNSPLIT_BYTES,
+) -> DataFrame:
+    """Return ``file_name, record_no, record`` for the files at or below ``path``, or ``only`` some.
 
-    No task sees more than one block of a file, and only records that span lines are regrouped.
+    ``file_name`` is relative to ``path``, and records count from 1. Files in folders named
+    ``file_name=<name>/first_record=<n>`` are read as the parts of one file.
     """
-    lines = stage(_count_within_blocks(read_lines(spark, paths)), "csv-lines")
-    unbalanced = F.min(F.when(F.col("ends_quoted"), F.col("path")))
-    blocks, found = stage_measured(_block_offsets(lines), "csv-blocks", unbalanced=unbalanced)
-    if found["unbalanced"]:
-        raise ValueError(f"unbalanced quotes in {found['unbalanced']}")
+    root = files.qualified(spark, path)
+    patterns = [path] if only is None else [_escape_glob(file) for file in only]
+    text = F.col("value")
+    first = 1 + text.startswith("\N{BYTE ORDER MARK}").cast("int")
+    content = text.substr(first, F.length(text) - text.endswith("\n").cast("int") - first + 1)
+    cut = F.array_remove(F.regexp_extract_all(content, F.lit(_RECORD), 0), "\r")
+    records = (
+        spark.read.text(patterns, wholetext=True, recursiveFileLookup=True)
+        .where(F.col("_metadata.file_size") <= max_unsplit_bytes)
+        .select(*_origin(root, F.col("_metadata.file_path")), cut.alias("records"))
+        .select("file_name", "earlier", F.posexplode_outer("records").alias("place", "record"))
+        .where(F.col("record").isNotNull())
+        .selectExpr("file_name", "earlier + place + 1 as record_no", "record")
+    )
+    oversize = _oversize_files(spark, patterns, max_unsplit_bytes)
+    return records.union(_split_records(spark, root, oversize)) if oversize else records
+
+
+def raw_fields(record: Column | str) -> Column:
+    """Return all fields of a record, however many, with their quotes."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
 
+
+def field_value(raw: Column) -> Column:
+    """Remove a field's enclosing quotes and undouble the inner ones; an empty field is null."""
+    inside, after = (F.regexp_extract(raw, rf'(?s)\A"({_INSIDE})"?+(.*)', n) for n in (1, 2))
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(raw.isin("", '"', '""'), None).when(raw.startswith('"'), unquoted).otherwise(raw)
+
+
+def _split_records(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
+    """No task sees more than one block of a file, and only records that span lines are regrouped."""
+    lines = stage(_follow_within_blocks(read_lines(spark, paths)), "csv-lines")
+    blocks = stage(_chain_blocks(lines).select("*", *_origin(root, F.col("path"))), "csv-blocks")
     numbered = lines.join(blocks, ["path", "block"]).withColumn(
-        "record_no",
-        F.col("records_before")
-        + F.when(F.col("opens_quoted"), F.col("starts_if_quoted")).otherwise(F.col("starts")),
+        "record_no", F.col("earlier") + F.col("records_before") + _actual("starts")
     )
-    is_whole = (F.col("flipped") == F.col("opens_quoted")) & (F.col("quotes") % 2 == 0)
+    is_whole = ~_actual("begins_quoted") & ~_actual("ends_quoted")
     pieces = F.sort_array(F.collect_list(F.struct("block", "position", "line")))
     joined = (
         numbered.where(~is_whole)
-        .groupBy("path", "record_no")
-        .agg(F.array_join(pieces["line"], "\n").alias("record"))
+        .groupBy("file_name", "record_no")
+        .agg(F.array_join(pieces["line"], "\n"))
     )
-    whole = numbered.where(is_whole).select("path", "record_no", F.col("line").alias("record"))
-    return whole.unionByName(joined)
+    whole = numbered.where(is_whole & ~F.col("line").isin(*_BLANK_LINES))
+    return whole.select("file_name", "record_no", "line").union(joined)
 
 
-def _count_within_blocks(lines: DataFrame) -> DataFrame:
-    """Count record starts up to each line, for a block that opens outside and inside quotes."""
-    so_far = (
-        Window.partitionBy("path", "block")
-        .orderBy("position")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    return (
-        lines.select("seq.*", "line", quotes.alias("quotes"))
-        .withColumn("flipped", (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 1)
-        .withColumns(
-            {
-                "starts": F.count_if(~F.col("flipped")).over(so_far),
-                "starts_if_quoted": F.count_if("flipped").over(so_far),
-            }
-        )
+def _follow_within_blocks(lines: DataFrame) -> DataFrame:
+    """Describe each line twice: ``_0`` if its block opens outside quotes, and ``_1`` if inside."""
+    in_block = Window.partitionBy("path", "block").orderBy("position")
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    line = F.col("line")
+    lines = lines.select(
+        "seq.*",
+        "line",
+        (line.contains('"') & line.rlike(_ENDS_QUOTED)).alias("exit_0"),
+        (~line.contains('"') | F.concat(F.lit('"'), line).rlike(_ENDS_QUOTED)).alias("exit_1"),
     )
+    outcomes = {}
+    for case in (0, 1):
+        begins_quoted = F.col(f"begins_quoted_{case}")
+        ends_quoted = F.when(begins_quoted, F.col("exit_1")).otherwise(F.col("exit_0"))
+        starts = F.count_if(~begins_quoted & ~line.isin(*_BLANK_LINES)).over(so_far)
+        outcomes |= {f"ends_quoted_{case}": ends_quoted, f"starts_{case}": starts}
+    return _with_entry_states(lines, in_block).withColumns(outcomes)
 
 
-def _block_offsets(lines: DataFrame) -> DataFrame:
+def _chain_blocks(lines: DataFrame) -> DataFrame:
     """Tell for each block whether it opens inside quotes and how many records start before it."""
-    whole_file = Window.partitionBy("path")
-    earlier = whole_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    opens_quoted = F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2 == 1
-    ends_quoted = F.sum("quotes").over(whole_file) % 2 == 1
-    starts = F.when(F.col("opens_quoted"), F.col("starts_if_quoted")).otherwise(F.col("starts"))
+    in_file = Window.partitionBy("path").orderBy("block")
+    blocks = lines.groupBy("path", "block").agg(
+        *(F.max_by(f"ends_quoted_{case}", "position").alias(f"exit_{case}") for case in (0, 1)),
+        *(F.max(f"starts_{case}").alias(f"starts_{case}") for case in (0, 1)),
+    )
+    records_before = F.sum(_actual("starts")).over(in_file) - _actual("starts")
     return (
-        lines.groupBy("path", "block")
-        .agg(
-            F.sum("quotes").alias("quotes"),
-            F.max("starts").alias("starts"),
-            F.max("starts_if_quoted").alias("starts_if_quoted"),
-        )
-        .withColumn("opens_quoted", opens_quoted)
-        .withColumn("records_before", F.coalesce(F.sum(starts).over(earlier), F.lit(0)))
-        .select("path", "block", "opens_quoted", "records_before", ends_quoted.alias("ends_quoted"))
+        _with_entry_states(blocks, in_file)
+        .withColumnRenamed("begins_quoted_0", "opens_quoted")
+        .select("path", "block", "opens_quoted", records_before.alias("records_before"))
+    )
+
+
+def _with_entry_states(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Chain steps that end inside quotes if ``exit_0`` when begun outside, or ``exit_1`` inside.
+
+    A step keeps the state, flips it or sets it. So a step begins in the state that was set last,
+    or else in the first one, flipped as often as has happened since.
+    """
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    flipped = F.count_if(F.col("exit_0") & ~F.col("exit_1")).over(earlier) % 2 == 1
+    setting = F.when(F.col("exit_0") == F.col("exit_1"), F.col("exit_0") != F.col("flipped"))
+    last_set = F.last(setting, ignorenulls=True).over(earlier)
+    states = {
+        f"begins_quoted_{case}": F.coalesce(last_set, F.lit(bool(case))) != F.col("flipped")
+        for case in (0, 1)
+    }
+    return steps.withColumn("flipped", flipped).withColumns(states).drop("flipped")
+
+
+def _actual(name: str) -> Column:
+    return F.when(F.col("opens_quoted"), F.col(f"{name}_1")).otherwise(F.col(f"{name}_0"))
+
+
+def _origin(root: str, uri: Column) -> list[Column]:
+    """Return the ``file_name`` that a file belongs to, and how many records come ``earlier``."""
+
+    def unescaped(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    path = unescaped(uri)
+    whole_name, first_record = (F.regexp_extract(path, _PART_PATH, group) for group in (1, 2))
+    name = (
+        F.when(whole_name != "", unescaped(whole_name))
+        .when(path == root, F.substring_index(path, "/", -1))
+        .otherwise(F.regexp_replace(path, rf"\A{re.escape(root)}/", ""))
     )
+    earlier = F.coalesce(first_record.try_cast("bigint") - 1, F.lit(0))
+    return [name.alias("file_name"), earlier.alias("earlier")]
+
+
+def _escape_glob(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _oversize_files(spark: SparkSession, patterns: list[str], limit: int) -> list[str]:
+    if sum(files.total_bytes(spark, pattern) for pattern in patterns) <= limit:
+        return []
+    listing = spark.read.load(patterns, "binaryFile", recursiveFileLookup=True)
+    oversize = listing.where(F.col("length") > limit).select("path").collect()
+    return [_escape_glob(row.path) for row in oversize]

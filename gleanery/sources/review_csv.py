@@ -1,25 +1,19 @@
 """Review exports: multi-line CSV files, and the archive table that keeps their raw records.
 
-Both readers return one row per record, whatever its width: ``file_name``, ``record_no`` (from 1),
+The readers return one row per record, whatever its width: ``file_name``, ``record_no`` (from 1),
 ``is_header``, ``n_fields`` and the requested fields as text. Empty and missing fields are null,
 and invalid UTF-8 becomes U+FFFD.
 """
 
-import re
-from collections.abc import Iterator, Sequence
-from urllib.parse import unquote
+from __future__ import annotations
+
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery import files
-from gleanery.shipping import ship_with_tasks
-from gleanery.sources.csv_records import split_records
-
-ship_with_tasks(__name__)
+from gleanery.scratch import stage_measured
+from gleanery.sources.csv_records import MAX_UNSPLIT_BYTES, field_value, raw_fields, read_records
 
 # The columns of the usual export, in file order.
 ALL_FIELDS = (
@@ -38,18 +32,12 @@ ALL_FIELDS = (
 )
 REVIEW_FIELDS = ("app_id", "app_name", "review_id", "votes_helpful")
 
-MAX_UNSPLIT_BYTES = 512 << 20
 MIN_RECORDS_PER_PART = 5_000
 MAX_RECORDS_PER_PART = 500_000
 
-_DIALECT = {
-    "quote": '"',
-    "escape": '"',
-    "mode": "PERMISSIVE",
-    "maxCharsPerColumn": "-1",
-    "columnNameOfCorruptRecord": "uneven_record",
-}
-_PART_PATH = re.compile(r"/file_name=([^/]+)/first_record=(\d+)/[^/]+$")
+
+class HeaderError(ValueError):
+    """A file's header lacks a needed column, or has it twice."""
 
 
 def read_review_files(
@@ -57,53 +45,64 @@ def read_review_files(
     path: str,
     fields: Sequence[str] = REVIEW_FIELDS,
     *,
-    layout: Sequence[str] = ALL_FIELDS,
+    by_header: bool = False,
     only: Sequence[str] | None = None,
-    line_end: str = "\n",
     max_unsplit_bytes: int = MAX_UNSPLIT_BYTES,
 ) -> DataFrame:
     """Read the CSV files at or below ``path``, or just those of them listed in ``only``.
 
-    Files up to ``max_unsplit_bytes`` are read by one task each, without a shuffle. Larger ones
-    are cut into records by many tasks first. ``file_name`` is relative to ``path``. ``layout``
-    names the columns in file order; ``header_of`` finds it for an unusual export.
+    Fields are taken from their places in ``ALL_FIELDS``. With ``by_header`` they are found by the
+    names in each file's first record instead, and a file that lacks one is a ``HeaderError``.
     """
-    root = files.qualified(spark, path)
-    patterns = [path] if only is None else [_escape_glob(file) for file in only]
-    records = (
-        spark.read.schema(_schema(layout))
-        .options(**_DIALECT)
-        .csv(patterns, multiLine=True, lineSep=line_end, recursiveFileLookup=True)
-        .where(F.col("_metadata.file_size") <= max_unsplit_bytes)
-        .withColumn("origin", _count_off(root, F.col("_metadata.file_path")))
-        .select("origin.*", *_record_columns(fields, layout))
-    )
-    oversize = _oversize_files(spark, patterns, max_unsplit_bytes)
-    if not oversize:
-        return records
-    text = F.col("record") if line_end == "\n" else F.regexp_replace("record", r"\r\z", "")
-    split = (
-        split_records(spark, oversize)
-        .withColumn("origin", _locate(root, F.col("path"), F.col("record_no")))
-        .select("origin.*", text.alias("record_bytes"))
-    )
-    return records.unionByName(parse_archive(split, fields, layout))
+    records = read_records(spark, path, only, max_unsplit_bytes)
+    if by_header:
+        return parse_by_header(records, fields, strict=True)[0]
+    return _parse_by_place(records, fields)
 
 
-def header_of(spark: SparkSession, file: str) -> list[str]:
-    """Return the lower-cased column names in a file's first line."""
-    return [name.lower() for name in spark.read.options(**_DIALECT).csv(file, header=True).columns]
+def parse_archive(archive: DataFrame, fields: Sequence[str] = REVIEW_FIELDS) -> DataFrame:
+    """Parse a table of raw records (``file_name, record_no, record_bytes``) in place."""
+    records = archive.withColumn("record", F.col("record_bytes").cast("string"))
+    return _parse_by_place(records, fields)
 
 
-def parse_archive(
-    archive: DataFrame, fields: Sequence[str] = REVIEW_FIELDS, layout: Sequence[str] = ALL_FIELDS
-) -> DataFrame:
-    """Parse a table of raw records (``file_name, record_no, record_bytes``) in place."""
-    parsed = F.from_csv(F.col("record_bytes").cast("string"), _schema(layout), _DIALECT)
-    # A generator keeps later filters from each parsing the record again.
-    return archive.select("file_name", "record_no", F.inline(F.array(parsed))).select(
-        "file_name", "record_no", *_record_columns(fields, layout)
+def parse_by_header(
+    records: DataFrame, fields: Sequence[str], strict: bool
+) -> tuple[DataFrame, DataFrame]:
+    """Parse the files whose first record names each of ``fields`` once, in any case and order.
+
+    Returns their rows, with the ``min_fields`` that a record needs to hold all of those fields,
+    and the refused files with their ``missing`` and ``repeated`` names. With ``strict``, a refused
+    file is a ``HeaderError``.
+    """
+
+    def occurrences(name: Column) -> Column:
+        return F.size(F.filter("names", lambda other: other == name))
+
+    wanted, is_refused = F.lit(list(fields)), F.size(F.concat("missing", "repeated")) > 0
+    names = F.transform(raw_fields("record"), lambda raw: F.lower(field_value(raw)))
+    layouts, totals = stage_measured(
+        records.where(F.col("record_no") == 1)
+        .withColumn("names", names)
+        .select(
+            "file_name",
+            F.transform(wanted, lambda x: F.array_position("names", x).cast("int")).alias("places"),
+            F.filter(wanted, lambda name: occurrences(name) == 0).alias("missing"),
+            F.filter(wanted, lambda name: occurrences(name) > 1).alias("repeated"),
+        ),
+        "layouts",
+        n_refused=F.count_if(is_refused),
     )
+    refused = layouts.where(is_refused).drop("places")
+    if strict and totals["n_refused"]:
+        name, missing, repeated = refused.orderBy("file_name").first()
+        raise HeaderError(
+            f"{totals['n_refused']} files are refused; {name} lacks {missing} and repeats {repeated}"
+        )
+    located = records.join(layouts.where(~is_refused).select("file_name", "places"), "file_name")
+    places = {name: F.col("places")[number] - 1 for number, name in enumerate(fields)}
+    min_fields = F.array_max("places").alias("min_fields")
+    return _parse(located, places, F.lit(True), min_fields), refused
 
 
 def restore_files(archive: DataFrame, folder: str) -> None:
@@ -135,70 +134,20 @@ def data_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _schema(layout: Sequence[str]) -> str:
-    """Declare all fields as text, and a column for any record that has fewer or more of them."""
-    return ", ".join(f"`{name}` string" for name in (*layout, "uneven_record"))
-
-
-def _record_columns(fields: Sequence[str], layout: Sequence[str]) -> list[Column | str]:
-    names_column = F.coalesce(F.col("app_id").rlike("(?i)app_id"), F.lit(False))
-    separators = F.regexp_replace("uneven_record", '(?<![^,])(?:"[^"]*+")++|[^,]++', "")
-    return [
-        ((F.col("record_no") == 1) & names_column).alias("is_header"),
-        F.coalesce(F.length(separators) + 1, F.lit(len(layout))).alias("n_fields"),
-        *fields,
-    ]
-
+def _parse_by_place(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    names_column = F.get("fields", ALL_FIELDS.index("app_id")).rlike("(?i)app_id").eqNullSafe(True)
+    return _parse(records, {name: ALL_FIELDS.index(name) for name in fields}, names_column)
 
-def _escape_glob(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
-
-def _oversize_files(spark: SparkSession, patterns: list[str], limit: int) -> list[str]:
-    if sum(files.total_bytes(spark, pattern) for pattern in patterns) <= limit:
-        return []
-    listing = spark.read.load(patterns, "binaryFile", recursiveFileLookup=True)
-    oversize = listing.where(F.col("length") > limit).select("path").collect()
-    return [_escape_glob(row.path) for row in oversize]
-
-
-def _origin_of(root: str, uri: str) -> tuple[str, int]:
-    """Return the export that a file belongs to, and how many of its records come earlier."""
-    path = unquote(uri)
-    if part := _PART_PATH.search(path):
-        return unquote(part[1]), int(part[2]) - 1
-    return (path.rpartition("/")[2] if path == root else path.removeprefix(f"{root}/")), 0
-
-
-def _origins(root: str, uris: pa.Array, places: np.ndarray) -> pa.Array:
-    encoded = pc.dictionary_encode(uris)
-    known = [_origin_of(root, uri) for uri in encoded.dictionary.to_pylist()]
-    names = pa.array([name for name, _ in known], pa.string()).take(encoded.indices)
-    earlier = np.array([count for _, count in known], np.int64)[encoded.indices.to_numpy()]
-    return pa.StructArray.from_arrays([names, earlier + places], ["file_name", "record_no"])
-
-
-def _locate(root: str, uri: Column, place: Column) -> Column:
-    @F.arrow_udf("file_name string, record_no bigint")
-    def locate(uris: pa.Array, places: pa.Array) -> pa.Array:
-        return _origins(root, uris, places.to_numpy())
-
-    return locate(uri, place)
-
-
-def _count_off(root: str, uri: Column) -> Column:
-    """Number records as the scan yields them, which a window could do only after a shuffle."""
-
-    @F.arrow_udf("file_name string, record_no bigint")
-    def count_off(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        seen: dict[str, int] = {}
-        for uris in batches:
-            runs = pc.run_end_encode(uris)
-            places, start = np.empty(len(uris), np.int64), 0
-            for file, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
-                places[start:end] = seen.get(file, 0) + np.arange(1, end - start + 1)
-                seen[file], start = places[end - 1], end
-            yield _origins(root, uris, places)
-
-    # The result depends on the rows before, so no filter may be moved below it.
-    return count_off.asNondeterministic()(uri)
+def _parse(
+    records: DataFrame, places: dict[str, Column | int], looks_like_header: Column, *more: Column
+) -> DataFrame:
+    # A generator keeps later filters from each cutting the record again.
+    return records.withColumn("fields", F.explode(F.array(raw_fields("record")))).select(
+        "file_name",
+        "record_no",
+        ((F.col("record_no") == 1) & looks_like_header).alias("is_header"),
+        F.size("fields").alias("n_fields"),
+        *(field_value(F.get("fields", place)).alias(name) for name, place in places.items()),
+        *more,
+    )

@@ -73,6 +73,7 @@ def start_csv_watch(
     store_path: str,
     files_per_batch: int = 1000,
     interval: str | None = None,
+    by_header: bool = False,
 ) -> StreamingQuery:
     """Add each CSV file that appears in a folder to the raw statistics, exactly once.
 
@@ -82,8 +83,8 @@ def start_csv_watch(
 
     def apply(batch: DataFrame, pending: Snapshot) -> None:
         if paths := [row.path for row in batch.collect()]:
-            records = data_records(read_review_files(batch.sparkSession, folder, only=paths))
-            GAME_COUNTS.upsert(pending, raw_stats(records).drop("helpful_percentage"))
+            records = read_review_files(batch.sparkSession, folder, only=paths, by_header=by_header)
+            GAME_COUNTS.upsert(pending, raw_stats(data_records(records)).drop("helpful_percentage"))
 
     arrivals = (
         spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)

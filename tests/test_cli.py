@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 
 from gleanery.cli import main
+from gleanery.streaming.reviews import read_raw_stats
 from tests.support import assert_rows, text_of, write_tables
 
 
@@ -17,6 +18,24 @@ def test_review_commands_feed_each_other(spark, tmp_path):
     assert "1,A,2,1,50.0,Spark,2024-03-01" in text_of(tmp_path / "marts/raw/2024-03-01/v000001")
 
 
+def test_commands_read_reordered_columns_and_windows_line_ends(spark, tmp_path, capsys):
+    (tmp_path / "in").mkdir()
+    lines = ["review_id,app_name,app_id,votes_helpful", "r,A,1,5", "s,A,1,0", ""]
+    (tmp_path / "in/a.csv").write_bytes("\r\n".join(lines).encode())
+    jobs = ["ingest-typed", "report-first-wins", "report-any-wins", "build-marts", "watch-csv"]
+    for job in [*jobs, "ingest-typed"]:
+        main([job, f"{tmp_path}/in", f"{tmp_path}/{job}", "--by-header"])
+
+    typed = spark.read.parquet(f"{tmp_path}/ingest-typed/reviews/v000002")
+    assert_rows(typed.select("review_id", "votes_helpful"), [("r", 5), ("s", 0)])
+    assert text_of(tmp_path / "report-first-wins/report/v000001") == "A (ID: 1) - 1 (50.0%)\n"
+    assert text_of(tmp_path / "report-any-wins/report/v000001") == "A (ID1) - 1 (50%)\n"
+    assert "1,A,1,50.0," in text_of(*tmp_path.glob("build-marts/marts/dedup/*/v000001"))
+    assert_rows(read_raw_stats(spark, f"{tmp_path}/watch-csv"), [("1", "A", 2, 1, 50.0)])
+    main(["list-superseded", f"{tmp_path}/ingest-typed/reviews"])
+    assert capsys.readouterr().out == f"{tmp_path}/ingest-typed/reviews/v000001\n"
+
+
 def test_register_index_and_search(spark, tmp_path, capsys):
     data = write_tables(
         tmp_path / "data",

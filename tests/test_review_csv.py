@@ -6,15 +6,16 @@ import random
 
 import pytest
 
+from gleanery.jobs.review_exports import publish_stats_by_header
 from gleanery.session import overridden
 from gleanery.sources.review_csv import (
     ALL_FIELDS,
-    header_of,
+    HeaderError,
     parse_archive,
     read_review_files,
     restore_files,
 )
-from tests.support import frame, rows_of
+from tests.support import assert_rows, frame, rows_of
 
 HEADER = ",".join(ALL_FIELDS).encode()
 PIECES = [b"a", b" ", b",", b'"', b"\n", b"\r\n", b"\r", b"\\", b"\t", b"#", b"\xff", "я🎲".encode()]
@@ -98,22 +99,56 @@ def test_a_ten_megabyte_field_survives(spark, tmp_path, max_unsplit_bytes):
 
 @pytest.mark.parametrize("max_unsplit_bytes", [1, 1 << 30])
 def test_windows_line_ends(spark, tmp_path, max_unsplit_bytes):
-    folder = write_exports(tmp_path, {"a.csv": [b'0,7,"x\ny"', b"1,8,z"]}, b"\r\n")
-    records = read_review_files(
-        spark, f"{folder}/a.csv", line_end="\r\n", max_unsplit_bytes=max_unsplit_bytes
-    )
-    assert rows_of(records, "file_name", "app_name") == [("a.csv", "x\ny"), ("a.csv", "z")]
+    folder = write_exports(tmp_path, {"a.csv": [b'0,7,"x\r\ny\r"', b"", b"1,8,z"]}, b"\r\n")
+    records = read_review_files(spark, f"{folder}/a.csv", max_unsplit_bytes=max_unsplit_bytes)
+    assert rows_of(records, "file_name", "app_name") == [("a.csv", "x\r\ny\r"), ("a.csv", "z")]
 
 
-def test_columns_in_another_order_are_found_by_their_header(spark, tmp_path):
-    lines = [b",Votes_Helpful,author.id,review_id,app_name,app_id", b"0,5,x,r,Alpha,7"]
-    folder = write_exports(tmp_path, {"a.csv": lines})
-    records = read_review_files(spark, folder, layout=header_of(spark, f"{folder}/a.csv"))
-    [record] = rows_of(records.where("not is_header"))
-    assert record == ("a.csv", 2, False, 6, "7", "Alpha", "r", "5")
+@pytest.mark.parametrize("max_unsplit_bytes", [1, 1 << 30])
+def test_stray_quotes_and_blank_lines_read_alike_at_any_size(spark, tmp_path, max_unsplit_bytes):
+    chance, expected = random.Random(6), []
+    texts = {
+        f"{n} +%.csv": "".join(chance.choices(['"', '"', ",", "\n", "\r\n", "a", "я"], k=1500))
+        for n in range(6)
+    }
+    texts |= {"wide.csv": "x," * 29_999 + 'x\n0,7,5" disk\n\n1,8', "open.csv": '0,"a\n\nb'}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(f"\N{BYTE ORDER MARK}{text}a".encode())
+        for number, fields in enumerate(filter(None, csv.reader(io.StringIO(f"{text}a", ""))), 1):
+            padded = [field or None for field in (fields + [""] * 12)[:12]]
+            expected.append((name, number, False, len(fields), *padded))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": 500}):
+        records = read_review_files(
+            spark, str(tmp_path), ALL_FIELDS, max_unsplit_bytes=max_unsplit_bytes
+        )
+        assert_rows(records, expected)
 
 
-def test_splitting_refuses_unbalanced_quotes(spark, tmp_path):
-    folder = write_exports(tmp_path, {"a.csv": [b'0,7,5" disk', b"1,8"]})
-    with pytest.raises(ValueError, match="unbalanced quotes"):
-        read_review_files(spark, folder, max_unsplit_bytes=1)
+@pytest.mark.parametrize("max_unsplit_bytes", [1, 1 << 30])
+def test_columns_are_found_by_the_header_of_each_file(spark, tmp_path, max_unsplit_bytes):
+    exports = {
+        "a.csv": [b",Votes_Helpful,author.id,review_id,app_name,app_id", b"0,5,x,r,Alpha,7"],
+        "b.csv": [b'app_id,"app_name",review_id,votes_helpful\r', b"8,Beta,s,4\r", b"9\r"],
+    }
+    folder = write_exports(tmp_path, exports)
+    records = read_review_files(spark, folder, by_header=True, max_unsplit_bytes=max_unsplit_bytes)
+    assert rows_of(records.where("not is_header").drop("is_header")) == [
+        ("a.csv", 2, 6, "7", "Alpha", "r", "5", 6),
+        ("b.csv", 2, 4, "8", "Beta", "s", "4", 4),
+        ("b.csv", 3, 1, "9", None, None, None, 4),
+    ]
+
+
+def test_a_file_without_a_usable_header_is_reported_or_an_error(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    exports = {
+        "bad.csv": [b"app_id,APP_ID,app_name, review_id,votes_helpful", b"1,1,A,r,5"],
+        "good.csv": [b"app_id,app_name,review_id,votes_helpful", b"2,B,r,5"],
+    }
+    folder = write_exports(tmp_path / "in", exports)
+    stats = publish_stats_by_header(spark, folder, f"{tmp_path}/out")
+    assert rows_of(stats) == [("2", "B", 1, 1, 100.0)]
+    refused = spark.read.parquet(f"{tmp_path}/out/refused/v000001")
+    assert rows_of(refused) == [("bad.csv", ["review_id"], ["app_id"])]
+    with pytest.raises(HeaderError, match="bad.csv lacks"):
+        read_review_files(spark, folder, by_header=True)
