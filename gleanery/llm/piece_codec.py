@@ -42,7 +42,9 @@ class _Lexicon(NamedTuple):
 
     def places(self, hashes: np.ndarray) -> pa.Array:
         """Return where each word is, or null."""
-        places = self.hashes.searchsorted(hashes)
+        # Searching in order keeps the lexicon's pages in the cache.
+        order, places = np.argsort(hashes), np.empty(len(hashes), np.int64)
+        places[order] = self.hashes.searchsorted(hashes[order])
         found = places < len(self.hashes)
         found[found] = self.hashes[places[found]] == hashes[found]
         return pa.array(places, mask=~found)
@@ -131,7 +133,7 @@ def _word_counts(documents: DataFrame, model: Broadcast) -> DataFrame:
         .where(F.octet_length("word") <= MAX_LATTICE_BYTES)
         .groupBy("word")
         .agg(F.floor(F.log2(F.sum("count"))).cast("int").alias("frequency_class"))
-        .withColumn("word_hash", F.arrow_udf(hash_words, "bigint")("word"))
+        .select(F.arrow_udf(hash_words, "bigint")("word").alias("word_hash"), "*")
     )
 
 

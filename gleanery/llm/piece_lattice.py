@@ -35,14 +35,13 @@ def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
     """Return an ``edge`` for each piece in a word, and for each character that is not a piece."""
     longest = pc.max(pc.utf8_length(model.pieces["piece"])).as_py()
     end, length = F.col("end"), F.col("length")
+    unknown = {"score": F.lit(pc.min(model.pieces["score"]).as_py() - 10).cast("float")}
+    if model.by_merges:
+        unknown |= {"split": F.lit(0), "absorbed": F.array(F.lit(-math.inf).cast("float"))}
     # The vocabulary is fixed, and small.
     pieces = F.broadcast(words.sparkSession.createDataFrame(model.pieces))
-    unknown_score = pc.min(model.pieces["score"]).as_py() - 10
-    fields = [F.coalesce("score", F.lit(unknown_score)).cast("float").alias("score")]
-    if model.by_merges:
-        absorbed = F.coalesce("absorbed", F.array(F.lit(-math.inf))).cast("array<float>")
-        fields += [F.col("split").cast("int").alias("split"), absorbed.alias("absorbed")]
-    edge = F.struct(end, length, F.col("id").cast("int").alias("id"), *fields)
+    fields = (F.coalesce(name, default).alias(name) for name, default in unknown.items())
+    edge = F.struct(end, length, "id", *fields)
     return (
         words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
         .withColumn("length", F.explode(F.sequence(F.lit(1), F.least(end, F.lit(longest)))))
@@ -61,8 +60,9 @@ def _viterbi(edges: Column, challenge) -> Column:
 
     def step(table: Column, edge: Column) -> Column:
         wins, entry = challenge(table, edge)
+        extended = F.when(edge["length"] == 1, F.concat(table, F.array(entry)))
         replaced = F.concat(F.slice(table, 1, edge["end"] - 1), F.array(entry))
-        return F.when((edge["length"] == 1) | wins, replaced).otherwise(table)
+        return extended.when(wins, replaced).otherwise(table)
 
     return F.aggregate(edges, F.slice(edges, 1, 0), step)
 
@@ -71,15 +71,15 @@ def _after_comparison(table: Column, edge: Column) -> tuple[Column, Column]:
     """The path through this edge wins if its total is no lower; the entry's score is that total."""
     before = F.get(table, edge["end"] - edge["length"] - 1)["score"]
     total = F.coalesce(before, F.lit(0).cast("float")) + edge["score"]
-    return total >= F.get(table, edge["end"] - 1)["score"], edge.withField("score", total)
+    return total >= F.element_at(table, edge["end"])["score"], edge.withField("score", total)
 
 
 def _after_merge(table: Column, edge: Column) -> tuple[Column, Column]:
     """The edge wins if its right part stands here, and its left part is free until they merge."""
     right_length = edge["length"] - edge["split"]
-    right_stands = F.get(table, edge["end"] - 1)["length"] == right_length
-    before = F.get(table, edge["end"] - right_length - 1)
-    return right_stands & (F.get(before["absorbed"], edge["split"] - 1) < edge["score"]), edge
+    right_stands = F.element_at(table, edge["end"])["length"] == right_length
+    absorbed = F.element_at(table, edge["end"] - right_length)["absorbed"]
+    return right_stands & (F.try_element_at(absorbed, edge["split"]) < edge["score"]), edge
 
 
 def _best_path(table: Column, first_byte_id: int) -> Column:

@@ -17,6 +17,13 @@ from gleanery.llm.batches import Words, binaries, raw_bytes
 SPACE_MARK = "▁"
 # In no piece, so it separates a word from the space that SentencePiece puts before every text.
 _SHIELD = "\0"
+_COLUMN_TYPES = {
+    "piece": pa.string(),
+    "id": pa.int32(),
+    "score": pa.float32(),
+    "split": pa.int32(),
+    "absorbed": pa.list_(pa.float32()),
+}
 
 
 @dataclass(frozen=True)
@@ -63,7 +70,8 @@ class PieceModel:
             for piece, (score, number) in scores.items()
             if (history := _merge_history(piece, scores) if by_merges else {}) is not None
         ]
-        table, joinable = pa.Table.from_pylist(rows), _joinable_bytes(scores)
+        schema = pa.schema({name: _COLUMN_TYPES[name] for name in rows[0]})
+        table, joinable = pa.Table.from_pylist(rows, schema), _joinable_bytes(scores)
         return cls(source, by_merges, table, pa.array(spellings), first_byte_id, joinable)
 
     def split(self, texts: pa.Array) -> Words:
