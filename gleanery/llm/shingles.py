@@ -28,6 +28,7 @@ LEVEL_BITS = 7
 HASH_BITS = 63 - LEVEL_BITS
 N_COUNTERS = 1 << 22
 _COUNTER_RANGES = 128
+_COUNTERS_PER_RUN = 16
 _MERGE_FAN_IN = 512
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -91,12 +92,16 @@ def frequency_levels(documents: DataFrame, n: int) -> np.ndarray:
         grouped = partial.withColumn("group", F.spark_partition_id() % n_tables)
         partial = grouped.groupBy("part", "group").applyInArrow(merge, schema)
     counts = _counters(partial.toArrow().sort_by("part"))
-    if not len(counts):
-        return np.zeros(N_COUNTERS, np.uint8)
-    values, repeats = np.unique(counts, return_counts=True)
-    mass = values.astype(np.float64) * repeats
-    level_of_value = ((np.cumsum(mass) - mass) / mass.sum() * (1 << LEVEL_BITS)).astype(np.uint8)
-    return level_of_value[np.searchsorted(values, counts)]
+    return _equal_mass_levels(counts) if len(counts) else np.zeros(N_COUNTERS, np.uint8)
+
+
+def _equal_mass_levels(counts: np.ndarray) -> np.ndarray:
+    runs = np.sort(counts).reshape(-1, _COUNTERS_PER_RUN)
+    mass = np.cumsum(runs.sum(axis=1, dtype=np.float64))
+    shares = np.arange(1, 1 << LEVEL_BITS) / (1 << LEVEL_BITS)
+    bounds = runs[mass.searchsorted(shares * mass[-1]), -1]
+    parts = counts.reshape(_COUNTER_RANGES, -1)
+    return np.concatenate([bounds.searchsorted(part).astype(np.uint8) for part in parts])
 
 
 def _counters(table: pa.Table) -> np.ndarray:
