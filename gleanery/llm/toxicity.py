@@ -20,6 +20,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -42,6 +43,7 @@ SURE_STRENGTH = 7.0
 # Each insult is also shown with a character inserted, at this cost.
 DISGUISE_COST = 100.0
 _SLICE_BYTES = 12 << 20
+_REMEMBERED_WORDS = 500_000
 _POOLING_BYTES = 128 << 10
 _TRAINING_ROWS_PER_TASK = 1000
 
@@ -66,11 +68,29 @@ class ToxicityModel:
             terms[rows] = np.einsum("ij,j->i", _powers(kernels), self.coefficients)
         return terms
 
+
+class _Examiner:
+    """Applies a model to slice after slice, remembering the terms of the first words it meets."""
+
+    def __init__(self, model: ToxicityModel):
+        self._model, self._words, self._terms = model, pa.array([], pa.string()), np.empty(0)
+
+    def _word_terms(self, words: pa.Array) -> np.ndarray:
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy()
+        terms, is_new = np.empty(len(words)), places < 0
+        terms[~is_new] = self._terms[places[~is_new]]
+        terms[is_new] = self._model.word_terms(words.filter(is_new))
+        if len(self._words) < _REMEMBERED_WORDS:
+            self._words = pa.concat_arrays([self._words, words.filter(is_new)])
+            self._terms = np.concatenate((self._terms, terms[is_new]))
+        return terms
+
     def examine(self, texts: pa.Array) -> pa.Array:
         """Return each text's ``summaries`` of margins, and its worst ``sentences``, normalised."""
         sentences = split_sentences(texts)
         (vocabulary, codes, word_offsets), offsets = sentences
-        margins = self.bias + np.add.reduceat(self.word_terms(vocabulary)[codes], word_offsets[:-1])
+        terms = self._word_terms(vocabulary)[codes]
+        margins = self._model.bias + np.add.reduceat(terms, word_offsets[:-1])
         verdicts, summaries, worst = np.tanh(margins), [], [np.empty(0, int)]
         for start, stop in pairwise(offsets):
             order = start + np.argsort(-margins[start:stop], kind="stable")
@@ -133,7 +153,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _examined(model: ToxicityModel) -> Column:
     fields = "summaries array<double>, sentences array<struct<margin: double, words: string>>"
-    return map_texts(model.examine, fields, _SLICE_BYTES)
+    return map_texts(_Examiner(model).examine, fields, _SLICE_BYTES)
 
 
 def _suspects(worst: list[Row]) -> list[Row]:
@@ -244,9 +264,10 @@ def fit_linear_svm(
     weights = np.zeros(design.shape[1])
     for _ in range(max_steps):
         support = slack(weights) > 0
-        weighted = design[support].T * costs[support]
-        normal = np.diag(penalty) + weighted @ design[support]
-        step = np.linalg.solve(normal, weighted @ signs[support]) - weights
+        roots, weighted = np.sqrt(costs[support]), design[support]
+        weighted *= roots[:, None]
+        normal = np.diag(penalty) + weighted.T @ weighted
+        step = np.linalg.solve(normal, (roots * signs[support]) @ weighted) - weights
         before = objective(weights)
         weights = min((weights + step / 2**halvings for halvings in range(8)), key=objective)
         if before - objective(weights) <= 1e-6 * before:
