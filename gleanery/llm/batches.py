@@ -67,11 +67,14 @@ def slices(
 ) -> Iterator[pa.Array]:
     """Cut an array into runs of about ``limit`` bytes, or of that much in the given ``sizes``.
 
-    Working memory then does not follow the size of Spark's batches.
+    Working memory then does not follow the size of Spark's batches. It is handed back after the
+    last run, since Spark keeps idle workers alive.
     """
     sizes = pc.binary_length(values).to_numpy() if sizes is None else sizes
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // limit)) + 1
-    return (values[start:stop] for start, stop in pairwise([0, *cuts, len(values)]))
+    for start, stop in pairwise([0, *cuts, len(values)]):
+        yield values[start:stop]
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
