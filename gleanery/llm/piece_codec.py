@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +53,17 @@ class _Lexicon(NamedTuple):
         return self.ids.take(self.places(hashes)).cast(pa.list_(pa.int32()))
 
 
+class _Shared:
+    """Broadcasts an object by its fields, since executors may be unable to import its class."""
+
+    def __init__(self, context: SparkContext, kind: type, fields: dict):
+        self._kind, self._fields = kind, context.broadcast(fields)
+
+    @property
+    def value(self):
+        return self._kind(**self._fields.value)
+
+
 def encode_pieces(
     documents: DataFrame, model: PieceModel, broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
@@ -62,12 +73,12 @@ def encode_pieces(
     often it is repeated, and keeps its other columns. An empty table gives no rows.
     """
     context = documents.sparkSession.sparkContext
-    shared_model = context.broadcast(model)
+    shared_model = _Shared(context, PieceModel, vars(model))
     words, n_words = stage_counted(_word_counts(documents, shared_model), "words")
     dealt = words.repartition(1 + n_words // WORDS_PER_TASK, "word")
     lexicon = stage(segment_words(dealt, model).drop("word"), "lexicon")
     frequent, rare = _split_lexicon(lexicon, len(model.spellings), broadcast_bytes)
-    shared_frequent = context.broadcast(frequent)
+    shared_frequent = _Shared(context, _Lexicon, frequent._asdict())
 
     def assemble(texts: pa.Array, rare_words: pa.Array) -> pa.Array:
         own = _Lexicon.of(*rare_words.flatten().flatten())
@@ -113,7 +124,7 @@ def decoded(ids: Column | str, model: PieceModel) -> Column:
     return F.when(text.startswith(" "), F.substr(text, F.lit(2))).otherwise(text)
 
 
-def _word_counts(documents: DataFrame, model: Broadcast) -> DataFrame:
+def _word_counts(documents: DataFrame, model: _Shared) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counted = []
@@ -152,7 +163,7 @@ def _split_lexicon(
     return frequent, lexicon.where(~fits) if highest_left >= 0 else None
 
 
-def _missing_words(model: Broadcast, frequent: Broadcast) -> Column:
+def _missing_words(model: _Shared, frequent: _Shared) -> Column:
     """Return the hashes of the distinct words of ``text`` that were not broadcast."""
 
     def missing(texts: pa.Array) -> pa.Array:
