@@ -125,20 +125,20 @@ def _removals(lines: DataFrame, near: DataFrame) -> DataFrame:
     )
 
 
+def _meetings(probes: DataFrame) -> DataFrame:
+    """Keep each distinct probe whose entry is indexed and is shared by different lines."""
+    with scratch_scope(probes.sparkSession) as keep:
+        probes = stage(probes, "probes")
+        is_shared = (F.min("line_hash") != F.max("line_hash")) & F.bool_or("indexed")
+        shared = probes.groupBy("entry").agg(is_shared.alias("met")).where("met").select("entry")
+        met = probes.join(stage_lookup(shared, "shared"), "entry", "left_semi")
+        distinct = met.groupBy("entry", "line_hash").agg(F.bool_or("indexed").alias("indexed"))
+        return keep(distinct, "meetings")
+
+
 def _near_repeats(lines: DataFrame, max_edits: int, chars_per_edit: int) -> DataFrame:
     """Return the ``line_hash`` of each distinct line that is near to an earlier one."""
-    probes = _probes(lines, max_edits, chars_per_edit)
-    shared = (
-        probes.groupBy("entry")
-        .agg(((F.min("line_hash") != F.max("line_hash")) & F.bool_or("indexed")).alias("met"))
-        .where("met")
-    )
-    meetings = stage(
-        probes.join(stage_lookup(shared.select("entry"), "shared"), "entry", "left_semi")
-        .groupBy("entry", "line_hash")
-        .agg(F.bool_or("indexed").alias("indexed")),
-        "meetings",
-    )
+    meetings = _meetings(_probes(lines, max_edits, chars_per_edit))
     wanted = stage_lookup(meetings.select("line_hash").distinct(), "wanted")
     texts = (
         lines.join(wanted, "line_hash", "left_semi")
@@ -173,7 +173,10 @@ def _probes(lines: DataFrame, max_edits: int, chars_per_edit: int) -> DataFrame:
     reach = F.least(segment, edits - segment)
     from_the_end = length - (edits + 1 - segment) * width
     start = F.when(2 * segment <= edits, segment * width).otherwise(from_the_end) + shift
-    substring = F.col("line").substr((start + 1).cast("int"), width.cast("int"))
+    span = (start + 1).cast("int"), width.cast("int")
+    # In an ASCII line, a substring is found without counting the characters before it.
+    by_bytes = F.when(length == F.length("bytes"), F.col("bytes").substr(*span))
+    substring = by_bytes.otherwise(F.col("line").substr(*span).cast("binary"))
     moves = [
         F.struct(F.lit(number).alias("segment"), F.lit(move).alias("shift"))
         for number in range(max_edits + 1)
@@ -181,7 +184,7 @@ def _probes(lines: DataFrame, max_edits: int, chars_per_edit: int) -> DataFrame:
         if abs(move) <= min(number, max_edits - number)
     ]
     return (
-        lines.withColumn("length", F.length("line"))
+        lines.withColumns({"length": F.length("line"), "bytes": F.col("line").cast("binary")})
         .withColumn("band", F.explode_outer(F.sequence(lowest_band, own_band)))
         .where(edits > 0)
         .select("*", F.inline(F.array(*moves)))
