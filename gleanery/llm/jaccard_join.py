@@ -26,7 +26,7 @@ from xxhash import xxh3_128_digest
 
 from gleanery.llm.batches import map_texts, offsets_of, whole_text
 from gleanery.llm.components import component_roots, spanning_stars
-from gleanery.llm.shingles import frequency_levels, shingle_sets
+from gleanery.llm.shingles import SLICE_BYTES, frequency_levels, shingle_sets
 from gleanery.operators.joins import stage_lookup
 from gleanery.scratch import scratch_scope, stage
 
@@ -109,7 +109,7 @@ def _summaries(documents: DataFrame, n: int, share: Fraction, levels: Broadcast)
         parts = [pa.array(map(xxh3_128_digest, sets), pa.binary()), sizes, _lists(prefixes)]
         return pa.StructArray.from_arrays(parts, ["digest", "size", "prefix"])
 
-    summary = map_texts(summarize, "digest binary, size bigint, prefix array<bigint>")
+    summary = map_texts(summarize, "digest binary, size bigint, prefix array<bigint>", SLICE_BYTES)
     keyed = documents.select(F.col("doc_id").cast("bigint"), _row_key(), summary.alias("summary"))
     return keyed.select("doc_id", "row_key", "summary.*")
 
@@ -185,13 +185,14 @@ def _segments(
         digests = pa.array(map(xxh3_128_digest, sets), pa.binary())
         return pa.StructArray.from_arrays([digests, nested], ["digest", "segments"])
 
+    cut_set = map_texts(cut, "digest binary, segments array<array<bigint>>", SLICE_BYTES)
     blocks = candidates.select(F.explode(F.array("low", "high")).alias("block")).distinct()
     columns = ("set_id", "block", "size", "copies")
     wanted = blocked.join(blocks, "block", "left_semi").select("row_key", "digest", *columns)
     return (
         documents.select(_row_key(), "text")
         .join(stage_lookup(wanted, "wanted"), "row_key")
-        .withColumn("cut", map_texts(cut, "digest binary, segments array<array<bigint>>"))
+        .withColumn("cut", cut_set)
         .select(
             *columns,
             F.posexplode(

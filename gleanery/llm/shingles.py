@@ -23,6 +23,8 @@ from gleanery.llm.batches import (
     whole_text,
 )
 
+# Shingling takes about twenty times the memory of its text.
+SLICE_BYTES = 1 << 20
 LEVEL_BITS = 7
 # With its level above them, an n-gram is a positive long that sorts in the global order.
 HASH_BITS = 63 - LEVEL_BITS
@@ -73,7 +75,7 @@ def frequency_levels(documents: DataFrame, n: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(N_COUNTERS, np.float32)
         for batch in batches:
-            for texts in slices(batch["text"]):
+            for texts in slices(batch["text"], SLICE_BYTES):
                 grams = np.concatenate(shingle_sets(texts, n))
                 np.add.at(counts, grams & (N_COUNTERS - 1), np.float32(1))
         if counts.any():
