@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.binding import bind
+from gleanery.functions.binding import bind, evaluated_once
 from gleanery.llm.batches import whole_text
 from gleanery.llm.edit_distance import within_edits
 from gleanery.operators.joins import broadcast_if_few, stage_lookup
@@ -94,7 +94,8 @@ def _split(text: str) -> Column:
 def _lines(documents: DataFrame) -> DataFrame:
     """Return each ``line`` that is not blank, with its ``line_hash`` and its ``place``."""
     keyed = documents.select("doc_id", _row_key(), _split("text").alias("all"))
-    lines = keyed.select("doc_id", "row_key", F.posexplode_outer("all").alias("number", "line"))
+    each_line = F.posexplode_outer("all").alias("number", "line")
+    lines = evaluated_once(keyed).select("doc_id", "row_key", each_line)
     return lines.where(F.btrim("line", F.lit(" \t\r\x0b\x0c")) != "").select(
         F.struct("doc_id", "row_key", "number").alias("place"),
         F.xxhash64("line").alias("line_hash"),

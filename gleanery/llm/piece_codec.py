@@ -17,6 +17,7 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.functions.binding import evaluated_once
 from gleanery.llm.batches import Words, flags, hashes_of, map_texts, offsets_of, slices, whole_text
 from gleanery.llm.piece_lattice import segment_words
 from gleanery.llm.piece_model import PieceModel
@@ -93,7 +94,8 @@ def encode_pieces(
     row_key = F.xxhash64("doc_id", "text").alias("row_key")
     missing = _missing_words(shared_model, shared_frequent)
     supplies = (
-        documents.select(row_key, F.explode(missing).alias("word_hash"))
+        evaluated_once(documents.select(row_key, missing.alias("missing")))
+        .select("row_key", F.explode("missing").alias("word_hash"))
         .join(rare, "word_hash")
         .groupBy("row_key")
         .agg(F.collect_set(F.struct("word_hash", "ids")).alias("rare_words"))

@@ -79,5 +79,10 @@ def test_odd_rows_stay_and_long_lines_are_compared_whole(spark):
     assert has_extra_columns(result.first())
 
 
+def test_a_text_of_very_many_lines_takes_linear_time(spark):
+    result = dedup_lines(documents(spark, [(1, "the very same line\n" * 400_000)]))
+    assert_rows(result.select(*RESULT), [(1, "the very same line\n", 399_999, 0)])
+
+
 def test_empty_table(spark):
     assert dedup_lines(documents(spark, [])).count() == 0
