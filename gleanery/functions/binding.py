@@ -18,5 +18,5 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def evaluated_once(frame: DataFrame) -> DataFrame:
-    """Make later filters use the frame's computed columns instead of computing them again."""
+    """Make later filters and generators reuse the frame's columns, not compute them again."""
     return frame.select(F.inline(F.array(F.struct(*frame.columns))))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gleanery import files
+from gleanery.functions.binding import evaluated_once
 from gleanery.scratch import stage
 from gleanery.sources.delimited import read_lines
 
@@ -48,10 +49,13 @@ def read_records(
     first = 1 + text.startswith("\N{BYTE ORDER MARK}").cast("int")
     content = text.substr(first, F.length(text) - text.endswith("\n").cast("int") - first + 1)
     cut = F.array_remove(F.regexp_extract_all(content, F.lit(_RECORD), 0), "\r")
-    records = (
+    per_file = (
         spark.read.text(patterns, wholetext=True, recursiveFileLookup=True)
         .where(F.col("_metadata.file_size") <= max_unsplit_bytes)
         .select(*_origin(root, F.col("_metadata.file_path")), cut.alias("records"))
+    )
+    records = (
+        evaluated_once(per_file)
         .select("file_name", "earlier", F.posexplode_outer("records").alias("place", "record"))
         .where(F.col("record").isNotNull())
         .selectExpr("file_name", "earlier + place + 1 as record_no", "record")
@@ -73,7 +77,7 @@ def field_value(raw: Column) -> Column:
 
 
 def _split_records(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
-    """No task sees more than one block of a file, and only records that span lines are regrouped."""
+    """No task needs more than a block of a file, and only multi-line records are regrouped."""
     lines = stage(_follow_within_blocks(read_lines(spark, paths)), "csv-lines")
     blocks = stage(_chain_blocks(lines).select("*", *_origin(root, F.col("path"))), "csv-blocks")
     numbered = lines.join(blocks, ["path", "block"]).withColumn(

@@ -97,7 +97,7 @@ def parse_by_header(
     if strict and totals["n_refused"]:
         name, missing, repeated = refused.orderBy("file_name").first()
         raise HeaderError(
-            f"{totals['n_refused']} files are refused; {name} lacks {missing} and repeats {repeated}"
+            f"{totals['n_refused']} files refused; {name} lacks {missing} and repeats {repeated}"
         )
     located = records.join(layouts.where(~is_refused).select("file_name", "places"), "file_name")
     places = {name: F.col("places")[number] - 1 for number, name in enumerate(fields)}
