@@ -89,22 +89,31 @@ def _by_kind(field: str, patterns: Mapping[str, str]) -> Callable[[Column], Colu
     return applies
 
 
-def _unless_invalid(patterns: Mapping[str, str]) -> Callable[[Column], Column]:
-    """Abstain on a value that fails its check: a look-alike has the right form by design."""
-    return lambda found: _by_kind("value", patterns)(found) & ~found["valid"].eqNullSafe(False)
+def _is_other_number(found: Column) -> Column:
+    return found["before"].rlike(_OTHER_NUMBER_CUE)
+
+
+def _by_form(patterns: Mapping[str, str]) -> Callable[[Column], Column]:
+    """Abstain on look-alikes, which have the right form but a failed check or another use."""
+
+    def applies(found: Column) -> Column:
+        is_look_alike = found["valid"].eqNullSafe(False) | _is_other_number(found)
+        return _by_kind("value", patterns)(found) & ~is_look_alike
+
+    return applies
 
 
 LABELERS = (
-    Labeler("strict_format", "regex", 1, _unless_invalid(_STRICT_FORMATS)),
+    Labeler("strict_format", "regex", 1, _by_form(_STRICT_FORMATS)),
     Labeler("check_passes", "regex", 1, lambda found: found["valid"]),
     Labeler("check_fails", "regex", -1, lambda found: ~found["valid"]),
     Labeler("repeats", "regex", -1, lambda found: found["value"].rlike(r"^(\S{1,25})[ -]\1\b")),
     Labeler("given_name", "gazetteer", 1, _by_kind("value", {"name": _any_of(GIVEN_NAMES) + " "})),
     Labeler("surname", "gazetteer", 1, _by_kind("value", {"name": "[ -]" + _any_of(SURNAMES)})),
-    Labeler("known_issuer", "gazetteer", 1, _unless_invalid(_KNOWN_ISSUERS)),
+    Labeler("known_issuer", "gazetteer", 1, _by_form(_KNOWN_ISSUERS)),
     Labeler("impersonal", "gazetteer", -1, _by_kind("value", {"name": _any_of(IMPERSONAL_WORDS)})),
     Labeler("cue", "context", 1, _by_kind("before", _CUES)),
-    Labeler("other_number", "context", -1, lambda found: found["before"].rlike(_OTHER_NUMBER_CUE)),
+    Labeler("other_number", "context", -1, _is_other_number),
 )
 
 
