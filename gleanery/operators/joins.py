@@ -7,6 +7,8 @@ matches multiply, which is what ``balanced_join`` is for.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,10 +27,14 @@ def key_bytes(text: str) -> Column:
     return F.coalesce(F.sum(F.octet_length(text) + _ROW_OVERHEAD_BYTES), F.lit(0))
 
 
+def fits_broadcast(n_rows: int) -> bool:
+    """Tell whether that many rows of a few numbers each may be broadcast."""
+    return n_rows * _ROW_OVERHEAD_BYTES <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_few(narrow_rows: DataFrame, n_rows: int) -> DataFrame:
     """Mark rows of a few numbers each for broadcast, if their measured count allows it."""
-    fits = n_rows * _ROW_OVERHEAD_BYTES <= MAX_BROADCAST_BYTES
-    return F.broadcast(narrow_rows) if fits else narrow_rows
+    return F.broadcast(narrow_rows) if fits_broadcast(n_rows) else narrow_rows
 
 
 def stage_lookup(narrow_rows: DataFrame, label: str) -> DataFrame:
@@ -36,6 +42,21 @@ def stage_lookup(narrow_rows: DataFrame, label: str) -> DataFrame:
     return broadcast_if_few(*stage_counted(narrow_rows, label))
 
 
+def merge_wanted(
+    rows: DataFrame, keys: DataFrame, merge: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Aggregate the rows that match ``keys``; ``merge`` must group by at least their columns.
+
+    Few keys are broadcast, and spare the shuffle all other rows. Many keys are joined after the
+    merge: a shuffle join before it would send every copy of a hot key to one task, and adaptive
+    execution does not split a join whose partitioning the next step reuses.
+    """
+    keys, n_keys = stage_counted(keys, "wanted")
+    if fits_broadcast(n_keys):
+        return merge(rows.join(F.broadcast(keys), keys.columns, "left_semi"))
+    return merge(rows).join(keys, keys.columns, "left_semi")
+
+
 def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Remove the rows that match a row of ``keys`` in all of its columns."""
     return rows.join(keys, keys.columns, "left_anti").select(*rows.columns)

@@ -7,7 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from gleanery.functions.text import tokenize
-from gleanery.operators import corpus, crawl, graph, index_changes, pagerank, search, vertex_program
+from gleanery.operators import (
+    corpus,
+    crawl,
+    graph,
+    index_changes,
+    joins,
+    pagerank,
+    search,
+    vertex_program,
+)
 from gleanery.plans import matrices, reviews
 from gleanery.scratch import checkpoint_measured
 from gleanery.session import overridden
@@ -59,6 +68,18 @@ def test_a_search_filters_the_scan_and_cuts_before_the_shuffle(spark, data_dir,
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_wanted_rows_are_merged_before_their_first_shuffle(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    rows = spark.range(0, 3000, 1, 4).selectExpr("if(id < 1000, 0, id) key")
+    keys = spark.range(0, 4000, 1000).toDF("key")
+    with overridden(spark, AS_IF_LARGE):
+        merged = joins.merge_wanted(rows, keys, lambda wanted: wanted.groupBy("key").count())
+        assert dict(merged.collect()) == {0: 1000, 1000: 1, 2000: 1}
+    first_stage = plan_of(merged).partition("Range (")[0].rpartition("Exchange")[2]
+    assert "partial_count" in first_stage
+
+
 def test_pairs_of_shapes_come_from_an_equi_join(spark, data_dir):
     assert not re.search("Cartesian|NestedLoop", plan_of(matrices.matrix_shape(spark, data_dir)))
 
