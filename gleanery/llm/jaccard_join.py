@@ -98,6 +98,11 @@ def _row_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("bigint"), whole_text()).alias("row_key")
 
 
+def _per_group(rows: DataFrame, key: str, total: Column) -> DataFrame:
+    """Stage a total to be joined back; Spark cannot split a hot key's join with an aggregate."""
+    return stage_lookup(rows.groupBy(key).agg(total), f"per-{key}")
+
+
 def _summaries(documents: DataFrame, n: int, share: Fraction, levels: Broadcast) -> DataFrame:
     """Give each row its set's ``digest``, ``size`` and ``prefix``, the rarest n-grams."""
 
@@ -138,7 +143,7 @@ def _crowd_blocks(sets: DataFrame) -> DataFrame:
         "homes",
     )
     load = F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_GRAMS)
-    splits = homes.groupBy("crowd").agg(F.ceil(load).alias("n_blocks"))
+    splits = _per_group(homes, "crowd", F.ceil(load).alias("n_blocks"))
     block = F.xxhash64("crowd", F.pmod(F.xxhash64("set_id"), "n_blocks")).bitwiseOR(-(1 << 63))
     blocks = homes.join(splits, "crowd").select("set_id", block.alias("block"))
     return stage_lookup(blocks, "blocks")
@@ -308,7 +313,7 @@ def _label(members: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
         .where("n_links > 0"),
         "linked",
     )
-    smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    smallest = _per_group(linked, "root", F.min("first_id").alias("component_id"))
     return members.join(linked.join(smallest, "root"), "digest", "left").select(
         "doc_id",
         "row_key",

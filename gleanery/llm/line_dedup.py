@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from gleanery.functions.binding import bind, evaluated_once
 from gleanery.llm.batches import whole_text
 from gleanery.llm.edit_distance import within_edits
-from gleanery.operators.joins import broadcast_if_few, stage_lookup
+from gleanery.operators.joins import broadcast_if_few, merge_wanted, stage_lookup
 from gleanery.scratch import observe, scratch_scope, stage
 
 BLOCK_LINES = 1024
@@ -128,24 +128,26 @@ def _removals(lines: DataFrame, near: DataFrame) -> DataFrame:
 
 def _meetings(probes: DataFrame) -> DataFrame:
     """Keep each distinct probe whose entry is indexed and is shared by different lines."""
+
+    def distinct(copies: DataFrame) -> DataFrame:
+        return copies.groupBy("entry", "line_hash").agg(F.bool_or("indexed").alias("indexed"))
+
     with scratch_scope(probes.sparkSession) as keep:
         probes = stage(probes, "probes")
         is_shared = (F.min("line_hash") != F.max("line_hash")) & F.bool_or("indexed")
         shared = probes.groupBy("entry").agg(is_shared.alias("met")).where("met").select("entry")
-        met = probes.join(stage_lookup(shared, "shared"), "entry", "left_semi")
-        distinct = met.groupBy("entry", "line_hash").agg(F.bool_or("indexed").alias("indexed"))
-        return keep(distinct, "meetings")
+        return keep(merge_wanted(probes, shared, distinct), "meetings")
+
+
+def _first_copies(lines: DataFrame) -> DataFrame:
+    first = F.min("place").alias("place"), F.first("line").alias("text")
+    return lines.groupBy("line_hash").agg(*first)
 
 
 def _near_repeats(lines: DataFrame, max_edits: int, chars_per_edit: int) -> DataFrame:
     """Return the ``line_hash`` of each distinct line that is near to an earlier one."""
     meetings = _meetings(_probes(lines, max_edits, chars_per_edit))
-    wanted = stage_lookup(meetings.select("line_hash").distinct(), "wanted")
-    texts = (
-        lines.join(wanted, "line_hash", "left_semi")
-        .groupBy("line_hash")
-        .agg(F.min("place").alias("place"), F.first("line").alias("text"))
-    )
+    texts = merge_wanted(lines, meetings.select("line_hash").distinct(), _first_copies)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))

@@ -6,6 +6,8 @@ import pytest
 from gleanery.llm import jaccard_join, queries, shingles
 from gleanery.llm.components import component_roots
 from gleanery.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from gleanery.operators import joins
+from gleanery.session import overridden
 from tests.llm.corpus import documents, has_extra_columns, odd_rows, prose, stored
 from tests.support import assert_rows, frame
 
@@ -58,6 +60,12 @@ def test_components_and_links_equal_brute_force(spark, monkeypatch, n, percent):
     assert_rows(result, brute_force(corpus(), n, percent))
 
 
+def test_lookups_too_large_to_broadcast_give_the_same_components(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert_rows(jaccard_components(documents(spark, corpus())), brute_force(corpus(), 5, 80))
+
+
 def test_query_on_the_stored_documents(spark, data_dir):
     expected = brute_force(stored(data_dir, "documents", "doc_id", "text"), 3, 90)
     assert_rows(queries.similar_documents(spark, data_dir), expected)

@@ -7,6 +7,8 @@ from hypothesis import strategies as st
 from gleanery.llm import line_dedup
 from gleanery.llm.edit_distance import within_edits
 from gleanery.llm.line_dedup import dedup_lines
+from gleanery.operators import joins
+from gleanery.session import overridden
 from tests.llm.corpus import documents, has_extra_columns, odd_rows, prose
 from tests.support import assert_rows
 
@@ -56,8 +58,13 @@ def test_banded_distance_equals_the_full_table(line, draw, n_edits, limit):
     assert within_edits(line, other, limit) == (levenshtein(line, other) <= limit)
 
 
-@pytest.mark.parametrize("max_edits, chars_per_edit", [(3, 20), (4, 6)])
-def test_equals_a_comparison_of_all_lines(spark, monkeypatch, max_edits, chars_per_edit):
+@pytest.mark.parametrize(
+    "max_edits, chars_per_edit, broadcast_bytes", [(3, 20, 1 << 24), (4, 6, 1 << 24), (3, 20, 0)]
+)
+def test_equals_a_comparison_of_all_lines(
+    spark, monkeypatch, max_edits, chars_per_edit, broadcast_bytes
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(line_dedup, "BLOCK_LINES", 25)
     draw = random.Random(5)
     originals = [prose(x, 40)[: draw.randint(3, 110)] for x in range(250)]
@@ -66,8 +73,9 @@ def test_equals_a_comparison_of_all_lines(spark, monkeypatch, max_edits, chars_p
     rows = [(x, "\n".join(lines[x::150])) for x in range(150)]
     expected = brute_force(rows, max_edits, chars_per_edit)
     assert sum(row[3] for row in expected) > 100
-    result = dedup_lines(documents(spark, rows[::-1]), max_edits, chars_per_edit)
-    assert_rows(result.select(*RESULT), expected)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        result = dedup_lines(documents(spark, rows[::-1]), max_edits, chars_per_edit)
+        assert_rows(result.select(*RESULT), expected)
 
 
 def test_odd_rows_stay_and_long_lines_are_compared_whole(spark):
