@@ -38,6 +38,9 @@ _TERM = re.compile(
 )
 _CONCATENATION = re.compile(r"[ \t]*+[+.]\s*+(?=[\"'$])|[ \t]*+\+\s*+|[ \t]*+(?=[\"'])")
 _INTERPOLATION = re.compile(r"\$?\{(\w+)\}|\$(\w+)")
+_TRIPLE_QUOTED = re.compile(r"""[rbfu]{0,2}("{3}|'{3})\s*+(?P<body>.*?)\1""", re.DOTALL)
+_BLOCK_HEADER = re.compile(r"[|>][+-]?[ \t]*+\r?\n")
+_URL_PASSWORD = re.compile(r"""://[^\s:/@"']*+:(?P<string>[^\s/?@"']++)@""")
 
 
 class Constant(NamedTuple):
@@ -50,17 +53,39 @@ class Constant(NamedTuple):
 
 
 def assignments(text: str) -> Iterator[tuple[str, Constant]]:
-    """Yield each name with its constant, following earlier names through references and ``+``."""
+    """Yield each name with its constant, following earlier names through references and ``+``.
+
+    A value of several lines may be an embedded file, so it is also searched for assignments.
+    The password in ``scheme://user:password@host`` counts as assigned to ``password``.
+    """
     known: dict[str, Constant] = {}
     position = 0
     while target := _TARGET.search(text, position):
         name = target[target.lastgroup]
-        constant, position = _expression(text, target.end(), known)
+        constant, position = _multi_line(text, target), target.end()
+        if not constant:
+            constant, position = _expression(text, position, known)
         if constant:
             known[name] = constant
             yield name, constant
         else:
             known.pop(name, None)
+    for login in _URL_PASSWORD.finditer(text):
+        yield "password", _constant(login, known)
+
+
+def _multi_line(text: str, target: re.Match) -> Constant | None:
+    """Read a YAML block, or a string in triple quotes that spans lines."""
+    if header := _BLOCK_HEADER.match(text, target.end()):
+        depth = target.start() - text.rfind("\n", 0, target.start())
+        block = rf" {{{depth},}}+(?P<body>[^\n]*+(?:\n[\r\n]*+ {{{depth}}}[^\n]*+)*)"
+        found = re.compile(block).match(text, header.end())
+    else:
+        found = _TRIPLE_QUOTED.match(text, target.end())
+    if not found or not (header or "\n" in found[0]):
+        return None
+    start, body = found.start("body"), found["body"].rstrip()
+    return Constant(body[:MAX_CONSTANT_CHARACTERS], True, ((start, start + len(body)),))
 
 
 def _expression(
@@ -86,7 +111,7 @@ def _expression(
 
 def _constant(term: re.Match, known: dict[str, Constant]) -> Constant:
     """Read a literal, a reference to a known name, or a literal with references inside."""
-    group = "bare" if term["bare"] else "string"
+    group = term.lastgroup
     if group == "bare" and term[group] in known:
         return known[term[group]]
     values, literals, parts, (done, end) = [], [], [], term.span(group)

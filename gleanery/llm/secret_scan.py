@@ -47,8 +47,10 @@ _SENSITIVE_NAMES = (
 )
 _PLACEHOLDER = (
     r"(?i)^(?:null|none|true|false|todo|change_?me|x+|\*+|your[_ -].*|<.*>|\[.*\]|\$[A-Z_]+)$"
-    r"|\{\w+\}|\{\{"
+    r"|^pass(?:word)?$|\{\w+\}|\{\{"
 )
+# No word is this long, so a value with such a run is key material even if it has spaces.
+_ENCODED_RUN = r"[A-Za-z0-9+/]{40}"
 _MAY_ASSIGN = r"[=:>(]|#define|ENV|ARG|setenv"
 
 _PLACE = {"start": pa.int32(), "end": pa.int32()}
@@ -100,7 +102,7 @@ def literal_score(literal: Column) -> Column:
     is_prose = value.rlike(r"^\S+\s+\S+\s") | ~literal["quoted"] & value.rlike(r"^[\pL._!?-]+$")
     plausibility = (
         F.when((F.length(value) < 4) | value.rlike(_PLACEHOLDER), 0.0)
-        .when(is_prose, 0.3)
+        .when(is_prose & ~value.rlike(_ENCODED_RUN), 0.3)
         .when(value.rlike(r"^[\pL\s._-]+$"), 0.6)
         .otherwise(F.least(0.5 + literal["bits"] / 128, F.lit(1.0)))
     )

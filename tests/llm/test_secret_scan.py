@@ -8,7 +8,15 @@ from gleanery.llm.secret_scan import mark_secrets, redact_secrets
 from tests.llm.corpus import documents, has_extra_columns, odd_rows, span_report, stored
 from tests.support import assert_rows
 
+KEY_LINES = ["-----BEGIN MADE UP KEY-----", "bWFkZSB1cCBmb3IgdGhlIHRlc3Q" * 2, "-----END KEY-----"]
+KEY, INDENTED_KEY = "\n".join(KEY_LINES), "\n    ".join(KEY_LINES)
 LEAKS = {
+    f'PRIVATE_KEY = """\n{KEY}\n"""': [KEY],
+    f"tls:\n  private_key: |-\n    {INDENTED_KEY}\n  port: 8443": [INDENTED_KEY],
+    'SETTINGS = """\nhost = db-1\npwd = 9f!Lk#22\n"""': ["9f!Lk#22"],
+    "app.ini: |\n  pwd = 9f!Lk#22\n": ["9f!Lk#22"],
+    'DATABASE_URL = "postgres://app:s3cr!t99@db.example:5432/shop"': ["s3cr!t99"],
+    'P=Zx81!kd\nCACHE="redis://:${P}@cache.example"': ["Zx81!kd"],
     'a = "x9"; b = "Kq27"; db_pass = a + b': ["x9", "Kq27"],
     'first = "Zx81!kd"\ncopy = first\nAPI_KEY = copy': ["Zx81!kd"],
     'x = "old-1"\nx = "new-2"\npwd = x': ["new-2"],
@@ -26,6 +34,9 @@ LEAKS = {
     "mysql --pwd=r00t!pw": ["r00t!pw"],
 }
 HARMLESS = [
+    f'PUBLIC_KEY = """\n{KEY}\n"""',
+    "password: >\n  Choose a long one\n  and never use it twice.",
+    "See postgres://user:password@host/db or https://example.org:8080/@someone",
     'pwd = os.getenv("DB_PWD")',
     'pwd = "${DB_PWD}"',
     'pwd = "<your password>"',
@@ -82,9 +93,9 @@ def test_redaction_merges_overlaps_and_keeps_odd_rows(spark):
 def test_hostile_texts_take_linear_time(spark):
     doubling = 'a = "x9!K"\n' + "a = a + a\n" * 5000 + "pwd = a"
     texts = [doubling, "a-" * 100_000 + " :", 'x="' * 50_000, "a=" * 100_000]
-    texts.append("a" + " " * 200_000 + "(")
+    texts += ["a" + " " * 200_000 + "(", 'a="""\n' * 30_000, " a: |\n" * 30_000, "://a:" * 40_000]
     found = mark_secrets(documents(spark, list(enumerate(texts)))).collect()
-    assert [list(map(tuple, row.spans)) for row in found] == [[("literal", 5, 9)], [], [], [], []]
+    assert [list(map(tuple, row.spans)) for row in found] == [[("literal", 5, 9)]] + [[]] * 7
 
 
 def test_query_on_the_stored_documents(spark, data_dir):
