@@ -21,7 +21,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.llm.batches import map_texts, slices
@@ -70,19 +70,27 @@ class ToxicityModel:
 
 
 class _Examiner:
-    """Applies a model to slice after slice, remembering the terms of the first words it meets."""
+    """Applies a model to slice after slice, remembering the terms of the first words it meets.
 
-    def __init__(self, model: ToxicityModel):
-        self._model, self._words, self._terms = model, pa.array([], pa.string()), np.empty(0)
+    The memory is a broadcast value, because a worker keeps its own copy of that from task to task.
+    It only saves work: a new worker starts with none and gives the same results.
+    """
+
+    def __init__(self, spark: SparkSession, model: ToxicityModel):
+        self._model = model
+        self._memory = spark.sparkContext.broadcast([pa.array([], pa.string()), np.empty(0)])
 
     def _word_terms(self, words: pa.Array) -> np.ndarray:
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy()
+        known_words, known_terms = self._memory.value
+        places = pc.index_in(words, known_words).fill_null(-1).to_numpy()
         terms, is_new = np.empty(len(words)), places < 0
-        terms[~is_new] = self._terms[places[~is_new]]
+        terms[~is_new] = known_terms[places[~is_new]]
         terms[is_new] = self._model.word_terms(words.filter(is_new))
-        if len(self._words) < _REMEMBERED_WORDS:
-            self._words = pa.concat_arrays([self._words, words.filter(is_new)])
-            self._terms = np.concatenate((self._terms, terms[is_new]))
+        if len(known_words) < _REMEMBERED_WORDS:
+            self._memory.value[:] = (
+                pa.concat_arrays([known_words, words.filter(is_new)]),
+                np.concatenate((known_terms, terms[is_new])),
+            )
         return terms
 
     def examine(self, texts: pa.Array) -> pa.Array:
@@ -115,7 +123,8 @@ def fit_toxicity(
     number of different insults. With labels of one class, that class is always predicted; with
     none, nothing is toxic.
     """
-    with scratch_scope(documents.sparkSession):
+    spark = documents.sparkSession
+    with scratch_scope(spark):
         sample, totals = stage_measured(
             labelled_sample(documents, labels, max_rows),
             "labelled",
@@ -128,11 +137,12 @@ def fit_toxicity(
         model = _first_guess(sample, totals["rate"], n_landmarks)
         clean: set[str] = set()
         for _ in range(MINING_PASSES):
-            mined = sample.select("label", _examined(model)["sentences"]).collect()
+            mined = sample.select("label", _examined(spark, model)["sentences"]).collect()
             clean |= {x.words for label, worst in mined if not label for x in _suspects(worst)}
             toxic = {x.words for label, worst in mined if label for x in _suspects(worst)}
             model = _fit_sentences(model, sorted(toxic), sorted(clean))
-        return _calibrated(model, sample.select("label", _examined(model)["summaries"]).collect())
+        summaries = _examined(spark, model)["summaries"]
+        return _calibrated(model, sample.select("label", summaries).collect())
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -148,12 +158,13 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
         "score": probability(sum(terms, F.lit(model.offset))),
         "worst_sentence": found["sentences"][0]["words"],
     }
-    return with_prediction(documents.withColumn("score", _examined(model)).withColumns(results))
+    examined = documents.withColumn("score", _examined(documents.sparkSession, model))
+    return with_prediction(examined.withColumns(results))
 
 
-def _examined(model: ToxicityModel) -> Column:
+def _examined(spark: SparkSession, model: ToxicityModel) -> Column:
     fields = "summaries array<double>, sentences array<struct<margin: double, words: string>>"
-    return map_texts(_Examiner(model).examine, fields, _SLICE_BYTES)
+    return map_texts(_Examiner(spark, model).examine, fields, _SLICE_BYTES)
 
 
 def _suspects(worst: list[Row]) -> list[Row]:
