@@ -14,18 +14,24 @@ from gleanery.session import build_session
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+    run_command(build_parser(), argv)
+
+
+def run_command(parser: argparse.ArgumentParser, argv: Sequence[str] | None) -> None:
+    arguments = vars(parser.parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("gleanery").setLevel(logging.INFO)
     run = arguments.pop("run")
     run(build_session(arguments.pop("master")), **arguments)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="gleanery")
+def build_parser(
+    commands: Sequence[Callable] = COMMANDS, program: str = "gleanery"
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     subcommands = parser.add_subparsers(required=True, metavar="command")
-    for command in COMMANDS:
+    for command in commands:
         name, summary = command.__name__.replace("_", "-"), inspect.getdoc(command)
         _add_parameters(subcommands.add_parser(name, help=summary, description=summary), command)
     return parser

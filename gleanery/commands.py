@@ -21,7 +21,7 @@ from gleanery.operators.review_stats import raw_stats
 from gleanery.operators.synthetic import FEATURE_SEED, TARGET_SEED, RandomMatrix
 from gleanery.plans.catalog import all_queries
 from gleanery.sources.index_store import IndexStore, read_index
-from gleanery.sources.outputs import OutputFolder, publish_table
+from gleanery.sources.outputs import OutputFolder, content_of, publish_table, table_at
 from gleanery.sources.review_csv import data_records, read_review_files
 from gleanery.sources.table_store import TableStore
 from gleanery.sources.tables import SCHEMAS
@@ -137,7 +137,7 @@ def export_flags(spark: SparkSession, csv_path: str, output: str, by_header: boo
 @command
 def export_flag_stats(spark: SparkSession, flags: str, output: str) -> None:
     """Turn tab-separated flags into tab-separated per-game statistics."""
-    review_exports.export_flag_stats(spark, _content(spark, flags), output)
+    review_exports.export_flag_stats(spark, content_of(spark, flags), output)
 
 
 @command
@@ -157,7 +157,7 @@ def build_marts(
 @command
 def backfill_mart(spark: SparkSession, reviews: str, root: str) -> None:
     """Publish the deduplicated mart for every delivery date that lacks it."""
-    marts.backfill_dedup_mart(_table(spark, reviews), root)
+    marts.backfill_dedup_mart(table_at(spark, reviews), root)
 
 
 @command
@@ -176,20 +176,20 @@ def show_index(spark: SparkSession, store: str, table: str = "registry", count:
 @command
 def register(spark: SparkSession, store: str, requests: str) -> None:
     """Register the URLs that a table of index requests asks for."""
-    indexing.register_documents(IndexStore(spark, store), _table(spark, requests))
+    indexing.register_documents(IndexStore(spark, store), table_at(spark, requests))
 
 
 @command
 def unregister(spark: SparkSession, store: str, requests: str) -> None:
     """Delete the documents and words that a table of index requests unregisters."""
-    indexing.unregister_documents(IndexStore(spark, store), _table(spark, requests))
-    indexing.unregister_words(IndexStore(spark, store), _table(spark, requests))
+    indexing.unregister_documents(IndexStore(spark, store), table_at(spark, requests))
+    indexing.unregister_words(IndexStore(spark, store), table_at(spark, requests))
 
 
 @command
 def index_crawl(spark: SparkSession, store: str, fetches: str, drop_stale: bool = False) -> None:
     """Parse the fetched pages of all registered documents into the index."""
-    indexing.index_crawl(IndexStore(spark, store), _table(spark, fetches), drop_stale)
+    indexing.index_crawl(IndexStore(spark, store), table_at(spark, fetches), drop_stale)
 
 
 @command
@@ -202,7 +202,7 @@ def repair_index(spark: SparkSession, store: str) -> None:
 def list_dead_links(spark: SparkSession, store: str, fetches: str, output: str) -> None:
     """Write the links of an index that lead to pages whose latest fetch failed."""
     index = IndexStore(spark, store).open()
-    publish_table(dead_links(index.registry, index.doc_links, _table(spark, fetches)), output)
+    publish_table(dead_links(index.registry, index.doc_links, table_at(spark, fetches)), output)
 
 
 @command
@@ -247,7 +247,7 @@ def refresh(
     spark: SparkSession, store: str, requests: str, fetches: str, searches: str, output: str
 ) -> None:
     """Register URLs, index the crawl, rank all documents and answer a table of searches."""
-    tables = (_table(spark, path) for path in (requests, fetches, searches))
+    tables = (table_at(spark, path) for path in (requests, fetches, searches))
     search_engine.refresh(IndexStore(spark, store), *tables, output)
 
 
@@ -255,7 +255,7 @@ def refresh(
 def multiply(spark: SparkSession, left: str, right: str, output: str, sparse: bool = False) -> None:
     """Multiply two matrices stored as cells i, j, v."""
     product = multiply_sparse if sparse else multiply_dense
-    publish_table(product(_table(spark, left), _table(spark, right)), output)
+    publish_table(product(table_at(spark, left), table_at(spark, right)), output)
 
 
 @command
@@ -301,15 +301,15 @@ def fit(
     no_intercept: bool = False,
 ) -> None:
     """Fit a least-squares model on rows x, y and write its weights."""
-    model = regression.fit(_table(spark, observations), width, intercept=not no_intercept)
+    model = regression.fit(table_at(spark, observations), width, intercept=not no_intercept)
     publish_table(model.to_frame(spark), output)
 
 
 @command
 def predict(spark: SparkSession, model: str, observations: str, output: str) -> None:
     """Score rows row_id, x, y with a model that "fit" wrote."""
-    fitted = regression.LinearModel.from_frame(_table(spark, model))
-    publish_table(regression.score(fitted, _table(spark, observations)), output)
+    fitted = regression.LinearModel.from_frame(table_at(spark, model))
+    publish_table(regression.score(fitted, table_at(spark, observations)), output)
 
 
 @command
@@ -360,7 +360,7 @@ def watch_requests(
     spark: SparkSession, folder: str, registry: str, store: str, interval: str | None = None
 ) -> None:
     """Apply arriving index requests to a stored registry that starts as the given table."""
-    registry_stream.seed_registry(_table(spark, registry), store)
+    registry_stream.seed_registry(table_at(spark, registry), store)
     requests = _stream(spark, folder, "index_requests")
     registry_stream.start_registry(requests, store, interval).awaitTermination()
 
@@ -403,15 +403,5 @@ def _choose(options: dict, name: str):
     return options[name]
 
 
-def _content(spark: SparkSession, path: str) -> str:
-    """Accept both a plain folder and the output folder of another command."""
-    output = OutputFolder(spark, path)
-    return output.current() if output.is_complete() else path
-
-
-def _table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(_content(spark, path))
-
-
 def _stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[table]).parquet(folder)

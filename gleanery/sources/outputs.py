@@ -71,3 +71,14 @@ def publish_table(frame: DataFrame, path: str) -> DataFrame:
     spark = frame.sparkSession
     folder = OutputFolder(spark, path).overwrite(frame.write.parquet)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+def content_of(spark: SparkSession, path: str) -> str:
+    """Accept both a plain folder and the output folder of another job."""
+    output = OutputFolder(spark, path)
+    return output.current() if output.is_complete() else path
+
+
+def table_at(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table from a plain path or from an output folder."""
+    return spark.read.parquet(content_of(spark, path))
