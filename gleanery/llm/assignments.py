@@ -36,6 +36,18 @@ _TERM = re.compile(
     """,
     re.VERBOSE,
 )
+# What may stand before a literal without changing it: a setting that it is the fallback for,
+# a conversion between text and bytes, and a parenthesis.
+_LEAD_IN = re.compile(
+    r"""
+    (?: [\w.$]++ (?:[(\[] [^\n()\[\]]*+ [)\]])? [ \t]*+ (?: \|\| | \?[?:] | or\b ) \s*+ )*+
+    (?P<opened> (?: \[\]byte | new\ String | Buffer\.from | bytes | str )? \( \s*+ )?
+    (?= [rbfu]{0,2} ["'`] )
+    """,
+    re.VERBOSE,
+)
+_NEXT_LINE = re.compile(r"""\s++(?:\+\s*+)?(?=[rbfu]{0,2}["'])""")
+_SHELL_DEFAULT = re.compile(r"""["']?\$\{\w++:?[-=](?P<string>[^\s"'${}]++)\}""")
 _CONCATENATION = re.compile(r"[ \t]*+[+.]\s*+(?=[\"'$])|[ \t]*+\+\s*+|[ \t]*+(?=[\"'])")
 _INTERPOLATION = re.compile(r"\$?\{(\w+)\}|\$(\w+)")
 _TRIPLE_QUOTED = re.compile(r"""[rbfu]{0,2}("{3}|'{3})\s*+(?P<body>.*?)\1""", re.DOTALL)
@@ -55,6 +67,7 @@ class Constant(NamedTuple):
 def assignments(text: str) -> Iterator[tuple[str, Constant]]:
     """Yield each name with its constant, following earlier names through references and ``+``.
 
+    A setting with a fallback, as in ``env.KEY || "x"`` or ``${KEY:-x}``, counts as that fallback.
     A value of several lines may be an embedded file, so it is also searched for assignments.
     The password in ``scheme://user:password@host`` counts as assigned to ``password``.
     """
@@ -92,15 +105,19 @@ def _expression(
     text: str, position: int, known: dict[str, Constant]
 ) -> tuple[Constant | None, int]:
     """Read concatenated terms and return where they end; a call makes the value unknown."""
-    terms = []
+    if default := _SHELL_DEFAULT.match(text, position):
+        return _constant(default, known), default.end()
+    terms, enclosed = [], False
+    if lead_in := _LEAD_IN.match(text, position):
+        position, enclosed = lead_in.end(), bool(lead_in["opened"])
     while term := _TERM.match(text, position):
         if term["call"]:
             return None, term.start("call")
         terms.append(_constant(term, known))
         position = term.end()
-        if not (joint := _CONCATENATION.match(text, position)):
-            break
-        if term["bare"] and not joint[0].strip():
+        continued = enclosed and _NEXT_LINE.match(text, position)
+        joint = continued or _CONCATENATION.match(text, position)
+        if not joint or term["bare"] and not joint[0].strip():
             break
         position = joint.end()
     if len(terms) <= 1:

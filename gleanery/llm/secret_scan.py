@@ -49,16 +49,24 @@ _PLACEHOLDER = (
     r"(?i)^(?:null|none|true|false|todo|change_?me|x+|\*+|your[_ -].*|<.*>|\[.*\]|\$[A-Z_]+)$"
     r"|^pass(?:word)?$|\{\w+\}|\{\{"
 )
-# No word is this long, so a value with such a run is key material even if it has spaces.
-_ENCODED_RUN = r"[A-Za-z0-9+/]{40}"
+# What the score needs to know of a value, so that no value is copied once for each of its literals.
+_TRAITS = {
+    "is_short": r"(?s)\A.{0,3}\Z",
+    "is_placeholder": _PLACEHOLDER,
+    "is_phrase": r"\A\S++\s++\S++\s",
+    "is_one_word": r"\A(?:[^\W\d]|[.!?-])++\Z",
+    "is_only_words": r"\A(?:[^\W\d]|[\s.-])++\Z",
+    # No word is this long, so a value with such a run is key material even if it has spaces.
+    "has_encoded_run": r"[A-Za-z0-9+/]{40}",
+}
 _MAY_ASSIGN = r"[=:>(]|#define|ENV|ARG|setenv"
 
 _PLACE = {"start": pa.int32(), "end": pa.int32()}
 _EVIDENCE = {
     "sensitivity": pa.float64(),
-    "value": pa.string(),
     "quoted": pa.bool_(),
     "bits": pa.float64(),
+    **dict.fromkeys(_TRAITS, pa.bool_()),
 }
 _FINDINGS = pa.struct(
     {
@@ -98,12 +106,11 @@ def redact_secrets(documents: DataFrame, threshold: float = THRESHOLD) -> DataFr
 
 def literal_score(literal: Column) -> Column:
     """Weigh a name's sensitivity by its value: random is likely, prose and placeholders are not."""
-    value = literal["value"]
-    is_prose = value.rlike(r"^\S+\s+\S+\s") | ~literal["quoted"] & value.rlike(r"^[\pL._!?-]+$")
+    is_prose = literal["is_phrase"] | ~literal["quoted"] & literal["is_one_word"]
     plausibility = (
-        F.when((F.length(value) < 4) | value.rlike(_PLACEHOLDER), 0.0)
-        .when(is_prose & ~value.rlike(_ENCODED_RUN), 0.3)
-        .when(value.rlike(r"^[\pL\s._-]+$"), 0.6)
+        F.when(literal["is_short"] | literal["is_placeholder"], 0.0)
+        .when(is_prose & ~literal["has_encoded_run"], 0.3)
+        .when(literal["is_only_words"], 0.6)
         .otherwise(F.least(0.5 + literal["bits"] / 128, F.lit(1.0)))
     )
     return literal["sensitivity"] * plausibility
@@ -139,7 +146,10 @@ def _sensitive_literals(text: str, matches: list[tuple[str, int, int]]) -> Itera
     rated = [(rate, value) for name, value in assignments(text) if (rate := sensitivity(name))]
     visited = set()
     for rate, whole in sorted(rated, key=lambda pair: (-pair[0], -len(pair[1].value))):
-        evidence, pending = (rate, whole.value, whole.quoted, _bits(whole.value)), [whole]
+        if id(whole) in visited:
+            continue
+        traits = (bool(re.search(pattern, whole.value)) for pattern in _TRAITS.values())
+        evidence, pending = (rate, whole.quoted, _bits(whole.value), *traits), [whole]
         while pending:
             if id(constant := pending.pop()) not in visited:
                 visited.add(id(constant))

@@ -3,8 +3,10 @@
 import random
 import re
 
+import pyarrow as pa
+
 from gleanery.llm import queries
-from gleanery.llm.secret_scan import mark_secrets, redact_secrets
+from gleanery.llm.secret_scan import _findings_of, mark_secrets, redact_secrets
 from tests.llm.corpus import documents, has_extra_columns, odd_rows, span_report, stored
 from tests.support import assert_rows
 
@@ -32,6 +34,12 @@ LEAKS = {
     'user.setPassword("s3cr!t99"); props.put("db.pwd", "an0ther!")': ["s3cr!t99", "an0ther!"],
     'connect(host="h-1", pwd="s3\\"cr!t")': ['s3\\"cr!t'],
     "mysql --pwd=r00t!pw": ["r00t!pw"],
+    'const pwd = process.env.A || settings["b"] || "x9!Kq27";': ["x9!Kq27"],
+    'pwd = os.getenv("LOGIN") or "x9!Kq27"': ["x9!Kq27"],
+    'val pwd = System.getenv("LOGIN") ?: "x9!Kq27"': ["x9!Kq27"],
+    'DB_PWD="${LOGIN:-x9!Kq27}"': ["x9!Kq27"],
+    'signingKey := []byte("x9!Kq27")': ["x9!Kq27"],
+    'pwd = (\n    "x9!K"\n    "q27z"\n)\n"a-1 b"': ["x9!K", "q27z"],
 }
 HARMLESS = [
     f'PUBLIC_KEY = """\n{KEY}\n"""',
@@ -39,6 +47,9 @@ HARMLESS = [
     "See postgres://user:password@host/db or https://example.org:8080/@someone",
     'pwd = os.getenv("DB_PWD")',
     'pwd = "${DB_PWD}"',
+    'pwd = os.getenv("DB_PWD") or ""',
+    'pwd = read("pw-1.txt") or ask("Login-1")',
+    'DB_PWD="${LOGIN:-changeme}"',
     'pwd = "<your password>"',
     'password_file = "/run/pw-1.txt"',
     'greeting = "x9!Kq27"',
@@ -98,6 +109,12 @@ def test_hostile_texts_take_linear_time(spark):
     assert [list(map(tuple, row.spans)) for row in found] == [[("literal", 5, 9)]] + [[]] * 7
 
 
+def test_a_value_of_many_literals_is_not_copied_for_each():
+    text = "pwd = " + " + ".join(['"x9!K"'] * 20_000)
+    findings = _findings_of(pa.array([text]))
+    assert len(findings[0]["literals"]) == 20_000 and findings.nbytes < 4 * len(text)
+
+
 def test_query_on_the_stored_documents(spark, data_dir):
     found = {row.doc_id: row for row in queries.secrets(spark, data_dir).collect()}
     for doc_id, text in stored(data_dir, "documents", "doc_id", "text"):
