@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gleanery.llm.pii_candidates import CERTAIN, PROPOSERS, candidates
 from gleanery.llm.pii_labelers import LABELERS, votes
-from gleanery.llm.spans import in_order, span_of
+from gleanery.llm.spans import in_order, redact_marked, span_of
 from gleanery.llm.training import fit_logistic, sigmoid
 from gleanery.scratch import stage
 
@@ -68,10 +68,18 @@ def fit_personal_data(documents: DataFrame) -> PiiModel:
 
 
 def mark_personal_data(documents: DataFrame, model: PiiModel) -> DataFrame:
-    """Add or replace ``base_spans`` and ``spans``, keeping the texts for ``spans.redacted``."""
+    """Add or replace ``base_spans`` and ``spans``, keeping all other columns."""
     return _classify(documents.withColumn("spans", _voted()), model)
 
 
+def redact_personal_data(documents: DataFrame, model: PiiModel) -> DataFrame:
+    """Replace every span of ``mark_personal_data`` by its kind in brackets.
+
+    All else stays as it is, also null texts, repeated rows and columns of any name.
+    """
+    return redact_marked(documents, lambda texts: mark_personal_data(texts, model))
+
+
 def estimate_accuracies(ballots: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Estimate how often each labeler is right when it votes, by expectation-maximisation.
 

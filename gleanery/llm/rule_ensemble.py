@@ -7,10 +7,12 @@ person and compiles into one Spark expression.
 
 from __future__ import annotations
 
+import json
 import operator
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -63,6 +65,16 @@ class RuleEnsemble:
         terms = [F.when(fires(x, statistics), w).otherwise(0.0) for x, w in self.weights.items()]
         return probability(_balanced_sum([F.lit(self.intercept), *terms]))
 
+    def to_json(self) -> str:
+        rules = [{"conditions": rule, "weight": float(x)} for rule, x in self.weights.items()]
+        return json.dumps({"intercept": self.intercept, "rules": rules})
+
+    @classmethod
+    def from_json(cls, text: str) -> RuleEnsemble:
+        saved = json.loads(text)
+        weights = {tuple(starmap(Condition, x["conditions"])): x["weight"] for x in saved["rules"]}
+        return cls(saved["intercept"], weights)
+
     def __str__(self) -> str:
         ranked = sorted(self.weights.items(), key=lambda item: -abs(item[1]))
         lines = [f"{weight:+.3f} if {' and '.join(map(str, rule))}" for rule, weight in ranked]

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from gleanery.llm.assignments import assignments
 from gleanery.llm.batches import flags, map_texts
-from gleanery.llm.spans import in_order, redacted, span_of
+from gleanery.llm.spans import in_order, redact_marked, span_of
 
 THRESHOLD = 0.5
 
@@ -98,10 +98,7 @@ def mark_secrets(documents: DataFrame, threshold: float = THRESHOLD) -> DataFram
 
 def redact_secrets(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Replace every span of ``mark_secrets`` by its kind in brackets; all else stays as it is."""
-    marked = mark_secrets(documents.select(F.struct("*").alias("row"), "text"), threshold)
-    row = F.col("row").withField("text", F.col("text"))
-    cleaned = marked.select("row", redacted(F.col("text"), F.col("spans")).alias("text"))
-    return cleaned.select(row.alias("row")).select("row.*")
+    return redact_marked(documents, lambda texts: mark_secrets(texts, threshold))
 
 
 def literal_score(literal: Column) -> Column:

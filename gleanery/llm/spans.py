@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -45,6 +45,14 @@ def redacted(text: Column, spans: Column) -> Column:
     return F.coalesce(F.arrow_udf(replace, "string")(marked, spans), text)
 
 
+def redact_marked(documents: DataFrame, mark: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Redact the ``spans`` that ``mark`` finds in each text, leaving all other columns alone."""
+    marked = mark(documents.select(F.struct("*").alias("row"), "text"))
+    cleaned = marked.select("row", redacted(F.col("text"), F.col("spans")).alias("text"))
+    row = F.col("row").withField("text", F.col("text"))
+    return cleaned.select(row.alias("row")).select("row.*")
+
+
 def _redact(text: str | None, spans: list[dict]) -> str | None:
     if text is None:
         return None

@@ -13,6 +13,7 @@ its worst sentences, calibrated by logistic regression.
 
 from __future__ import annotations
 
+import json
 import random
 import string
 from dataclasses import dataclass, replace
@@ -68,6 +69,15 @@ class ToxicityModel:
             terms[rows] = np.einsum("ij,j->i", _powers(kernels), self.coefficients)
         return terms
 
+    def to_json(self) -> str:
+        return json.dumps(vars(self) | {"coefficients": self.coefficients.tolist()})
+
+    @classmethod
+    def from_json(cls, text: str) -> ToxicityModel:
+        saved = json.loads(text)
+        coefficients = np.array(saved["coefficients"], np.float32)
+        return cls(**saved | {"coefficients": coefficients, "scales": tuple(saved["scales"])})
+
 
 class _Examiner:
     """Applies a model to slice after slice, remembering the terms of the first words it meets.
