@@ -66,7 +66,9 @@ def score_toxicity(spark: SparkSession, documents: str, model: str, output: str)
     publish_table(toxicity.score_toxicity(table_at(spark, documents), fitted), output)
 
 
-def dedup_lines(spark: SparkSession, documents: str, output: str, max_edits: int = 3) -> None:
+def dedup_lines(
+    spark: SparkSession, documents: str, output: str, max_edits: int | None = None
+) -> None:
     """Remove the lines that repeat an earlier line, exactly or nearly."""
     publish_table(line_dedup.dedup_lines(table_at(spark, documents), max_edits), output)
 

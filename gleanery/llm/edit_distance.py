@@ -4,6 +4,13 @@ from __future__ import annotations
 
 from bisect import bisect_left
 
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+_MIN_PAIRS_AT_ONCE = 6
+_CELLS_AT_ONCE = 1 << 16
+_LONGEST_STRIDE = 512
+
 
 def within_edits(left: str, right: str, limit: int) -> bool:
     """Tell whether at most ``limit`` insertions, deletions and substitutions separate two strings.
@@ -48,3 +55,64 @@ def _without_common_start(left: str, right: str) -> tuple[str, str]:
     ends = range(1, min(len(left), len(right)) + 1)
     common = bisect_left(ends, True, key=lambda end: left[:end] != right[:end])
     return left[common:], right[common:]
+
+
+def pairs_within_edits(texts: list[str], pairs: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Apply ``within_edits`` to each row of ``pairs``, which holds the numbers of two texts."""
+    if len(pairs) < _MIN_PAIRS_AT_ONCE:
+        each = zip(pairs.tolist(), limits.tolist())
+        return np.array([within_edits(texts[a], texts[b], limit) for (a, b), limit in each], bool)
+    lengths = np.array(list(map(len, texts)))
+    padded = "".join(texts) + " " * _LONGEST_STRIDE
+    windows = sliding_window_view(np.frombuffer(padded.encode("utf-32-le"), "<u4"), _LONGEST_STRIDE)
+    pairs = np.take_along_axis(pairs, lengths[pairs].argsort(axis=1), axis=1)
+    table = np.column_stack(((np.cumsum(lengths) - lengths)[pairs], lengths[pairs], limits))
+    size = 1 + _CELLS_AT_ONCE // (limits.max() + 1)
+    parts = (table[start : start + size] for start in range(0, len(table), size))
+    return np.concatenate([_follow_diagonals(windows, part) for part in parts])
+
+
+def _follow_diagonals(windows: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Decide rows of two starts, two lengths and a limit; the shorter text comes first.
+
+    This is Ukkonen's diagonal algorithm (1985) on many pairs at once. ``reach`` holds how much of
+    the shorter text each diagonal from ``lowest`` on covers with the edits made so far.
+    """
+    found = np.zeros(len(table), bool)
+    rows = np.flatnonzero(table[:, 3] - table[:, 2] <= table[:, 4])
+    reach, lowest, edits = np.full((len(rows), 1), -1), 0, 0
+    while len(rows):
+        left, right, shorter, longer, limits = table[rows].T[:, :, None]
+        final, spare = longer - shorter, limits - edits
+        low, high = max(-edits, (final - spare).min()), min(edits, (final + spare).max())
+        diagonals = np.arange(low, high + 1)
+        before = np.full((len(rows), reach.shape[1] + 4), -2)
+        before[:, 2:-2] = reach
+        before = before[:, low - lowest + 1 : high - lowest + 4]
+        ends = np.minimum(shorter, longer - diagonals)
+        reach = np.maximum(np.maximum(before[:, 1:-1], before[:, 2:]) + 1, before[:, :-2])
+        reach = np.minimum(reach, ends)
+
+        cells = np.flatnonzero((reach < ends) & (np.abs(diagonals - final) <= spare))
+        places = (x.take(cells) for x in (left + reach, right + reach + diagonals, ends - reach))
+        reach.put(cells, reach.take(cells) + _common_lengths(windows, *places))
+        found[rows] = ((diagonals == final) & (reach == shorter)).any(axis=1)
+        pending = ~found[rows] & (spare[:, 0] > 0)
+        rows, reach, lowest, edits = rows[pending], reach[pending], low, edits + 1
+    return found
+
+
+def _common_lengths(
+    windows: np.ndarray, left: np.ndarray, right: np.ndarray, most: np.ndarray
+) -> np.ndarray:
+    """Count the equal characters from each two places on, up to ``most``."""
+    common, stride = (windows[:, 0][left] == windows[:, 0][right]).astype(np.int64), 8
+    rows = np.flatnonzero(common)
+    while len(rows):
+        ours, theirs = (windows[x[rows] + common[rows], :stride] for x in (left, right))
+        differs = ours != theirs
+        stopped = differs.any(axis=1)
+        common[rows] += np.where(stopped, differs.argmax(axis=1), stride)
+        rows = rows[~stopped & (common[rows] < most[rows])]
+        stride = min(8 * stride, _LONGEST_STRIDE, 8 + 8 * _CELLS_AT_ONCE // max(1, len(rows)))
+    return np.minimum(common, most)

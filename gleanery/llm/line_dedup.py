@@ -1,57 +1,47 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
-Near copies are found by a segment-partition edit join (Pass-Join: Li, Deng, Wang and Feng, VLDB
-2011). A line that may differ in t edits is split into t + 1 segments, one of which must survive in
-any near copy, close to its place. Segments are indexed by the line's band of lengths, and each
-line probes the few substrings that could be such a segment in its own band and the one below.
-Lines that meet in the index are verified by a banded bit-parallel edit distance.
-
-Only hashes are shuffled to find the meetings. A crowded index entry is cut into tiles, and a tile
-reports its repeated lines, never its pairs.
+Exact copies are found by their hashes. The distinct lines are then cut by length into blocks that
+fit in memory. A task indexes the segments of a block, and streams past them every line whose length
+is close enough for a match. It reports the repeated lines, never their pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.functions.binding import bind, evaluated_once
-from gleanery.llm.batches import whole_text
-from gleanery.llm.edit_distance import within_edits
-from gleanery.operators.joins import broadcast_if_few, merge_wanted, stage_lookup
+from gleanery.llm.batches import flags, offsets_of, whole_text
+from gleanery.llm.segment_index import EditRule, SegmentIndex
+from gleanery.operators.joins import broadcast_if_few, stage_lookup
 from gleanery.scratch import observe, scratch_scope, stage
 
-BLOCK_LINES = 1024
-# From this many lines on, character counts rule out most pairs of a tile before they are verified.
-_MIN_LINES_TO_SCREEN = 5
-_CHARACTER_CLASSES = 32
+BLOCK_LINES = 1 << 18
+BLOCK_CHARACTERS = 32 << 20
+_MIN_BLOCK_CHARACTERS = 1 << 20
+_BLOCKS_PER_CORE = 4
+_SAME_LINE = ["line_hash", "checksum"]
 # A line number takes about a twentieth of the room of a row in a broadcast.
 _NUMBERS_PER_ROW = 20
 
 
-class _Line(NamedTuple):
-    """A line in a tile; ``side`` is 1 or -1 where two blocks meet, and 0 within one block."""
-
-    line_hash: int
-    text: str
-    indexed: bool
-    side: int
-
-
-def dedup_lines(documents: DataFrame, max_edits: int = 3, chars_per_edit: int = 20) -> DataFrame:
+def dedup_lines(
+    documents: DataFrame, max_edits: int | None = None, chars_per_edit: int = 20
+) -> DataFrame:
     """Remove every line that is equal or near to an earlier line, in any document.
 
     Lines end at line feeds and are ordered by ``doc_id``, then by their place. Two lines are near
-    if their edit distance is at most one per ``chars_per_edit`` characters of the shorter, and at
-    most ``max_edits``; so short lines must be equal. The earlier line counts even if it is
-    removed itself. Lines of only ASCII white space always stay.
+    if their edit distance is at most one per ``chars_per_edit`` characters of the shorter, however
+    long they are; so short lines must be equal. ``max_edits``, if given, also bounds the distance.
+    The earlier line counts even if it is removed itself. Lines of only ASCII white space always
+    stay.
 
     Returns every row with its columns, the remaining lines as ``text``, and ``n_exact_lines`` and
     ``n_near_lines``, the numbers removed, which replace columns of those names. A row that loses
@@ -59,13 +49,18 @@ def dedup_lines(documents: DataFrame, max_edits: int = 3, chars_per_edit: int =
     ordered by their hash, and rows equal in id and text count as one and get the same result.
     An empty table gives no rows.
     """
-    if not 0 <= max_edits < chars_per_edit:
+    if max_edits is None and chars_per_edit < 2:
+        raise ValueError("chars_per_edit must be at least 2")
+    if max_edits is not None and not 0 <= max_edits < chars_per_edit:
         raise ValueError("max_edits must be at least 0 and less than chars_per_edit")
     with scratch_scope(documents.sparkSession) as keep:
         lines = _lines(documents)
-        near = _near_repeats(lines, max_edits, chars_per_edit)
+        occurrences = stage(lines.drop("line"), "occurrences")
+        repeated = _repeated(occurrences)
+        lines, occurrences = _with_copies(lines, repeated), _with_copies(occurrences, repeated)
+        near = _near_repeats(lines, occurrences, EditRule(chars_per_edit, max_edits))
         load = F.sum(1 + F.size("removed") / _NUMBERS_PER_ROW)
-        removals, observation = observe(_removals(lines, near), load=load)
+        removals, observation = observe(_removals(occurrences, near), load=load)
         removals = broadcast_if_few(keep(removals, "removals"), observation.get["load"] or 0)
 
     def remaining(lines: Column) -> Column:
@@ -92,30 +87,37 @@ def _split(text: str) -> Column:
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """Return each ``line`` that is not blank, with its ``line_hash`` and its ``place``."""
+    """Return each ``line`` that is not blank, with its ``place``, hashes and ``length``."""
     keyed = documents.select("doc_id", _row_key(), _split("text").alias("all"))
     each_line = F.posexplode_outer("all").alias("number", "line")
     lines = evaluated_once(keyed).select("doc_id", "row_key", each_line)
     return lines.where(F.btrim("line", F.lit(" \t\r\x0b\x0c")) != "").select(
         F.struct("doc_id", "row_key", "number").alias("place"),
         F.xxhash64("line").alias("line_hash"),
+        F.crc32("line").alias("checksum"),
+        F.length("line").alias("length"),
         "line",
     )
 
 
-def _removals(lines: DataFrame, near: DataFrame) -> DataFrame:
-    """Return the numbers of the ``removed`` lines of each row that has some."""
-    checked = lines.select("place", "line_hash", F.crc32("line").alias("checksum"))
-    occurrences, same_line = stage(checked, "occurrences"), ["line_hash", "checksum"]
-    repeated = (
-        occurrences.groupBy(*same_line)
-        .agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
+def _repeated(occurrences: DataFrame) -> DataFrame:
+    """Return the ``first`` place of each line that occurs more than once."""
+    totals = F.min("place").alias("first"), F.count("*").alias("copies")
+    repeated = occurrences.groupBy(*_SAME_LINE).agg(*totals).where("copies > 1")
+    return stage_lookup(repeated.drop("copies"), "repeated")
+
+
+def _with_copies(lines: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Add ``is_copy``, which tells whether an earlier line is equal."""
     is_copy = F.coalesce(F.col("place") > F.col("first"), F.lit(False))
+    return lines.join(repeated, _SAME_LINE, "left").withColumn("is_copy", is_copy).drop("first")
+
+
+def _removals(occurrences: DataFrame, near: DataFrame) -> DataFrame:
+    """Return the numbers of the ``removed`` lines of each row that has some."""
+    is_copy = F.col("is_copy")
     return (
-        occurrences.join(stage_lookup(repeated, "repeated"), same_line, "left")
-        .join(near, "line_hash", "left")
+        occurrences.join(near, "line_hash", "left")
         .where(is_copy | F.col("is_near"))
         .groupBy(F.col("place.row_key").alias("row_key"))
         .agg(
@@ -126,126 +128,82 @@ def _removals(lines: DataFrame, near: DataFrame) -> DataFrame:
     )
 
 
-def _meetings(probes: DataFrame) -> DataFrame:
-    """Keep each distinct probe whose entry is indexed and is shared by different lines."""
-
-    def distinct(copies: DataFrame) -> DataFrame:
-        return copies.groupBy("entry", "line_hash").agg(F.bool_or("indexed").alias("indexed"))
-
-    with scratch_scope(probes.sparkSession) as keep:
-        probes = stage(probes, "probes")
-        is_shared = (F.min("line_hash") != F.max("line_hash")) & F.bool_or("indexed")
-        shared = probes.groupBy("entry").agg(is_shared.alias("met")).where("met").select("entry")
-        return keep(merge_wanted(probes, shared, distinct), "meetings")
-
-
-def _first_copies(lines: DataFrame) -> DataFrame:
-    first = F.min("place").alias("place"), F.first("line").alias("text")
-    return lines.groupBy("line_hash").agg(*first)
-
-
-def _near_repeats(lines: DataFrame, max_edits: int, chars_per_edit: int) -> DataFrame:
+def _near_repeats(lines: DataFrame, occurrences: DataFrame, rule: EditRule) -> DataFrame:
     """Return the ``line_hash`` of each distinct line that is near to an earlier one."""
-    meetings = _meetings(_probes(lines, max_edits, chars_per_edit))
-    texts = merge_wanted(lines, meetings.select("line_hash").distinct(), _first_copies)
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        repeats: set[int] = set()
-        for _, tile in groupby(rows, itemgetter(0)):
-            _find_repeats([_Line(*row[1:]) for row in tile], repeats, max_edits, chars_per_edit)
-        yield pa.record_batch({"line_hash": pa.array(repeats, pa.int64())})
-
-    tiles = _tiles(meetings).join(texts, "line_hash").repartition("tile")
-    ordered = tiles.sortWithinPartitions("tile", "place").select("tile", *_Line._fields)
-    found = ordered.mapInArrow(verify, "line_hash bigint").distinct()
-    return stage_lookup(found.withColumn("is_near", F.lit(True)), "near")
-
-
-def _probes(lines: DataFrame, max_edits: int, chars_per_edit: int) -> DataFrame:
-    """Return the index ``entry`` of each substring to look up; a line's segments are ``indexed``.
-
-    The lines of a band share their number of edits t and the width of their segments, which are
-    laid out from both ends of the line. Some segment i survives with at most i edits before it
-    and t - i after it, so it has moved no further than that from the nearer end.
-    """
-    length, band, segment, shift = map(F.col, ("length", "band", "segment", "shift"))
-    own_band, lowest_band = (F.floor((length - less) / chars_per_edit) for less in (0, max_edits))
-    edits = F.least(band, F.lit(max_edits))
-    width = F.floor(band * chars_per_edit / (edits + 1))
-    reach = F.least(segment, edits - segment)
-    from_the_end = length - (edits + 1 - segment) * width
-    start = F.when(2 * segment <= edits, segment * width).otherwise(from_the_end) + shift
-    span = (start + 1).cast("int"), width.cast("int")
-    # In an ASCII line, a substring is found without counting the characters before it.
-    by_bytes = F.when(length == F.length("bytes"), F.col("bytes").substr(*span))
-    substring = by_bytes.otherwise(F.col("line").substr(*span).cast("binary"))
-    moves = [
-        F.struct(F.lit(number).alias("segment"), F.lit(move).alias("shift"))
-        for number in range(max_edits + 1)
-        for move in range(-max_edits, max_edits + 1)
-        if abs(move) <= min(number, max_edits - number)
-    ]
-    return (
-        lines.withColumns({"length": F.length("line"), "bytes": F.col("line").cast("binary")})
-        .withColumn("band", F.explode_outer(F.sequence(lowest_band, own_band)))
-        .where(edits > 0)
-        .select("*", F.inline(F.array(*moves)))
-        .where(F.abs(shift) <= reach)
-        .select(
-            F.xxhash64(band, segment, substring).alias("entry"),
-            "line_hash",
-            ((band == own_band) & (shift == 0)).alias("indexed"),
-        )
+    routes, n_blocks = _routes(occurrences.where(~F.col("is_copy")), rule)
+    home = F.col("home") + F.pmod("line_hash", "n_homes")
+    dealt = (
+        lines.where(~F.col("is_copy"))
+        .join(F.broadcast(routes), "length")
+        .withColumn("block", F.explode(F.sequence("lowest", "highest")))
+        .select("block", (F.col("block") == home).alias("indexed"), "place.*", "line_hash", "line")
+        .repartition(max(1, 2 * n_blocks), "block")
     )
-
-
-def _tiles(meetings: DataFrame) -> DataFrame:
-    """Deal the lines of a crowded entry into blocks, with a tile for each two of them."""
-    n_blocks = F.ceil(F.count("*") / BLOCK_LINES).alias("n_blocks")
-    crowded = stage_lookup(meetings.groupBy("entry").agg(n_blocks).where("n_blocks > 1"), "crowded")
-    own, other = F.pmod("line_hash", "n_blocks"), F.col("other")
-    return (
-        meetings.join(crowded, "entry", "left")
-        .fillna({"n_blocks": 1})
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .select(
-            F.xxhash64("entry", F.least(own, other), F.greatest(own, other)).alias("tile"),
-            F.signum(own - other).cast("int").alias("side"),
-            "line_hash",
-            "indexed",
-        )
+    in_order = Window.partitionBy("block").orderBy("doc_id", "row_key", "number")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    ordered = (
+        # Rows equal in id and text have their lines in the same places, and count as one.
+        dealt.withColumn("previous", F.lag("line_hash").over(in_order))
+        .where(~F.col("line_hash").eqNullSafe(F.col("previous")))
+        .withColumn("n_earlier", F.count_if("indexed").over(before))
+        .sortWithinPartitions("block", F.desc("indexed"), "n_earlier")
+        .select("block", "indexed", "n_earlier", "line_hash", "line")
     )
+    found = ordered.mapInArrow(lambda batches: _search(batches, rule), "line_hash bigint")
+    return stage_lookup(found.distinct().withColumn("is_near", F.lit(True)), "near")
+
 
+def _routes(distinct: DataFrame, rule: EditRule) -> tuple[DataFrame, int]:
+    """Cut the lines that allow an edit into blocks by length, and count the blocks.
 
-def _find_repeats(
-    tile: list[_Line], repeats: set[int], max_edits: int, chars_per_edit: int
-) -> None:
-    """Add to ``repeats`` the lines of an ordered tile that are near to an earlier one."""
-    screened = len(tile) >= _MIN_LINES_TO_SCREEN
-    if screened:
-        counts = np.array([_character_counts(line.text) for line in tile])
-        sides = np.array([line.side for line in tile])
-
-    def is_near(line: _Line, other: _Line) -> bool:
-        edits = min(max_edits, min(len(line.text), len(other.text)) // chars_per_edit)
-        return (line.indexed or other.indexed) and within_edits(line.text, other.text, edits)
-
-    for place, line in enumerate(tile):
-        if line.line_hash in repeats:
-            continue
-        earlier = range(place)
-        if screened:
-            # An edit changes at most two of the counts, by one each.
-            earlier = np.flatnonzero(sides[:place] == -line.side)
-            earlier = earlier[np.abs(counts[earlier] - counts[place]).sum(axis=1) <= 2 * max_edits]
-        if any(is_near(line, tile[other]) for other in earlier):
-            repeats.add(line.line_hash)
-
-
-def _character_counts(text: str) -> np.ndarray:
-    """Count the characters by class and, last, in all."""
-    classes = np.frombuffer(text.encode("utf-32-le"), np.uint32) % _CHARACTER_CLASSES
-    counts = np.bincount(classes, minlength=_CHARACTER_CLASSES + 1).astype(np.int32)
-    counts[-1] = len(text)
-    return counts
+    A line of some ``length`` is indexed in one of ``n_homes`` blocks from ``home`` on, and looked
+    up in all from ``lowest`` to ``highest``. The table is small, since n characters make fewer
+    than the root of 2n lengths.
+    """
+    spark = distinct.sparkSession
+    histogram = np.array(sorted(distinct.groupBy("length").count().collect()), np.int64)
+    histogram = histogram.reshape(-1, 2)
+    lengths, counts = histogram[rule.edits(histogram[:, 0]) > 0].T
+    share = lengths @ counts / (_BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    capacity = min(BLOCK_CHARACTERS, max(_MIN_BLOCK_CHARACTERS, share))
+    loads = np.maximum(lengths * counts / capacity, counts / BLOCK_LINES)
+
+    # A block has one width of segments, so that short lines do not make those of others narrow.
+    n_opened, room = np.zeros(len(lengths), np.int64), 0.0
+    for row, (load, widens) in enumerate(zip(loads, np.diff(rule.width(lengths), prepend=0))):
+        if widens or load > room:
+            n_opened[row], room = math.ceil(load), 1.0
+        room -= load
+    ends, n_homes = offsets_of(n_opened)[1:], np.maximum(n_opened, 1)
+    homes, edits = ends - n_homes, rule.edits(lengths)
+    routes = {
+        "length": lengths.astype(np.int32),
+        "home": homes,
+        "n_homes": n_homes,
+        "lowest": homes[(lengths + edits).searchsorted(lengths)],
+        "highest": ends[lengths.searchsorted(lengths + edits, "right") - 1] - 1,
+    }
+    return spark.createDataFrame(pa.table(routes)), int(n_opened.sum())
+
+
+def _search(batches: Iterator[pa.RecordBatch], rule: EditRule) -> Iterator[pa.RecordBatch]:
+    """Yield the hashes of near copies; in each block the indexed lines come first, in order."""
+    indexed_block = index = None
+    for (block, indexed), runs in groupby(_runs(batches), itemgetter(0)):
+        parts = map(itemgetter(1), runs)
+        if indexed:
+            index, parts = None, [pa.concat_batches(list(parts))]
+            indexed_block, index = block, SegmentIndex(parts[0]["line"], rule)
+        if block == indexed_block:
+            for part in parts:
+                near = index.near(part["line"], part["n_earlier"].to_numpy())
+                yield part.select(["line_hash"]).filter(near)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool], pa.RecordBatch]]:
+    """Cut batches where ``block`` or ``indexed`` changes, and yield both with each part."""
+    for batch in filter(len, batches):
+        blocks, indexed = batch["block"].to_numpy(), flags(batch["indexed"])
+        cuts = np.flatnonzero(np.diff(2 * blocks + indexed)) + 1
+        for start, stop in pairwise([0, *cuts, len(batch)]):
+            yield (blocks[start], indexed[start]), batch[start:stop]

@@ -1,12 +1,16 @@
+import math
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gleanery.llm import line_dedup
-from gleanery.llm.edit_distance import within_edits
+from gleanery.llm.edit_distance import pairs_within_edits, within_edits
 from gleanery.llm.line_dedup import dedup_lines
+from gleanery.llm.segment_index import EditRule, SegmentIndex
 from gleanery.operators import joins
 from gleanery.session import overridden
 from tests.llm.corpus import documents, has_extra_columns, odd_rows, prose
@@ -58,6 +62,17 @@ def test_banded_distance_equals_the_full_table(line, draw, n_edits, limit):
     assert within_edits(line, other, limit) == (levenshtein(line, other) <= limit)
 
 
+def test_many_pairs_at_once_equal_the_full_table():
+    draw, texts = random.Random(3), []
+    for _ in range(3000):
+        line = "".join(draw.choices("a😀 "[: draw.randint(1, 3)], k=draw.randint(0, 30)))
+        texts += [line, mutated(line, draw, draw.randint(0, 12))]
+    pairs, limits = np.arange(6000).reshape(-1, 2), np.array(draw.choices(range(9), k=3000))
+    expected = [levenshtein(texts[a], texts[b]) for a, b in pairs] <= limits
+    for rows in [slice(None), *np.array_split(np.arange(3000), 550)]:
+        assert (pairs_within_edits(texts, pairs[rows], limits[rows]) == expected[rows]).all()
+
+
 @pytest.mark.parametrize(
     "max_edits, chars_per_edit, broadcast_bytes", [(3, 20, 1 << 24), (4, 6, 1 << 24), (3, 20, 0)]
 )
@@ -78,11 +93,41 @@ def test_equals_a_comparison_of_all_lines(
         assert_rows(result.select(*RESULT), expected)
 
 
+@pytest.mark.parametrize("block_characters", [1 << 25, 4000])
+def test_paragraphs_may_differ_in_proportion_to_their_length(spark, monkeypatch, block_characters):
+    monkeypatch.setattr(line_dedup, "BLOCK_CHARACTERS", block_characters)
+    draw, rows = random.Random(7), []
+    # The paragraphs and their replaced words are made up for the test.
+    for doc_id in range(200):
+        words = prose(doc_id % 40, 30 + doc_id % 40 * 5).split()
+        for place in draw.sample(range(len(words)), draw.randint(1, len(words) // 15)):
+            words[place] = prose(draw.random(), 1)
+        rows.append((doc_id, " ".join(words)))
+    expected = brute_force(rows, math.inf, 20)
+    assert 60 < sum(row[3] for row in expected) < 160
+    assert_rows(dedup_lines(documents(spark, rows[::-1])).select(*RESULT), expected)
+
+
+@pytest.mark.parametrize("chars_per_edit", [2, 6, 20])
+def test_the_index_finds_every_copy_up_to_the_limit(chars_per_edit):
+    draw = random.Random(chars_per_edit)
+    # Made-up lines, some of them periodic, corrupted by about as many edits as they allow.
+    for seed in range(600):
+        length = draw.randint(chars_per_edit, 15 * chars_per_edit)
+        line = (prose(seed, draw.choice([1, 3, 100])) * length)[:length]
+        other = mutated(line, draw, length // chars_per_edit + draw.randint(-1, 1))
+        index = SegmentIndex(pa.array([line]), EditRule(chars_per_edit))
+        expected = within_edits(line, other, min(length, len(other)) // chars_per_edit)
+        assert index.near(pa.array([other] * 2), np.array([0, 1])).tolist() == [False, expected]
+
+
 def test_odd_rows_stay_and_long_lines_are_compared_whole(spark):
     long_line = prose("long", 40_000)
     copies = [(9100, f"?{long_line[1:-1]}!\nkept"), (9101, f"{long_line} and more"), (9102, "solo")]
+    too_many = len(long_line) // 20 + 1
+    copies.append((9103, long_line[:-too_many] + "#" * too_many))
     result = dedup_lines(documents(spark, odd_rows() + copies).selectExpr("*", "'x' n_near_lines"))
-    changed = [(9100, "kept", 0, 1), (*copies[1], 0, 0), (9102, "", 1, 0)]
+    changed = [(9100, "kept", 0, 1), (9101, "", 0, 1), (9102, "", 1, 0), (*copies[3], 0, 0)]
     assert_rows(result.select(*RESULT), [(*row, 0, 0) for row in odd_rows()] + changed)
     assert has_extra_columns(result.first())
 

@@ -1,5 +1,7 @@
 """The credential here is made up for the tests."""
 
+import textwrap
+
 import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,11 +29,12 @@ def test_each_stage_takes_effect(spark, data_dir):
     footer = "This same line stands at the end of two pages."
     rows = [(1, f"{a}\n{footer}"), (2, f"{b}\n{footer}"), (3, "buy$$$ now### " * 60), (4, a)]
     rows += [(5, f"{b} And a few more words."), (6, f"{c} pwd = 'x9!Kq27z' it is."), (7, d)]
+    rows.append((8, textwrap.fill(d, 400, break_on_hyphens=False)))
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("bigint"))
 
     *kept, pieces = run_stages(spark, docs, data_dir, corpus_pipeline.STAGES)
     ids = [sorted(row.doc_id for row in result) for result in kept]
-    assert ids == [[1, 2, 4, 5, 6, 7], [1, 2, 5, 6, 7], [1, 2, 6, 7], [1, 2, 6, 7]]
+    assert ids == [[1, 2, 4, 5, 6, 7, 8], [1, 2, 6, 7, 8], [1, 2, 6, 7], [1, 2, 6, 7]]
     final = {row.doc_id: row.text for row in kept[-1]}
     assert footer in final[1] and footer not in final[2] and "pwd = '[LITERAL]'" in final[6]
     assert all(has_extra_columns(row) and row.n_chars == len(row.text) for row in kept[-1])
