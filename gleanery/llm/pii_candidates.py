@@ -85,7 +85,7 @@ UNCERTAIN = {
     ),
     "national_id": Proposer("[0-9]-[0-9]{2}-", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"),
     "local_phone": Proposer(
-        "[0-9][ ./-][0-9]{2}",
+        r"[0-9](?:[ ./-]|\) ?)[0-9]{2}",
         r"(?<![\w+.-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])(?:[0-9]{3,4}[ .-][0-9]{3,4}"
         r"|[0-9]{6,8}|[0-9]{2}(?:[ .][0-9]{2}){3})(?!\w|[.-][0-9])",
     ),

@@ -4,9 +4,15 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gleanery.llm import pii, queries
+from gleanery.llm.pii_candidates import PROPOSERS, _candidates_of
 from gleanery.llm.spans import redacted
 from tests.llm.corpus import documents, has_extra_columns, odd_rows, span_report, stored
 
@@ -56,6 +62,21 @@ def plain_spans(text):
     return sorted(found, key=lambda span: span[1])
 
 
+@pytest.mark.parametrize("number", ["(030) 1234567", "(030)1234567"])
+def test_a_number_after_an_area_code_in_parentheses_is_proposed(number):
+    [found] = _candidates_of(pa.array([f"Telefon {number}"])).to_pylist()
+    assert [(x["kind"], x["value"]) for x in found] == [("local_phone", number)]
+
+
+@pytest.mark.parametrize("kind", PROPOSERS)
+@given(data=st.data())
+@settings(deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
+def test_every_match_of_a_pattern_satisfies_its_hint(kind, data):
+    characters = st.characters(max_codepoint=0x17F)
+    text = data.draw(st.from_regex(PROPOSERS[kind].pattern, alphabet=characters))
+    assert pc.match_substring_regex(text, PROPOSERS[kind].hint).as_py()
+
+
 def test_base_spans_equal_the_plain_patterns(spark):
     draw = random.Random(8)
     parts = [*"0179.. -+@_a(😀\n", "a@b.c", "256", "1.2.3.4"]
