@@ -12,9 +12,13 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 # Chains such as ``a = a + a`` double with every line, so a constant keeps only this much text.
-# The places of its literals are all kept.
+# The places of its literals are all kept, and ``spelled_out`` reads them whole.
 MAX_CONSTANT_CHARACTERS = 4096
 
+# No word is this long, so a value with such a run is key material even if it has spaces.
+_RUN_CHARACTERS = 40
+_ENCODED_RUN = re.compile(f"[A-Za-z0-9+/]{{{_RUN_CHARACTERS}}}")
+
 _NAME = r"[A-Za-z_][\w.-]*+"
 _TARGET = re.compile(
     rf"""
@@ -56,12 +60,13 @@ _URL_PASSWORD = re.compile(r"""://[^\s:/@"']*+:(?P<string>[^\s/?@"']++)@""")
 
 
 class Constant(NamedTuple):
-    """A value, and what it was built from: the places of literals, and other constants."""
+    """The two ends of a value, and its parts in order: places of literals, and other constants."""
 
-    value: str
+    head: str
+    tail: str
     quoted: bool
-    literals: tuple[tuple[int, int], ...] = ()
-    parts: tuple[Constant, ...] = ()
+    has_encoded_run: bool
+    parts: tuple[slice | Constant, ...]
 
 
 def assignments(text: str) -> Iterator[tuple[str, Constant]]:
@@ -87,6 +92,41 @@ def assignments(text: str) -> Iterator[tuple[str, Constant]]:
         yield "password", _constant(login, known)
 
 
+def spelled_out(text: str, constant: Constant, visited: set[int]) -> tuple[str, list[slice]]:
+    """Return a constant's value and the places of the literals that are read for the first time.
+
+    Each of these is read whole. Constants whose ids are already in ``visited`` have been read, and
+    together repeat at most ``MAX_CONSTANT_CHARACTERS``, which keeps the work linear.
+    """
+    values, literals, pending, room = [], [], [constant], MAX_CONSTANT_CHARACTERS
+    while pending:
+        if isinstance(part := pending.pop(), slice):
+            values.append(text[part])
+            literals.append(part)
+        elif id(part) in visited:
+            values.append(part.head[:room])
+            room -= len(values[-1])
+        else:
+            visited.add(id(part))
+            pending += reversed(part.parts)
+    return "".join(values), literals
+
+
+def _joined(text: str, parts: list[slice | Constant], quoted: bool) -> Constant:
+    """Concatenate parts; an encoded run may lie anywhere in one of them, or across several."""
+    head, tail, has_run = "", "", False
+    for part in parts:
+        if isinstance(part, slice):
+            start = end = text[part]
+            within = _ENCODED_RUN.search(start)
+        else:
+            start, end, within = part.head, part.tail, part.has_encoded_run
+        has_run = bool(has_run or within or _ENCODED_RUN.search(tail + start[:_RUN_CHARACTERS]))
+        head += start[: MAX_CONSTANT_CHARACTERS - len(head)]
+        tail = (tail + end)[-_RUN_CHARACTERS:]
+    return Constant(head, tail, quoted, has_run, tuple(parts))
+
+
 def _multi_line(text: str, target: re.Match) -> Constant | None:
     """Read a YAML block, or a string in triple quotes that spans lines."""
     if header := _BLOCK_HEADER.match(text, target.end()):
@@ -98,7 +138,7 @@ def _multi_line(text: str, target: re.Match) -> Constant | None:
     if not found or not (header or "\n" in found[0]):
         return None
     start, body = found.start("body"), found["body"].rstrip()
-    return Constant(body[:MAX_CONSTANT_CHARACTERS], True, ((start, start + len(body)),))
+    return _joined(text, [slice(start, start + len(body))], True)
 
 
 def _expression(
@@ -122,8 +162,7 @@ def _expression(
         position = joint.end()
     if len(terms) <= 1:
         return next(iter(terms), None), position
-    value = "".join(term.value for term in terms)[:MAX_CONSTANT_CHARACTERS]
-    return Constant(value, all(term.quoted for term in terms), parts=tuple(terms)), position
+    return _joined(text, terms, all(term.quoted for term in terms)), position
 
 
 def _constant(term: re.Match, known: dict[str, Constant]) -> Constant:
@@ -131,13 +170,11 @@ def _constant(term: re.Match, known: dict[str, Constant]) -> Constant:
     group = term.lastgroup
     if group == "bare" and term[group] in known:
         return known[term[group]]
-    values, literals, parts, (done, end) = [], [], [], term.span(group)
+    parts, (done, end) = [], term.span(group)
     for reference in _INTERPOLATION.finditer(term.string, done, end):
         if part := known.get(reference[reference.lastindex]):
-            values += [term.string[done : reference.start()], part.value]
-            literals.append((done, reference.start()))
-            parts.append(part)
+            parts += [slice(done, reference.start()), part]
             done = reference.end()
-    value = "".join([*values, term.string[done:end]])[:MAX_CONSTANT_CHARACTERS]
-    literals = tuple((start, stop) for start, stop in [*literals, (done, end)] if start < stop)
-    return Constant(value, group == "string" or not literals, literals, tuple(parts))
+    parts = [x for x in [*parts, slice(done, end)] if isinstance(x, Constant) or x.start < x.stop]
+    only_references = all(isinstance(x, Constant) for x in parts)
+    return _joined(term.string, parts, group == "string" or only_references)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from gleanery.llm.assignments import assignments
+from gleanery.llm.assignments import assignments, spelled_out
 from gleanery.llm.batches import flags, map_texts
 from gleanery.llm.spans import in_order, redact_marked, span_of
 
@@ -56,8 +56,6 @@ _TRAITS = {
     "is_phrase": r"\A\S++\s++\S++\s",
     "is_one_word": r"\A(?:[^\W\d]|[.!?-])++\Z",
     "is_only_words": r"\A(?:[^\W\d]|[\s.-])++\Z",
-    # No word is this long, so a value with such a run is key material even if it has spaces.
-    "has_encoded_run": r"[A-Za-z0-9+/]{40}",
 }
 _MAY_ASSIGN = r"[=:>(]|#define|ENV|ARG|setenv"
 
@@ -65,6 +63,7 @@ _PLACE = {"start": pa.int32(), "end": pa.int32()}
 _EVIDENCE = {
     "sensitivity": pa.float64(),
     "quoted": pa.bool_(),
+    "has_encoded_run": pa.bool_(),
     "bits": pa.float64(),
     **dict.fromkeys(_TRAITS, pa.bool_()),
 }
@@ -142,16 +141,13 @@ def _sensitive_literals(text: str, matches: list[tuple[str, int, int]]) -> Itera
         covered[start:end] = b"\1" * (end - start)
     rated = [(rate, value) for name, value in assignments(text) if (rate := sensitivity(name))]
     visited = set()
-    for rate, whole in sorted(rated, key=lambda pair: (-pair[0], -len(pair[1].value))):
+    for rate, whole in sorted(rated, key=lambda pair: (-pair[0], -len(pair[1].head))):
         if id(whole) in visited:
             continue
-        traits = (bool(re.search(pattern, whole.value)) for pattern in _TRAITS.values())
-        evidence, pending = (rate, whole.quoted, _bits(whole.value), *traits), [whole]
-        while pending:
-            if id(constant := pending.pop()) not in visited:
-                visited.add(id(constant))
-                pending += constant.parts
-                yield from ((a, b, *evidence) for a, b in constant.literals if 0 in covered[a:b])
+        value, literals = spelled_out(text, whole, visited)
+        traits = (bool(re.search(pattern, value)) for pattern in _TRAITS.values())
+        evidence = rate, whole.quoted, whole.has_encoded_run, _bits(value), *traits
+        yield from ((x.start, x.stop, *evidence) for x in literals if 0 in covered[x])
 
 
 def _bits(value: str) -> float:

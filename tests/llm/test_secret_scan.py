@@ -92,6 +92,22 @@ def test_literals_are_found_by_the_names_that_they_reach(spark):
     assert values == LEAKS | dict.fromkeys(HARMLESS, [])
 
 
+def test_a_key_is_found_however_late_in_its_value(spark):
+    words, key = "some plain words " * 300, KEY_LINES[1]
+    front, back = key[:27], key[27:]
+    leaks = {
+        f"private_key: |\n  {words}\n  {key}\n": [f"{words}\n  {key}"],
+        f'PRIVATE_KEY = """\n{words}\n{key}\n"""': [f"{words}\n{key}"],
+        f'auth = "{words}{key}"': [words + key],
+        f'a = "{words}"\nb = a + "{front}"\nauth = b + "{back}"': [words, front, back],
+        f'A="{words}{key}"\nPWD="see ${{A}}"': [words + key, "see "],
+        f'pwd = "{words}{key}"\nauth = "see " + pwd + "!"': [words + key, "see ", "!"],
+        f'pwd = "{words}" + "{words}"': [],
+    }
+    found = mark_secrets(documents(spark, list(enumerate(leaks)))).collect()
+    assert {row.text: [row.text[x.start : x.end] for x in row.spans] for row in found} == leaks
+
+
 def test_redaction_merges_overlaps_and_keeps_odd_rows(spark):
     leaks = [(1, f"😀 token={'ab12' * 8} and pwd='x9!Kq27'.")]
     result = redact_secrets(documents(spark, leaks + odd_rows()).selectExpr("*", "7 as spans"))
