@@ -3,33 +3,42 @@
 Exact copies are found by their hashes. The distinct lines are then cut by length into blocks that
 fit in memory. A task indexes the segments of a block, and streams past them every line whose length
 is close enough for a match. It reports the repeated lines, never their pairs.
+
+The larger the corpus, the more blocks a line must visit. So the lines are stored once, compressed,
+and the blocks are searched in waves. A wave shuffles about one copy of the lines, and its shuffle
+files are freed before the next begins.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from itertools import groupby, pairwise
-from operator import itemgetter
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.binding import bind, evaluated_once
-from gleanery.llm.batches import flags, offsets_of, whole_text
-from gleanery.llm.segment_index import EditRule, SegmentIndex
+from gleanery.llm.batches import SLICE_BYTES, offsets_of, whole_text
+from gleanery.llm.line_packs import PACKS, PLACES, ROUTE, pack_lines, search_tiles
+from gleanery.llm.segment_index import EditRule
 from gleanery.operators.joins import broadcast_if_few, stage_lookup
 from gleanery.scratch import observe, scratch_scope, stage
+from gleanery.session import FREE_SHUFFLE_FILES, overridden
+from gleanery.sources.tables import empty_table
 
 BLOCK_LINES = 1 << 18
-BLOCK_CHARACTERS = 32 << 20
+# A character counts once for each of its bytes.
+BLOCK_CHARACTERS = 64 << 20
 _MIN_BLOCK_CHARACTERS = 1 << 20
 _BLOCKS_PER_CORE = 4
+_BLOCKS_PER_TILE = 8
 _SAME_LINE = ["line_hash", "checksum"]
 # A line number takes about a twentieth of the room of a row in a broadcast.
 _NUMBERS_PER_ROW = 20
+_SETTINGS = {**FREE_SHUFFLE_FILES, "spark.sql.execution.arrow.maxBytesPerBatch": SLICE_BYTES}
 
 
 def dedup_lines(
@@ -53,7 +62,8 @@ def dedup_lines(
         raise ValueError("chars_per_edit must be at least 2")
     if max_edits is not None and not 0 <= max_edits < chars_per_edit:
         raise ValueError("max_edits must be at least 0 and less than chars_per_edit")
-    with scratch_scope(documents.sparkSession) as keep:
+    spark = documents.sparkSession
+    with scratch_scope(spark) as keep, overridden(spark, _SETTINGS):
         lines = _lines(documents)
         occurrences = stage(lines.drop("line"), "occurrences")
         repeated = _repeated(occurrences)
@@ -87,7 +97,7 @@ def _split(text: str) -> Column:
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """Return each ``line`` that is not blank, with its ``place``, hashes and ``length``."""
+    """Return each ``line`` that is not blank, with its ``place``, hashes and sizes."""
     keyed = documents.select("doc_id", _row_key(), _split("text").alias("all"))
     each_line = F.posexplode_outer("all").alias("number", "line")
     lines = evaluated_once(keyed).select("doc_id", "row_key", each_line)
@@ -96,6 +106,7 @@ def _lines(documents: DataFrame) -> DataFrame:
         F.xxhash64("line").alias("line_hash"),
         F.crc32("line").alias("checksum"),
         F.length("line").alias("length"),
+        F.octet_length("line").alias("n_bytes"),
         "line",
     )
 
@@ -115,58 +126,49 @@ def _with_copies(lines: DataFrame, repeated: DataFrame) -> DataFrame:
 
 def _removals(occurrences: DataFrame, near: DataFrame) -> DataFrame:
     """Return the numbers of the ``removed`` lines of each row that has some."""
-    is_copy = F.col("is_copy")
+    copies = occurrences.where("is_copy").select("place.row_key", "place.number", "is_copy")
     return (
-        occurrences.join(near, "line_hash", "left")
-        .where(is_copy | F.col("is_near"))
-        .groupBy(F.col("place.row_key").alias("row_key"))
+        copies.union(near.withColumn("is_copy", F.lit(False)))
+        .groupBy("row_key")
         .agg(
-            F.collect_set("place.number").alias("removed"),
-            F.size(F.collect_set(F.when(is_copy, F.col("place.number")))).alias("n_exact"),
+            F.collect_set("number").alias("removed"),
+            F.size(F.collect_set(F.when(F.col("is_copy"), F.col("number")))).alias("n_exact"),
         )
         .withColumn("n_near", F.size("removed") - F.col("n_exact"))
     )
 
 
 def _near_repeats(lines: DataFrame, occurrences: DataFrame, rule: EditRule) -> DataFrame:
-    """Return the ``line_hash`` of each distinct line that is near to an earlier one."""
-    routes, n_blocks = _routes(occurrences.where(~F.col("is_copy")), rule)
-    home = F.col("home") + F.pmod("line_hash", "n_homes")
-    dealt = (
+    """Return the ``row_key`` and ``number`` of each distinct line near to an earlier one."""
+    spark = lines.sparkSession
+    routes, traffic = _routes(occurrences.where(~F.col("is_copy")), rule)
+    if not len(routes):
+        return empty_table(spark, PLACES)
+    routed = (
         lines.where(~F.col("is_copy"))
-        .join(F.broadcast(routes), "length")
-        .withColumn("block", F.explode(F.sequence("lowest", "highest")))
-        .select("block", (F.col("block") == home).alias("indexed"), "place.*", "line_hash", "line")
-        .repartition(max(1, 2 * n_blocks), "block")
-    )
-    in_order = Window.partitionBy("block").orderBy("doc_id", "row_key", "number")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    ordered = (
-        # Rows equal in id and text have their lines in the same places, and count as one.
-        dealt.withColumn("previous", F.lag("line_hash").over(in_order))
-        .where(~F.col("line_hash").eqNullSafe(F.col("previous")))
-        .withColumn("n_earlier", F.count_if("indexed").over(before))
-        .sortWithinPartitions("block", F.desc("indexed"), "n_earlier")
-        .select("block", "indexed", "n_earlier", "line_hash", "line")
+        .join(F.broadcast(spark.createDataFrame(routes.drop_columns("n_bytes"))), "length")
+        .withColumn("home", F.col("home") + F.pmod("line_hash", "n_homes"))
+        .select(*ROUTE, "place.*", "line_hash", "line")
     )
-    found = ordered.mapInArrow(lambda batches: _search(batches, rule), "line_hash bigint")
-    return stage_lookup(found.distinct().withColumn("is_near", F.lit(True)), "near")
+    packs = stage(routed.mapInArrow(pack_lines, PACKS), "packs")
+    waves = _waves(traffic, max(BLOCK_CHARACTERS, routes["n_bytes"].to_numpy().sum()))
+    return reduce(DataFrame.union, [stage(_search(packs, wave, rule), "near") for wave in waves])
 
 
-def _routes(distinct: DataFrame, rule: EditRule) -> tuple[DataFrame, int]:
-    """Cut the lines that allow an edit into blocks by length, and count the blocks.
+def _routes(distinct: DataFrame, rule: EditRule) -> tuple[pa.Table, np.ndarray]:
+    """Cut the lines that allow an edit into blocks by length, and sum the bytes that visit each.
 
     A line of some ``length`` is indexed in one of ``n_homes`` blocks from ``home`` on, and looked
     up in all from ``lowest`` to ``highest``. The table is small, since n characters make fewer
     than the root of 2n lengths.
     """
     spark = distinct.sparkSession
-    histogram = np.array(sorted(distinct.groupBy("length").count().collect()), np.int64)
-    histogram = histogram.reshape(-1, 2)
-    lengths, counts = histogram[rule.edits(histogram[:, 0]) > 0].T
-    share = lengths @ counts / (_BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    totals = distinct.groupBy("length").agg(F.count("*"), F.sum("n_bytes"))
+    histogram = np.array(sorted(totals.collect()), np.int64).reshape(-1, 3)
+    lengths, counts, n_bytes = histogram[rule.edits(histogram[:, 0]) > 0].T
+    share = n_bytes.sum() / (_BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism)
     capacity = min(BLOCK_CHARACTERS, max(_MIN_BLOCK_CHARACTERS, share))
-    loads = np.maximum(lengths * counts / capacity, counts / BLOCK_LINES)
+    loads = np.maximum(n_bytes / capacity, counts / BLOCK_LINES)
 
     # A block has one width of segments, so that short lines do not make those of others narrow.
     n_opened, room = np.zeros(len(lengths), np.int64), 0.0
@@ -178,32 +180,48 @@ def _routes(distinct: DataFrame, rule: EditRule) -> tuple[DataFrame, int]:
     homes, edits = ends - n_homes, rule.edits(lengths)
     routes = {
         "length": lengths.astype(np.int32),
+        "n_bytes": n_bytes,
         "home": homes,
         "n_homes": n_homes,
         "lowest": homes[(lengths + edits).searchsorted(lengths)],
         "highest": ends[lengths.searchsorted(lengths + edits, "right") - 1] - 1,
     }
-    return spark.createDataFrame(pa.table(routes)), int(n_opened.sum())
-
-
-def _search(batches: Iterator[pa.RecordBatch], rule: EditRule) -> Iterator[pa.RecordBatch]:
-    """Yield the hashes of near copies; in each block the indexed lines come first, in order."""
-    indexed_block = index = None
-    for (block, indexed), runs in groupby(_runs(batches), itemgetter(0)):
-        parts = map(itemgetter(1), runs)
-        if indexed:
-            index, parts = None, [pa.concat_batches(list(parts))]
-            indexed_block, index = block, SegmentIndex(parts[0]["line"], rule)
-        if block == indexed_block:
-            for part in parts:
-                near = index.near(part["line"], part["n_earlier"].to_numpy())
-                yield part.select(["line_hash"]).filter(near)
-
-
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool], pa.RecordBatch]]:
-    """Cut batches where ``block`` or ``indexed`` changes, and yield both with each part."""
-    for batch in filter(len, batches):
-        blocks, indexed = batch["block"].to_numpy(), flags(batch["indexed"])
-        cuts = np.flatnonzero(np.diff(2 * blocks + indexed)) + 1
-        for start, stop in pairwise([0, *cuts, len(batch)]):
-            yield (blocks[start], indexed[start]), batch[start:stop]
+    changes = np.zeros(n_opened.sum() + 1, np.int64)
+    np.add.at(changes, routes["lowest"], n_bytes)
+    np.subtract.at(changes, routes["highest"] + 1, n_bytes)
+    return pa.table(routes), np.cumsum(changes)[:-1]
+
+
+def _waves(traffic: np.ndarray, wave_bytes: int) -> list[pa.Table]:
+    """Cut the work into tiles, and those into even waves that exceed ``wave_bytes`` by one at most.
+
+    A tile is the work of a task: a ``block``, and one ``part`` of ``n_parts`` of its visitors.
+    """
+    n_parts = 1 + traffic // (_BLOCKS_PER_TILE * BLOCK_CHARACTERS)
+    blocks = np.repeat(np.arange(len(traffic)), n_parts)
+    parts = np.arange(len(blocks)) - offsets_of(n_parts)[blocks]
+    tiles = pa.table({"block": blocks, "part": parts, "n_parts": n_parts[blocks]})
+    sent = offsets_of(((traffic + (n_parts - 1) * BLOCK_CHARACTERS) // n_parts)[blocks])
+    waves = sent[:-1] // (sent[-1] / math.ceil(sent[-1] / wave_bytes))
+    cuts = np.flatnonzero(np.diff(waves)) + 1
+    return [tiles[start:stop] for start, stop in pairwise([0, *cuts, len(tiles)])]
+
+
+def _search(packs: DataFrame, wave: pa.Table, rule: EditRule) -> DataFrame:
+    """Send the packs to the tiles of one wave, and return the places of the near copies."""
+    tiles = packs.sparkSession.createDataFrame(
+        wave.append_column("tile", pa.array(range(len(wave)), pa.int32()))
+    )
+    first, last = wave["block"][0].as_py(), wave["block"][-1].as_py()
+    visited = F.sequence(F.greatest("lowest", F.lit(first)), F.least("highest", F.lit(last)))
+    return (
+        packs.where((F.col("lowest") <= last) & (F.col("highest") >= first))
+        .withColumn("block", F.explode(visited))
+        .join(F.broadcast(tiles), "block")
+        .withColumn("indexed", F.col("block") == F.col("home"))
+        .where(F.col("indexed") | (F.pmod("line_hash", "n_parts") == F.col("part")))
+        .select("tile", "part", "indexed", "pack")
+        .repartitionById(len(wave), "tile")
+        .sortWithinPartitions("tile", F.desc("indexed"))
+        .mapInArrow(partial(search_tiles, rule=rule), PLACES)
+    )

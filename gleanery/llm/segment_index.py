@@ -3,25 +3,29 @@
 This is a segment-partition edit join (Pass-Join: Li, Deng, Wang and Feng, VLDB 2011). A line that
 may differ in t edits is split into t + 1 segments. In any near copy, some segment i survives with
 i edits before it and at most t - i after it, so it has moved no further than that from either end.
-Every substring of a line is looked up once among the segments, whatever t is, and lines that meet
-are verified by a banded edit distance.
+Every substring of a line is looked up once among the segments, whatever t is. Lines that meet must
+pass two lower bounds of their distance, and are then verified by a banded edit distance.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gleanery.llm.batches import offsets_of, slices, sorted_distinct
+from gleanery.llm.batches import offsets_of, raw_bytes, sorted_distinct
 from gleanery.llm.edit_distance import pairs_within_edits
 
 _CHARACTER_CLASSES = 32
-_SLICE_BYTES = 1 << 18
+_HASHED_AT_ONCE = 1 << 16
+_VERIFIED_AT_ONCE = 1 << 20
 _MEETINGS_AT_ONCE = 1 << 17
-_SLOTS_PER_SEGMENT = 16
+_PIECE_WIDTH = 8
+_LOW_BITS = (1 << 31) - 1
 _MULTIPLIER = 0x9E3779B1
 # Closes a sorted array, so that every search in it lands on an element.
 _END = np.iinfo(np.int64).max
@@ -42,6 +46,26 @@ class EditRule(NamedTuple):
         return edits * self.chars_per_edit // (edits + 1)
 
 
+class _BloomFilter:
+    """A set of hashes that may claim a few too many; each sets two bits of one word."""
+
+    def __init__(self, n_words: int) -> None:
+        self.shift = 32 - max(1, int(n_words).bit_length())
+        self.words = np.zeros(1 << 32 - self.shift, np.uint32)
+
+    def add(self, hashes: np.ndarray) -> None:
+        np.bitwise_or.at(self.words, hashes >> self.shift, self._bits(hashes))
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Return the places of the hashes that may have been added."""
+        bits = self._bits(hashes)
+        return np.flatnonzero(self.words.take(hashes >> self.shift, mode="wrap") & bits == bits)
+
+    @staticmethod
+    def _bits(hashes: np.ndarray) -> np.ndarray:
+        return np.uint32(1) << (hashes & 31) | np.uint32(1) << (hashes >> 5 & 31)
+
+
 class SegmentIndex:
     """The segments of some ordered lines, each of which is long enough for an edit."""
 
@@ -50,54 +74,83 @@ class SegmentIndex:
         self.width = int(rule.width(self.lengths.min()))
         n_segments = rule.edits(self.lengths) + 1
         self.strides = self.lengths // n_segments
-        hashes, counts, done = [], [], 0
-        for part in filter(len, slices(lines, _SLICE_BYTES)):
-            rows, done = slice(done, done + len(part)), done + len(part)
-            codes, (owners, segments) = _codes(part), _numbered(n_segments[rows])
-            starts = offsets_of(self.lengths[rows])[owners] + segments * self.strides[rows][owners]
-            hashes.append(_substring_hashes(codes, self.width)[starts])
-            counts.append(_character_counts(codes, self.lengths[rows]))
-        hashes, self.counts = np.concatenate(hashes), np.concatenate(counts)
-
-        # Most substrings are no segment, and an empty slot spares them the binary search.
-        self.shift = max(0, 32 - (_SLOTS_PER_SEGMENT * len(hashes)).bit_length())
-        self.occupied = np.zeros(1 << 32 - self.shift, bool)
-        self.occupied[hashes >> self.shift] = True
+        self.counts = _character_counts(lines, self.lengths)
+        offsets = offsets_of(n_segments).astype(np.int32)
+
+        # Most substrings are no segment, or none from their zone of a line. A filter that fits the
+        # processor's cache tells the first, and a larger one the second, without a binary search.
+        self.anywhere, self.in_zone = _BloomFilter(offsets[-1] // 4), _BloomFilter(offsets[-1] // 2)
+        self.zone_bits = int(2 * n_segments.max() - 2).bit_length()
+        keys = np.arange(offsets[-1] + 1, dtype=np.int64)
+        for rows in _runs(self.lengths, _HASHED_AT_ONCE):
+            owners, segments = _numbered(n_segments[rows])
+            starts = segments * self.strides[rows][owners]
+            places = offsets_of(self.lengths[rows])[owners] + starts
+            hashes = _substring_hashes(_codes(lines[rows]), self.width)[places]
+            self.anywhere.add(hashes)
+            # Segment i moves by at most i, and a zone is wider than that whole range.
+            self.in_zone.add(self._zoned(hashes, starts - segments))
+            self.in_zone.add(self._zoned(hashes, starts + segments))
+            keys[offsets[rows.start] : offsets[rows.stop]] |= hashes.astype(np.int64) << 31
+        keys[-1] = _END
+        keys.sort()
 
         # An entry is a hash and a line; equal segments of one line share it, from first to last.
-        owners, segments = _numbered(n_segments)
-        keys = hashes.astype(np.int64) << 31 | owners
-        order = np.argsort(keys)
-        keys, segments = keys[order], segments[order].astype(np.int32)
-        starts = np.flatnonzero(np.diff(keys, prepend=-1))
-        self.keys = np.append(keys[starts], _END)
-        self.first = np.minimum.reduceat(segments, starts)
-        self.last = np.maximum.reduceat(segments, starts)
+        segments = keys[:-1].astype(np.int32) & _LOW_BITS
+        owners = np.repeat(np.arange(len(lines), dtype=np.int32), n_segments)[segments]
+        keys[:-1] += owners - segments
+        segments -= offsets[owners]
+        opens = np.append(True, keys[1:] != keys[:-1])
+        self.keys, self.first, self.last = keys[opens], segments[opens[:-1]], segments[opens[1:]]
 
     def near(self, lines: pa.Array, n_earlier: np.ndarray) -> np.ndarray:
         """Tell for each line whether it is near to one of the first ``n_earlier`` indexed lines."""
-        found, done = np.zeros(len(lines), bool), 0
-        for part in filter(len, slices(lines, _SLICE_BYTES)):
-            rows, done = slice(done, done + len(part)), done + len(part)
-            found[rows] = self._near(part, n_earlier[rows])
+        found, lengths = np.zeros(len(lines), bool), _lengths(lines)
+        for rows, substrings in self._likely_segments(lines, lengths):
+            found[rows] = self._near(lines[rows], lengths[rows], substrings, n_earlier[rows])
         return found
 
-    def _near(self, lines: pa.Array, n_earlier: np.ndarray) -> np.ndarray:
-        codes, lengths = _codes(lines), _lengths(lines)
-        counts = _character_counts(codes, lengths)
-        owners, starts, low, high = self._look_up(codes, lengths, n_earlier)
+    def _zoned(self, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        return (hashes ^ (starts >> self.zone_bits).astype(np.uint32)) * np.uint32(_MULTIPLIER)
+
+    def _likely_segments(
+        self, lines: pa.Array, lengths: np.ndarray
+    ) -> Iterator[tuple[slice, np.ndarray]]:
+        """Yield runs of lines, and those of their substrings that may be segments.
+
+        Each is a row of its hash, its line, and its first and last start in that line.
+        """
+        first, passed = 0, []
+        for rows in _runs(lengths, _HASHED_AT_ONCE):
+            hashes = _substring_hashes(_codes(lines[rows]), self.width)
+            places, bounds = self.anywhere.find(hashes), offsets_of(lengths[rows])
+            starts = places - np.repeat(bounds[:-1], np.diff(places.searchsorted(bounds)))
+            places = places[self.in_zone.find(self._zoned(hashes[places], starts))]
+            passed.append(_merged(hashes[places], places, bounds) + [0, rows.start - first, 0, 0])
+            if rows.stop == len(lines) or sum(map(len, passed)) >= _MEETINGS_AT_ONCE:
+                yield slice(first, rows.stop), np.concatenate(passed)
+                first, passed = rows.stop, []
+
+    def _near(
+        self, lines: pa.Array, lengths: np.ndarray, substrings: np.ndarray, n_earlier: np.ndarray
+    ) -> np.ndarray:
+        counts = np.zeros((len(lines), _CHARACTER_CLASSES + 1), np.int16)
+        counted = np.zeros(len(lines), bool)
+        owners, starts, low, high = self._look_up(substrings, n_earlier)
         found, tried, step = np.zeros(len(lines), bool), np.array([_END]), 1
         # Entries are read in growing steps and a line stops at its first match, so a crowd of
         # near copies never has all its pairs listed.
         while len(owners):
             hits, numbers = _numbered(np.minimum(high - low, step))
             own, entries = owners[hits], low[hits] + numbers
-            others = self.keys[entries] & (1 << 31) - 1
-            in_place = self._in_place(entries, others, starts[hits], lengths[own])
+            others = self.keys[entries] & _LOW_BITS
+            in_place = self._in_place(entries, others, starts.take(hits, axis=0), lengths[own])
             pairs = sorted_distinct((own << 31 | others)[in_place])
             pairs = pairs[tried[tried.searchsorted(pairs)] != pairs]
             own, others = np.divmod(pairs, 1 << 31)
             limits = self.rule.edits(np.minimum(lengths[own], self.lengths[others]))
+            new = sorted_distinct(own[~counted[own]])
+            counts[new], counted[new] = _character_counts(lines.take(new), lengths[new]), True
             # An edit changes at most two of the counts, by one each.
             alike = np.abs(counts[own] - self.counts[others]).sum(axis=1) <= 2 * limits
             if alike.any():
@@ -112,24 +165,26 @@ class SegmentIndex:
     def _verify(
         self, lines: pa.Array, own: np.ndarray, others: np.ndarray, limits: np.ndarray
     ) -> np.ndarray:
-        (own, left), (others, right) = (np.unique(x, return_inverse=True) for x in (own, others))
-        texts = lines.take(own).to_pylist() + self.lines.take(others).to_pylist()
-        return pairs_within_edits(texts, np.column_stack((left, len(own) + right)), limits)
-
-    def _look_up(
-        self, codes: np.ndarray, lengths: np.ndarray, n_earlier: np.ndarray
-    ) -> tuple[np.ndarray, ...]:
-        """Return the line, start and range of entries of each substring that earlier lines have."""
-        hashes, offsets = _substring_hashes(codes, self.width), offsets_of(lengths)
-        starts = np.flatnonzero(self.occupied.take(hashes >> self.shift))
+        near, lengths = np.zeros(len(own), bool), self.lengths[others]
+        for rows in _runs(lengths, _HASHED_AT_ONCE):
+            lost = _lost_pieces(self.lines.take(others[rows]), lines.take(own[rows]))
+            near[rows] = lost <= limits[rows]
+        undecided = np.flatnonzero(near)
+        for run in _runs(lengths[undecided], _VERIFIED_AT_ONCE):
+            rows = undecided[run]
+            texts = lines.take(own[rows]).to_pylist() + self.lines.take(others[rows]).to_pylist()
+            pairs = np.arange(len(texts)).reshape(2, -1).T
+            near[rows] = pairs_within_edits(texts, pairs, limits[rows])
+        return near
+
+    def _look_up(self, substrings: np.ndarray, n_earlier: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Return the line, starts and range of entries of each substring that earlier ones have."""
         # Searches in ascending order stay in the processor's cache.
-        starts = starts[np.argsort(hashes[starts])]
-        owners = np.repeat(np.arange(len(lengths)), lengths)[starts]
-        keys = hashes[starts].astype(np.int64) << 31
+        substrings = substrings.take(np.argsort(substrings[:, 0]), axis=0)
+        keys, owners = substrings[:, 0] << 31, substrings[:, 1]
         low, ends = self.keys.searchsorted(keys), keys + n_earlier[owners]
-        met = self.keys[low] < ends
-        owners = owners[met]
-        return owners, starts[met] - offsets[owners], low[met], self.keys.searchsorted(ends[met])
+        met = np.flatnonzero(self.keys[low] < ends)
+        return owners[met], substrings[met, 2:], low[met], self.keys.searchsorted(ends[met])
 
     def _in_place(
         self, entries: np.ndarray, others: np.ndarray, starts: np.ndarray, lengths: np.ndarray
@@ -140,7 +195,7 @@ class SegmentIndex:
         limits = self.rule.edits(np.minimum(lengths, self.lengths[others]))
         earliest = first * strides + np.maximum(-first, growth - (limits - first))
         latest = last * strides + np.minimum(last, growth + (limits - last))
-        return (np.abs(growth) <= limits) & (earliest <= starts) & (starts <= latest)
+        return (np.abs(growth) <= limits) & (earliest <= starts[:, 1]) & (starts[:, 0] <= latest)
 
 
 def _lengths(lines: pa.Array) -> np.ndarray:
@@ -148,7 +203,13 @@ def _lengths(lines: pa.Array) -> np.ndarray:
 
 
 def _codes(lines: pa.Array) -> np.ndarray:
-    return np.frombuffer("".join(lines.to_pylist()).encode("utf-32-le"), np.uint32)
+    return np.frombuffer(str(raw_bytes(lines)[0], "utf-8").encode("utf-32-le"), np.uint32)
+
+
+def _runs(lengths: np.ndarray, limit: int) -> list[slice]:
+    """Cut lines of these lengths into runs of about ``limit`` characters."""
+    starts = np.flatnonzero(np.diff(np.cumsum(lengths) // limit, prepend=-1))
+    return [slice(*ends) for ends in pairwise([*starts.tolist(), len(lengths)])]
 
 
 def _numbered(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -157,21 +218,52 @@ def _numbered(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return groups, np.arange(len(groups)) - offsets_of(sizes)[groups]
 
 
+def _merged(hashes: np.ndarray, places: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Give the equal substrings of a line one row, so that a periodic line has few."""
+    keys = np.sort(hashes.astype(np.int64) << 31 | places)
+    hashes, places = keys >> 31, keys & _LOW_BITS
+    owners = bounds.searchsorted(places, "right") - 1
+    cuts = np.flatnonzero(np.diff(hashes << 31 | owners, prepend=-1, append=-1))
+    first, last, starts = cuts[:-1], cuts[1:] - 1, places - bounds[owners]
+    return np.column_stack((hashes[first], owners[first], starts[first], starts[last]))
+
+
 def _substring_hashes(codes: np.ndarray, width: int) -> np.ndarray:
     """Hash the ``width`` characters from each place on, by joining ever longer halves."""
     hashes, covered = codes, 1
     while covered < width:
         added = min(covered, width - covered)
-        hashes = hashes[:-added] * np.uint32(pow(_MULTIPLIER, covered, 1 << 32)) + hashes[added:]
-        covered += added
+        joined = hashes[:-added] * np.uint32(pow(_MULTIPLIER, covered, 1 << 32))
+        joined += hashes[added:]
+        hashes, covered = joined, covered + added
     return hashes * np.uint32(_MULTIPLIER)
 
 
-def _character_counts(codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Count the characters of each line by class and, last, in all."""
+def _character_counts(lines: pa.Array, lengths: np.ndarray) -> np.ndarray:
+    """Count the characters of each line by class and, last, in all.
+
+    The counts wrap around, which can only make a difference between two of them smaller.
+    """
     n_columns = _CHARACTER_CLASSES + 1
-    cells = np.repeat(np.arange(len(lengths)) * n_columns, lengths)
-    cells += codes & _CHARACTER_CLASSES - 1
-    counts = np.bincount(cells, minlength=len(lengths) * n_columns).reshape(-1, n_columns)
+    counts = np.empty((len(lines), n_columns), np.int16)
+    for rows in _runs(lengths, _HASHED_AT_ONCE):
+        n_cells = counts[rows].size
+        cells = np.repeat(np.arange(0, n_cells, n_columns), lengths[rows])
+        cells += _codes(lines[rows]) & _CHARACTER_CLASSES - 1
+        counts[rows] = np.bincount(cells, minlength=n_cells).reshape(-1, n_columns)
     counts[:, -1] = lengths
-    return counts.astype(np.int32)
+    return counts
+
+
+def _lost_pieces(lines: pa.Array, copies: pa.Array) -> np.ndarray:
+    """Count the disjoint pieces of each line that its copy surely lacks; each takes an edit."""
+    lengths, salts = _lengths(lines), np.arange(len(lines), dtype=np.uint32) * _MULTIPLIER
+    hashes = _substring_hashes(_codes(copies), _PIECE_WIDTH)
+    hashes += np.repeat(salts, _lengths(copies))[: len(hashes)]
+    shift = max(0, 29 - len(hashes).bit_length())
+    present = np.zeros(1 << 32 - shift, bool)
+    present.put(hashes >> shift, True)
+    owners, numbers = _numbered(lengths // _PIECE_WIDTH)
+    starts = offsets_of(lengths)[owners] + numbers * _PIECE_WIDTH
+    pieces = _substring_hashes(_codes(lines), _PIECE_WIDTH)[starts] + salts[owners]
+    return np.bincount(owners[~present.take(pieces >> shift)], minlength=len(lines))

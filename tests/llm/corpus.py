@@ -3,6 +3,8 @@
 import hashlib
 import os
 import random
+from contextlib import suppress
+from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -47,6 +49,20 @@ def stored(data_dir, table, *columns):
     return list(zip(*chosen.to_pydict().values()))
 
 
+def shuffle_files(spark):
+    """Return the size of each file of shuffled rows that the session has on disk."""
+    sizes = {}
+    for folder in spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString():
+        for path in Path(folder).rglob("shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+    return sizes
+
+
+def shuffle_bytes_since(spark, earlier):
+    return sum(size for path, size in shuffle_files(spark).items() if path not in earlier)
+
+
 def span_report(doc_id, spans, kinds):
     """Return the report's row for a document in which nothing but the base spans is found."""
     listed = ",".join(":".join(map(str, span)) for span in spans)

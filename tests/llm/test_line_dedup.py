@@ -1,5 +1,6 @@
 import math
 import random
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,14 @@ from gleanery.llm.line_dedup import dedup_lines
 from gleanery.llm.segment_index import EditRule, SegmentIndex
 from gleanery.operators import joins
 from gleanery.session import overridden
-from tests.llm.corpus import documents, has_extra_columns, odd_rows, prose
+from tests.llm.corpus import (
+    documents,
+    has_extra_columns,
+    odd_rows,
+    prose,
+    shuffle_bytes_since,
+    shuffle_files,
+)
 from tests.support import assert_rows
 
 RESULT = ("doc_id", "text", "n_exact_lines", "n_near_lines")
@@ -121,6 +129,31 @@ def test_the_index_finds_every_copy_up_to_the_limit(chars_per_edit):
         assert index.near(pa.array([other] * 2), np.array([0, 1])).tolist() == [False, expected]
 
 
+def test_disk_stays_in_proportion_when_lines_visit_many_blocks(spark, monkeypatch):
+    n_lines, length, draw = 1000, 600, random.Random(11)
+    monkeypatch.setattr(line_dedup, "BLOCK_CHARACTERS", n_lines * length // 10)
+    # Made-up lines of one length, so that each visits every block, and corrupted copies of some.
+    rows = [(x, prose(x, 200)[:length]) for x in range(n_lines)]
+    copies = [(n_lines + x, "#" + mutated(line, draw, 20)) for x, line in rows[:50]]
+    docs, earlier, peak = documents(spark, copies + rows).coalesce(1), shuffle_files(spark), 0
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(dedup_lines, docs)
+        while wait([running], 0.02).not_done:
+            peak = max(peak, shuffle_bytes_since(spark, earlier))
+    assert 0 < peak < 2 * n_lines * length
+    expected = [(*row, 0, 0) for row in rows] + [(x, "", 0, 1) for x, _ in copies]
+    assert_rows(running.result().select(*RESULT), expected)
+
+
+def test_near_copies_are_ordered_across_null_repeated_and_negative_ids(spark):
+    a, b, c = (prose(x, 30) for x in "abc")
+    rows = [(None, a), (-5, f"{a}!\n{b}"), (3, f"{b}!"), (3, f"{b}!"), (7, c), (7, f"{c}!")]
+    docs = documents(spark, rows)
+    first = docs.where("doc_id = 7").selectExpr("min_by(text, xxhash64(doc_id, text))").first()[0]
+    expected = [(None, a, 0, 0), (-5, b, 0, 1), (7, first, 0, 0), (7, "", 0, 1)]
+    assert_rows(dedup_lines(docs).select(*RESULT), expected + [(3, "", 0, 1)] * 2)
+
+
 def test_odd_rows_stay_and_long_lines_are_compared_whole(spark):
     long_line = prose("long", 40_000)
     copies = [(9100, f"?{long_line[1:-1]}!\nkept"), (9101, f"{long_line} and more"), (9102, "solo")]
