@@ -17,6 +17,7 @@ from gleanery.llm.quality import keep_good
 from gleanery.llm.queries import quality_rules, read_corpus_table, training_pieces
 from gleanery.llm.secret_scan import redact_secrets
 from gleanery.scratch import scratch_scope
+from gleanery.session import FREE_SHUFFLE_FILES, overridden
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +37,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of documents that share 80% of their 5-word shingles."""
-    return drop_near_duplicates(docs, n=5, threshold=0.8)
+    with overridden(spark, FREE_SHUFFLE_FILES):
+        return drop_near_duplicates(docs, n=5, threshold=0.8)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,11 +62,16 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, writing each result to the shared folder for the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, apply in STAGES:
-        with scratch_scope(spark) as keep:
-            docs = keep(apply(spark, docs, sf_dir), name)
-    return docs
+    return _after(len(STAGES), spark, sf_dir)
+
+
+def _after(n_stages: int, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Return the result of the first stages; each frees that of the one before when it is done."""
+    if n_stages == 0:
+        return read_corpus_table(spark, sf_dir, "documents")
+    name, apply = STAGES[n_stages - 1]
+    with scratch_scope(spark) as keep:
+        return keep(apply(spark, _after(n_stages - 1, spark, sf_dir), sf_dir), name)
 
 
 def _recounted(docs: DataFrame) -> DataFrame:

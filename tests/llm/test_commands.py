@@ -1,5 +1,7 @@
 """The credential, the address and the insult here are made up for the tests."""
 
+import textwrap
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -42,11 +44,12 @@ def test_stored_models_are_applied_to_new_documents(write, tmp_path):
 def test_text_commands_feed_each_other(write, tmp_path):
     body, pieces = prose(1, 80), tokenizer_file(queries.SENTENCEPIECE_FILE)
     texts = [f"{body}\nHome", f"{body} and more", "Home\nann@mail.example has pwd='x9!Kq27'"]
-    source = write("raw", doc_id=[1, 2, 3], text=texts, spans=list("abc"))
+    texts.append(textwrap.fill(body, 200))
+    source = write("raw", doc_id=[1, 2, 3, 4], text=texts, spans=list("abcd"))
     steps = [["dedup-lines"], ["dedup-documents"], ["redact-secrets"], ["redact-personal-data"]]
     for name, *arguments in [*steps, ["encode", pieces], ["decode", pieces]]:
         main([name, source, *arguments, source := f"{tmp_path}/{name}"])
-    expected = [(1, f"{body}\nHome", "a"), (3, "[EMAIL] has pwd='[LITERAL]'", "c")]
+    expected = [(1, f"{body}\nHome", "a"), (2, "", "b"), (3, "[EMAIL] has pwd='[LITERAL]'", "c")]
     assert published(source, "doc_id", "text", "spans") == expected
 
     vocabulary = tokenizer_file(queries.BYTE_BPE_FILE)
@@ -54,7 +57,7 @@ def test_text_commands_feed_each_other(write, tmp_path):
     [(ids, doc_ids)] = published(tmp_path / "packed", "ids", "doc_ids")
     text = Tokenizer.from_file(vocabulary).decode(np.frombuffer(ids, "<u4").tolist())
     assert text == "".join(row[1] for x in doc_ids for row in expected if row[0] == x)
-    assert sorted(doc_ids) == [1, 3]
+    assert sorted(doc_ids) == [1, 2, 3]
 
 
 @pytest.mark.parametrize("options", [[], ["--exact"]])

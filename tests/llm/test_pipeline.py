@@ -1,15 +1,26 @@
 """The credential here is made up for the tests."""
 
 import textwrap
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from gleanery import files
 from gleanery.llm import queries
 from gleanery.scratch import stage
-from tests.llm.corpus import documents, has_extra_columns, odd_rows, prose, stored, tokenizer_file
+from tests.llm.corpus import (
+    documents,
+    has_extra_columns,
+    odd_rows,
+    prose,
+    shuffle_bytes_since,
+    shuffle_files,
+    stored,
+    tokenizer_file,
+)
 
 
 def run_stages(spark, docs, data_dir, stages):
@@ -52,6 +63,31 @@ def test_odd_rows_pass_every_stage(spark, data_dir):
     assert sum(piece.piece == 0 for piece in pieces) == len(set(odd_rows()))
 
 
+def test_a_result_is_freed_once_the_next_stage_has_read_it(spark, data_dir, monkeypatch):
+    inputs, present = [], []
+
+    def passed_on(spark, docs, _):
+        inputs.append(docs.inputFiles()[0])
+        present.append([files.exists(spark, path) for path in inputs])
+        return docs.select("doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", passed_on)] * 4)
+    result = corpus_pipeline.run(spark, data_dir)
+    assert result.count() == len(stored(data_dir, "documents", "doc_id"))
+    assert present[-1] == [True, False, False, True]
+
+
+def test_the_search_for_near_duplicates_leaves_no_shuffle_files(spark, data_dir):
+    docs = documents(spark, [(x, prose(x % 9, 80)) for x in range(20)])
+    earlier = shuffle_files(spark)
+    kept = corpus_pipeline.remove_near_duplicates(spark, docs, data_dir)
+    deadline = time.monotonic() + 3
+    while shuffle_bytes_since(spark, earlier) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_bytes_since(spark, earlier) == 0
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(9))
+
+
 def test_empty_tables(spark, data_dir, tmp_path):
     for name in ("documents", "labels"):
         empty = queries.read_corpus_table(spark, data_dir, name).limit(0)
