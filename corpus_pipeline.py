@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before
 last return the columns of ``docs``, whatever their names, with ``n_chars`` (if present) following
 the text. Null and repeated ids are passed on, a null text is read as empty, and an empty table
 stays empty.
+
+The quality filter and the masking of secrets run only when their result is written. Called on their
+own, they therefore leave the session set to small Arrow batches; ``run`` puts the setting back.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.llm.batches import SMALL_BATCHES
 from gleanery.llm.jaccard_join import drop_near_duplicates
 from gleanery.llm.line_dedup import dedup_lines
 from gleanery.llm.quality import keep_good
@@ -22,6 +26,7 @@ from gleanery.session import FREE_SHUFFLE_FILES, overridden
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents rejected by rules learned from the labelled documents of ``sf_dir``."""
+    _use_small_batches(docs)
     return keep_good(docs, quality_rules(spark, sf_dir))
 
 
@@ -43,6 +48,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each credential by a marker; every document stays."""
+    _use_small_batches(docs)
     return _recounted(redact_secrets(docs))
 
 
@@ -62,7 +68,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, writing each result to the shared folder for the next."""
-    return _after(len(STAGES), spark, sf_dir)
+    with overridden(spark, SMALL_BATCHES):
+        return _after(len(STAGES), spark, sf_dir)
 
 
 def _after(n_stages: int, spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -74,6 +81,11 @@ def _after(n_stages: int, spark: SparkSession, sf_dir: str) -> DataFrame:
         return keep(apply(spark, _after(n_stages - 1, spark, sf_dir), sf_dir), name)
 
 
+def _use_small_batches(docs: DataFrame) -> None:
+    for key, value in SMALL_BATCHES.items():
+        docs.sparkSession.conf.set(key, value)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs

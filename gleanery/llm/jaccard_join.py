@@ -24,11 +24,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from gleanery.llm.batches import map_texts, offsets_of, whole_text
+from gleanery.llm.batches import SMALL_BATCHES, map_texts, offsets_of, whole_text
 from gleanery.llm.components import component_roots, spanning_stars
 from gleanery.llm.shingles import SLICE_BYTES, frequency_levels, shingle_sets
 from gleanery.operators.joins import stage_lookup
 from gleanery.scratch import scratch_scope, stage
+from gleanery.session import overridden
 
 N_FRAGMENTS = 4
 # Prefixes are lengthened so that linked sets share this many of their n-grams, not just one.
@@ -78,7 +79,7 @@ def _components(documents: DataFrame, n: int, threshold: float) -> DataFrame:
     if n < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word, and the threshold must lie in (0, 1]")
     spark, share = documents.sparkSession, Fraction(threshold).limit_denominator(10_000)
-    with scratch_scope(spark) as keep:
+    with scratch_scope(spark) as keep, overridden(spark, SMALL_BATCHES):
         levels = spark.sparkContext.broadcast(frequency_levels(documents, n))
         members = stage(_summaries(documents, n, share, levels), "members")
         sets = stage(_distinct_sets(members), "sets")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.binding import bind, evaluated_once
-from gleanery.llm.batches import SLICE_BYTES, offsets_of, whole_text
+from gleanery.llm.batches import SMALL_BATCHES, offsets_of, whole_text
 from gleanery.llm.line_packs import PACKS, PLACES, ROUTE, pack_lines, search_tiles
 from gleanery.llm.segment_index import EditRule
 from gleanery.operators.joins import broadcast_if_few, stage_lookup
@@ -38,7 +38,7 @@ _BLOCKS_PER_TILE = 8
 _SAME_LINE = ["line_hash", "checksum"]
 # A line number takes about a twentieth of the room of a row in a broadcast.
 _NUMBERS_PER_ROW = 20
-_SETTINGS = {**FREE_SHUFFLE_FILES, "spark.sql.execution.arrow.maxBytesPerBatch": SLICE_BYTES}
+_SETTINGS = FREE_SHUFFLE_FILES | SMALL_BATCHES
 
 
 def dedup_lines(

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gleanery.llm.batches import flags, slices
+from gleanery.llm.batches import flags, release_memory, slices
 from gleanery.llm.segment_index import EditRule, SegmentIndex
 
 ROUTE = ["home", "lowest", "highest"]
@@ -35,7 +35,7 @@ def pack_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packs = pa.array([_packed(content.take(part)) for part in members], pa.binary())
         labels = lines.select([*ROUTE, "line_hash"]).take([part[0] for part in members])
         yield labels.append_column("pack", packs)
-    _release_memory()
+    release_memory()
 
 
 def search_tiles(batches: Iterable[pa.RecordBatch], rule: EditRule) -> Iterator[pa.RecordBatch]:
@@ -46,7 +46,7 @@ def search_tiles(batches: Iterable[pa.RecordBatch], rule: EditRule) -> Iterator[
     rows = (row for batch in batches for row in batch.to_pylist())
     for (_, part), tile in groupby(rows, itemgetter("tile", "part")):
         yield from _search_tile(tile, part == 0, rule)
-        _release_memory()
+        release_memory()
 
 
 def _search_tile(rows: Iterable[dict], with_own: bool, rule: EditRule) -> Iterator[pa.RecordBatch]:
@@ -55,27 +55,22 @@ def _search_tile(rows: Iterable[dict], with_own: bool, rule: EditRule) -> Iterat
         parts = (_unpacked(row["pack"]) for row in packs)
         if indexed:
             own = pa.concat_batches(list(parts))
-            _release_memory()
+            release_memory()
             ids = np.unique(_present_ids(own))
             # Rows equal in id and text have their lines in the same places, and count as one.
             places, order = np.unique(_sortable_places(own, ids), return_index=True)
             own = own.take(order)
-            _release_memory()
+            release_memory()
             index = SegmentIndex(own["line"], rule)
             sought = [own] if with_own else []
         else:
             sought = _gathered(parts, _SEARCHED_BYTES) if index else []
         for lines in sought:
+            release_memory()
             near = index.near(lines["line"], places.searchsorted(_sortable_places(lines, ids)))
             yield lines.select(["row_key", "number"]).filter(near)
 
 
-def _release_memory() -> None:
-    """Hand back what Arrow and NumPy have freed, since neither can reuse that of the other."""
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
-
-
 def _present_ids(lines: pa.RecordBatch) -> np.ndarray:
     return lines["doc_id"].drop_null().to_numpy(zero_copy_only=False)
 

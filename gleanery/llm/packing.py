@@ -17,15 +17,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.llm.batches import binaries, offsets_of, raw_bytes, slices, whole_text
+from gleanery.llm.batches import (
+    SMALL_BATCHES,
+    binaries,
+    offsets_of,
+    raw_bytes,
+    release_memory,
+    slices,
+    whole_text,
+)
 from gleanery.llm.byte_bpe import ID_TYPE, BatchEncoder
 from gleanery.llm.packing_plan import Pattern, count_sequences, plan_sequences
 from gleanery.operators.ordering import number_rows
 from gleanery.scratch import stage
+from gleanery.session import overridden
 
 PIECE_COLUMNS = ("doc_id", "piece", "start", "length", "ids")
-# Larger slices repeat more of their words, which are encoded once each.
-_SLICE_BYTES = 12 << 20
 _SLOT_COLUMNS = ("length", "first_place", "n_places", "per_sequence", "first_sequence", "offset")
 
 
@@ -59,10 +66,12 @@ def cut_documents(
         encoder = None
         for batch in batches:
             encoder, done = encoder or BatchEncoder(definition.value), 0
-            for texts in slices(batch["text"], _SLICE_BYTES):
+            for texts in slices(batch["text"]):
                 ids = pc.binary_join_element_wise(encoder.encode(texts), end, b"")
                 yield _cut(batch["doc_id"].slice(done, len(texts)), ids, capacity)
                 done += len(texts)
+        del encoder
+        release_memory()
 
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
@@ -74,7 +83,8 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     The short pieces are numbered by a range sort, which spreads a frequent length over many
     tasks, and each number looks up its slot in the plan.
     """
-    pieces = stage(pieces.withColumn("piece_key", F.monotonically_increasing_id()), "pieces")
+    with overridden(pieces.sparkSession, SMALL_BATCHES):
+        pieces = stage(pieces.withColumn("piece_key", F.monotonically_increasing_id()), "pieces")
     short = pieces.where(F.col("length") < capacity)
     # The histogram has fewer rows than a sequence has tokens, and the plan a few per length.
     patterns = plan_sequences(dict(short.groupBy("length").count().collect()), capacity)

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gleanery.llm.batches import offsets_of, raw_bytes, sorted_distinct
+from gleanery.llm.batches import offsets_of, raw_bytes, release_memory, sorted_distinct
 from gleanery.llm.edit_distance import pairs_within_edits
 
 _CHARACTER_CLASSES = 32
@@ -100,8 +100,11 @@ class SegmentIndex:
         owners = np.repeat(np.arange(len(lines), dtype=np.int32), n_segments)[segments]
         keys[:-1] += owners - segments
         segments -= offsets[owners]
+        del owners
+        release_memory()
         opens = np.append(True, keys[1:] != keys[:-1])
-        self.keys, self.first, self.last = keys[opens], segments[opens[:-1]], segments[opens[1:]]
+        keys = keys[opens]
+        self.keys, self.first, self.last = keys, segments[opens[:-1]], segments[opens[1:]]
 
     def near(self, lines: pa.Array, n_earlier: np.ndarray) -> np.ndarray:
         """Tell for each line whether it is near to one of the first ``n_earlier`` indexed lines."""

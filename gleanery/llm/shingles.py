@@ -30,6 +30,7 @@ LEVEL_BITS = 7
 HASH_BITS = 63 - LEVEL_BITS
 N_COUNTERS = 1 << 22
 _COUNTER_RANGES = 128
+_RANGES_PER_BATCH = 8
 _COUNTERS_PER_RUN = 16
 _MERGE_FAN_IN = 512
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -80,7 +81,8 @@ def frequency_levels(documents: DataFrame, n: int) -> np.ndarray:
                 np.add.at(counts, grams & (N_COUNTERS - 1), np.float32(1))
         if counts.any():
             parts = np.arange(_COUNTER_RANGES, dtype=np.int32)
-            yield pa.record_batch({"part": parts, "counts": binaries(counts, bounds)})
+            ranges = pa.table({"part": parts, "counts": binaries(counts, bounds)})
+            yield from ranges.to_batches(_RANGES_PER_BATCH)
 
     def merge(group: pa.Table) -> pa.Table:
         total = _counters(group).reshape(len(group), -1).sum(axis=0)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.functions.binding import bind
+
 
 def span_of(found: Column, kind: Column | None = None) -> Column:
     """Cut a struct that has more fields down to a span."""
@@ -36,13 +38,18 @@ def listed(spans: Column | str) -> Column:
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """Replace ordered spans by ``[KIND]``; spans that overlap become one, named by the first."""
-
-    def replace(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
-        return pa.array(map(_redact, texts.to_pylist(), span_lists.to_pylist()), pa.string())
+    """Replace ordered spans by ``[KIND]``; spans that overlap become one, named by the first.
 
-    marked = F.when(F.size(spans) > 0, F.make_valid_utf8(text))
-    return F.coalesce(F.arrow_udf(replace, "string")(marked, spans), text)
+    This runs in the JVM. A Python function after the one that finds the spans would take a second
+    worker for each task, and Spark would keep it alive through all later jobs.
+    """
+    marked = F.struct(
+        # With four bytes to a character, a stretch is found without reading all before it.
+        F.encode(F.make_valid_utf8(text), "UTF-32").alias("codes"),
+        spans.alias("spans"),
+        F.sort_array(F.transform(spans, lambda x, nth: _bound(x["end"], nth))).alias("ends"),
+    )
+    return F.when(F.size(spans) > 0, bind(marked, _redact)).otherwise(text)
 
 
 def redact_marked(documents: DataFrame, mark: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -53,12 +60,25 @@ def redact_marked(documents: DataFrame, mark: Callable[[DataFrame], DataFrame])
     return cleaned.select(row.alias("row")).select("row.*")
 
 
-def _redact(text: str | None, spans: list[dict]) -> str | None:
-    if text is None:
-        return None
-    parts, done = [], 0
-    for span in spans:
-        if span["start"] >= done:
-            parts += [text[done : span["start"]], f"[{span['kind'].upper()}]"]
-        done = max(done, span["end"])
-    return "".join(parts) + text[done:]
+def _redact(marked: Column) -> Column:
+    """Keep the text before each span at whose start as many spans have ended as have begun."""
+    codes, ends = marked["codes"], marked["ends"]
+
+    def between(start: Column, end: Column) -> Column:
+        part = F.substring(codes, 4 * start + 1, 4 * (end - start))
+        # Decoding drops one leading byte order mark, which must not be one of the text's own.
+        return F.decode(F.concat(F.lit(BOM_UTF32_BE), part), "UTF-32")
+
+    def up_to(span: Column, nth: Column) -> Column:
+        ended = F.get(ends, nth - 1)
+        gap = between(F.coalesce(ended["place"], F.lit(0)), span["start"])
+        replaced = F.concat(gap, F.lit("["), F.upper(span["kind"]), F.lit("]"))
+        return F.when((nth == 0) | (ended < _bound(span["start"], nth)), replaced)
+
+    rest = between(F.element_at(ends, -1)["place"], (F.length(codes) / 4).cast("int"))
+    return F.concat(F.array_join(F.transform(marked["spans"], up_to), ""), rest)
+
+
+def _bound(place: Column, nth: Column) -> Column:
+    """Order the starts and ends of spans by their place, and those in one place by their span."""
+    return F.struct(place.alias("place"), nth.alias("nth"))

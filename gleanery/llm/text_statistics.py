@@ -12,6 +12,8 @@ from pyspark.sql import Column
 
 from gleanery.llm.batches import Words, flags, map_texts, offsets_of, raw_bytes, split_words
 
+# The statistics take about twenty times the memory of their text.
+_SLICE_BYTES = 1 << 20
 _BYTE_CLASSES = {
     "letter_share": string.ascii_letters.encode() + bytes(range(128, 256)),
     "capital_share": string.ascii_uppercase.encode(),
@@ -41,7 +43,8 @@ STATISTICS = (
 
 def text_statistics() -> Column:
     """Return a struct of the ``STATISTICS`` of the whole ``text``; all are 0 for an empty one."""
-    return map_texts(statistics_of, ", ".join(f"{name} double" for name in STATISTICS))
+    fields = ", ".join(f"{name} double" for name in STATISTICS)
+    return map_texts(statistics_of, fields, _SLICE_BYTES)
 
 
 def statistics_of(texts: pa.Array) -> pa.Array:
